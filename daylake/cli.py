@@ -1,0 +1,150 @@
+"""The command line: ``python -m daylake <command> --help``."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from daylake.functions.times import DEFAULT_ZONE
+from daylake.plans import compaction, deletion, recovery, screening
+from daylake.plans.load import FILES_PER_BATCH, LoadJob, file_pages
+from daylake.plans.merge import merge_events
+from daylake.plans.rezone import rezone
+from daylake.schema import SOURCE
+from daylake.sources.catalog import Key, TableMismatchError
+from daylake.sources.claims import ClaimError
+from daylake.sources.event_table import EventTable
+from daylake.sources.landing import LandingFolder
+from daylake.sources.ledger import Ledger
+from daylake.streaming.ingest import start_load
+
+logger = logging.getLogger(__name__)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    table = argparse.ArgumentParser(add_help=False)
+    table.add_argument("--output", required=True, help="the event table's folder")
+    table.add_argument("--table", help="its name in the catalog; without one, no catalog is used")
+    table.add_argument("--zone", default=DEFAULT_ZONE, help="the zone whose days are the partitions")
+    table.add_argument("--hive", action="store_true", help="publish in the Hive metastore, for Hive")
+    state = argparse.ArgumentParser(add_help=False, parents=[table])
+    state.add_argument("--state", required=True, help="the folder of the ledger and old markers")
+    feed = argparse.ArgumentParser(add_help=False, parents=[state])
+    feed.add_argument("--landing", required=True, help="the folder of CSV files")
+    feed.add_argument("--suffix", default="", help="take only file names with this ending")
+    feed.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+
+    parser = argparse.ArgumentParser(prog="daylake", description="Load and maintain an event table.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, options: argparse.ArgumentParser, text: str) -> argparse.ArgumentParser:
+        return commands.add_parser(name, parents=[options], help=text, description=text)
+
+    load = command("load", feed, "load the new files").add_mutually_exclusive_group()
+    load.add_argument("--validate", metavar="FOLDER", help="quarantine bad records in this folder")
+    load.add_argument("--by-header", metavar="FOLDER", help="bind by header; list refused files here")
+    command("pending", feed, "print the files that a load would take")
+    stream = command("stream", feed, "load files as they land")
+    stream.add_argument("--every", help="an interval such as '1 minute'; else catch up and stop")
+    command("merge", feed, "insert the events of all files that the table lacks")
+    command("recover", feed, "load the uncommitted files in place of any rows they left")
+    reload = command("reload", feed, "load files again in place of their earlier versions")
+    reload.add_argument("names", nargs="*", help="the files; all in the landing folder by default")
+    reprocess = command("reprocess", feed, "rebuild a range of days from the files at hand")
+    reprocess.add_argument("first_day", type=date.fromisoformat)
+    reprocess.add_argument("last_day", type=date.fromisoformat)
+    command("rollback", state, "delete the rows of files that never committed")
+    command("repair", table, "register the day folders that the catalog lacks")
+    compact = command("compact", table, "merge small data files")
+    compact.add_argument("--target-bytes", type=int, default=compaction.TARGET_BYTES)
+    command("deduplicate", table, "keep one row of each event")
+    erase = command("erase", table, "delete all events of some users")
+    erase.add_argument("requests", help="a Parquet table with their user_id values")
+    expire = command("expire", table, "unregister old days and name their folders for removal")
+    expire.add_argument("run_day", type=date.fromisoformat)
+    expire.add_argument("keep_days", type=int)
+    copy = command("rezone", table, "publish the events under the days of another zone")
+    copy.add_argument("to_zone")
+    copy.add_argument("to_output")
+    copy.add_argument("--to-table")
+    return parser
+
+
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry out a parsed command in a session."""
+    table = EventTable(spark, args.output, args.table, args.zone, hive=args.hive)
+    if "landing" in args:
+        landing = LandingFolder(spark, args.landing, args.suffix)
+        _run_on_feed(LoadJob(landing, table, Ledger(spark, args.state), args.files_per_batch), args)
+    else:
+        _run_on_table(table, args)
+
+
+def _run_on_feed(job: LoadJob, args: argparse.Namespace) -> None:
+    spark = job.table.spark
+    match args.command:
+        case "load" if args.validate:
+            screening.load_validated(job, screening.quarantine_table(spark, args.validate))
+        case "load" if args.by_header:
+            screening.load_by_header(job, screening.quarantine_table(spark, args.by_header))
+        case "load":
+            job.run()
+        case "pending":
+            for page in file_pages(job.due(), job.files_per_batch):
+                print(*(row[SOURCE] for row in page), sep="\n")
+        case "stream":
+            start_load(job, f"{job.ledger.folder}/_stream", args.every).awaitTermination()
+        case "merge":
+            _log_days("Inserted into", merge_events(job.table, job.landing.records()))
+        case "recover":
+            recovery.recover(job)
+        case "reload":
+            recovery.reload_files(job, args.names or None)
+        case "reprocess":
+            _log_days("Rebuilt", recovery.reprocess_days(job, args.first_day, args.last_day))
+
+
+def _run_on_table(table: EventTable, args: argparse.Namespace) -> None:
+    spark = table.spark
+    match args.command:
+        case "rollback":
+            report = recovery.roll_back_unfinished(table, Ledger(spark, args.state))
+            _log_days("Deleted from", table.keys_of(report))
+        case "repair":
+            _log_days("Registered", recovery.register_all_days(table))
+        case "compact":
+            _log_days("Compacted", compaction.compact(table, args.target_bytes))
+        case "deduplicate":
+            _log_days("Deduplicated", deletion.deduplicate(table))
+        case "erase":
+            report = deletion.erase_users(table, spark.read.parquet(args.requests))
+            _log_days("Erased from", table.keys_of(report))
+        case "expire":
+            _log_days("Retired", deletion.expire_days(table, args.run_day, args.keep_days))
+        case "rezone":
+            _log_days("Wrote", rezone(table, args.to_output, args.to_table, args.to_zone).stored_keys())
+
+
+def _log_days(action: str, days: set[Key]) -> None:
+    logger.info("%s %d days: %s", action, len(days), ", ".join(sorted(day or "null" for day in days)))
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, and return 1 if it was refused. Session settings come from spark-submit."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("daylake").setLevel(logging.INFO)
+    builder = SparkSession.builder.appName("daylake").config("spark.ui.enabled", "false")
+    if args.hive:
+        builder = builder.enableHiveSupport().config("spark.sql.session.timeZone", "UTC")
+    try:
+        run(builder.getOrCreate(), args)
+    except (ClaimError, FileNotFoundError, TableMismatchError, ValueError) as error:
+        logger.error("%s", error)
+        return 1
+    return 0

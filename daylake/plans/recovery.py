@@ -13,7 +13,7 @@ from daylake.operators.load_state import never_committed_files, unfinished_files
 from daylake.plans.deletion import delete_rows
 from daylake.plans.load import Batch, LoadJob, file_pages
 from daylake.schema import DAY, SOURCE
-from daylake.sources.catalog import Key
+from daylake.sources.catalog import ExternalTable, Key
 from daylake.sources.event_table import EventTable
 from daylake.sources.ledger import Ledger
 from daylake.sources.storage import materialize
@@ -76,6 +76,13 @@ def roll_back_unfinished(table: EventTable, ledger: Ledger) -> DataFrame:
     return report.withColumnRenamed("values_matched", "files_removed")
 
 
+def register_all_days(table: EventTable) -> set[Key]:
+    """Register every day folder that the catalog lacks, and return those days. No file changes."""
+    catalog = _catalog_of(table)
+    with table.writing("a repair of the catalog"):
+        return catalog.repair()
+
+
 def register_unfinished_days(table: EventTable, ledger: Ledger) -> DataFrame:
     """Register the days that stopped loads wrote to, so that no rows there stay hidden.
 
@@ -83,15 +90,14 @@ def register_unfinished_days(table: EventTable, ledger: Ledger) -> DataFrame:
         Per such day: those loads' ``batch_rows``, whether the day was ``added`` to the catalog,
         and the ``visible_rows`` of all files that the table now shows on it.
     """
-    if not table.catalog:
-        raise ValueError(f"{table.folder} is not published under a name")
+    catalog = _catalog_of(table)
     with table.writing("registering the days of unfinished loads"):
         per_file = table.stored().groupBy(DAY, SOURCE).count()
         stopped = per_file.join(unfinished_files(ledger.entries()), SOURCE, "left_semi")
         days = materialize(stopped.groupBy(DAY).agg(F.sum("count").alias("batch_rows")), "days")
         touched = table.keys_of(days)
-        added = touched - table.catalog.partitions()
-        table.catalog.register(added)
+        added = touched - catalog.partitions()
+        catalog.register(added)
     visible = table.rows().where(is_among(DAY, touched)).groupBy(F.col(DAY).alias("shown")).count()
     return days.join(visible, F.col(DAY).eqNullSafe(F.col("shown")), "left").select(
         DAY,
@@ -99,3 +105,9 @@ def register_unfinished_days(table: EventTable, ledger: Ledger) -> DataFrame:
         is_among(DAY, added).alias("added"),
         F.coalesce("count", F.lit(0)).alias("visible_rows"),
     )
+
+
+def _catalog_of(table: EventTable) -> ExternalTable:
+    if not table.catalog:
+        raise ValueError(f"{table.folder} is not published under a name")
+    return table.catalog
