@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -28,19 +30,23 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
         F.count_distinct("user_session").alias("n_sessions"),
     )
     users = materialize(users, "user-activity")
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
-    point = array_to_vector(F.array(*map(F.log1p, ACTIVITY))).alias("features")
-    points = users.groupBy(*ACTIVITY).count().sortWithinPartitions(*ACTIVITY).select(point, "count")
-    model = KMeans(k=segments, seed=seed, weightCol="count", tol=1e-2).fit(points)
     distances = [
         " + ".join(f"pow(log1p({name}) - {value}D, 2)" for name, value in zip(ACTIVITY, centre))
-        for centre in sorted(model.clusterCenters(), key=sum)
+        for centre in sorted(_centres(users, segments, seed), key=sum)
     ]
     choices = ", ".join(f"struct({text} AS d, {n} AS segment)" for n, text in enumerate(distances))
     return users.selectExpr("*", f"array_min(array({choices})).segment AS segment")
 
 
+def _centres(users: DataFrame, segments: int, seed: int) -> list[Sequence[float]]:
+    point = array_to_vector(F.array(*map(F.log1p, ACTIVITY))).alias("features")
+    points = users.groupBy(*ACTIVITY).count().sortWithinPartitions(*ACTIVITY).select(point, "count")
+    # K-means fails on fewer points than segments, where each point can be a centre of its own.
+    if len(few := points.take(segments + 1)) <= segments:
+        return [row.features.toArray() for row in few] or [[0.0] * len(ACTIVITY)]
+    return KMeans(k=segments, seed=seed, weightCol="count", tol=1e-2).fit(points).clusterCenters()
+
+
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`segment_users` for the events of a snapshot."""
     return segment_users(read_events(spark, data_dir))
