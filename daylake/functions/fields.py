@@ -7,35 +7,38 @@ without an exception being thrown for it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType
+from pyspark.sql.types import DataType, DoubleType
 
-from daylake.schema import EVENT_COLUMNS, event_schema
+from daylake.schema import EVENT_COLUMNS, NUMBER_COLUMNS, event_schema
 
 TEXT_FIELDS = ", ".join(f"{name} STRING" for name in EVENT_COLUMNS)
 MISSHAPEN = "misshapen"
 
-# The text that a field must have to be read as a number of each type.
-_NUMBER_FORMS = {
-    IntegerType(): r"^[+-]?\d+\z",
-    DoubleType(): r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z",
-}
-
 
-def typed_columns(field: Callable[[str], Column] = F.col) -> list[Column]:
-    """The nine typed event columns, given a way to get each one's text by its name."""
+def typed_columns(field: str = "{}") -> list[Column]:
+    """The nine typed event columns. ``field`` is the SQL for a column's text, given its name."""
     columns = []
     for column in event_schema():
-        value = field(column.name)
-        if form := _NUMBER_FORMS.get(column.dataType):
-            value = F.when(value.rlike(form), value.try_cast(column.dataType))
-        columns.append(value.alias(column.name))
+        text = field.format(column.name)
+        value = _number(text, column.dataType) if column.name in NUMBER_COLUMNS else text
+        columns.append(F.expr(f"{value} AS {column.name}"))
     return columns
 
 
+def _number(text: str, data_type: DataType) -> str:
+    """SQL that reads a plain decimal number, and gives null for any other text.
+
+    Spark's casts also take padding, ``NaN``, ``12f`` and ``0x1p3``. Looking at both ends of the
+    text and for an ``x`` rules those out, at a fraction of the cost of a pattern match.
+    """
+    checks = [f"{text} >= '+'", f"{text} < ':'", f"right({text}, 1) BETWEEN '.' AND '9'"]
+    if data_type == DoubleType():
+        checks += [f"NOT contains({text}, '{letter}')" for letter in "xX"]
+    return f"if({' AND '.join(checks)}, try_cast({text} AS {data_type.simpleString()}), NULL)"
+
+
 def split_record(line: Column) -> Column:
     """A line's fields as a struct of texts; ``misshapen`` is set unless there are exactly nine."""
     schema = f"{TEXT_FIELDS}, {MISSHAPEN} STRING"

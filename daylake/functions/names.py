@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ def marked_file(marker_name: Column) -> Column:
     return F.regexp_replace(marker_name, r"\.[^.]*\z", "")
 
 
+@cache
 def scanned_file() -> Column:
     """The name of the file that a scanned row came from, as a folder listing shows it.
 

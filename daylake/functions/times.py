@@ -23,6 +23,7 @@ _CLOCK = r"[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_CLOCK_LENGTH = len("1970-01-01 00:00:00")
 
 
 def check_zone(zone: str) -> str:
@@ -43,13 +44,37 @@ def parse_instant(text: Column) -> Column:
     """The instant that ``text`` names, or null if it is unreadable.
 
     Readable text is a date, alone or with a clock time, an optional fraction and an optional
-    ``Z`` or ``+HH:mm`` offset, and then an optional `` UTC``. Fractions are cut off. Every form is
-    given an explicit zone before the cast, and the usual form costs a single pattern match.
+    ``Z`` or ``+HH:mm`` offset, and then an optional `` UTC``. Fractions are cut off.
+
+    Nearly every job starts with this, so the form that collectors usually write takes a short cut
+    that needs no pattern match and no zone lookup, at half the cost.
+    """
+    usual = instant_of(_clock_text(text).try_cast("timestamp_ntz"))
+    return F.when(_has_usual_form(text), usual).otherwise(_parse_any_form(text))
+
+
+def _has_usual_form(text: Column) -> Column:
+    """Whether ``text`` is laid out like ``2024-03-01 12:00:00 UTC``.
+
+    Spark's cast also takes signs, padding, short fields and zones. With the separators in these
+    places and a digit at both ends there is no room for those, so the cast can check the rest.
     """
+    data = text.cast("binary")
+    separators = [F.substring(data, position, 1) for position in (5, 11, 14, 17)]
+    frame = F.concat(*separators, F.substring(data, _CLOCK_LENGTH + 1, 5))
+    last_digit = F.substring(data, _CLOCK_LENGTH, 1)
+    return (frame == F.lit(b"- :: UTC")) & (text >= "1") & last_digit.between(b"0", b"9")
+
+
+def _clock_text(text: Column) -> Column:
+    return F.substring(text.cast("binary"), 1, _CLOCK_LENGTH).cast("string")
+
+
+def _parse_any_form(text: Column) -> Column:
+    """Give each readable form an explicit zone, so that the cast cannot use the session's."""
     bare = without_utc_suffix(text)
     zoned = (
-        F.when(text.rlike(rf"{_DATE}{_CLOCK} UTC\z"), text)
-        .when(bare.rlike(rf"{_DATE}{_CLOCK}{_OFFSET}\z"), bare)
+        F.when(bare.rlike(rf"{_DATE}{_CLOCK}{_OFFSET}\z"), bare)
         .when(bare.rlike(rf"{_DATE}{_CLOCK}\z"), F.concat(bare, F.lit("Z")))
         .when(bare.rlike(rf"{_DATE}\z"), F.concat(bare, F.lit("T00:00:00Z")))
     )
@@ -58,17 +83,18 @@ def parse_instant(text: Column) -> Column:
 
 def utc_clock(instant: Column) -> Column:
     """The UTC wall clock of an instant, as a timestamp without a zone."""
-    return F.timestamp_add("SECOND", instant, F.expr(_EPOCH))
+    return F.expr(_EPOCH) + instant.cast("interval second")
 
 
 def instant_of(clock: Column) -> Column:
     """The instant of a UTC wall clock: the inverse of :func:`utc_clock`."""
-    return F.unix_seconds(F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), clock)))
+    return (clock - F.expr(_EPOCH)).cast("long")
 
 
-def utc_text(instant: Column) -> Column:
-    """The UTC wall clock of an instant as ``yyyy-MM-dd HH:mm:ss``."""
-    return utc_clock(instant).cast("string")
+def utc_text(text: Column, instant: Column) -> Column:
+    """The canonical ``yyyy-MM-dd HH:mm:ss`` spelling in UTC of a text that names ``instant``."""
+    spelled_so = instant.isNotNull() & _has_usual_form(text)
+    return F.when(spelled_so, _clock_text(text)).otherwise(utc_clock(instant).cast("string"))
 
 
 def _local_seconds(instant: Column, zone: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,11 +13,13 @@ REMOVE = "remove_from_cart"
 PURCHASE = "purchase"
 
 
+@cache
 def is_type(*event_types: str) -> Column:
     """Whether ``event_type`` is exactly one of the given types."""
     return F.col("event_type").isin(*event_types)
 
 
+@cache
 def valid_price() -> Column:
     """``price`` if it is finite and not negative, else null. Spark sorts NaN above infinity."""
     price = F.col("price")
@@ -27,6 +31,7 @@ def total(amount: Column) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+@cache
 def revenue() -> Column:
     """The sum of the valid prices of a group's purchases."""
     return total(F.when(is_type(PURCHASE), valid_price()))

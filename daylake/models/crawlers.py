@@ -32,13 +32,23 @@ def score_sessions(events: DataFrame) -> DataFrame:
     length without one cart or purchase (``n_intents``). Pace is active seconds per active minute,
     so neither redelivered rows nor a row with a wrong clock can distort it.
     """
-    rows = with_instant(events.dropna(subset="user_session"))
-    sessions = rows.groupBy("user_session").agg(
+    rows = with_instant(events.dropna(subset="user_session")).selectExpr(
+        "*", "floor(instant / 60) AS minute", "shiftleft(1L, int(pmod(instant, 60))) AS second"
+    )
+    # One part per product and one per minute, whose seconds are the bits of a single number.
+    by_product, by_minute = ["user_session", "product_id"], ["user_session", "minute"]
+    parts = rows.groupingSets([by_product, by_minute], *by_product, "minute").agg(
+        (F.grouping("product_id") == 1).alias("is_minute"),
         F.count("*").alias("n_events"),
-        F.count_distinct("product_id").alias("n_products"),
         F.count_if(is_type(CART, PURCHASE)).alias("n_intents"),
-        F.count_distinct("instant").alias("active_seconds"),
-        F.expr("count(DISTINCT instant) / greatest(count(DISTINCT floor(instant / 60)), 1) AS pace"),
+        F.expr("bit_count(zeroifnull(bit_or(second))) AS seconds"),
+    )
+    sessions = parts.groupBy("user_session").agg(
+        F.expr("sum(n_events) FILTER (WHERE is_minute) AS n_events"),
+        F.expr("count(product_id) AS n_products"),
+        F.expr("sum(n_intents) FILTER (WHERE is_minute) AS n_intents"),
+        F.expr("sum(seconds) FILTER (WHERE is_minute) AS active_seconds"),
+        F.expr("sum(seconds) FILTER (WHERE is_minute) / greatest(count(minute), 1) AS pace"),
     )
     scored = sessions.withColumn("score", F.expr(_SCORE))
     return scored.withColumn("is_automated", F.col("score") >= AUTOMATED_FROM)

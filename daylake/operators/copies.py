@@ -26,7 +26,7 @@ def _by_event(rows: DataFrame) -> GroupedData:
 
 def count_copies(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct value of ``columns`` with its ``old_copies`` and ``new_copies``."""
-    sides = old.select(*columns, F.lit(True).alias("is_old")).union(new.select(*columns, F.lit(False)))
+    sides = old.selectExpr(*columns, "true AS is_old").union(new.selectExpr(*columns, "false"))
     return sides.groupBy(*columns).agg(
         F.count_if("is_old").alias("old_copies"), F.count_if(~F.col("is_old")).alias("new_copies")
     )
@@ -46,7 +46,31 @@ def unseen_events(offered: DataFrame, held: DataFrame) -> DataFrame:
     return merged.where(~F.col("held")).select(*EVENT_COLUMNS, SOURCE)
 
 
-def days_with_repeats(rows: DataFrame) -> DataFrame:
-    """The ``partition_key`` of each repeated event. Only 128-bit fingerprints are shuffled."""
-    copies = rows.groupBy(DAY, _fingerprint(0), _fingerprint(1)).count()
-    return copies.where(F.col("count") > 1).select(DAY)
+def possible_copies(rows: DataFrame, few_events: DataFrame) -> DataFrame:
+    """The ``rows`` that share time text and user with one of ``few_events``, as every copy does.
+
+    Eight bytes for each of ``few_events`` are broadcast, so the caller must have counted them.
+    """
+    trace = F.expr("xxhash64(event_time, bigint(user_id)) AS trace")
+    traces = F.broadcast(few_events.select(trace).distinct())
+    return rows.select("*", trace).join(traces, "trace", "left_semi").drop("trace")
+
+
+def repeated_events(rows: DataFrame) -> DataFrame:
+    """The ``partition_key`` and ``fingerprint`` of each event that has several rows.
+
+    Only hashes are shuffled, with 128 bits so that no day is suspected by chance.
+    """
+    copies = rows.groupBy(DAY, _fingerprint(0).alias("fingerprint"), _fingerprint(1)).count()
+    return copies.where("count > 1").select(DAY, "fingerprint")
+
+
+def split_off_repeats(rows: DataFrame, few_repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that stand alone and those that may have copies, told apart without a shuffle.
+
+    ``few_repeated``, from :func:`repeated_events`, is broadcast, so the caller must have counted it.
+    """
+    marked = rows.withColumn("fingerprint", _fingerprint(0))
+    suspects = F.broadcast(few_repeated.select("fingerprint"))
+    alone = marked.join(suspects, "fingerprint", "left_anti")
+    return alone.drop("fingerprint"), marked.join(suspects, "fingerprint", "left_semi")

@@ -1,7 +1,12 @@
-"""Time enrichment: from the text that a collector wrote to UTC text, local time and local day."""
+"""Time enrichment: from the text that a collector wrote to UTC text, local time and local day.
+
+Building a column costs a call to the JVM per operator, so those that every batch needs are cached.
+"""
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,17 +17,32 @@ from daylake.sources.snapshot import read_events
 
 
 def with_instant(events: DataFrame) -> DataFrame:
-    """``events`` and their ``instant``, which is null where the time is unreadable.
+    """``events`` and their ``instant``, which is null where the time is unreadable."""
+    return events.withColumn("instant", _instant())
 
-    Catalyst copies a plain expression into every filter on it, which would parse each row several
-    times. It never does that to the output of a generator, hence the array of one.
-    """
-    return events.withColumn("instant", F.explode(F.array(times.parse_instant(F.col("event_time")))))
+
+@cache
+def _instant() -> Column:
+    # Catalyst copies a plain expression into every filter on it, which would parse each row several
+    # times. It never does that to the output of a generator, hence the array of one.
+    return F.explode(F.array(times.parse_instant(F.col("event_time"))))
+
+
+@cache
+def _local_times(zone: str) -> tuple[Column, Column]:
+    instant = F.col("instant")
+    return times.local_clock(instant, zone), times.local_date(instant, zone)
+
+
+@cache
+def _utc_text() -> Column:
+    return times.utc_text(F.col("event_time"), F.col("instant"))
 
 
 def with_day(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """``events``, their ``instant`` and their local date ``day``; both null if unreadable."""
-    return with_instant(events).withColumn("day", times.local_date(F.col("instant"), zone))
+    _, day = _local_times(zone)
+    return with_instant(events).withColumn("day", day)
 
 
 def timed(events: DataFrame, *required: str, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -31,18 +51,19 @@ def timed(events: DataFrame, *required: str, zone: str = DEFAULT_ZONE) -> DataFr
     return with_day(events, zone).where(present)
 
 
+def with_times(events: DataFrame, zone: str, time_column: str) -> DataFrame:
+    """:func:`enrich`, but with ``partition_key`` as a date, which is cheaper to sort and shuffle."""
+    clock, day = _local_times(zone)
+    derived = {UTC_TIME: _utc_text(), time_column: clock, DAY: day}
+    return with_instant(events).withColumns(derived).drop("instant")
+
+
 def enrich(events: DataFrame, zone: str = DEFAULT_ZONE, time_column: str = LOCAL_TIME) -> DataFrame:
     """Add ``event_time_utc``, the local time and ``partition_key`` to a batch or a stream.
 
     Every row stays. The three are null where ``event_time`` is unreadable.
     """
-    instant = F.col("instant")
-    derived = {
-        UTC_TIME: times.utc_text(instant),
-        time_column: times.local_clock(instant, zone),
-        DAY: times.day_key(instant, zone),
-    }
-    return with_instant(events).withColumns(derived).drop("instant")
+    return with_times(events, zone, time_column).withColumn(DAY, F.col(DAY).cast("string"))
 
 
 def touched_days(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -79,12 +100,13 @@ def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's time text and its canonical UTC spelling."""
-    return _beside_event_time(spark, data_dir, times.utc_text(F.col("instant")).alias(UTC_TIME))
+    return _beside_event_time(spark, data_dir, _utc_text().alias(UTC_TIME))
 
 
 def utc_to_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's time text and its Korean wall clock."""
-    return _beside_event_time(spark, data_dir, times.local_clock(F.col("instant")).alias(LOCAL_TIME))
+    clock = times.local_clock(F.col("instant"))
+    return _beside_event_time(spark, data_dir, clock.alias(LOCAL_TIME))
 
 
 def local_day_key(spark: SparkSession, data_dir: str) -> DataFrame:

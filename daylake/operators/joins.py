@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most keys, each a number or a file name, that a job broadcasts once it has counted them.
+BROADCAST_KEYS = 1_000_000
+
 _KEY_HASH = "_key_hash"
 
 

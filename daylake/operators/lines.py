@@ -34,7 +34,7 @@ def record_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
 def parse_records(records: DataFrame) -> DataFrame:
     """The nine event columns and ``source_file`` of each line, as a load would read it."""
     split = records.select(SOURCE, split_record(F.col("line_text")).alias("fields"))
-    return split.select(*typed_columns(F.col("fields").getField), SOURCE)
+    return split.select(*typed_columns("fields.{}"), SOURCE)
 
 
 def _record_lines_sql(lines: str) -> str:

@@ -5,6 +5,8 @@ A listing has ``source_file`` (the path below the folder), ``is_directory`` and
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from daylake.schema import SOURCE
 from daylake.sources.snapshot import read_table
 
 
+@cache
 def _skip_reason() -> Column:
     name = F.col(SOURCE)
     return (
@@ -48,7 +51,8 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_suffix_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of a snapshot that a load restricted to names ending in ``csv`` considers."""
-    return loadable(read_table(spark, data_dir, "landing_files"), "csv").select(SOURCE, "size_bytes")
+    listing = read_table(spark, data_dir, "landing_files")
+    return loadable(listing, "csv").select(SOURCE, "size_bytes")
 
 
 LOADABLE_SQL = """(

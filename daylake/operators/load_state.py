@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.functions.names import marked_file
-from daylake.operators.listing import marked_files
 from daylake.schema import SOURCE
 from daylake.sources.snapshot import read_table
 
@@ -14,6 +13,10 @@ STARTED = "started"
 COMMITTED = "committed"
 
 _MARKER_BATCH = 0
+_BEFORE_ALL = -(2**63)
+
+_OF_COMMITS = f"FILTER (WHERE status = '{COMMITTED}')"
+_FINISHED = f"max(batch_id) {_OF_COMMITS} = max(batch_id)"
 
 
 def file_states(entries: DataFrame) -> DataFrame:
@@ -21,14 +24,11 @@ def file_states(entries: DataFrame) -> DataFrame:
 
     Batch ids decide the state. Clocks never do, since those of different runs may disagree.
     """
-    committed = F.col("status") == COMMITTED
-    last_batch = F.max("batch_id")
-    finished = F.max(F.when(committed, F.col("batch_id"))) == last_batch
     return entries.groupBy(SOURCE).agg(
-        last_batch.alias("batch_id"),
-        F.when(finished, COMMITTED).otherwise(STARTED).alias("state"),
-        F.count_distinct("batch_id").alias("attempts"),
-        F.max(F.when(committed, F.col("recorded_at"))).alias("last_committed_at"),
+        F.expr("max(batch_id) AS batch_id"),
+        F.expr(f"if({_FINISHED}, '{COMMITTED}', '{STARTED}') AS state"),
+        F.expr("count(DISTINCT batch_id) AS attempts"),
+        F.expr(f"max(recorded_at) {_OF_COMMITS} AS last_committed_at"),
     )
 
 
@@ -45,12 +45,17 @@ def never_committed_files(entries: DataFrame) -> DataFrame:
 def due_files(files: DataFrame, entries: DataFrame, markers: DataFrame) -> DataFrame:
     """The ``files`` still to load. ``replace`` says that an earlier attempt may have left rows.
 
-    The ledger decides for the files that it knows, and markers for the others.
+    The ledger decides for the files that it knows, and markers for the others: a marker counts as a
+    commit before every batch. That makes the whole decision one aggregation by name.
     """
-    marked = marked_files(markers).withColumn("mark", F.lit(COMMITTED))
-    known = files.join(file_states(entries), SOURCE, "left").join(marked, SOURCE, "left")
-    due = known.where(~F.coalesce("state", "mark").eqNullSafe(COMMITTED))
-    return due.select(SOURCE, F.col("state").isNotNull().alias("replace"))
+    marks = markers.select(marked_file(F.col("marker_name")), F.lit(_BEFORE_ALL), F.lit(COMMITTED))
+    history = entries.select(SOURCE, "batch_id", "status").union(marks)
+    facts = history.union(files.selectExpr(SOURCE, "NULL", "NULL"))
+    judged = facts.groupBy(SOURCE).agg(
+        F.expr(f"any(batch_id IS NULL) AND ({_FINISHED}) IS NOT TRUE AS due"),
+        F.expr("count(batch_id) > 0 AS replace"),
+    )
+    return judged.where("due").drop("due")
 
 
 def marker_entries(markers: DataFrame, entries: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daylake.operators.copies import days_with_repeats, distinct_events
-from daylake.operators.joins import join_lookup
+from daylake.operators.copies import distinct_events, repeated_events, split_off_repeats
+from daylake.operators.joins import BROADCAST_KEYS, join_lookup
 from daylake.sources.catalog import Key
 from daylake.sources.event_table import EventTable
-from daylake.sources.partitioned import PartitionedTable
-from daylake.sources.storage import materialize
+from daylake.sources.partitioned import PartitionedTable, as_read
+from daylake.sources.storage import Scratch, materialize
 
 _DAY_KEY = re.compile(r"\d{4}-\d\d-\d\d")
 
@@ -21,19 +21,27 @@ _DAY_KEY = re.compile(r"\d{4}-\d\d-\d\d")
 def delete_rows(table: PartitionedTable, unwanted: DataFrame, column: str) -> DataFrame:
     """Delete the rows whose ``column`` has a value in that column of ``unwanted``; null has none.
 
-    One scan of that column finds the partitions to rewrite. The caller holds the table's claim.
+    One scan of that column finds the partitions to rewrite. While the values are few enough to
+    broadcast, no row of the table is shuffled. The caller holds the table's claim.
 
     Returns:
         Per changed partition: ``rows_deleted`` and the distinct ``values_matched``.
     """
     typed = F.col(column).try_cast(table.schema[column].dataType).alias(column)
     values = materialize(unwanted.select(typed).dropna().distinct(), "unwanted")
-    matches = join_lookup(table.stored(), values, [column], "left_semi").groupBy(table.key)
+    few = values.count() <= BROADCAST_KEYS
+
+    def sift(rows: DataFrame, how: str) -> DataFrame:
+        if few:
+            return rows.join(F.broadcast(values), column, how)
+        return join_lookup(rows, values, [column], how)
+
     counts = F.count("*").alias("rows_deleted"), F.count_distinct(column).alias("values_matched")
-    report = materialize(matches.agg(*counts), "deleted")
+    matches = sift(table.stored(), "left_semi").groupBy(table.key).agg(*counts)
+    report = materialize(matches, "deleted")
     if keys := table.keys_of(report):
-        kept = join_lookup(table.stored(keys), values, [column], "left_anti")
-        table.replace(keys, kept, register=False)
+        kept = sift(table.stored(keys), "left_anti")
+        table.replace(keys, kept, register=False, layout=as_read if few else None)
     return report
 
 
@@ -54,12 +62,18 @@ def deduplicate(table: EventTable) -> set[Key]:
     """Keep one row of each event, from its least source file, and return the rewritten days.
 
     Copies share their time text and so their day, which lets days without repeats stay untouched.
+    While the repeated events are few enough to broadcast, only their own rows are shuffled.
     """
-    with table.writing("a removal of repeated events"):
-        days = table.keys_of(days_with_repeats(table.stored()))
-        if days:
-            table.replace(days, table.enrich(distinct_events(table.stored(days))), register=False)
-    return days
+    with Scratch(table.spark, "repeats") as scratch, table.writing("a removal of repeated events"):
+        repeated = scratch.save(repeated_events(table.stored()), "events")
+        per_day = dict(repeated.groupBy(table.key).count().collect())
+        if sum(per_day.values()) > BROADCAST_KEYS:
+            distinct = table.enrich(distinct_events(table.stored(per_day)))
+            table.replace(per_day, distinct, register=False)
+        elif per_day:
+            alone, copies = split_off_repeats(table.stored(per_day), repeated)
+            table.amend(per_day, alone, table.enrich(distinct_events(copies)), register=False)
+    return set(per_day)
 
 
 def expire_days(table: PartitionedTable, run_day: date, keep_days: int) -> set[Key]:

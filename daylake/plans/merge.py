@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from daylake.operators.copies import unseen_events
-from daylake.operators.enrich import touched_days
+from daylake.operators.copies import possible_copies, unseen_events
+from daylake.operators.enrich import with_day
+from daylake.operators.joins import BROADCAST_KEYS
 from daylake.sources.catalog import Key
 from daylake.sources.event_table import EventTable
 
@@ -14,12 +15,17 @@ def merge_events(table: EventTable, offered: DataFrame, patience: float = 0.0) -
     """Append one copy of each offered event that the table doesn't hold, and return their days.
 
     Two rows are the same event if all nine event columns are equal. Such rows share a day, so only
-    the offered days are read, and no existing file changes. A rerun, also after a stop, inserts
-    just what is still missing. ``offered`` also needs ``source_file``, and is evaluated twice.
+    the offered days are read, and no existing file changes. For a small offer, such as one batch of
+    a stream, those days are only scanned and not shuffled. A rerun, also after a stop, inserts just
+    what is still missing. ``offered`` also needs ``source_file``, and is evaluated more than once.
     """
     with table.writing("a merge of new events", patience):
-        days = table.keys_of(touched_days(offered, table.zone))
-        grown = table.append(table.enrich(unseen_events(offered, table.stored(days))))
+        per_day = with_day(offered, table.zone).groupBy("day").count()
+        days = dict(per_day.selectExpr("string(day)", "count").collect())
+        held = table.stored(days)
+        if sum(days.values()) <= BROADCAST_KEYS:
+            held = possible_copies(held, offered)
+        grown = table.append(table.enrich(unseen_events(offered, held)))
         if table.catalog:
-            table.catalog.register(days - grown)
+            table.catalog.register(days.keys() - grown)
     return grown

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.functions.fields import MISSHAPEN, header_names, split_record, typed_columns
@@ -29,7 +29,7 @@ def check_records(records: DataFrame) -> DataFrame:
     """
     fields = F.col("fields")
     split = records.withColumn("fields", split_record(F.col("line_text")))
-    parsed = split.select("*", *typed_columns(fields.getField))
+    parsed = split.select("*", *typed_columns("fields.{}"))
     unread_texts = [F.when(F.col(name).isNull(), fields[name]) for name in NUMBER_COLUMNS]
     reason = (
         F.when(fields[MISSHAPEN].isNotNull(), "field_count")
@@ -64,10 +64,6 @@ def column_positions(headers: DataFrame) -> DataFrame:
     return named.withColumns(positions).drop("names")
 
 
-def _field_under(name: str) -> Column:
-    return F.try_element_at("fields", F.col(name))
-
-
 def load_by_header(job: LoadJob, rejected: PartitionedTable) -> list[Batch]:
     """Load the due files, binding each one's fields by the names in its own header.
 
@@ -89,6 +85,6 @@ def load_by_header(job: LoadJob, rejected: PartitionedTable) -> list[Batch]:
             width = accepted.agg(F.max(F.greatest(*EVENT_COLUMNS))).first()[0] or 1
             records = job.landing.record_fields(batch.files, width)
             bound = records.join(F.broadcast(accepted), SOURCE)
-            return bound.select(*typed_columns(_field_under), SOURCE)
+            return bound.select(*typed_columns("try_element_at(fields, {})"), SOURCE)
 
         return job.run(read=read)

@@ -38,24 +38,26 @@ def count_by_hour(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 def count_active_users(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Exact active users over the 1, 7 and 28 days that end with each day, and new users.
 
-    An active day keeps its user in a window until the window has passed or they are active again.
-    So it adds 1 on that day and takes 1 away on a later one, and a running sum over the calendar,
-    one row per day, gives the counts without copying each user into 28 windows.
+    On any day, a user counts through their latest active day, so an active day stands for them
+    until their next one. Users are counted by day and by how long it stands before the days are
+    spread over the calendar, so no user is copied into 28 windows.
     """
     by_user = Window.partitionBy("user_id").orderBy("day")
-    neighbours = {"next_day": F.lead("day").over(by_user), "is_new": F.lag("day").over(by_user).isNull()}
+    until_next = F.datediff(F.lead("day").over(by_user), "day")
     active = timed(events, "user_id", zone=zone).select("user_id", "day").distinct()
-    leaves = [f"least(date_add(day, {n}), next_day), {n}, false" for n in ACTIVE_WINDOWS]
-    moves = active.withColumns(neighbours).selectExpr(
-        f"stack({len(leaves) + 1}, day, 0, is_new, {', '.join(leaves)}) AS (day, leaves, is_new)"
+    stays = active.select(
+        "day",
+        F.least(until_next, F.lit(max(ACTIVE_WINDOWS))).alias("stands"),
+        F.lag("day").over(by_user).isNull().alias("is_new"),
     )
-    calendar = moves.groupBy("day").agg(
-        F.count_if(F.col("leaves") == 0).alias("entered"),
-        F.count_if("is_new").alias("new_users"),
-        *(F.count_if(F.col("leaves") == n).alias(f"left_{n}") for n in ACTIVE_WINDOWS),
+    spread = stays.groupBy(*stays.columns).count().selectExpr(
+        "*", "explode(sequence(0, stands - 1)) AS age"
     )
-    running = [f"sum(entered - left_{n}) OVER (ORDER BY day) AS users_{n}d" for n in ACTIVE_WINDOWS]
-    return calendar.selectExpr(f"string(day) AS {DAY}", *running, "new_users").where("users_1d > 0")
+    calendar = spread.groupBy(F.date_add("day", "age").cast("string").alias(DAY)).agg(
+        *(F.expr(f"sum(if(age < {n}, count, 0)) AS users_{n}d") for n in ACTIVE_WINDOWS),
+        F.expr("sum(if(age = 0 AND is_new, count, 0)) AS new_users"),
+    )
+    return calendar.where("users_1d > 0")
 
 
 def measure_retention(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -20,7 +20,8 @@ def roll_up_categories(events: DataFrame) -> DataFrame:
     code, depth = F.col("category_code"), F.col("depth")
     levels = F.size(F.split(F.coalesce(code, F.lit("")), r"\."))
     path = F.when(depth > 0, F.expr("substring_index(category_code, '.', depth)"))
-    purchases = events.where(is_type(PURCHASE)).withColumn("depth", F.explode(F.sequence(F.lit(0), levels)))
+    depths = F.explode(F.sequence(F.lit(0), levels))
+    purchases = events.where(is_type(PURCHASE)).withColumn("depth", depths)
     return purchases.groupBy(depth, path.alias("category_path")).agg(
         F.count("*").alias("n_purchases"),
         F.count_distinct("user_id").alias("n_buyers"),
@@ -36,10 +37,13 @@ def rank_best_sellers(events: DataFrame, places: int = 10, zone: str = DEFAULT_Z
         F.count_if(is_type(VIEW)).alias("n_views"),
         revenue().alias("revenue"),
     ).where("n_purchases > 0")
-    best_first = Window.partitionBy("day").orderBy(F.desc("n_purchases"), F.desc("n_views"), "product_id")
+    merits = F.desc("n_purchases"), F.desc("n_views"), F.asc("product_id")
+    best_first = Window.partitionBy("day").orderBy(*merits)
     # Spark applies a limit on the row number in every task before the shuffle by day.
     best = sold.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
-    return best.selectExpr(f"string(day) AS {DAY}", "place", "product_id", "n_purchases", "n_views", "revenue")
+    return best.selectExpr(
+        f"string(day) AS {DAY}", "place", "product_id", "n_purchases", "n_views", "revenue"
+    )
 
 
 def share_brands(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -28,7 +28,9 @@ def summarize_sessions(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame
     )
 
 
-def tag_visits(events: DataFrame, gap: int = VISIT_GAP_SECONDS, zone: str = DEFAULT_ZONE) -> DataFrame:
+def tag_visits(
+    events: DataFrame, gap: int = VISIT_GAP_SECONDS, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Each user's events with the number and start of their visit.
 
     A new visit starts after more than ``gap`` seconds without an event. The events themselves go

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampType
 
-from daylake.functions.times import DEFAULT_ZONE, check_zone, day_key, parse_instant
-from daylake.operators.enrich import enrich
+from daylake.functions.times import DEFAULT_ZONE, check_zone, day_key
+from daylake.operators.enrich import with_instant, with_times
 from daylake.schema import CSV_ID_TYPE, DAY, LOCAL_TIME, SOURCE, UTC_TIME, event_schema
 from daylake.sources.partitioned import PartitionedTable
 from daylake.sources.storage import Dispose, report_unused
@@ -67,8 +67,8 @@ class EventTable(PartitionedTable):
         )
 
     def enrich(self, events: DataFrame) -> DataFrame:
-        """``events`` with the time columns that this table stores."""
-        return enrich(events, self.zone, self.time_column)
+        """``events`` with the time columns that this table stores, ready to be written to it."""
+        return with_times(events, self.zone, self.time_column)
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The events from ``start`` up to but not including ``end``; naive bounds are UTC.
@@ -77,7 +77,8 @@ class EventTable(PartitionedTable):
         """
         first, last = _next_instant(start), _next_instant(end) - 1
         days = F.col(DAY).between(day_key(F.lit(first), self.zone), day_key(F.lit(last), self.zone))
-        return self.rows().where(days & parse_instant(F.col("event_time")).between(first, last))
+        rows = with_instant(self.rows().where(days))
+        return rows.where(F.col("instant").between(first, last)).drop("instant")
 
 
 def _next_instant(moment: datetime) -> int:

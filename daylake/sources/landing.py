@@ -12,7 +12,8 @@ from daylake.functions.names import scanned_file
 from daylake.functions.times import utc_clock
 from daylake.operators.listing import loadable
 from daylake.schema import SOURCE
-from daylake.sources.storage import Location, escape_glob, shared_listing_tasks
+from daylake.sources.settings import shared_listing_tasks
+from daylake.sources.storage import Location, escape_glob
 
 # With no quoting and a separator that text doesn't use, the CSV reader yields whole lines. A line
 # that does hold the separator counts as corrupt, which keeps it whole too.
@@ -70,7 +71,7 @@ class LandingFolder:
         return _typed(fields.where(self._is_input()))
 
     def record_fields(self, names: Sequence[str] | None, width: int) -> DataFrame:
-        """``source_file`` and an array ``fields`` with each record's texts at ``width`` positions."""
+        """``source_file`` and an array ``fields`` with each record's first ``width`` texts."""
         columns = [f"field_{position}" for position in range(width)]
         found = self._scan("csv", ", ".join(f"{c} STRING" for c in columns), names, header=True)
         return found.select(scanned_file().alias(SOURCE), F.array(*columns).alias("fields"))

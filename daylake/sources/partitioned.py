@@ -15,7 +15,7 @@ from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,14 +23,8 @@ from daylake.functions.names import is_among
 from daylake.sources.catalog import ExternalTable, Key, key_of
 from daylake.sources.claims import Claim
 from daylake.sources.frames import empty_frame
-from daylake.sources.storage import (
-    Dispose,
-    Location,
-    Scratch,
-    escape_glob,
-    report_unused,
-    shared_listing_tasks,
-)
+from daylake.sources.settings import balanced_file_tasks, shared_listing_tasks
+from daylake.sources.storage import Dispose, Location, Scratch, escape_glob, report_unused
 
 Layout = Callable[[DataFrame], DataFrame]
 
@@ -46,6 +40,11 @@ _UNCOMMITTED = ("_temporary", ".spark-staging-")
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
+def as_read(rows: DataFrame) -> DataFrame:
+    """The :data:`Layout` for rows that lie together by key, as they do straight from a scan."""
+    return rows
+
+
 @dataclass(frozen=True)
 class _Note:
     """What is left to do once the rows of a rewrite are safely staged."""
@@ -129,7 +128,8 @@ class PartitionedTable:
     @contextmanager
     def writing(self, purpose: str, patience: float = 0.0) -> Iterator[None]:
         """Claim the table, declare it if need be, and finish what a stopped writer left undone."""
-        with Claim(self.folder / _CLAIMS, purpose, patience) as claim:
+        claim = Claim(self.folder / _CLAIMS, purpose, patience)
+        with claim, balanced_file_tasks(self.spark):
             self._claim = claim
             try:
                 if self.catalog:
@@ -139,14 +139,11 @@ class PartitionedTable:
             finally:
                 self._claim = None
 
-    def append(self, rows: DataFrame) -> set[Key]:
+    def append(self, rows: DataFrame, layout: Layout | None = None) -> set[Key]:
         """Add rows, leaving existing files alone; register and return the keys that they have."""
-        watched, seen_keys = self._watch(self._spread(self._conform(rows)))
-        self._writer(watched).mode("append").parquet(self.folder.path)
-        keys = seen_keys()
-        if self.catalog:
-            self.catalog.register(keys)
-        return keys
+        watched, seen_keys = self._watch((layout or self._spread)(self._conform(rows)))
+        self._write(watched, "append")
+        return self._register(seen_keys())
 
     def overwrite(self, rows: DataFrame) -> set[Key]:
         """Overwrite the partitions that ``rows`` have, in one unstaged write.
@@ -155,10 +152,7 @@ class PartitionedTable:
         """
         watched, seen_keys = self._watch(self._spread(self._conform(rows)))
         self._overwrite(watched)
-        keys = seen_keys()
-        if self.catalog:
-            self.catalog.register(keys)
-        return keys
+        return self._register(seen_keys())
 
     def replace(
         self,
@@ -172,7 +166,7 @@ class PartitionedTable:
         """Make ``rows``, which may be read from this table, the whole content of ``keys``.
 
         After a stop, the next writer sees either none of this change or all of it. Partitions left
-        without rows are retired. Rows with other keys are appended afterwards.
+        without rows are retired. Rows of other stored partitions are appended afterwards.
 
         Args:
             register: Whether to register the keys, or leave hidden partitions hidden.
@@ -183,22 +177,32 @@ class PartitionedTable:
             The keys that were written or retired.
         """
         staging = Scratch(self.spark, "rewrite", parent=self.folder / _REWRITES)
-        watched, seen_keys = self._watch(self._conform(rows))
         try:
+            watched, seen_keys = self._watch(self._with_text_key(self._conform(rows)))
             staged = staging.save(watched, "rows")
         except BaseException:
             staging.remove()
             raise
-        filled = seen_keys()
-        emptied = self.stored_keys().intersection(keys) - filled
-        note = _Note(list(filled.intersection(keys)), list(emptied), register, stamp)
+        filled, stored = seen_keys(), self.stored_keys()
+        emptied, others = stored.intersection(keys) - filled, stored.difference(keys) & filled
+        note = _Note(list(filled - others), list(emptied), register, stamp)
         (staging.folder / _NOTE).write_text(json.dumps(asdict(note)))
         self._carry_out(staging.folder, note, layout)
         with staging:
-            if others := filled.difference(keys):
-                self.append(staged.where(is_among(self.key, others)))
+            if others:
+                self.append(staged.where(is_among(self.key, others)), layout)
         return filled | emptied
 
+    def amend(
+        self, keys: Collection[Key], kept: DataFrame, added: DataFrame, *, register: bool = True
+    ) -> set[Key]:
+        """:meth:`replace` with the rows ``kept`` from a scan of ``keys``, and ``added`` ones.
+
+        The kept rows already lie together by key, so only the added ones are shuffled.
+        """
+        fresh = self._with_text_key(self._spread(self._conform(added)))
+        return self.replace(keys, kept.unionByName(fresh), register=register, layout=as_read)
+
     def replace_where(
         self, stale: Column, rows: DataFrame, within: Collection[Key] | None = None
     ) -> set[Key]:
@@ -210,7 +214,7 @@ class PartitionedTable:
         dirty = self.keys_of(self.stored(within).where(stale))
         if not dirty:
             return self.append(rows)
-        return self.replace(dirty, self.stored(dirty).where(~stale).union(self._conform(rows)))
+        return self.amend(dirty, self.stored(dirty).where(~stale), rows)
 
     def retire(self, keys: Collection[Key]) -> None:
         """Unregister whole partitions and hand their folders to ``dispose``."""
@@ -225,7 +229,9 @@ class PartitionedTable:
         found = {key_of(name): f"{self.folder}/{name}" for name in names}
         return found if keys is None else {key: found[key] for key in keys if key in found}
 
-    def _scan(self, source: str, schema: StructType | str, keys: Collection[Key] | None) -> DataFrame:
+    def _scan(
+        self, source: str, schema: StructType | str, keys: Collection[Key] | None
+    ) -> DataFrame:
         paths = [escape_glob(path) for path in self._folders(keys).values()]
         if not paths:
             return empty_frame(self.spark, schema)
@@ -233,8 +239,13 @@ class PartitionedTable:
             return self.spark.read.load(paths, source, schema, basePath=self.folder.path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        casts = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema]
-        return rows.selectExpr(*casts)
+        """The stored columns. The key keeps its type, as only its text shows in a folder's name."""
+        values = self.schema.fields[:-1]
+        casts = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in values]
+        return rows.selectExpr(*casts, self.key)
+
+    def _with_text_key(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.key, F.expr(f"string({self.key})"))
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Bring each key's rows together; adaptive execution splits a heavy key over many tasks."""
@@ -243,18 +254,35 @@ class PartitionedTable:
     def _watch(self, rows: DataFrame) -> tuple[DataFrame, Callable[[], set[Key]]]:
         """Gather the keys of ``rows`` while they are written, which saves a second scan."""
         observation = Observation()
-        keys = F.collect_set(F.coalesce(F.col(self.key), F.lit(""))).alias("keys")
-        return rows.observe(observation, keys), lambda: {k or None for k in observation.get["keys"]}
+        watched = rows.observe(
+            observation,
+            F.expr(f"CAST(collect_set({self.key}) AS ARRAY<STRING>) AS keys"),
+            F.expr(f"count(*) > count({self.key}) AS has_null"),
+        )
+
+        def seen_keys() -> set[Key]:
+            seen = observation.get
+            return {key or None for key in seen["keys"]} | ({None} if seen["has_null"] else set())
+
+        return watched, seen_keys
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str) -> None:
         self._check_claim()
-        # With the default attempt id, Hadoop would also commit the finished tasks of a killed job.
-        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        return rows.write.partitionBy(self.key).options(compression="snappy", **own_attempt)
+        options = {
+            "compression": "snappy",
+            "partitionOverwriteMode": "dynamic",
+            # With the default id, Hadoop would also commit the finished tasks of a killed job.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
+        rows.write.options(**options).parquet(self.folder.path, mode, partitionBy=self.key)
 
     def _overwrite(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.folder.path)
+        self._write(rows, "overwrite")
+
+    def _register(self, keys: set[Key]) -> set[Key]:
+        if self.catalog:
+            self.catalog.register(keys)
+        return keys
 
     def _check_claim(self) -> None:
         if self._claim is None:
@@ -266,15 +294,15 @@ class PartitionedTable:
         self._check_claim()
         if note.overwrite:
             staged = self.spark.read.schema(self.schema).parquet(escape_glob(f"{staging}/rows"))
-            self._overwrite((layout or self._spread)(staged.where(is_among(self.key, note.overwrite))))
+            content = staged.where(is_among(self.key, note.overwrite))
+            self._overwrite((layout or self._spread)(content))
         if note.empty:
-            # A partition overwrite skips keys without rows, so their new content is written by path.
+            # A partition overwrite skips keys without rows, so these are overwritten by path.
             no_rows = empty_frame(self.spark, self.schema).drop(self.key)
             for path in self._folders(note.empty).values():
                 no_rows.write.mode("overwrite").parquet(path, compression="snappy")
             self.retire(note.empty)
-        if self.catalog:
-            self.catalog.register(note.overwrite if note.register else ())
+        self._register(set(note.overwrite if note.register else ()))
         if note.stamp is not None:
             (self.folder / _STAMP).write_text(note.stamp)
         (staging / _NOTE).write_text("")

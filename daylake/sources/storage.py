@@ -10,8 +10,7 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,27 +29,6 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-@contextmanager
-def scoped_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Give a session setting a value for the length of a block, unless the user has set it."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
-
-
-@contextmanager
-def shared_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """List the paths of readers built in this block with a task per core, not a task per path."""
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with scoped_setting(spark, key, spark.sparkContext.defaultParallelism):
-        yield
-
-
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
@@ -175,13 +153,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 class ExclusiveFile:
-    """An empty file that at most one caller manages to create, and that only this caller removes."""
+    """An empty file that at most one caller manages to create, and only this caller removes."""
 
     def __init__(self, location: Location):
         """Create the file, or raise ``FileExistsError`` if somebody else has."""
         self.location = location
         if location.path.startswith("file:"):
-            # Hadoop's local file system tests and creates in two steps; the operating system doesn't.
+            # Hadoop's local file system tests and creates in two steps, and this call in one.
             open(location._path.toUri().getPath(), "x").close()
             return
         try:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daylake.functions.times import local_date
 from daylake.sources.landing import ANY_FILE_AGE
+from daylake.sources.settings import balanced_file_tasks
 from daylake.sources.snapshot import SCHEMAS
 from daylake.sources.storage import escape_glob
 
@@ -46,7 +47,9 @@ def start(
     """Run a batch at an interval such as ``"1 minute"``, or with ``None`` catch up and stop."""
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.foreachBatch(write_batch).trigger(**trigger).start()
+    # The query runs in a copy of the session, which keeps the settings that it starts with.
+    with balanced_file_tasks(rows.sparkSession):
+        return writer.foreachBatch(write_batch).trigger(**trigger).start()
 
 
 @contextmanager

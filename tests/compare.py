@@ -27,7 +27,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     actual = result.toArrow()
     expected = pa.table(connect(data_dir).sql(sql))
     assert _columns(actual) == _columns(expected)
-    assert_same_rows(_tuples(actual), _tuples(expected))
+    assert actual.num_rows == expected.num_rows
+    assert_same_rows(_without_twin(actual, expected), _without_twin(expected, actual))
 
 
 def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
@@ -42,8 +43,11 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
 
-def _tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+def _without_twin(rows: pa.Table, others: pa.Table) -> list[tuple]:
+    """The rows left once each of ``others`` has cancelled one that is exactly equal to it."""
+    connection = duckdb.connect()
+    connection.register("one_side", rows).register("other_side", others)
+    return connection.sql("FROM one_side EXCEPT ALL FROM other_side").fetchall()
 
 
 def _in_order(rows: DataFrame | list) -> list[tuple]:

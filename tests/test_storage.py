@@ -10,7 +10,8 @@ import pytest
 from daylake import ClaimError
 from daylake.functions.names import sql_text
 from daylake.sources.claims import Claim
-from daylake.sources.storage import Location, Scratch, scoped_setting, shared_folder
+from daylake.sources.settings import scoped_setting
+from daylake.sources.storage import Location, Scratch, shared_folder
 from tests.builders import settings
 
 

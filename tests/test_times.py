@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import re
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta, timezone
+from itertools import product
 from zoneinfo import ZoneInfo
 
 import pytest
 from hypothesis import given, settings, strategies
 
+from daylake.functions.times import parse_instant
 from daylake.operators.enrich import enrich, timed
 from tests import builders
 from tests.builders import event, events_frame
@@ -78,6 +82,33 @@ def test_an_unknown_zone_is_refused(spark, zone):
         enriched(spark, [], zone)
 
 
+def test_near_misses_of_the_usual_form_are_read_by_the_same_strict_rule(spark):
+    usual, characters = "2024-03-01 12:30:45 UTC", "09 +-:.TZ\té"
+    edits = list(product(range(len(usual)), characters))
+    texts = {
+        usual[:i] + one + usual[i + 1 : j] + other + usual[j + 1 :]
+        for (i, one), (j, other) in product(edits, edits)
+        if i < j
+    }
+    texts |= {"0000-03-01 12:30:45 UTC", "2024-3-1 1:1:1+9:00 UTC", "2024-03-01 12:30:45 UTC "}
+    read = enriched(spark, texts).select("event_time", "event_time_utc")
+    assert dict(read.collect()) == {text: strictly_read(text) for text in texts}
+
+
+def strictly_read(text):
+    bare = text.removesuffix(" UTC")
+    if re.fullmatch(r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?", bare):
+        with suppress(ValueError):
+            moment = datetime.fromisoformat(bare)
+            offset = moment.utcoffset() or timedelta()
+            return str(moment.replace(microsecond=0, tzinfo=None) - offset)
+    return None
+
+
 def test_filters_on_derived_times_do_not_parse_again(spark):
-    rows = timed(events_frame(spark, [event()])).where("day > '2024-01-01'").select("instant", "day")
-    assert rows._jdf.queryExecution().optimizedPlan().toString().count("try_cast") == 1
+    def casts(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("try_cast")
+
+    events = spark.range(1).selectExpr("string(id) AS event_time")
+    rows = timed(events).where("day > '2024-01-01'").select("instant", "day")
+    assert casts(rows) == casts(events.select(parse_instant(events.event_time))) > 0
