@@ -50,8 +50,8 @@ def due_files(files: DataFrame, entries: DataFrame, markers: DataFrame) -> DataF
     """
     marks = markers.select(marked_file(F.col("marker_name")), F.lit(_BEFORE_ALL), F.lit(COMMITTED))
     history = entries.select(SOURCE, "batch_id", "status").union(marks)
-    facts = history.union(files.selectExpr(SOURCE, "NULL", "NULL"))
-    judged = facts.groupBy(SOURCE).agg(
+    judged = history.unionByName(files, allowMissingColumns=True).groupBy(SOURCE).agg(
+        *(F.max(column).alias(column) for column in files.columns if column != SOURCE),
         F.expr(f"any(batch_id IS NULL) AND ({_FINISHED}) IS NOT TRUE AS due"),
         F.expr("count(batch_id) > 0 AS replace"),
     )

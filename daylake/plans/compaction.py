@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 from itertools import accumulate
 
@@ -25,18 +25,24 @@ def file_counts(table: PartitionedTable, keys: Collection[Key] | None = None) ->
     return table.data_files(keys).groupBy(table.key).agg(*sizes)
 
 
-def compact(table: PartitionedTable, target_bytes: int = TARGET_BYTES) -> set[Key]:
+def compact(
+    table: PartitionedTable,
+    target_bytes: int = TARGET_BYTES,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
+) -> set[Key]:
     """Rewrite fragmented partitions into files of about ``target_bytes``, and return their keys.
 
     A partition is fragmented if half its files would do. Merged files compress better, which can
     leave it fragmented by that same measure, so the job repeats until a rerun would find nothing.
+    No row changes, unless ``condense`` is given to drop those that later rows have made obsolete.
     """
     rewritten: set[Key] = set()
     with table.writing("a compaction"):
         wanted = _fragmented(table, None, target_bytes)
         while wanted:
             layout = partial(_task_per_file, key=table.key, files=wanted)
-            rewritten |= table.replace(wanted, table.stored(wanted), register=False, layout=layout)
+            rows = condense(table.stored(wanted)) if condense else table.stored(wanted)
+            rewritten |= table.replace(wanted, rows, register=False, layout=layout)
             wanted = _fragmented(table, wanted, target_bytes)
     return rewritten
 

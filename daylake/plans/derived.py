@@ -16,17 +16,22 @@ from daylake.sources.catalog import Key
 from daylake.sources.partitioned import PartitionedTable
 from daylake.sources.storage import Scratch
 
+_PRODUCT_ATTRIBUTES = {
+    "category_id": "STRING",
+    "category_code": "STRING",
+    "brand": "STRING",
+    "price": "DOUBLE",
+}
+
 
 class DailySummary:
     """Events, distinct users, purchases and revenue per day and category.
 
-    Distinct users cannot be added up across loads. So each load appends its totals per file,
-    category and user to a narrow side table, and the days that it touched are summed again from
-    there. A replayed file repeats its own totals, which count once.
+    Distinct users cannot be added up across loads. So each load appends two kinds of parts to a
+    narrow side table, per day and category: its users, and its totals for each file. The days that
+    it touched are summed again from there. A replayed file repeats its own parts, which count once.
     """
 
-    _MEASURES = ("n_events", "n_purchases", "revenue")
-
     def __init__(
         self, spark: SparkSession, location: str, name: str | None = None, zone: str = DEFAULT_ZONE
     ):
@@ -47,18 +52,20 @@ class DailySummary:
 
     def add(self, events: DataFrame) -> set[Key]:
         """Take in a load of whole source files, and return the days that were summed again."""
-        parts = with_day(events, self.zone).groupBy("day", SOURCE, "category_id", "user_id").agg(
-            F.col("day").cast("string").alias(DAY),
-            F.count("*").alias("n_events"),
-            F.count_if(is_type(PURCHASE)).alias("n_purchases"),
-            revenue().alias("revenue"),
-        )
+        measures = {
+            "n_events": F.count("*"),
+            "n_purchases": F.count_if(is_type(PURCHASE)),
+            "revenue": revenue(),
+        }
+        by_file, by_user = ["day", "category_id", SOURCE], ["day", "category_id", "user_id"]
+        of_file = F.grouping("user_id") == 1
+        groups = with_day(events, self.zone).groupingSets([by_file, by_user], *by_file, "user_id")
+        parts = groups.agg(*(F.when(of_file, value).alias(n) for n, value in measures.items()))
         with self.table.writing("a summary update"), self._parts.writing("a summary update"):
-            touched = self._parts.stored(self._parts.append(parts))
-            once = touched.dropDuplicates([DAY, SOURCE, "category_id", "user_id"])
+            days = self._parts.append(parts.withColumnRenamed("day", DAY))
+            once = self._parts.stored(days).dropDuplicates([DAY, "category_id", SOURCE, "user_id"])
             summary = once.groupBy(DAY, "category_id").agg(
-                F.count_distinct("user_id").alias("n_users"),
-                *(F.sum(measure).alias(measure) for measure in self._MEASURES),
+                F.count("user_id").alias("n_users"), *(F.sum(name).alias(name) for name in measures)
             )
             return self.table.overwrite(summary)
 
@@ -78,14 +85,15 @@ class ProductCatalog:
             It must stay the same for the life of the table.
     """
 
-    _ATTRIBUTES = {"category_id": "STRING", "category_code": "STRING", "brand": "STRING", "price": "DOUBLE"}
-
     def __init__(
         self, spark: SparkSession, location: str, zone: str = DEFAULT_ZONE, buckets: int = 8
     ):
         self.zone = zone
         self.buckets = buckets
-        dated = [f"{name} STRUCT<instant BIGINT, value {t}>" for name, t in self._ATTRIBUTES.items()]
+        dated = [
+            f"{name} STRUCT<instant BIGINT, value {data_type}>"
+            for name, data_type in _PRODUCT_ATTRIBUTES.items()
+        ]
         self.table = PartitionedTable(
             spark,
             location,
@@ -95,29 +103,34 @@ class ProductCatalog:
 
     def add(self, events: DataFrame) -> None:
         """Merge a load of events into the table."""
+        dated = [
+            f"if({name} IS NULL, NULL, struct(instant, {name} AS value)) AS {name}"
+            for name in _PRODUCT_ATTRIBUTES
+        ]
         sightings = timed(events, "product_id").withColumn("price", valid_price()).selectExpr(
             "bigint(product_id) AS product_id",
-            *(f"if({a} IS NULL, NULL, struct(instant, {a} AS value)) AS {a}" for a in self._ATTRIBUTES),
+            *dated,
             "instant AS first_instant",
             "instant AS last_instant",
         )
-        with Scratch(self.table.spark, "products") as scratch, self.table.writing("a product update"):
+        table = self.table
+        with Scratch(table.spark, "products") as scratch, table.writing("a product update"):
             news = scratch.save(self._latest(sightings), "news")
-            buckets = self.table.keys_of(news)
-            self.table.replace(buckets, self._latest(self.table.stored(buckets).unionByName(news)))
+            buckets = table.keys_of(news)
+            table.replace(buckets, self._latest(table.stored(buckets).unionByName(news)))
 
     def rows(self) -> DataFrame:
         """The current products."""
         return self.table.rows().select(
             "product_id",
-            *(F.col(f"{name}.value").alias(name) for name in self._ATTRIBUTES),
+            *(F.col(f"{name}.value").alias(name) for name in _PRODUCT_ATTRIBUTES),
             local_clock(F.col("first_instant"), self.zone).alias("first_seen"),
             local_clock(F.col("last_instant"), self.zone).alias("last_seen"),
         )
 
     def _latest(self, sightings: DataFrame) -> DataFrame:
         return sightings.groupBy("product_id").agg(
-            *(F.max(name).alias(name) for name in self._ATTRIBUTES),
+            *(F.max(name).alias(name) for name in _PRODUCT_ATTRIBUTES),
             F.min("first_instant").alias("first_instant"),
             F.max("last_instant").alias("last_instant"),
             F.expr(f"string(pmod(xxhash64(product_id), {self.buckets})) AS bucket"),

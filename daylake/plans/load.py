@@ -27,6 +27,7 @@ from daylake.sources.partitioned import PartitionedTable
 logger = logging.getLogger(__name__)
 
 FILES_PER_BATCH = 10_000
+BYTES_PER_BATCH = 2**40
 PUBLISHED = "published"
 
 
@@ -66,8 +67,9 @@ class LoadJob:
     """A landing folder, the table that it feeds and the ledger that connects them.
 
     Args:
-        files_per_batch: Bounds the list of names that a batch holds and the work that a failure
-            repeats. A run takes as many batches as it needs.
+        files_per_batch: Bounds the names that a batch holds. A run takes as many as it needs.
+        bytes_per_batch: Bounds a batch's shuffle and the work that a failure repeats. A file that
+            is larger still is a batch of its own.
         on_step: Called when a batch has been started, published and committed.
     """
 
@@ -75,11 +77,12 @@ class LoadJob:
     table: EventTable
     ledger: Ledger
     files_per_batch: int = FILES_PER_BATCH
+    bytes_per_batch: int = BYTES_PER_BATCH
     on_step: Callable[[str, Batch], None] = log_step
 
     def due(self, files: DataFrame | None = None) -> DataFrame:
-        """The files still to load, among ``files`` or the whole landing folder."""
-        candidates = self.landing.files() if files is None else files
+        """The files still to load, among a listing of ``files`` or the whole landing folder."""
+        candidates = (self.landing.files() if files is None else files).select(SOURCE, "size_bytes")
         return due_files(candidates, self.ledger.entries(), self.ledger.markers())
 
     def records(self, batch: Batch) -> DataFrame:
@@ -105,13 +108,24 @@ class LoadJob:
         choose, read = choose or self.due, read or self.records
         batches: list[Batch] = []
         with self.table.writing(f"a load from {self.landing.folder}", patience):
-            for page in file_pages(choose(), self.files_per_batch):
+            for files in self._portions(choose()):
                 batch_id = batches[-1].batch_id + 1 if batches else self.ledger.next_batch_id()
-                names = tuple(row[SOURCE] for row in page)
-                batches.append(Batch(batch_id, names, any(row["replace"] for row in page)))
+                names = tuple(file[SOURCE] for file in files)
+                batches.append(Batch(batch_id, names, any(file["replace"] for file in files)))
                 self._load(batches[-1], read)
         return batches
 
+    def _portions(self, files: DataFrame) -> Iterator[list[Row]]:
+        for page in file_pages(files, self.files_per_batch):
+            portion, size = [], 0
+            for file in page:
+                if portion and size + file["size_bytes"] > self.bytes_per_batch:
+                    yield portion
+                    portion, size = [], 0
+                portion.append(file)
+                size += file["size_bytes"]
+            yield portion
+
     def _load(self, batch: Batch, read: Callable[[Batch], DataFrame]) -> None:
         files = text_frame(self.table.spark, SOURCE, batch.files)
         self.ledger.record(files, batch.batch_id, STARTED)

@@ -9,7 +9,9 @@ from daylake.functions.times import utc_clock
 from daylake.operators.load_state import marker_entries
 from daylake.schema import LEDGER_SCHEMA, SOURCE
 from daylake.sources.frames import empty_frame, text_frame
-from daylake.sources.storage import Location, escape_glob
+from daylake.sources.storage import Dispose, Location, escape_glob, report_unused
+
+_SEAL = "_sealed"
 
 
 class Ledger:
@@ -19,6 +21,8 @@ class Ledger:
     extension, such as ``a.csv.check``. Markers are honoured but no longer written: they cannot
     tell a finished load from a failed one.
 
+    Methods that write rely on the caller to hold the claim of the table that the ledger is for.
+
     Args:
         state_dir: The state folder. It is created by the first write.
         marker_suffix: Honour only markers whose names end in this text.
@@ -28,18 +32,25 @@ class Ledger:
         self.spark = spark
         self.folder = Location(spark, state_dir)
         self.marker_suffix = marker_suffix
-        self._entries = self.folder / "_ledger/entries"
+        self._copies = self.folder / "_ledger"
 
     def entries(self) -> DataFrame:
         """Every row recorded so far."""
-        if not self._entries.exists():
+        current = self._current()
+        if not current.exists():
             return empty_frame(self.spark, LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(escape_glob(self._entries.path))
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(escape_glob(current.path))
 
     def markers(self) -> DataFrame:
-        """The ``marker_name`` of each marker. Spark's readers skip empty files, so this lists them."""
-        names = text_frame(self.spark, "marker_name", self.folder.names())
-        return names.where(F.col("marker_name").endswith(self.marker_suffix))
+        """The ``marker_name`` of each marker, from a listing: Spark's readers skip empty files."""
+        names = (name for name in self.folder.names() if name.endswith(self.marker_suffix))
+        return text_frame(self.spark, "marker_name", names)
+
+    def dated_markers(self) -> DataFrame:
+        """:meth:`markers` with their ``created_at`` (UTC), which takes a call for each."""
+        times = self.spark.createDataFrame(self.folder.file_times(), "name STRING, instant BIGINT")
+        marks = times.where(F.col("name").endswith(self.marker_suffix))
+        return marks.select("name", utc_clock(F.col("instant"))).toDF("marker_name", "created_at")
 
     def next_batch_id(self) -> int:
         """A batch id above all recorded ones."""
@@ -47,14 +58,40 @@ class Ledger:
 
     def append(self, entries: DataFrame) -> None:
         """Add rows without rewriting any."""
-        entries.to(LEDGER_SCHEMA).hint("rebalance").write.mode("append").parquet(self._entries.path)
+        _write(entries, self._current())
 
     def record(self, files: DataFrame, batch_id: int, status: str) -> None:
         """Note that each ``source_file`` of ``files`` has reached a status in a batch."""
-        now = utc_clock(F.unix_seconds(F.current_timestamp()))
+        now = utc_clock(F.expr("unix_timestamp()"))
         facts = {"batch_id": F.lit(batch_id), "status": F.lit(status), "recorded_at": now}
         self.append(files.select(SOURCE).withColumns(facts))
 
     def import_markers(self, markers: DataFrame) -> None:
         """Commit the files that only ``markers`` (``marker_name``, ``created_at``) know of."""
         self.append(marker_entries(markers, self.entries()))
+
+    def compact(self, dispose: Dispose = report_unused) -> None:
+        """Merge the two small files that each batch leaves, which every later load has to open.
+
+        All rows are copied to a new folder, which takes over only once it is sealed, so a stop
+        loses nothing. Earlier folders are then handed to ``dispose``.
+        """
+        earlier = self._numbers()
+        merged = self._copies / str(max(earlier, default=0) + 1)
+        _write(self.entries(), merged)
+        (merged / _SEAL).write_text("")
+        for number in earlier:
+            dispose(f"{self._copies}/{number}")
+
+    def _numbers(self) -> list[int]:
+        return [int(name) for name in self._copies.names() if name.isdecimal()]
+
+    def _current(self) -> Location:
+        """The folder that the last finished compaction made, or else the first one."""
+        newest_first = sorted(filter(None, self._numbers()), reverse=True)
+        sealed = (n for n in newest_first if (self._copies / f"{n}/{_SEAL}").exists())
+        return self._copies / str(next(sealed, 0))
+
+
+def _write(entries: DataFrame, folder: Location) -> None:
+    entries.to(LEDGER_SCHEMA).hint("rebalance").write.mode("append").parquet(folder.path)

@@ -31,7 +31,6 @@ Layout = Callable[[DataFrame], DataFrame]
 # Spark and Hive skip names that start with an underscore, so these can live inside the table.
 _CLAIMS = "_claims"
 _REWRITES = "_rewrites"
-_STAMP = "_stamp"
 _NOTE = "note.json"
 
 # The folders in which Spark's own writers keep rows that they have not committed.
@@ -52,7 +51,6 @@ class _Note:
     overwrite: list[Key]
     empty: list[Key]
     register: bool
-    stamp: str | None
 
     @classmethod
     def read(cls, location: Location) -> _Note | None:
@@ -121,10 +119,6 @@ class PartitionedTable:
         """The distinct keys of ``rows``."""
         return {row[0] for row in rows.select(self.key).distinct().collect()}
 
-    def stamp(self) -> str:
-        """The stamp of the last stamped :meth:`replace`, by which a replay can be recognised."""
-        return (self.folder / _STAMP).read_text()
-
     @contextmanager
     def writing(self, purpose: str, patience: float = 0.0) -> Iterator[None]:
         """Claim the table, declare it if need be, and finish what a stopped writer left undone."""
@@ -160,7 +154,6 @@ class PartitionedTable:
         rows: DataFrame,
         *,
         register: bool = True,
-        stamp: str | None = None,
         layout: Layout | None = None,
     ) -> set[Key]:
         """Make ``rows``, which may be read from this table, the whole content of ``keys``.
@@ -170,7 +163,6 @@ class PartitionedTable:
 
         Args:
             register: Whether to register the keys, or leave hidden partitions hidden.
-            stamp: A text that :meth:`stamp` returns from the moment that the change is made.
             layout: How to distribute the rows over writing tasks, if not evenly by size.
 
         Returns:
@@ -185,7 +177,7 @@ class PartitionedTable:
             raise
         filled, stored = seen_keys(), self.stored_keys()
         emptied, others = stored.intersection(keys) - filled, stored.difference(keys) & filled
-        note = _Note(list(filled - others), list(emptied), register, stamp)
+        note = _Note(list(filled - others), list(emptied), register)
         (staging.folder / _NOTE).write_text(json.dumps(asdict(note)))
         self._carry_out(staging.folder, note, layout)
         with staging:
@@ -303,8 +295,6 @@ class PartitionedTable:
                 no_rows.write.mode("overwrite").parquet(path, compression="snappy")
             self.retire(note.empty)
         self._register(set(note.overwrite if note.register else ()))
-        if note.stamp is not None:
-            (self.folder / _STAMP).write_text(note.stamp)
         (staging / _NOTE).write_text("")
 
     def _resume(self) -> None:

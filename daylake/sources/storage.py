@@ -77,6 +77,12 @@ class Location:
         listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return f",{listed[1:-1]}".split(f",{self.path.rstrip('/')}/")[1:]
 
+    def file_times(self) -> list[tuple[str, int]]:
+        """Each file directly inside this folder, and its last change in seconds since 1970."""
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        files = (status for status in statuses if status.isFile())
+        return [(file.getPath().getName(), file.getModificationTime() // 1000) for file in files]
+
     def read_text(self) -> str:
         """The content of a small file, or the empty string if there is none."""
         if not self.exists():

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daylake.functions.times import DEFAULT_ZONE, HOUR_SECONDS, day_key, local_clock
+from daylake.functions.times import DEFAULT_ZONE, HOUR_SECONDS, local_clock, local_date
 from daylake.functions.values import CART, PURCHASE, is_type
 from daylake.operators.enrich import timed
+from daylake.operators.joins import join_lookup
+from daylake.plans.compaction import compact
 from daylake.schema import DAY
+from daylake.sources.catalog import Key
 from daylake.sources.partitioned import PartitionedTable
-from daylake.sources.storage import Scratch
-from daylake.streaming.runner import PATIENCE_SECONDS, days_spanned, start
+from daylake.streaming.runner import days_spanned, start, updating
 
 _PAIR = ("user_session", "product_id")
 _SCHEMA = (
@@ -24,57 +26,83 @@ _SCHEMA = (
 class CartConversions:
     """A stored table of carts, each with the first purchase of its product in its session.
 
-    It has a row for each second in which a session carted or bought a product, with the earliest
-    purchase known from then until ``window`` seconds later; for a purchase that is itself. New rows
-    can only move that time earlier, so batches can come in any order and be replayed.
+    It has rows for each second in which a session carted or bought a product, with the earliest
+    purchase known from then until ``window`` seconds later; for a purchase that is itself. New
+    events can only move that time earlier. So a batch just appends what it adds or improves, the
+    earliest time counts, and batches can come in any order and be replayed.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, zone: str = DEFAULT_ZONE, window: int = HOUR_SECONDS
+        self,
+        spark: SparkSession,
+        location: str,
+        zone: str = DEFAULT_ZONE,
+        window: int = HOUR_SECONDS,
     ):
         self.table = PartitionedTable(spark, location, _SCHEMA)
         self.zone = zone
         self.window = window
 
-    def start(self, events: DataFrame, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, events: DataFrame, checkpoint_dir: str, every: str | None = None
+    ) -> StreamingQuery:
         """Keep the table current with a stream of events."""
         needed = events.where(is_type(CART, PURCHASE)).select("event_time", "event_type", *_PAIR)
         return start(needed, lambda batch, _batch_id: self.add(batch), checkpoint_dir, every)
 
     def add(self, events: DataFrame) -> None:
-        """Merge events into the table, rewriting only the days within ``window`` of them."""
-        table, instant = self.table, F.col("instant")
-        moments = timed(events.where(is_type(CART, PURCHASE)), *_PAIR).select(
-            *_PAIR,
-            instant,
-            is_type(CART).alias("carted"),
-            F.when(is_type(PURCHASE), instant).alias("purchase_instant"),
+        """Merge events into the table, reading only the days within ``window`` of them."""
+        instant = F.col("instant")
+        moments = timed(events.where(is_type(CART, PURCHASE)), *_PAIR).selectExpr(
+            "user_session",
+            "bigint(product_id) AS product_id",
+            "instant",
+            f"event_type = '{CART}' AS carted",
+            f"if(event_type = '{PURCHASE}', instant, NULL) AS purchase_instant",
+            "true AS is_new",
         )
-        with Scratch(table.spark, "carts") as scratch, table.writing("cart matching", PATIENCE_SECONDS):
+        with updating(self.table, "cart matching") as scratch:
             news = scratch.save(moments, "moments")
             days = days_spanned(news, instant - self.window, instant + self.window, self.zone)
-            matched = self._match(table.stored(days).drop(DAY).unionByName(news))
-            table.replace(days, matched.withColumn(DAY, day_key(instant, self.zone)))
+            pairs = news.select(*_PAIR).distinct()
+            known = join_lookup(self.table.stored(days), pairs, _PAIR, "left_semi")
+            changes = self._changes(known.unionByName(news, allowMissingColumns=True))
+            self.table.append(changes.withColumn(DAY, local_date(instant, self.zone)))
 
     def rows(self) -> DataFrame:
         """Every cart with its ``carted_at`` and its ``purchased_at``, which is null if unmatched."""
-        return self.table.rows().where("carted").select(
+        return _by_second(self.table.stored().where("carted")).select(
             *_PAIR,
             local_clock(F.col("instant"), self.zone).alias("carted_at"),
             local_clock(F.col("purchase_instant"), self.zone).alias("purchased_at"),
         )
 
-    def _match(self, moments: DataFrame) -> DataFrame:
-        """Find each second's next purchase without pairing carts with purchases.
+    def compact(self) -> set[Key]:
+        """Merge the small files of fragmented days, leaving one row for each second."""
+        return compact(self.table, condense=lambda rows: _by_second(rows, F.max(DAY).alias(DAY)))
+
+    def _changes(self, moments: DataFrame) -> DataFrame:
+        """The seconds that are new or have a new next purchase. No cart is paired with a purchase.
 
         Time is cut into slots one window long, and a purchase is also shown to the slot before its
         own. A slot then has all that it needs, in at most two windows' worth of seconds.
         """
-        seconds = moments.groupBy(*_PAIR, "instant").agg(
-            F.max("carted").alias("carted"), F.min("purchase_instant").alias("purchase_instant")
+        seconds = _by_second(moments, F.expr("any(is_new) AS is_new"))
+        slots_back = "explode(if(purchase_instant = instant, array(0, 1), array(0))) AS back"
+        slot = F.expr(f"floor(instant / {self.window}) - back")
+        latest_first = Window.partitionBy(*_PAIR, slot).orderBy(F.desc("instant"))
+        return (
+            seconds.selectExpr("*", slots_back)
+            .withColumn("next", F.min("purchase_instant").over(latest_first))
+            .withColumn("next", F.expr(f"if(next - instant <= {self.window}, next, NULL)"))
+            .where("back = 0 AND (is_new OR next IS DISTINCT FROM purchase_instant)")
+            .withColumn("purchase_instant", F.col("next"))
         )
-        shown = seconds.selectExpr("*", "explode(if(purchase_instant = instant, array(0, 1), array(0))) AS back")
-        slot = F.floor(F.col("instant") / self.window) - F.col("back")
-        following = F.min("purchase_instant").over(Window.partitionBy(*_PAIR, slot).orderBy(F.desc("instant")))
-        in_time = F.when(following - F.col("instant") <= self.window, following)
-        return shown.withColumn("purchase_instant", in_time).where("back = 0")
+
+
+def _by_second(moments: DataFrame, *others: Column) -> DataFrame:
+    return moments.groupBy(*_PAIR, "instant").agg(
+        F.max("carted").alias("carted"),
+        F.min("purchase_instant").alias("purchase_instant"),
+        *others,
+    )

@@ -22,8 +22,10 @@ def start_load(job: LoadJob, checkpoint_dir: str, every: str | None = None) -> S
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch) as records:
+            # The stream has read these files already, so their sizes need not cut the batch up.
+            arrived = records.selectExpr(SOURCE, "0 AS size_bytes")
             job.run(
-                choose=lambda: job.due(records.select(SOURCE).distinct()),
+                choose=lambda: job.due(arrived),
                 read=lambda files: records.where(is_among(SOURCE, files.files)),
                 patience=PATIENCE_SECONDS,
             )

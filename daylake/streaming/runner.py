@@ -1,9 +1,9 @@
 """What the streaming jobs share: their source, and how they are started.
 
 No event is ever too late, so no watermark could bound Spark's own state. Jobs whose state would
-grow with the events keep it in their day-partitioned output table instead, and each batch reads
-only the days near its own rows. Spark may replay the last batch after a stop, so every job writes
-in a way that can be repeated.
+grow with the events keep it in their day-partitioned output table instead: each batch reads only
+the days near its own rows, and appends only what it changes. Spark may replay the last batch after
+a stop, so every job writes in a way that can be repeated.
 """
 
 from __future__ import annotations
@@ -12,14 +12,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daylake.functions.times import local_date
 from daylake.sources.landing import ANY_FILE_AGE
+from daylake.sources.partitioned import PartitionedTable
 from daylake.sources.settings import balanced_file_tasks
 from daylake.sources.snapshot import SCHEMAS
-from daylake.sources.storage import escape_glob
+from daylake.sources.storage import Scratch, escape_glob
 
 # How long a batch waits for another writer of its table, such as a compaction, before it fails.
 PATIENCE_SECONDS = 3_600.0
@@ -52,9 +52,16 @@ def start(
         return writer.foreachBatch(write_batch).trigger(**trigger).start()
 
 
+@contextmanager
+def updating(table: PartitionedTable, purpose: str) -> Iterator[Scratch]:
+    """Wait for the right to write to ``table``, and give one batch a folder to work in."""
+    with table.writing(purpose, PATIENCE_SECONDS), Scratch(table.spark, "batch") as scratch:
+        yield scratch
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is used twice. Blocks lost with an executor are read again from the source."""
+    """Keep a batch that is used twice. Blocks that are lost with an executor are read again."""
     try:
         yield batch.persist()
     finally:
@@ -63,7 +70,7 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 def days_spanned(rows: DataFrame, first: Column, last: Column, zone: str) -> set[str]:
     """Every local day that lies between the instants ``first`` and ``last`` of some row."""
-    ranges = rows.select(local_date(first, zone).alias("first"), local_date(last, zone).alias("last"))
-    offsets = F.explode(F.sequence(F.lit(0), F.datediff("last", "first")))
-    days = ranges.withColumn("offset", offsets).select(F.date_add("first", "offset").alias("day"))
+    ranges = rows.select(local_date(first, zone), local_date(last, zone)).toDF("first", "last")
+    offsets = ranges.selectExpr("first", "explode(sequence(0, datediff(last, first))) AS days_on")
+    days = offsets.selectExpr("date_add(first, days_on) AS day")
     return {row[0] for row in days.distinct().selectExpr("string(day)").collect()}

@@ -10,10 +10,11 @@ from daylake.functions.times import DEFAULT_ZONE, hour_start, local_hour
 from daylake.functions.values import total, valid_price
 from daylake.operators.enrich import timed
 from daylake.sources.partitioned import PartitionedTable
-from daylake.sources.storage import Scratch
-from daylake.streaming.runner import PATIENCE_SECONDS, start
+from daylake.streaming.runner import start, updating
 
-_SCHEMA = "hour_start TIMESTAMP_NTZ, event_type STRING, n_events BIGINT, price_sum DOUBLE, month STRING"
+_SCHEMA = (
+    "hour_start TIMESTAMP_NTZ, event_type STRING, n_events BIGINT, price_sum DOUBLE, month STRING"
+)
 
 
 class HourlyTotals:
@@ -30,7 +31,9 @@ class HourlyTotals:
         self.table = PartitionedTable(spark, location, _SCHEMA, name)
         self.zone = zone
 
-    def start(self, events: DataFrame, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, events: DataFrame, checkpoint_dir: str, every: str | None = None
+    ) -> StreamingQuery:
         """Keep the table current with a stream of events."""
         hour = local_hour(F.col("instant"), self.zone).alias("hour")
         totals = timed(events).groupBy(hour, "event_type").agg(
@@ -46,7 +49,7 @@ class HourlyTotals:
 
     def _upsert(self, batch: DataFrame, _batch_id: int) -> None:
         table = self.table
-        with Scratch(table.spark, "totals") as scratch, table.writing("hourly totals", PATIENCE_SECONDS):
+        with updating(table, "hourly totals") as scratch:
             changed = scratch.save(batch, "changed").alias("new")
             months = table.keys_of(changed)
             same = F.expr("old.hour_start = new.hour_start AND old.event_type <=> new.event_type")

@@ -7,66 +7,99 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daylake.functions.times import DEFAULT_ZONE, HOUR_SECONDS, day_key, local_clock
+from daylake.operators.copies import count_copies
 from daylake.operators.enrich import timed
 from daylake.operators.visits import VISIT_GAP_SECONDS, activity_spans, merge_spans
+from daylake.plans.compaction import compact
 from daylake.schema import DAY
+from daylake.sources.catalog import Key
 from daylake.sources.partitioned import PartitionedTable
-from daylake.sources.storage import Scratch
-from daylake.streaming.runner import PATIENCE_SECONDS, days_spanned, start
+from daylake.streaming.runner import days_spanned, start, updating
 
+_VISIT = ("user_id", "first_instant", "last_instant", "n_events", "n_purchases")
 _SCHEMA = (
-    "user_id BIGINT, visit_start TIMESTAMP_NTZ, visit_end TIMESTAMP_NTZ, n_events BIGINT, "
-    "n_purchases BIGINT, first_instant BIGINT, last_instant BIGINT, partition_key STRING"
+    "user_id BIGINT, first_instant BIGINT, last_instant BIGINT, n_events BIGINT, "
+    "n_purchases BIGINT, batch_id BIGINT, superseded BOOLEAN, partition_key STRING"
 )
 _LONG_SECONDS = 12 * HOUR_SECONDS
 _LONG_PARTITION = "long"
 
 
 class UserVisits:
-    """A stored table with one row per visit, open ones included.
+    """A stored table of visits, open ones included, that belongs to one stream and its checkpoint.
+
+    A batch appends the visits that it creates, and once more, as ``superseded``, those that they
+    grew out of. So it writes in proportion to its own rows, however many old days they reach.
 
     A visit is filed under the day that it starts on, unless it lasts over twelve hours, as those of
     shared accounts do; these few have a partition of their own. A batch therefore knows which
-    partitions can hold a visit that it touches, and reads and rewrites no others.
+    partitions can hold a visit that it touches, and reads no others.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
-        name: str | None = None,
         zone: str = DEFAULT_ZONE,
         gap: int = VISIT_GAP_SECONDS,
     ):
-        self.table = PartitionedTable(spark, location, _SCHEMA, name, hidden=("first_instant", "last_instant"))
+        self.table = PartitionedTable(spark, location, _SCHEMA)
         self.zone = zone
         self.gap = gap
 
-    def start(self, events: DataFrame, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, events: DataFrame, checkpoint_dir: str, every: str | None = None
+    ) -> StreamingQuery:
         """Keep the table current with a stream of events."""
+        needed = events.select("event_time", "event_type", "user_id")
+        return start(needed, self.add, checkpoint_dir, every)
 
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            self.add(batch, stamp=f"batch {batch_id} of {checkpoint_dir}")
-
-        return start(events.select("event_time", "event_type", "user_id"), write_batch, checkpoint_dir, every)
+    def add(self, events: DataFrame, batch_id: int) -> None:
+        """Merge the next batch of events into the visits, or the last one again.
 
-    def add(self, events: DataFrame, stamp: str) -> None:
-        """Merge events into the visits, unless the last merge had this stamp and so was of these."""
-        table, first, last = self.table, F.col("first_instant"), F.col("last_instant")
-        with Scratch(table.spark, "visits") as scratch, table.writing("user visits", PATIENCE_SECONDS):
-            if table.stamp() == stamp:
-                return
-            spans = scratch.save(activity_spans(timed(events, "user_id"), self.gap).drop("slot"), "spans")
+        It builds on earlier batches only, so a replay appends the same rows, and those count once.
+        """
+        first, last = F.col("first_instant"), F.col("last_instant")
+        with updating(self.table, "user visits") as scratch:
+            spans = activity_spans(timed(events, "user_id"), self.gap).select(*_VISIT)
+            spans = scratch.save(spans, "spans")
             near = days_spanned(spans, first - self.gap - _LONG_SECONDS, last + self.gap, self.zone)
-            keys = near | {_LONG_PARTITION}
-            visits = merge_spans(table.stored(keys).select(*spans.columns).union(spans), self.gap)
+            earlier = self.table.stored(near | {_LONG_PARTITION}).where(f"batch_id < {batch_id}")
+            before = _standing(earlier.join(spans, "user_id", "left_semi")).select(*_VISIT)
+            after = merge_spans(before.union(spans), self.gap)
+            changes = count_copies(before, after, _VISIT).where("old_copies <> new_copies")
+            is_long = last - first > _LONG_SECONDS
             filing = {
-                "visit_start": local_clock(first, self.zone),
-                "visit_end": local_clock(last, self.zone),
-                DAY: F.when(last - first > _LONG_SECONDS, _LONG_PARTITION).otherwise(day_key(first, self.zone)),
+                "batch_id": F.lit(batch_id),
+                "superseded": F.expr("old_copies > 0"),
+                DAY: F.when(is_long, _LONG_PARTITION).otherwise(day_key(first, self.zone)),
             }
-            table.replace(keys, visits.withColumns(filing), stamp=stamp)
+            self.table.append(changes.withColumns(filing))
 
     def rows(self) -> DataFrame:
         """The current visits."""
-        return self.table.rows().drop(DAY)
+        return _standing(self.table.stored()).select(
+            "user_id",
+            local_clock(F.col("first_instant"), self.zone).alias("visit_start"),
+            local_clock(F.col("last_instant"), self.zone).alias("visit_end"),
+            "n_events",
+            "n_purchases",
+        )
+
+    def compact(self) -> set[Key]:
+        """Merge the small files of fragmented partitions, and drop their superseded visits."""
+        return compact(self.table, condense=_settle)
+
+
+def _standing(stored: DataFrame) -> DataFrame:
+    """One row for each visit that no row has superseded."""
+    visits = stored.groupBy(*_VISIT, DAY).agg(
+        F.expr("min(batch_id) AS batch_id"), F.expr("any(superseded) AS superseded")
+    )
+    return visits.where("NOT superseded")
+
+
+def _settle(stored: DataFrame) -> DataFrame:
+    """Drop what is superseded, except by the last batch, which may yet be replayed."""
+    settled = F.col("batch_id") < stored.agg(F.max("batch_id")).first()[0]
+    return _standing(stored.where(settled)).unionByName(stored.where(~settled))

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from daylake import Batch, EventTable, LandingFolder, Ledger, LoadJob
 from daylake.schema import EVENT_COLUMNS
+from daylake.sources.partitioned import PartitionedTable
 from daylake.sources.snapshot import SCHEMAS
 
 HEADER = ",".join(EVENT_COLUMNS)
@@ -97,7 +98,21 @@ def stopped_mid_overwrite(table_folder: Path) -> Iterator[None]:
         raise Stop("injected stop")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="injected stop"):
-        patch.setattr("daylake.sources.partitioned.PartitionedTable._overwrite", lose_partitions)
+        patch.setattr(PartitionedTable, "_overwrite", lose_partitions)
+        yield
+
+
+@contextmanager
+def stopped_mid_append(_table_folder: Path) -> Iterator[None]:
+    """Expect the block to fail when only some rows of an append have reached the table."""
+    write = PartitionedTable._write
+
+    def write_half(table, rows: DataFrame, mode: str) -> None:
+        write(table, rows.where("pmod(hash(*), 2) = 0"), mode)
+        raise Stop("injected stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="injected stop"):
+        patch.setattr(PartitionedTable, "_write", write_half)
         yield
 
 
@@ -141,7 +156,7 @@ class Feed:
 
     def shown(self) -> list[tuple]:
         """The day and product of each row that the catalog shows."""
-        return [tuple(row) for row in self.table.rows().select("partition_key", "product_id").collect()]
+        return list(map(tuple, self.table.rows().select("partition_key", "product_id").collect()))
 
     def history(self) -> list[tuple]:
         return sorted(map(tuple, self.ledger.entries().drop("recorded_at").collect()))

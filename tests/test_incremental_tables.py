@@ -20,7 +20,14 @@ from daylake.streaming.ingest import start_deduplication, start_load
 from daylake.streaming.runner import event_stream
 from daylake.streaming.totals import HourlyTotals
 from daylake.streaming.visits import UserVisits
-from tests.builders import data_files, event, events_frame, line, stopped_mid_overwrite
+from tests.builders import (
+    data_files,
+    event,
+    events_frame,
+    line,
+    stopped_mid_append,
+    stopped_mid_overwrite,
+)
 from tests.compare import assert_same_rows
 
 
@@ -47,23 +54,33 @@ def valid_price(row):
     return row.price if row.price is not None and 0 <= row.price < math.inf else None
 
 
-def stream(spark, folder, loads, start, table_folder=None):
-    """Feed the loads to a stream, which fails once and has its last batch replayed."""
+def stream(spark, folder, loads, start, stopped=stopped_mid_append, maintain=lambda: None):
+    """Feed the loads to a stream, which fails once, and replay its last batch after maintenance."""
 
     def catch_up():
-        start(event_stream(spark, str(folder / "in")), str(folder / "checkpoint")).awaitTermination()
+        events = event_stream(spark, str(folder / "in"))
+        start(events, str(folder / "checkpoint")).awaitTermination()
 
     for number, load in enumerate(loads):
         load.write.mode("append").parquet(str(folder / "in"))
-        if number == 1 and table_folder:
-            with stopped_mid_overwrite(table_folder):
+        if number == 1:
+            with stopped(folder / "table"):
                 catch_up()
         catch_up()
+    maintain()
     for name in ("2", ".2.crc"):
         (folder / "checkpoint/commits" / name).unlink()
     catch_up()
 
 
+def shrink(stream_table):
+    """Compact a stream's table, which must drop stored rows and change no result."""
+    stored, shown = stream_table.table.stored().count(), stream_table.rows().collect()
+    assert stream_table.compact()
+    assert stream_table.table.stored().count() < stored
+    assert_same_rows(stream_table.rows(), shown)
+
+
 def test_the_daily_summary_equals_one_summary_of_all_rows(spark, tmp_path, rows, loads):
     summary = DailySummary(spark, str(tmp_path))
     for load in [*loads, loads[0]]:
@@ -75,7 +92,8 @@ def test_the_daily_summary_equals_one_summary_of_all_rows(spark, tmp_path, rows,
         expected.append((*key, len(group), len(users), len(prices), sum(prices, 0.0)))
     assert_same_rows(summary.rows(), expected)
     before = data_files(tmp_path / "summary")
-    assert summary.add(events_frame(spark, [event("2001-01-01", source_file="z")])) == {"2001-01-01"}
+    late = events_frame(spark, [event("2001-01-01", source_file="z")])
+    assert summary.add(late) == {"2001-01-01"}
     assert before < data_files(tmp_path / "summary")
 
 
@@ -95,9 +113,11 @@ def test_the_product_catalog_keeps_each_latest_value(spark, tmp_path, rows, load
 
 def test_streamed_hourly_totals_equal_batch_totals(spark, tmp_path, rows, loads):
     totals = HourlyTotals(spark, str(tmp_path / "table"))
-    stream(spark, tmp_path, loads, totals.start, tmp_path / "table")
+    stream(spark, tmp_path, loads, totals.start, stopped_mid_overwrite)
     hours = grouped(
-        rows, lambda r: (r.event_time_kst.replace(minute=0, second=0), r.event_type), "event_time_kst"
+        rows,
+        lambda row: (row.event_time_kst.replace(minute=0, second=0), row.event_type),
+        "event_time_kst",
     )
     expected = [(*key, len(g), sum(valid_price(row) or 0.0 for row in g)) for key, g in hours]
     assert_same_rows(totals.rows(), expected)
@@ -105,7 +125,7 @@ def test_streamed_hourly_totals_equal_batch_totals(spark, tmp_path, rows, loads)
 
 def test_streamed_visits_equal_those_of_one_sorted_pass(spark, tmp_path, rows, loads):
     table = UserVisits(spark, str(tmp_path / "table"))
-    stream(spark, tmp_path, loads, table.start, tmp_path / "table")
+    stream(spark, tmp_path, loads, table.start, maintain=lambda: shrink(table))
     expected = []
     for user, group in grouped(rows, lambda row: row.user_id, "user_id", "event_time_kst"):
         visits = []
@@ -120,18 +140,18 @@ def test_streamed_visits_equal_those_of_one_sorted_pass(spark, tmp_path, rows, l
 def test_a_late_row_joins_visits_of_any_length_and_spares_other_days(spark, tmp_path):
     table = UserVisits(spark, str(tmp_path))
     times = [str(datetime(2024, 3, 1) + timedelta(minutes=30 * n)) for n in range(200)]
-    table.add(events_frame(spark, [event("2024-01-01")]), "old")
+    table.add(events_frame(spark, [event("2024-01-01")]), 0)
     old = data_files(tmp_path)
-    table.add(events_frame(spark, [event(time) for time in times[:190] + times[191:]]), "early")
+    table.add(events_frame(spark, [event(time) for time in times[:190] + times[191:]]), 1)
     assert table.rows().count() == 3
-    table.add(events_frame(spark, [event(times[190])]), "late")
+    table.add(events_frame(spark, [event(times[190])]), 2)
     assert_same_rows(table.rows().select("n_events"), [(1,), (200,)])
     assert old < data_files(tmp_path)
 
 
 def test_streamed_carts_find_their_first_purchase_within_the_hour(spark, tmp_path, rows, loads):
     carts = CartConversions(spark, str(tmp_path / "table"))
-    stream(spark, tmp_path, loads, carts.start, tmp_path / "table")
+    stream(spark, tmp_path, loads, carts.start, maintain=lambda: shrink(carts))
     expected = []
     required = "user_session", "product_id", "event_time_kst"
     for pair, group in grouped(rows, lambda row: (row.user_session, row.product_id), *required):
@@ -143,9 +163,20 @@ def test_streamed_carts_find_their_first_purchase_within_the_hour(spark, tmp_pat
     assert_same_rows(carts.rows(), expected)
 
 
+def test_a_batch_appends_only_the_visits_and_carts_that_it_changes(spark, tmp_path):
+    visits, carts = UserVisits(spark, f"{tmp_path}/v"), CartConversions(spark, f"{tmp_path}/c")
+    early = [event(f"01 {hour:02}:00:00", "cart", user_id=hour % 2) for hour in range(24)]
+    late = [event("01 05:10:00", "purchase", user_id=1)]
+    for batch_id, events in enumerate([early, late]):
+        visits.add(events_frame(spark, events), batch_id)
+        carts.add(events_frame(spark, events))
+    assert visits.table.stored().count() == carts.table.stored().count() == len(early) + 2
+    assert visits.rows().count() == carts.rows().count() == len(early)
+
+
 def test_a_deduplicated_stream_passes_each_event_on_once(spark, tmp_path, odd_dir, loads):
     table = EventTable(spark, str(tmp_path / "table"), id_type=LongType())
-    stream(spark, tmp_path, loads, lambda events, folder: start_deduplication(events, table, folder))
+    stream(spark, tmp_path, loads, lambda events, path: start_deduplication(events, table, path))
     distinct = read_events(spark, odd_dir).select(*EVENT_COLUMNS).distinct()
     assert_same_rows(table.rows().select(*EVENT_COLUMNS), distinct)
 

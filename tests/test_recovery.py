@@ -108,7 +108,7 @@ def test_a_rollback_spares_files_that_ever_committed_and_leaves_the_rest_due(dam
     assert_same_rows(report, [("2024-03-01", 1, 1), ("2024-03-02", 2, 1), (None, 1, 1)])
     assert_same_rows(damaged.shown(), OTHERS)
     assert recovery.roll_back_unfinished(damaged.table, damaged.ledger).isEmpty()
-    assert_same_rows(damaged.job().due(), [("a.csv", True)])
+    assert_same_rows(damaged.job().due().drop("size_bytes"), [("a.csv", True)])
 
 
 def test_only_the_days_of_unfinished_loads_are_registered(damaged):
