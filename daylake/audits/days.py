@@ -13,6 +13,10 @@ from daylake.operators.enrich import TIMED_EVENTS_SQL, with_day
 from daylake.schema import DAY, EVENT_COLUMNS, NUMBER_COLUMNS, SOURCE
 from daylake.sources.snapshot import read_events, read_table
 
+# Values keep their type while they are counted: each goes to one of these slots.
+_SLOTS = {"text": "STRING", "id": "BIGINT", "amount": "DOUBLE"}
+_NUMBER_SLOTS = {"product_id": "id", "user_id": "id", "price": "amount"}
+
 
 def audit_days(
     events: DataFrame,
@@ -52,16 +56,9 @@ def profile_columns(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     A broken feed shows as a jump in one of them. All nine columns are profiled in one scan, and
     values are counted before the shuffle, so a frequent one costs no more than a rare one.
     """
-    slots = {"price": "amount"} | {name: "id" for name in NUMBER_COLUMNS if name != "price"}
-    types = {"text": "STRING", "id": "BIGINT", "amount": "DOUBLE"}
-    cells = []
-    for position, name in enumerate(EVENT_COLUMNS):
-        own = slots.get(name, "text")
-        values = [f"CAST({name if slot == own else 'NULL'} AS {t})" for slot, t in types.items()]
-        cells += [str(position), *values]
-    unpivoted = f"stack({len(EVENT_COLUMNS)}, {', '.join(cells)}) AS (position, {', '.join(types)})"
-    counted = with_day(events, zone).selectExpr("day", unpivoted).groupBy("day", "position", *types).count()
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in types))
+    values = with_day(events, zone).selectExpr("day", _one_row_per_column())
+    counted = values.groupBy(*values.columns).count()
+    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in _SLOTS))
     return counted.groupBy("day", "position").agg(
         F.col("day").cast("string").alias(DAY),
         F.lit(list(EVENT_COLUMNS))[F.col("position")].alias("column_name"),
@@ -72,6 +69,17 @@ def profile_columns(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     ).drop("day", "position")
 
 
+def _one_row_per_column() -> str:
+    """SQL that turns an event into a row per column: its ``position``, and its value in a slot."""
+    cells = []
+    for position, name in enumerate(EVENT_COLUMNS):
+        cells.append(str(position))
+        for slot, data_type in _SLOTS.items():
+            value = name if slot == _NUMBER_SLOTS.get(name, "text") else "NULL"
+            cells.append(f"CAST({value} AS {data_type})")
+    return f"stack({len(EVENT_COLUMNS)}, {', '.join(cells)}) AS (position, {', '.join(_SLOTS)})"
+
+
 def partition_audit(
     spark: SparkSession,
     data_dir: str,

@@ -40,9 +40,10 @@ def find_overlaps(records: DataFrame, min_share: float = 0.5) -> DataFrame:
 
     These are renamed copies and overlapping exports, whose events would be loaded twice.
     """
-    pairs = overlapping_sets(records.selectExpr("source_file AS name", "line_text AS element"), min_share)
+    lines = records.selectExpr("source_file AS name", "line_text AS element")
     one, other = "struct(name, size)", "struct(other_name AS name, other_size AS size)"
-    return pairs.selectExpr(f"least({one}, {other}) a", f"greatest({one}, {other}) b", "shared").selectExpr(
+    by_name = f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b"
+    return overlapping_sets(lines, min_share).selectExpr(*by_name, "shared").selectExpr(
         "a.name AS file_a",
         "b.name AS file_b",
         "a.size AS lines_a",

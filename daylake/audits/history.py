@@ -58,12 +58,14 @@ def summarize_batches(events: DataFrame, entries: DataFrame) -> DataFrame:
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`measure_lateness` for the events and the ledger of a snapshot."""
-    return measure_lateness(read_events(spark, data_dir), read_table(spark, data_dir, "load_ledger"))
+    entries = read_table(spark, data_dir, "load_ledger")
+    return measure_lateness(read_events(spark, data_dir), entries)
 
 
 def load_batch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`summarize_batches` for the events and the ledger of a snapshot."""
-    return summarize_batches(read_events(spark, data_dir), read_table(spark, data_dir, "load_ledger"))
+    entries = read_table(spark, data_dir, "load_ledger")
+    return summarize_batches(read_events(spark, data_dir), entries)
 
 
 ARRIVAL_LATENESS_SQL = f"""

@@ -14,6 +14,7 @@ from daylake.operators.lines import (
     record_lines,
 )
 from daylake.operators.listing import LOADABLE_SQL, loadable
+from daylake.operators.load_state import LEDGER_STATE_SQL, committed_files
 from daylake.schema import EVENT_COLUMNS, EVENT_COLUMNS_SQL, SOURCE
 from daylake.sources.snapshot import read_events, read_table
 from daylake.sources.storage import materialize
@@ -45,6 +46,19 @@ def diff_versions(loaded: DataFrame, records: DataFrame, files: DataFrame) -> Da
     return _copies_by_file(loaded, records, files).where("old_copies <> new_copies")
 
 
+def find_archivable(
+    loaded: DataFrame, records: DataFrame, files: DataFrame, entries: DataFrame
+) -> DataFrame:
+    """The ``files`` that can leave the landing folder, whose listing every load has to go through.
+
+    These are committed, and the table holds exactly their records, so neither a half-finished load
+    nor a later edit is lost with them. Nothing is moved here.
+    """
+    committed = files.join(committed_files(entries), SOURCE, "left_semi")
+    whole = reconcile(loaded, records, committed).where("missing_rows = 0 AND surplus_rows = 0")
+    return files.join(whole, SOURCE).selectExpr(SOURCE, "size_bytes", "table_rows AS n_rows")
+
+
 def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`reconcile` for the loadable files of a snapshot."""
     files = loadable(read_table(spark, data_dir, "landing_files"))
@@ -52,6 +66,14 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(read_events(spark, data_dir), records, files)
 
 
+def archivable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`find_archivable` for a snapshot. Only the lines of committed files are parsed."""
+    entries = read_table(spark, data_dir, "load_ledger")
+    files = loadable(read_table(spark, data_dir, "landing_files"))
+    lines = record_lines(read_table(spark, data_dir, "landing_lines"), committed_files(entries))
+    return find_archivable(read_events(spark, data_dir), parse_records(lines), files, entries)
+
+
 def resend_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`diff_versions` for the resent files of a snapshot."""
     lines = read_table(spark, data_dir, "resent_lines")
@@ -70,6 +92,12 @@ SELECT source_file,
        (SELECT count(*) FROM surplus WHERE source_file = f.source_file) AS surplus_rows
 FROM {LOADABLE_SQL} f"""
 
+ARCHIVABLE_FILES_SQL = f"""
+SELECT source_file, size_bytes, table_rows AS n_rows
+FROM ({RECONCILE_LOAD_SQL}) JOIN landing_files USING (source_file)
+JOIN ({LEDGER_STATE_SQL}) USING (source_file)
+WHERE state = 'committed' AND missing_rows + surplus_rows = 0"""
+
 RESEND_DIFF_SQL = f"""
 SELECT source_file, {EVENT_COLUMNS_SQL},
        count(*) FILTER (side = 'old') AS old_copies, count(*) FILTER (side = 'new') AS new_copies

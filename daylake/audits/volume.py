@@ -17,7 +17,9 @@ DROP_BELOW = 0.25
 SPIKE_ABOVE = 3
 
 
-def find_unusual_hours(events: DataFrame, run_time: datetime, zone: str = DEFAULT_ZONE) -> DataFrame:
+def find_unusual_hours(
+    events: DataFrame, run_time: datetime, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """The hours before ``run_time``, a local wall clock, that are a ``drop`` or a ``spike``.
 
     An hour's ``baseline`` is the median count of the same clock hour on the seven days before.
@@ -34,7 +36,8 @@ def find_unusual_hours(events: DataFrame, run_time: datetime, zone: str = DEFAUL
     )
     baseline = F.col("baseline")
     past = F.col("hour_start") < F.lit(run_time.isoformat()).cast("timestamp_ntz")
-    alert = F.when(count < DROP_BELOW * baseline, "drop").when(count > SPIKE_ABOVE * baseline, "spike")
+    is_drop, is_spike = count < DROP_BELOW * baseline, count > SPIKE_ABOVE * baseline
+    alert = F.when(is_drop, "drop").when(is_spike, "spike")
     examined = hours.where(past & (baseline >= MIN_BASELINE))
     return examined.withColumn("alert", alert).dropna(subset="alert")
 

@@ -26,28 +26,36 @@ def forecast_week(events: DataFrame, first_day: date, zone: str = DEFAULT_ZONE)
     hourly totals.
     """
     start = (first_day - date(1970, 1, 1)).days * 24
-    span = events.sparkSession.range(start - TRAINING_WEEKS * _WEEK_HOURS, start + _WEEK_HOURS, 1, 1)
-    hours = span.toDF("hour").join(count_by_hour(events, zone), "hour", "left").selectExpr(
-        "hour",
-        "floor(hour / 24) AS day",
-        "pmod(floor(hour / 24), 7) AS weekday",
-        "pmod(hour, 24) AS clock_hour",
-        "zeroifnull(n_events) AS actual_events",
-    )
-    hours = materialize(hours, "hours")
+    span = start - TRAINING_WEEKS * _WEEK_HOURS, start + _WEEK_HOURS
+    hours = materialize(_calendar(count_by_hour(events, zone), *span), "hours")
     same_day = Window.partitionBy("day")
-    past = hours.where(F.col("hour") < start).withColumn("total", F.sum("actual_events").over(same_day))
-    recorded = past.where("total > 0")
+    recorded = (
+        hours.where(F.col("hour") < start)
+        .withColumn("total", F.sum("actual_events").over(same_day))
+        .where("total > 0")
+    )
     levels = recorded.groupBy("weekday").agg(F.median("total").alias("level"))
     shares = recorded.groupBy("clock_hour").agg(
         F.expr("median(actual_events / total) AS share"), F.median("total").alias("usual_level")
     )
-    week = hours.where(F.col("hour") >= start).join(levels, "weekday", "left").join(shares, "clock_hour", "left")
-    forecast = F.coalesce("level", "usual_level") * F.try_divide("share", F.sum("share").over(same_day))
-    return week.select(
+    week = hours.where(F.col("hour") >= start)
+    share = F.try_divide("share", F.sum("share").over(same_day))
+    return week.join(levels, "weekday", "left").join(shares, "clock_hour", "left").select(
         hour_start(F.col("hour")).alias("hour_start"),
         "actual_events",
-        F.zeroifnull(forecast).alias("forecast"),
+        F.zeroifnull(F.coalesce("level", "usual_level") * share).alias("forecast"),
+    )
+
+
+def _calendar(counts: DataFrame, start: int, end: int) -> DataFrame:
+    """Every hour from ``start`` up to ``end``, with its place in the week and its count."""
+    hours = counts.sparkSession.range(start, end).toDF("hour")
+    return hours.join(counts, "hour", "left").selectExpr(
+        "hour",
+        "floor(hour / 24) AS day",
+        "pmod(floor(hour / 24), 7) AS weekday",
+        "pmod(hour, 24) AS clock_hour",
+        "zeroifnull(n_events) AS actual_events",
     )
 
 

@@ -42,8 +42,9 @@ def recommend(
     """For each user, the best products that they had not met before ``first_day``, by ``place``."""
     scratch = Scratch(events.sparkSession, "recommendations")
     history = timed(events, "user_id", "product_id", zone=zone).where(F.col("day") < first_day)
-    category = F.expr("max(xxhash64(category_id)) FILTER (WHERE category_id IS NOT NULL) AS category")
-    met = scratch.save(history.groupBy("user_id", "product_id").agg(category), "met")
+    category = F.expr("max(xxhash64(category_id)) FILTER (WHERE category_id IS NOT NULL)")
+    met = history.groupBy("user_id", "product_id").agg(category.alias("category"))
+    met = scratch.save(met, "met")
     shelves = scratch.save(_stock_shelves(met), "shelves")
     offered = join_lookup(_browse(met, shelves, places), shelves, ["shelf", "position"])
     scored = offered.groupBy("user_id", "product_id").agg(F.expr("max(interest * share) AS score"))

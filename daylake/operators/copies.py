@@ -9,19 +9,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from daylake.schema import DAY, EVENT_COLUMNS, SOURCE
+from daylake.schema import DAY, EVENT_COLUMNS, SOURCE, event_schema
 
 
-def _fingerprint(seed: int) -> Column:
-    """A hash of the nine event columns. Spark's hashes skip nulls, so null flags are added."""
-    parts = ", ".join(f"{name}, {name} IS NULL" for name in EVENT_COLUMNS)
-    return F.expr(f"xxhash64({seed}, {parts})")
+def fingerprint(seed: int = 0) -> Column:
+    """A 64-bit hash of the nine event columns, whichever width their ids are stored in.
+
+    Spark's hashes skip nulls, so a flag is added for each column.
+    """
+    parts = [
+        f"CAST({field.name} AS {field.dataType.simpleString()}), {field.name} IS NULL"
+        for field in event_schema(LongType())
+    ]
+    return F.expr(f"xxhash64({seed}, {', '.join(parts)})")
 
 
 def _by_event(rows: DataFrame) -> GroupedData:
     # Taking the least of a text makes Spark sort the groups; a leading hash keeps that sort cheap.
-    return rows.groupBy(_fingerprint(0).alias("fingerprint"), *EVENT_COLUMNS)
+    return rows.groupBy(fingerprint().alias("fingerprint"), *EVENT_COLUMNS)
 
 
 def count_copies(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,16 +68,16 @@ def repeated_events(rows: DataFrame) -> DataFrame:
 
     Only hashes are shuffled, with 128 bits so that no day is suspected by chance.
     """
-    copies = rows.groupBy(DAY, _fingerprint(0).alias("fingerprint"), _fingerprint(1)).count()
+    copies = rows.groupBy(DAY, fingerprint().alias("fingerprint"), fingerprint(seed=1)).count()
     return copies.where("count > 1").select(DAY, "fingerprint")
 
 
 def split_off_repeats(rows: DataFrame, few_repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that stand alone and those that may have copies, told apart without a shuffle.
 
-    ``few_repeated``, from :func:`repeated_events`, is broadcast, so the caller must have counted it.
+    ``few_repeated``, from :func:`repeated_events`, is broadcast, so the caller must count it first.
     """
-    marked = rows.withColumn("fingerprint", _fingerprint(0))
+    marked = rows.withColumn("fingerprint", fingerprint())
     suspects = F.broadcast(few_repeated.select("fingerprint"))
     alone = marked.join(suspects, "fingerprint", "left_anti")
     return alone.drop("fingerprint"), marked.join(suspects, "fingerprint", "left_semi")

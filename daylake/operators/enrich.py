@@ -52,7 +52,7 @@ def timed(events: DataFrame, *required: str, zone: str = DEFAULT_ZONE) -> DataFr
 
 
 def with_times(events: DataFrame, zone: str, time_column: str) -> DataFrame:
-    """:func:`enrich`, but with ``partition_key`` as a date, which is cheaper to sort and shuffle."""
+    """:func:`enrich`, but with ``partition_key`` as a date, which sorts and shuffles faster."""
     clock, day = _local_times(zone)
     derived = {UTC_TIME: _utc_text(), time_column: clock, DAY: day}
     return with_instant(events).withColumns(derived).drop("instant")

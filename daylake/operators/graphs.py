@@ -78,8 +78,8 @@ def page_rank(
     """
     scratch = Scratch(nodes.sparkSession, "page-rank")
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    share = damping * F.col("weight") / F.col("outflow")
-    shares = join_lookup(links, outflow, ["source"]).select("source", "target", share.alias("share"))
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    shares = join_lookup(links, outflow, ["source"]).select("source", "target", share)
     shares = scratch.save(shares, "shares")
     jump_chance = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping).alias("jump_chance")
     start = nodes.join(outflow, F.col("node") == F.col("source"), "left")
@@ -111,4 +111,5 @@ def _walk(state: DataFrame, shares: DataFrame, jump: float) -> DataFrame:
         scores = inflow(scores).groupBy("node").agg(F.sum("score").alias("score"))
     before = scores.where("node IS NOT NULL").selectExpr("node", "score AS before")
     last = inflow(scores).unionByName(before, allowMissingColumns=True)
-    return last.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("jump_chance", "score", "before")))
+    sums = [F.sum(name).alias(name) for name in ("jump_chance", "score", "before")]
+    return last.groupBy("node").agg(*sums)

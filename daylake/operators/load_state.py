@@ -32,6 +32,11 @@ def file_states(entries: DataFrame) -> DataFrame:
     )
 
 
+def committed_files(entries: DataFrame) -> DataFrame:
+    """The files whose latest attempt committed."""
+    return file_states(entries).where(F.col("state") == COMMITTED).select(SOURCE)
+
+
 def unfinished_files(entries: DataFrame) -> DataFrame:
     """The files whose latest attempt did not commit."""
     return file_states(entries).where(F.col("state") == STARTED).select(SOURCE)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daylake.operators.joins import join_lookup
-from daylake.sources.storage import Scratch
+from daylake.sources.storage import Scratch, materialize
 
 TILE_ITEMS = 256
 
@@ -33,25 +33,33 @@ def repeated_pairs(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataFram
     Returns:
         ``item_a`` < ``item_b``, ``baskets_a``, ``baskets_b`` and ``baskets_both``.
     """
+    members = materialize(_with_basket_order(members), "baskets")
+    items = members.groupBy("item").agg(F.expr("count(*) baskets"), F.expr("max(basket) last"))
+    placed = join_lookup(members.where("basket.size > 1"), items, ["item"])
+    proposed = _pairs_by_tile(placed.where("basket <> last"), tile_items).groupBy("a", "b").count()
+    return _add_missed_basket(proposed, members).where("baskets_both > 1")
+
+
+def _with_basket_order(members: DataFrame) -> DataFrame:
+    """Give each ``basket`` a short name that sorts by its ``size``."""
     members = members.select(_digest("basket").alias("basket"), "item")
     sized = join_lookup(members, members.groupBy("basket").count(), ["basket"])
-    ordered = sized.selectExpr("struct(count AS size, basket AS id) AS basket", "item")
-    ordered = Scratch(members.sparkSession, "baskets").save(ordered, "members")
-    items = ordered.groupBy("item").agg(F.count("*").alias("baskets"), F.max("basket").alias("last"))
-    proposing = join_lookup(ordered.where("basket.size > 1"), items, ["item"]).where("basket <> last")
-    proposed = _pairs_by_tile(proposing, tile_items).groupBy("a", "b").count()
+    return sized.selectExpr("struct(count AS size, basket AS id) AS basket", "item")
+
+
+def _add_missed_basket(proposed: DataFrame, members: DataFrame) -> DataFrame:
+    """Count the earlier of two items' last baskets too, if it holds the other item."""
     questions = proposed.selectExpr(
+        "*", "least(a.last, b.last) AS basket", "if(a.last <= b.last, b.item, a.item) AS item"
+    )
+    answers = members.withColumn("held", F.lit(1))
+    return join_lookup(questions, answers, ["basket", "item"], "left").selectExpr(
         "a.item AS item_a",
         "b.item AS item_b",
         "a.baskets AS baskets_a",
         "b.baskets AS baskets_b",
-        "count",
-        "least(a.last, b.last) AS basket",
-        "if(a.last <= b.last, b.item, a.item) AS item",
+        "count + zeroifnull(held) AS baskets_both",
     )
-    answered = join_lookup(questions, ordered.withColumn("held", F.lit(1)), ["basket", "item"], "left")
-    both = (F.col("count") + F.zeroifnull("held")).alias("baskets_both")
-    return answered.select("item_a", "item_b", "baskets_a", "baskets_b", both).where("baskets_both > 1")
 
 
 def _pairs_by_tile(members: DataFrame, tile_items: int) -> DataFrame:
@@ -86,13 +94,14 @@ def overlapping_sets(members: DataFrame, min_share: float = 0.5) -> DataFrame:
         ``name`` and ``size`` of the smaller set, ``other_name``, ``other_size`` and ``shared``.
     """
     scratch = Scratch(members.sparkSession, "overlaps")
-    postings = scratch.save(members.select("name", _digest("element").alias("element")).distinct(), "all")
-    bundles = scratch.save(_bundle(postings, min_share), "bundles")
+    postings = members.select("name", _digest("element").alias("element")).distinct()
+    bundles = scratch.save(_bundle(scratch.save(postings, "postings"), min_share), "bundles")
     others = bundles.selectExpr("element", "name AS other_name", "size AS other_size")
     pair = ["name", "size", "other_name", "other_size"]
     met = bundles.where("proposes").join(others, "element")
     smaller_first = met.where("size < other_size OR (size = other_size AND name < other_name)")
-    proposed = scratch.save(smaller_first.groupBy(*pair).agg(F.sum("weight").alias("weight")), "pairs")
+    proposed = smaller_first.groupBy(*pair).agg(F.sum("weight").alias("weight"))
+    proposed = scratch.save(proposed, "pairs")
     held_back = proposed.drop("weight").join(bundles.where("NOT proposes").drop("size"), "name")
     confirmed = held_back.join(others, ["element", "other_name"], "left_semi")
     parts = proposed.unionByName(confirmed.select(*pair, "weight"))
@@ -102,7 +111,7 @@ def overlapping_sets(members: DataFrame, min_share: float = 0.5) -> DataFrame:
 
 def _bundle(postings: DataFrame, min_share: float) -> DataFrame:
     """Per set and bundle of shared elements: its ``weight`` and whether it ``proposes`` pairs."""
-    holders = [F.bit_xor(F.xxhash64(F.lit(seed), "name")).alias(f"holders_{seed}") for seed in (0, 1)]
+    holders = [F.expr(f"bit_xor(xxhash64({seed}, name)) AS holders_{seed}") for seed in (0, 1)]
     elements = postings.groupBy("element").agg(F.count("*").alias("spread"), *holders)
     bundles = (
         elements.where("spread > 1")

@@ -48,8 +48,8 @@ def number_visits(spans: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
 
 def merge_spans(spans: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
     """One span per visit, with the counts of the spans that it is made of."""
-    visits = number_visits(spans, gap).groupBy("user_id", F.col("visit_instant").alias("first_instant"))
-    return visits.agg(
+    opening = F.col("visit_instant").alias("first_instant")
+    return number_visits(spans, gap).groupBy("user_id", opening).agg(
         F.max("last_instant").alias("last_instant"),
         F.sum("n_events").alias("n_events"),
         F.sum("n_purchases").alias("n_purchases"),

@@ -1,11 +1,16 @@
-"""Publishing the same events under the days of another time zone."""
+"""Filing events under other days: those of another time zone, or the right ones of their own."""
 
 from __future__ import annotations
 
-from daylake.schema import EVENT_COLUMNS, SOURCE
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from daylake.functions.times import day_key, local_clock
+from daylake.operators.enrich import with_instant
+from daylake.schema import DAY, EVENT_COLUMNS, SOURCE
 from daylake.sources.event_table import EventTable
 from daylake.sources.frames import empty_frame
-from daylake.sources.storage import Dispose, report_unused
+from daylake.sources.storage import Dispose, materialize, report_unused
 
 
 def rezone(
@@ -34,9 +39,33 @@ def rezone(
     )
     if f"{target.folder}/".startswith(f"{source.folder}/"):
         raise ValueError(f"The second table needs a folder outside {source.folder}")
-    visible = source.stored(source.catalog.partitions() if source.catalog else None)
     with target.writing(f"a copy of {source.folder}"):
-        written = target.overwrite(target.enrich(visible.select(*EVENT_COLUMNS, SOURCE)))
+        written = target.overwrite(target.enrich(source.traced().select(*EVENT_COLUMNS, SOURCE)))
         if outdated := target.stored_keys() - written:
             target.replace(outdated, empty_frame(target.spark, target.schema))
     return target
+
+
+def refile(table: EventTable) -> DataFrame:
+    """Correct the rows whose local time or day doesn't follow from their ``event_time``.
+
+    A load with the wrong zone leaves such rows, and their source files may be long gone. Only the
+    days that lose or gain rows are rewritten, in one change, so a stop can neither drop nor double
+    a row that is on its way between two of them. All of these days end up registered.
+
+    Returns:
+        ``n_rows`` corrected per ``old_day`` and ``new_day``; equal if only the time was wrong.
+    """
+    instant = F.col("instant")
+    day = day_key(instant, table.zone)
+    clock = local_clock(instant, table.zone).cast(table.schema[table.time_column].dataType)
+    is_right = F.col(DAY).eqNullSafe(day) & F.col(table.time_column).eqNullSafe(clock)
+    with table.writing("a refiling of misplaced rows"):
+        wrong = with_instant(table.stored()).where(~is_right)
+        routes = wrong.groupBy(F.col(DAY).alias("old_day"), day.alias("new_day"))
+        report = materialize(routes.agg(F.count("*").alias("n_rows")), "refiled")
+        if days := table.keys_of(report.selectExpr(f"explode(array(old_day, new_day)) AS {DAY}")):
+            rows = with_instant(table.stored(days))
+            corrected = table.enrich(rows.where(~is_right).select(*EVENT_COLUMNS, SOURCE))
+            table.amend(days, rows.where(is_right).drop("instant"), corrected)
+    return report

@@ -42,14 +42,14 @@ def price_periods(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 def pair_products(events: DataFrame) -> DataFrame:
     """The pairs of products carted or bought together in two or more sessions, with their lift.
 
-    Lift is how many times more often they meet than chance would have it. Baskets of any size count.
+    Lift is how many times more often they meet than by chance. Baskets of any size count.
     """
-    chosen = events.where(is_type(CART, PURCHASE)).selectExpr("user_session basket", "product_id item")
-    members = materialize(chosen.dropna().distinct(), "baskets")
+    chosen = events.where(is_type(CART, PURCHASE)).select("user_session", "product_id")
+    members = materialize(chosen.dropna().distinct().toDF("basket", "item"), "baskets")
     n_baskets = members.select(F.count_distinct("basket").cast("double")).scalar()
-    lift = F.col("baskets_both") * n_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    pairs = repeated_pairs(members).withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
-    return pairs.withColumn("lift", lift)
+    lift = F.col("baskets_both") * n_baskets / F.expr("double(baskets_a) * baskets_b")
+    pairs = repeated_pairs(members).withColumn("lift", lift)
+    return pairs.withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
 
 
 def rank_by_paths(events: DataFrame) -> DataFrame:
@@ -87,7 +87,8 @@ def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 PRICE_HISTORY_SQL = f"""
 WITH seconds AS (
     SELECT product_id, event_time_kst AS valid_from, max(price) AS price FROM {TIMED_EVENTS_SQL}
-    WHERE product_id IS NOT NULL AND utc IS NOT NULL AND {VALID_PRICE_SQL} IS NOT NULL GROUP BY ALL),
+    WHERE product_id IS NOT NULL AND utc IS NOT NULL AND {VALID_PRICE_SQL} IS NOT NULL
+    GROUP BY ALL),
 changes AS (
     FROM seconds
     QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY valid_from))

@@ -15,7 +15,7 @@ from daylake.sources.snapshot import read_events
 
 
 def summarize_sessions(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """One row per session token, across files and days: its span, size, entry product and revenue."""
+    """Per session token, across files and days: its span, size, entry product and revenue."""
     opening = F.when(F.col("product_id").isNotNull(), F.struct("instant", "product_id"))
     return timed(events, "user_session").groupBy("user_session").agg(
         local_clock(F.min("instant"), zone).alias("started_at"),

@@ -41,7 +41,8 @@ def estimate_active_users(sketches: DataFrame) -> DataFrame:
     """
     day = F.col("day")
     starts = sketches.withColumns({"week": week_start(day), "month": F.trunc(day, "month")})
-    periods = starts.unpivot(["n_events", "users"], ["day", "week", "month"], "grain", "period_start")
+    grains = ["day", "week", "month"]
+    periods = starts.unpivot(["n_events", "users"], grains, "grain", "period_start")
     return periods.groupBy("grain", "period_start").agg(
         F.sum("n_events").alias("n_events"),
         F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),

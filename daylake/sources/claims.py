@@ -87,8 +87,9 @@ class Claim:
                 time.sleep(_POLL_SECONDS)
             else:
                 raise ClaimError(
-                    f"The table and its pending files are already claimed by {holder} ({location}). "
-                    f"Run again when it ends, or {self._lease:.0f} seconds after it was killed."
+                    f"The table and its pending files are already claimed by {holder}. "
+                    f"Run again when it ends, or {self._lease:.0f} seconds after it was killed. "
+                    f"Its claim is {location}."
                 )
 
     def _keep_renewing(self) -> None:

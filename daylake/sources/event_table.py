@@ -11,7 +11,15 @@ from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampT
 
 from daylake.functions.times import DEFAULT_ZONE, check_zone, day_key
 from daylake.operators.enrich import with_instant, with_times
-from daylake.schema import CSV_ID_TYPE, DAY, LOCAL_TIME, SOURCE, UTC_TIME, event_schema
+from daylake.schema import (
+    CSV_ID_TYPE,
+    DAY,
+    EVENT_COLUMNS,
+    LOCAL_TIME,
+    SOURCE,
+    UTC_TIME,
+    event_schema,
+)
 from daylake.sources.partitioned import PartitionedTable
 from daylake.sources.storage import Dispose, report_unused
 
@@ -70,6 +78,11 @@ class EventTable(PartitionedTable):
         """``events`` with the time columns that this table stores, ready to be written to it."""
         return with_times(events, self.zone, self.time_column)
 
+    def traced(self) -> DataFrame:
+        """:meth:`rows`, each with the ``source_file`` that it was loaded from."""
+        registered = self.catalog.partitions() if self.catalog else None
+        return self.stored(registered).select(*EVENT_COLUMNS, self.time_column, DAY, SOURCE)
+
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The events from ``start`` up to but not including ``end``; naive bounds are UTC.
 

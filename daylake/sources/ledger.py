@@ -43,14 +43,13 @@ class Ledger:
 
     def markers(self) -> DataFrame:
         """The ``marker_name`` of each marker, from a listing: Spark's readers skip empty files."""
-        names = (name for name in self.folder.names() if name.endswith(self.marker_suffix))
-        return text_frame(self.spark, "marker_name", names)
+        return text_frame(self.spark, "marker_name", filter(self._is_marker, self.folder.names()))
 
     def dated_markers(self) -> DataFrame:
         """:meth:`markers` with their ``created_at`` (UTC), which takes a call for each."""
-        times = self.spark.createDataFrame(self.folder.file_times(), "name STRING, instant BIGINT")
-        marks = times.where(F.col("name").endswith(self.marker_suffix))
-        return marks.select("name", utc_clock(F.col("instant"))).toDF("marker_name", "created_at")
+        found = [(name, time) for name, time in self.folder.file_times() if self._is_marker(name)]
+        marks = self.spark.createDataFrame(found, "marker_name STRING, instant BIGINT")
+        return marks.select("marker_name", utc_clock(F.col("instant")).alias("created_at"))
 
     def next_batch_id(self) -> int:
         """A batch id above all recorded ones."""
@@ -83,6 +82,9 @@ class Ledger:
         for number in earlier:
             dispose(f"{self._copies}/{number}")
 
+    def _is_marker(self, name: str) -> bool:
+        return name.endswith(self.marker_suffix) and not name.startswith("_")
+
     def _numbers(self) -> list[int]:
         return [int(name) for name in self._copies.names() if name.isdecimal()]
 

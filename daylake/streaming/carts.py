@@ -70,7 +70,7 @@ class CartConversions:
             self.table.append(changes.withColumn(DAY, local_date(instant, self.zone)))
 
     def rows(self) -> DataFrame:
-        """Every cart with its ``carted_at`` and its ``purchased_at``, which is null if unmatched."""
+        """Every cart with its ``carted_at`` and ``purchased_at``, which is null if unmatched."""
         return _by_second(self.table.stored().where("carted")).select(
             *_PAIR,
             local_clock(F.col("instant"), self.zone).alias("carted_at"),

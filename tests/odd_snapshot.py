@@ -12,12 +12,12 @@ import pyarrow.parquet as pq
 from daylake.schema import EVENT_COLUMNS
 from tests.builders import EVENT_TYPES, HEADER
 
-_TEXT, _LONG, _CLOCK = pa.string(), pa.int64(), pa.timestamp("us")
+_TEXT, _LONG, _FLAG, _CLOCK = pa.string(), pa.int64(), pa.bool_(), pa.timestamp("us")
 _LINES = pa.schema({"source_file": _TEXT, "line_no": _LONG, "line_text": _TEXT})
 _TYPES = {
     "shop_events": EVENT_TYPES,
     "landing_files": pa.schema(
-        {"source_file": _TEXT, "is_directory": pa.bool_(), "size_bytes": _LONG, "modified_at": _CLOCK}
+        {"source_file": _TEXT, "is_directory": _FLAG, "size_bytes": _LONG, "modified_at": _CLOCK}
     ),
     "landing_lines": _LINES,
     "resent_lines": _LINES,
@@ -36,12 +36,14 @@ _NAMES = [
 _SKIPPED = ["_hidden.csv", ".dot.csv", "k=v/nested.csv", "_k=v.csv"]
 _ODD_TIMES = [
     *(None, "", "junk", "12:00:00", "2024-02-30 00:00:00 UTC", "2024-03-01 24:00:00", "2024-3-1"),
-    *("2024-03-01 00:00:00 utc", " 2024-03-01", "2024-03-01 00:00:60", "2024-03-11", "2024-03-11 UTC"),
+    *("2024-03-01 00:00:00 utc", " 2024-03-01", "2024-03-01 00:00:60"),
+    *("2024-03-11", "2024-03-11 UTC"),
     *("1969-12-31 23:59:59.9Z", "1988-07-01 14:00:00 UTC", "2099-12-31T23:59:59-18:00"),
     *("2024-03-10 07:00:00+18:01", "2024-03-09T17:30:00.123456789012+00:00 UTC"),
 ]
+_USUAL_TYPES = ["view", "cart", "purchase"]
 _CHOICES = {
-    "event_type": [*["view", "cart", "purchase"] * 4, "remove_from_cart", "VIEW", "cart ", "", None],
+    "event_type": [*_USUAL_TYPES * 4, "remove_from_cart", "VIEW", "cart ", "", None],
     "product_id": [*[1] * 6, *range(2, 16), -5, 0, None],
     "category_id": ["0041", "41", "7" * 19, "", None],
     "category_code": ["a", "a.b", "a.b.c", "A.b", "a..c", ".", "", "a.", " a", None],
@@ -50,7 +52,10 @@ _CHOICES = {
     "user_id": [*[7] * 10, *range(10, 30), -1, 0, 2**40, None],
     "user_session": [*["hot"] * 10, *(f"s{n}" for n in range(20)), "S1", "", "x" * 3000, None],
 }
-_BAD_NUMBERS = ["7.0", " 7", "+7", "-0", "1e3", "12f", "0x1F", "2147483648", "-2147483648", "$5", ".5"]
+_BAD_NUMBERS = [
+    *("7.0", " 7", "+7", "-0", "1e3", "12f", "0x1F"),
+    *("2147483648", "-2147483648", "$5", ".5"),
+]
 _HEADERS = [
     *[HEADER] * 5,
     "﻿" + HEADER.upper().replace(",", " , "),
@@ -73,13 +78,15 @@ def write_odd_snapshot(folder: Path, seed: int = 0) -> str:
     listing = [(name, False, 1 + len(lines), _moment(draw)) for name, lines in texts.items()]
     listing += [("k=v", True, 4096, _moment(draw)), ("zero.csv", False, 0, _moment(draw))]
     resent = {name: _file(draw, name, events) for name in ("a.csv", "x[1].csv", "new.csv")}
-    markers = ["a.csv.check", "a.csv.done", "b c.csv.old", "plain", "d_csv.check", "A.check", ".check"]
+    markers = ["a.csv.check", "a.csv.done", "b c.csv.old", "plain"]
+    markers += ["d_csv.check", "A.check", ".check"]
     statuses = ["started", "started", "committed", "COMMITTED"]
     ledger = [
         (draw.choice(_NAMES[2:]), draw.randrange(1, 5), draw.choice(statuses), _moment(draw))
         for _ in range(30)
     ]
     days = ["null", "2024-03-10", "2024-03-11", "2024-03-18", "2023-01-01", "it's a/b%20=:"]
+    erased = [7, 7, 11, 99, None]
     tables = {
         "shop_events": events,
         "landing_files": listing,
@@ -88,7 +95,7 @@ def write_odd_snapshot(folder: Path, seed: int = 0) -> str:
         "load_markers": [(name, _moment(draw)) for name in markers],
         "load_ledger": ledger + ledger[:5],
         "catalog_partitions": [(day, _moment(draw)) for day in days],
-        "erasure_requests": [(n, user, _moment(draw)) for n, user in enumerate([7, 7, 11, 99, None])],
+        "erasure_requests": [(n, user, _moment(draw)) for n, user in enumerate(erased)],
     }
     for rows in tables.values():
         draw.shuffle(rows)
@@ -135,4 +142,4 @@ def _line(draw: random.Random, row: tuple) -> str:
 
 
 def _numbered(texts: dict[str, list[str]]) -> list[tuple]:
-    return [(name, 5 + 2 * n, text) for name, lines in texts.items() for n, text in enumerate(lines)]
+    return [(name, 5 + 2 * n, text) for name in texts for n, text in enumerate(texts[name])]

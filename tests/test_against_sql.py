@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from daylake.audits import days, files, history, reconciliation, volume
+from daylake.audits import days, files, history, lineage, reconciliation, time_forms, volume
 from daylake.models import crawlers
 from daylake.operators import enrich, listing, load_state
 from daylake.reports import activity, conversion, customers, products, sales, sessions
@@ -26,6 +26,10 @@ QUERIES = [
     (files.edited_files, files.EDITED_FILES_SQL),
     (reconciliation.reconcile_load, reconciliation.RECONCILE_LOAD_SQL),
     (reconciliation.resend_diff, reconciliation.RESEND_DIFF_SQL),
+    (reconciliation.archivable_files, reconciliation.ARCHIVABLE_FILES_SQL),
+    (lineage.file_state_audit, lineage.FILE_STATE_AUDIT_SQL),
+    (lineage.day_rebuild_coverage, lineage.DAY_REBUILD_COVERAGE_SQL),
+    (time_forms.time_form_census, time_forms.TIME_FORM_CENSUS_SQL),
     (days.partition_audit, days.PARTITION_AUDIT_SQL),
     (days.daily_column_profile, days.DAILY_COLUMN_PROFILE_SQL),
     (history.arrival_lateness, history.ARRIVAL_LATENESS_SQL),

@@ -4,17 +4,19 @@ import pytest
 
 from daylake import EventTable
 from daylake.cli import main
-from tests.builders import data_files, frame, line
+from daylake.cli.questions import REPORTS
+from tests.builders import Feed, data_files, frame, line
 from tests.compare import assert_same_rows
 
-TABLE_ONLY = {"repair", "compact", "deduplicate", "erase", "expire", "rezone"}
+TABLE_ONLY = {"repair", "refile", "compact", "deduplicate", "erase", "expire", "rezone", "report"}
+WITH_STATE = {"rollback", "register", "import-markers", "compact-ledger"}
 
 
 def command(feed, name, *arguments):
     options = ["--output", feed.output_dir, "--table", feed.name]
     if name not in TABLE_ONLY:
         options += ["--state", feed.state_dir]
-    if name not in {*TABLE_ONLY, "rollback"}:
+    if name not in TABLE_ONLY | WITH_STATE:
         options += ["--landing", feed.landing_dir]
     return main([name, *map(str, [*options, *arguments])])
 
@@ -32,7 +34,12 @@ def test_a_table_from_its_first_load_to_its_expiry(spark, feed, capsys):
         (["reload", "a.csv"], 4),
         (["reprocess", "2024-03-01", "2024-03-02"], 4),
         (["rollback"], 4),
+        (["register"], 4),
         (["repair"], 4),
+        (["refile"], 4),
+        (["import-markers"], 4),
+        (["compact-ledger"], 4),
+        (["load"], 4),
         (["compact"], 4),
         (["deduplicate"], 3),
         (["merge"], 3),
@@ -58,3 +65,27 @@ def test_strict_loads_set_bad_input_aside(feed, option):
 def test_a_refused_command_says_why_and_fails(feed, caplog):
     assert command(feed, "load", "--zone", "Asia/Nowhere") == 1
     assert "Unknown time zone" in caplog.text
+    assert command(feed, "report", "daily-counts") == 1
+    assert "does not exist" in caplog.text and not feed.output_dir.exists()
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, tmp_path_factory):
+    feed = Feed(spark, tmp_path_factory.mktemp("loaded"))
+    feed.land("a.csv", line("2024-03-01"), line("2024-03-02", kind="purchase"))
+    feed.job().run()
+    return feed
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_each_report_runs_on_a_live_table(loaded, tmp_path, name):
+    assert command(loaded, "report", name, "--run-day", "2024-03-03", "--to", tmp_path / "out") == 0
+    assert list(tmp_path.glob("out/*.parquet"))
+
+
+def test_answers_are_printed_also_in_a_session_that_never_saw_the_table(spark, loaded, capsys):
+    spark.sql(f"DROP TABLE {loaded.name}")
+    assert command(loaded, "report", "daily-counts", "--since", "2024-03-02") == 0
+    assert command(loaded, "audit", "archivable") == 0
+    printed = capsys.readouterr().out
+    assert "2024-03-02" in printed and "2024-03-01" not in printed and "a.csv" in printed

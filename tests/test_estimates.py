@@ -59,7 +59,7 @@ def test_heavy_keys_are_all_found_and_light_ones_never(spark, snapshot_dir):
 
 
 def test_heavy_keys_stand_out_from_far_more_values_than_the_sketch_holds(spark):
-    key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id < 4000 THEN -3 ELSE id END"
+    key = "if(id % 100 = 0, -1, if(id % 250 = 1, -2, if(id < 4000, -3, id)))"
     rows = spark.range(0, 300_000, 1, 12).selectExpr(f"{key} AS key")
     found = sketches.find_heavy_keys(rows, ["key"]).collect()
     assert_heavy_keys(found, "key", rows.toArrow()["key"].to_pylist())

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import os
 from datetime import UTC, datetime, timedelta
 
+import pytest
+
 from daylake.operators.load_state import due_files, file_states
-from tests.builders import frame
+from tests.builders import Stop, frame
 from tests.compare import assert_same_rows
 
 EARLY, LATE = datetime(2024, 3, 1), datetime(2024, 3, 2)
@@ -54,3 +57,28 @@ def test_importing_markers_adds_only_unknown_files_and_only_once(spark, feed):
     for _ in range(2):
         feed.ledger.import_markers(frame(spark, "marker_name created_at", markers))
     assert_same_rows(feed.ledger.entries(), [known, known, ("a.csv", 0, "committed", EARLY)])
+
+
+def test_markers_on_disk_are_dated_by_their_files(feed):
+    feed.mark("a.csv.check")
+    os.utime(feed.state_dir / "a.csv.check", (EARLY.replace(tzinfo=UTC).timestamp(),) * 2)
+    (feed.state_dir / "a folder.check").mkdir()
+    assert_same_rows(feed.ledger.dated_markers(), [("a.csv.check", EARLY)])
+
+
+def test_compaction_keeps_every_row_even_if_an_earlier_one_was_stopped(spark, feed, monkeypatch):
+    def stop(*_):
+        raise Stop
+
+    rows = [(f"{n % 2}.csv", 1, "started", EARLY) for n in range(4)]
+    feed.ledger.append(entries(spark, *rows[:2]))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr("daylake.sources.storage.Location.write_text", stop)
+        feed.ledger.compact()
+    feed.ledger.append(entries(spark, rows[2]))
+    unused = []
+    feed.ledger.compact(dispose=unused.append)
+    (merged,) = feed.ledger.entries().inputFiles()
+    assert [path[-2:] for path in unused] == ["/0", "/1"] and "/_ledger/2/" in merged
+    feed.ledger.append(entries(spark, rows[3]))
+    assert_same_rows(feed.ledger.entries(), rows)

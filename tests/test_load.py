@@ -6,7 +6,9 @@ import random
 import pytest
 
 from daylake import ClaimError, EventTable, load_events, load_to_folder
-from tests.builders import Stop, line
+from daylake.operators.enrich import enrich
+from daylake.plans.rezone import refile
+from tests.builders import Stop, line, settings
 from tests.compare import assert_same_rows
 
 FIRST = [line("01 10:00:00", product_id=1), line("01 20:00:00", product_id=2), line("junk")]
@@ -98,6 +100,30 @@ def test_any_split_into_files_and_batches_gives_the_same_table(feed, seed, files
     assert_same_rows(feed.shown(), FIRST_ROWS + SECOND_ROWS)
 
 
+def test_batches_are_cut_by_size_and_a_larger_file_goes_alone(feed):
+    for name, copies in {"a": 1, "b": 1, "c": 30, "d": 1}.items():
+        feed.land(name, *[line()] * copies)
+    batches = feed.job(bytes_per_batch=2 * (feed.landing_dir / "a").stat().st_size).run()
+    assert [batch.files for batch in batches] == [("a", "b"), ("c",), ("d",)]
+    assert len(feed.shown()) == 33
+
+
+def test_a_folder_from_a_loader_with_markers_and_no_source_column_is_taken_over(spark, feed):
+    feed.land("first.csv", *FIRST)
+    feed.mark("first.csv.check")
+    with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        old = enrich(feed.landing.records()).drop("source_file")
+        old = old.withColumn("event_time_kst", old.event_time_kst.cast("timestamp"))
+        old.write.parquet(str(feed.output_dir), partitionBy="partition_key")
+        feed.table = EventTable(spark, str(feed.output_dir), feed.name, hive=True)
+        feed.land("second.csv", *SECOND)
+        with pytest.raises(Stop):
+            feed.job(stop_after="published").run()
+        feed.job().run()
+        assert_same_rows(feed.shown(), FIRST_ROWS + SECOND_ROWS)
+        assert refile(feed.table).isEmpty()
+
+
 @pytest.mark.parametrize("step", ["started", "published", "committed"])
 def test_a_rerun_after_a_stop_at_any_step_equals_a_clean_load(feed, step):
     feed.land("first.csv", *FIRST)

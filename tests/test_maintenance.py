@@ -8,14 +8,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from daylake import EventTable
+from daylake.operators.enrich import enrich
 from daylake.plans import deletion
 from daylake.plans.compaction import compact
 from daylake.plans.merge import merge_events
-from daylake.plans.rezone import rezone
+from daylake.plans.rezone import refile, rezone
 from tests.builders import event, events_frame, frame, stopped_mid_overwrite
 from tests.compare import assert_same_rows
 
 
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request, monkeypatch):
+    """Run once as for few keys, and once as if they were too many to broadcast."""
+    if request.param == "shuffle":
+        monkeypatch.setattr("daylake.plans.deletion.BROADCAST_KEYS", 0)
+        monkeypatch.setattr("daylake.plans.merge.BROADCAST_KEYS", 0)
+
+
 def files_per_day(feed):
     return Counter(name.split("/")[0].split("=")[1] for name in feed.files())
 
@@ -47,6 +56,7 @@ def test_a_large_day_is_compacted_into_several_files_of_about_the_target_size(fe
     assert compact(feed.table, target) == set()
 
 
+@pytest.mark.usefixtures("either_join")
 def test_deduplication_keeps_the_least_source_and_treats_nulls_as_equal(feed):
     feed.fill(
         event("2024-03-02", brand=None, category_code="x"),
@@ -54,7 +64,8 @@ def test_deduplication_keeps_the_least_source_and_treats_nulls_as_equal(feed):
         event("2024-03-02 00:00:00", brand="x", category_code=None),
     )
     clean = feed.files()
-    feed.fill(*(event(time, brand=None, source_file=name) for time in ("2024-03-01", None) for name in "bBb"))
+    times = "2024-03-01", None
+    feed.fill(*(event(time, brand=None, source_file=name) for time in times for name in "bBb"))
     with stopped_mid_overwrite(feed.output_dir):
         deletion.deduplicate(feed.table)
     assert deletion.deduplicate(feed.table) == set()
@@ -63,23 +74,25 @@ def test_deduplication_keeps_the_least_source_and_treats_nulls_as_equal(feed):
     assert clean < feed.files()
 
 
+@pytest.mark.usefixtures("either_join")
 def test_erasure_leaves_no_copy_anywhere_and_reveals_no_hidden_day(spark, feed):
-    days_and_users = [("01", 7), ("02", 7), ("02", 8), ("02", None), ("03", 8), ("04", 7), ("04", 8)]
-    feed.fill(*(event(f"2024-03-{day}", user_id=user) for day, user in days_and_users))
+    users = {"01": [7], "02": [7, 8, None], "03": [8], "04": [7, 8]}
+    feed.fill(*(event(f"2024-03-{day}", user_id=user) for day in users for user in users[day]))
     feed.table.catalog.unregister(["2024-03-04"])
     untouched = {name for name in feed.files() if "03-03" in name}
     requests = frame(spark, "user_id", [(7,), (7,), (None,), (2**32 + 8,)])
     with stopped_mid_overwrite(feed.output_dir):
         deletion.erase_users(feed.table, requests)
     assert deletion.erase_users(feed.table, requests).isEmpty()
-    on_disk = [pq.ParquetFile(path).read()["user_id"] for path in feed.output_dir.rglob("*.parquet")]
-    assert Counter(user for users in on_disk for user in users.to_pylist()) == {8: 3, None: 1}
+    on_disk = [pq.ParquetFile(path).read() for path in feed.output_dir.rglob("*.parquet")]
+    left = Counter(user for rows in on_disk for user in rows["user_id"].to_pylist())
+    assert left == {8: 3, None: 1}
     assert feed.table.catalog.partitions() == {"2024-03-02", "2024-03-03"}
     assert untouched < feed.files()
 
 
 def test_expiry_retires_old_days_and_keeps_future_and_null_ones(feed):
-    feed.fill(*(event(day) for day in ("1970-01-01", "2024-02-24", "2024-02-25", "2036-01-01", None)))
+    feed.fill(*map(event, ["1970-01-01", "2024-02-24", "2024-02-25", "2036-01-01", None]))
     feed.table.catalog.register(["2020-01-01", "null"])
     kept = {name for name in feed.files() if "=1970" not in name and "=2024-02-24" not in name}
     expired = deletion.expire_days(feed.table, date(2024, 3, 25), keep_days=30)
@@ -97,6 +110,7 @@ def test_without_a_dispose_function_expired_folders_are_only_reported(spark, fee
     assert "partition_key=2024-01-01" in caplog.text
 
 
+@pytest.mark.usefixtures("either_join")
 def test_a_merge_inserts_each_missing_event_once(spark, feed):
     held = [event(product_id=1, brand=None), event("junk", product_id=2)]
     feed.fill(*held, *held)
@@ -109,7 +123,7 @@ def test_a_merge_inserts_each_missing_event_once(spark, feed):
 
 
 def test_a_rezoned_table_follows_daylight_saving_and_its_source(spark, feed):
-    feed.fill(event("10 06:59:59"), event("10 07:00:00"), event("09 04:00:00", user_id=9), event(None))
+    feed.fill(*map(event, ["10 06:59:59", "10 07:00:00", None]), event("09 04:00:00", user_id=9))
     before = feed.files()
     arguments = str(feed.root / "new york"), f"{feed.name}_ny", "America/New_York"
     expected = [
@@ -130,3 +144,20 @@ def test_rezoning_refuses_an_unknown_zone_and_the_sources_own_folder(feed):
         rezone(feed.table, str(feed.root / "other"), None, "America/Gotham")
     with pytest.raises(ValueError, match="outside"):
         rezone(feed.table, str(feed.output_dir), None, "UTC")
+
+
+def test_rows_loaded_with_the_wrong_zone_are_refiled_also_across_a_stop(spark, feed):
+    right = [event("02 01:00:00"), event("09 01:00:00"), event("junk")]
+    misfiled = [event("01 20:00:00"), event("01 20:00:00"), event("05 01:00:00"), event(None)]
+    feed.fill(*right)
+    untouched = {name for name in feed.files() if "03-02" not in name}
+    in_utc = EventTable(spark, str(feed.output_dir), feed.name, "UTC")
+    with in_utc.writing("a load with the wrong zone"):
+        in_utc.append(in_utc.enrich(events_frame(spark, misfiled)))
+    with stopped_mid_overwrite(feed.output_dir):
+        refile(feed.table)
+    assert refile(feed.table).isEmpty()
+    stored = feed.table.stored()
+    assert_same_rows(stored, enrich(events_frame(spark, right + misfiled)).select(stored.columns))
+    assert feed.table.catalog.partitions() == {"2024-03-02", "2024-03-05", "2024-03-09", None}
+    assert untouched < feed.files()

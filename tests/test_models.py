@@ -20,7 +20,8 @@ WEEK = [FIRST_DAY + timedelta(n) for n in range(7)]
 
 def products_by_user(events, keep):
     met = defaultdict(set)
-    for row in timed(events, "user_id", "product_id").select("user_id", "product_id", "day").collect():
+    pair = "user_id", "product_id"
+    for row in timed(events, *pair).select(*pair, "day").collect():
         if keep(row.day):
             met[row.user_id].add(row.product_id)
     return met
@@ -53,7 +54,8 @@ def test_every_earlier_user_gets_a_chance_and_their_true_outcome(spark, snapshot
     history = Counter(row.user_id for row in rows if row.day < FIRST_DAY)
     buyers = {row.user_id for row in rows if row.day in WEEK and row.event_type == "purchase"}
     scored = propensity.purchase_propensity(spark, snapshot_dir)
-    assert_same_rows(scored.drop("score"), [(user, n, user in buyers) for user, n in history.items()])
+    expected = [(user, n_events, user in buyers) for user, n_events in history.items()]
+    assert_same_rows(scored.drop("score"), expected)
     assert all(0 <= row.score <= 1 for row in scored.collect())
 
 
@@ -105,7 +107,8 @@ def test_fewer_kinds_of_user_than_segments_are_no_error(spark):
 
 
 def test_the_forecast_covers_every_hour_and_beats_the_mean(spark, snapshot_dir):
-    days = Counter(row.day for row in timed(read_events(spark, snapshot_dir)).select("day").collect())
+    events = timed(read_events(spark, snapshot_dir))
+    days = Counter(row.day for row in events.select("day").collect())
     week = forecast.hourly_volume_forecast(spark, snapshot_dir).toPandas().sort_values("hour_start")
     assert list(week.hour_start) == [datetime(2024, 3, 18) + timedelta(hours=n) for n in range(168)]
     assert week.actual_events.sum() == sum(days[day] for day in WEEK)
@@ -119,10 +122,14 @@ def test_the_forecast_covers_every_hour_and_beats_the_mean(spark, snapshot_dir):
 def test_a_crawler_is_told_from_a_keen_shopper_and_from_redelivered_rows(spark):
     def browse(session, seconds_apart, products):
         times = [datetime(2024, 3, 1) + timedelta(seconds=n * seconds_apart) for n in range(90)]
-        return [event(str(t), user_session=session, product_id=n % products) for n, t in enumerate(times)]
+        return [
+            event(str(time), user_session=session, product_id=n % products)
+            for n, time in enumerate(times)
+        ]
 
     crawler = [*browse("crawler", 2, 90), event("1970-01-01", user_session="crawler")]
-    humans = [*browse("shopper", 40, 35), *[event(user_session="retry")] * 500, event(user_session=None)]
+    redelivered = [event(user_session="retry")] * 500
+    humans = [*browse("shopper", 40, 35), *redelivered, event(user_session=None)]
     events = events_frame(spark, crawler + humans)
     flags = crawlers.score_sessions(events).select("user_session", "is_automated")
     assert_same_rows(flags, [("crawler", True), ("shopper", False), ("retry", False)])

@@ -23,7 +23,8 @@ from tests.compare import assert_same_rows
 def sequences(spark):
     draw = random.Random(0)
     positions = {"heavy": draw.sample(range(1_000), 300), "one": [5], "sparse": [1, 50, 51, 990]}
-    rows = [(key, n, n // 10, draw.choice([None, 1, 2, 3])) for key in positions for n in positions[key]]
+    values = [None, 1, 2, 3]
+    rows = [(key, n, n // 10, draw.choice(values)) for key in positions for n in positions[key]]
     return frame(spark, "key position block value", rows)
 
 
@@ -35,7 +36,8 @@ def test_previous_values_equal_a_plain_window(sequences, direction):
 
 
 def test_weights_before_equal_a_plain_window(sequences):
-    earlier = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("key").orderBy("position")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     plain = sequences.withColumn("before", F.zeroifnull(F.sum("value").over(earlier)))
     blocked = with_weight_before(sequences, "key", ["position"], F.col("value"), "before")
     assert_same_rows(blocked.select(plain.columns), plain)
@@ -43,7 +45,8 @@ def test_weights_before_equal_a_plain_window(sequences):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_heavy_key_is_split_even_when_the_lookup_was_just_grouped(spark, how):
-    rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    ids = spark.range(0, 30_000, 1, 8)
+    rows = ids.selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS text")
     lookup = rows.groupBy("key").count().where("key % 3 = 0")
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -80,8 +83,9 @@ def test_components_equal_those_of_merging_sets(spark, shape):
 @pytest.mark.parametrize("shape", ["hub", "trap", "chain"])
 def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark, shape):
     draw, size = random.Random(2), 60
+    moves = [(draw.randrange(50), draw.choice([0, draw.randrange(55)])) for _ in range(400)]
     weights = {
-        "hub": Counter((draw.randrange(50), draw.choice([0, draw.randrange(55)])) for _ in range(400)),
+        "hub": Counter(moves),
         "trap": {**{(n, 0): 1 for n in range(1, 50)}, (0, 1): 1},
         "chain": {(n, n + 1): 1 for n in range(size - 1)},
     }[shape]
@@ -91,7 +95,7 @@ def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark, shape):
     matrix[matrix.sum(axis=1) == 0] = 1
     walk = 0.85 * matrix / matrix.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(size) - walk.T, np.full(size, 0.15 / size))
-    links = frame(spark, "source target weight", [(*link, weight) for link, weight in weights.items()])
+    links = frame(spark, "source target weight", [(*link, weights[link]) for link in weights])
     scores = dict(page_rank(spark.range(size).toDF("node"), links).collect())
     assert [scores[node] for node in range(size)] == pytest.approx(exact, rel=1e-3)
     assert sum(scores.values()) == pytest.approx(1)
@@ -118,7 +122,8 @@ def test_a_giant_basket_counts_without_being_paired_up(spark):
 @pytest.mark.parametrize("min_share", [0.25, 0.5, 1.0])
 def test_overlapping_sets_equal_comparing_all_pairs(spark, min_share):
     draw = random.Random(4)
-    sets = [{0, *draw.choices(range(40), range(40, 0, -1), k=draw.randrange(12))} for _ in range(50)]
+    chances = range(40, 0, -1)
+    sets = [{0, *draw.choices(range(40), chances, k=draw.randrange(12))} for _ in range(50)]
     named = {f"set {n}": members for n, members in enumerate([*sets, *sets[:5], {77}, {88, 89}])}
     by_size = sorted(named, key=lambda name: (len(named[name]), name))
     expected = [
