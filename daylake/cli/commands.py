@@ -21,7 +21,7 @@ from daylake.sources.catalog import Key
 from daylake.sources.event_table import EventTable
 from daylake.sources.landing import LandingFolder
 from daylake.sources.ledger import Ledger
-from daylake.streaming.ingest import start_load
+from daylake.streaming.ingest import run_load
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ def _run_on_feed(job: LoadJob, args: Namespace) -> None:
             for page in file_pages(job.due(), job.files_per_batch):
                 print(*(row[SOURCE] for row in page), sep="\n")
         case "stream":
-            start_load(job, f"{job.ledger.folder}/_stream", args.every).awaitTermination()
+            run_load(job, f"{job.ledger.folder}/_stream", args.every)
         case "merge":
             _log_days("Inserted into", merge_events(job.table, job.landing.records()))
         case "recover":

@@ -68,11 +68,11 @@ def deduplicate(table: EventTable) -> set[Key]:
         repeated = scratch.save(repeated_events(table.stored()), "events")
         per_day = dict(repeated.groupBy(table.key).count().collect())
         if sum(per_day.values()) > BROADCAST_KEYS:
-            distinct = table.enrich(distinct_events(table.stored(per_day)))
+            distinct = table.prepare(distinct_events(table.stored(per_day)))
             table.replace(per_day, distinct, register=False)
         elif per_day:
             alone, copies = split_off_repeats(table.stored(per_day), repeated)
-            table.amend(per_day, alone, table.enrich(distinct_events(copies)), register=False)
+            table.amend(per_day, alone, table.prepare(distinct_events(copies)), register=False)
     return set(per_day)
 
 

@@ -130,7 +130,7 @@ class LoadJob:
         files = text_frame(self.table.spark, SOURCE, batch.files)
         self.ledger.record(files, batch.batch_id, STARTED)
         self.on_step(STARTED, batch)
-        batch.write(self.table, self.table.enrich(read(batch)))
+        batch.write(self.table, self.table.prepare(read(batch)))
         self.on_step(PUBLISHED, batch)
         self.ledger.record(files, batch.batch_id, COMMITTED)
         self.on_step(COMMITTED, batch)

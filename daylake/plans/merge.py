@@ -25,7 +25,7 @@ def merge_events(table: EventTable, offered: DataFrame, patience: float = 0.0) -
         held = table.stored(days)
         if sum(days.values()) <= BROADCAST_KEYS:
             held = possible_copies(held, offered)
-        grown = table.append(table.enrich(unseen_events(offered, held)))
+        grown = table.append(table.prepare(unseen_events(offered, held)))
         if table.catalog:
             table.catalog.register(days.keys() - grown)
     return grown

@@ -58,7 +58,7 @@ def reprocess_days(job: LoadJob, first_day: date, last_day: date) -> set[Key]:
         sources = job.landing.files().join(job.ledger.entries(), SOURCE, "left_semi")
         for page in file_pages(sources.select(SOURCE), job.files_per_batch):
             names = [row[SOURCE] for row in page]
-            rows = job.table.enrich(job.landing.records(names)).where(is_among(DAY, days))
+            rows = job.table.prepare(job.landing.records(names)).where(is_among(DAY, days))
             changed |= job.table.replace_where(is_among(SOURCE, names), rows, within=days)
     return changed
 

@@ -40,7 +40,7 @@ def rezone(
     if f"{target.folder}/".startswith(f"{source.folder}/"):
         raise ValueError(f"The second table needs a folder outside {source.folder}")
     with target.writing(f"a copy of {source.folder}"):
-        written = target.overwrite(target.enrich(source.traced().select(*EVENT_COLUMNS, SOURCE)))
+        written = target.overwrite(target.prepare(source.traced().select(*EVENT_COLUMNS, SOURCE)))
         if outdated := target.stored_keys() - written:
             target.replace(outdated, empty_frame(target.spark, target.schema))
     return target
@@ -66,6 +66,6 @@ def refile(table: EventTable) -> DataFrame:
         report = materialize(routes.agg(F.count("*").alias("n_rows")), "refiled")
         if days := table.keys_of(report.selectExpr(f"explode(array(old_day, new_day)) AS {DAY}")):
             rows = with_instant(table.stored(days))
-            corrected = table.enrich(rows.where(~is_right).select(*EVENT_COLUMNS, SOURCE))
+            corrected = table.prepare(rows.where(~is_right).select(*EVENT_COLUMNS, SOURCE))
             table.amend(days, rows.where(is_right).drop("instant"), corrected)
     return report

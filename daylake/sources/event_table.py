@@ -74,7 +74,7 @@ class EventTable(PartitionedTable):
             dispose=dispose,
         )
 
-    def enrich(self, events: DataFrame) -> DataFrame:
+    def prepare(self, events: DataFrame) -> DataFrame:
         """``events`` with the time columns that this table stores, ready to be written to it."""
         return with_times(events, self.zone, self.time_column)
 

@@ -10,6 +10,7 @@ from daylake.plans.load import LoadJob
 from daylake.plans.merge import merge_events
 from daylake.schema import SOURCE
 from daylake.sources.event_table import EventTable
+from daylake.sources.settings import shared_listing_tasks
 from daylake.streaming.runner import PATIENCE_SECONDS, cached, start
 
 
@@ -35,6 +36,12 @@ def start_load(job: LoadJob, checkpoint_dir: str, every: str | None = None) -> S
     return start(job.landing.record_stream(job.files_per_batch), write_batch, checkpoint_dir, every)
 
 
+def run_load(job: LoadJob, checkpoint_dir: str, every: str | None = None) -> None:
+    """:func:`start_load`, and wait until the stream ends."""
+    with shared_listing_tasks(job.table.spark):
+        start_load(job, checkpoint_dir, every).awaitTermination()
+
+
 def start_deduplication(
     events: DataFrame, table: EventTable, checkpoint_dir: str, every: str | None = None
 ) -> StreamingQuery:

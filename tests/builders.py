@@ -152,7 +152,7 @@ class Feed:
     def fill(self, *events: dict) -> None:
         """Append events to the table directly, as an earlier load would have."""
         with self.table.writing("a test"):
-            self.table.append(self.table.enrich(events_frame(self.spark, list(events))))
+            self.table.append(self.table.prepare(events_frame(self.spark, list(events))))
 
     def shown(self) -> list[tuple]:
         """The day and product of each row that the catalog shows."""

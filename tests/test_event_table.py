@@ -95,7 +95,7 @@ def test_a_heavy_day_is_written_by_several_tasks(spark, feed):
     rows = heavy.selectExpr("e.*", "md5(string(id)) AS user_session")
     small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k"}
     with settings(spark, small_tasks), feed.table.writing("a test"):
-        assert feed.table.append(feed.table.enrich(rows)) == {"2024-03-01"}
+        assert feed.table.append(feed.table.prepare(rows)) == {"2024-03-01"}
     assert len(feed.files()) > 2
     assert feed.table.rows().count() == 40_000
 
@@ -112,7 +112,7 @@ def test_the_finished_tasks_of_a_killed_write_are_never_committed(spark, feed):
 
 def test_writing_without_a_claim_is_refused(spark, feed):
     with pytest.raises(RuntimeError, match="writing"):
-        feed.table.append(feed.table.enrich(events_frame(spark, EVENTS)))
+        feed.table.append(feed.table.prepare(events_frame(spark, EVENTS)))
 
 
 def test_a_table_for_hive_uses_only_types_and_syntax_that_hive_has(spark, feed):

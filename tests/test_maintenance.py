@@ -153,7 +153,7 @@ def test_rows_loaded_with_the_wrong_zone_are_refiled_also_across_a_stop(spark, f
     untouched = {name for name in feed.files() if "03-02" not in name}
     in_utc = EventTable(spark, str(feed.output_dir), feed.name, "UTC")
     with in_utc.writing("a load with the wrong zone"):
-        in_utc.append(in_utc.enrich(events_frame(spark, misfiled)))
+        in_utc.append(in_utc.prepare(events_frame(spark, misfiled)))
     with stopped_mid_overwrite(feed.output_dir):
         refile(feed.table)
     assert refile(feed.table).isEmpty()
