@@ -18,10 +18,13 @@ def checksum_days(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     It is a sum of row hashes, so the order of rows and their split into files don't matter, while
     every copy of a row does. Each task shuffles one row per day.
     """
-    hashes = with_day(events, zone).select("day", fingerprint().cast("decimal(28)").alias("hash"))
-    days = hashes.groupBy("day").agg(F.count("*").alias("n_rows"), F.sum("hash").alias("total"))
-    checksum = f"bigint(pmod(total, {2**63})) AS checksum"
-    return days.selectExpr(f"string(day) AS {DAY}", "n_rows", checksum)
+    hashes = with_day(events, zone).select("day", fingerprint().alias("hash"))
+    # Hashes are added in three pieces of 21 bits, so that trillions of rows cannot overflow a sum.
+    sums = [F.expr(f"sum(shiftright(hash, {shift}) & {2**21 - 1})") for shift in (0, 21, 42)]
+    days = hashes.groupBy("day").agg(
+        F.count("*").alias("n_rows"), F.xxhash64(*sums).alias("checksum")
+    )
+    return days.selectExpr(f"string(day) AS {DAY}", "n_rows", "checksum")
 
 
 def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daylake.functions.values import CART, PURCHASE, is_type
 from daylake.operators.enrich import TIMED_EVENTS_SQL, with_instant
-from daylake.operators.joins import join_lookup
+from daylake.operators.joins import heavy_keys, join_lookup
 from daylake.sources.snapshot import read_events
 
 AUTOMATED_FROM = 0.5
@@ -56,8 +56,10 @@ def score_sessions(events: DataFrame) -> DataFrame:
 
 def without_crawlers(events: DataFrame) -> DataFrame:
     """``events`` less those of automated sessions. Rows without a session stay."""
-    automated = score_sessions(events).where("is_automated").select("user_session")
-    return join_lookup(events, automated, ["user_session"], "left_anti").select(*events.columns)
+    key = ["user_session"]
+    automated = score_sessions(events).where("is_automated").select(*key)
+    others = join_lookup(events, automated, key, "left_anti", heavy_keys(events, key))
+    return others.select(*events.columns)
 
 
 def automated_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most keys, each a number or a file name, that a job broadcasts once it has counted them.
 BROADCAST_KEYS = 1_000_000
 
-_KEY_HASH = "_key_hash"
+# A key is heavy if a sample shows it to have this many rows, and to be among the heaviest.
+HEAVY_ROWS = 50_000
+_HEAVIEST = 100
+_SAMPLE_SHARE = 0.001
+
+_ROUTE = "_route"
+
+
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the heaviest values of ``keys``, or ``None`` if none is heavy.
+
+    This scans those columns once. It only guides how :func:`join_lookup` spreads its work, so a key
+    that the sample misses changes no result.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).groupBy(key_hash).count()
+    heavy = counts.where(F.col("count") >= HEAVY_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count"))
+    hashes = [row[0] for row in heavy.take(_HEAVIEST)]
+    return key_hash.isin(hashes) if hashes else None
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    heavy: Column | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has one row per key, with keys of equal types.
 
@@ -22,7 +44,17 @@ def join_lookup(
     key's rows over many tasks. But it splits only when both sides come straight from a shuffle and
     no later step leans on their partitioning, which fails for a lookup that was just grouped by
     the same keys. Joining on the keys' hash as well gives each side a shuffle of its own.
+
+    It also goes by compressed size, and so overlooks millions of copies of one row. Where ``rows``
+    can hold those, pass :func:`heavy_keys` as ``heavy``. Such keys are salted: each task sends
+    their rows to another place, and their lookup rows go to all of these places.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn(_KEY_HASH, key_hash), lookup.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    row_salt = lookup_salt = F.lit(0)
+    if heavy is not None:
+        places = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        row_salt = F.when(heavy, F.spark_partition_id() % places).otherwise(0)
+        lookup_salt = F.explode(F.sequence(F.lit(0), F.when(heavy, places - 1).otherwise(0)))
+    route = F.xxhash64(*keys, _ROUTE)
+    left = rows.withColumn(_ROUTE, row_salt).withColumn(_ROUTE, route)
+    right = lookup.withColumn(_ROUTE, lookup_salt).withColumn(_ROUTE, route)
+    return left.join(right, [_ROUTE, *keys], how).drop(_ROUTE)

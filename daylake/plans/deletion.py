@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daylake.operators.copies import distinct_events, repeated_events, split_off_repeats
-from daylake.operators.joins import BROADCAST_KEYS, join_lookup
+from daylake.operators.joins import BROADCAST_KEYS, heavy_keys, join_lookup
 from daylake.sources.catalog import Key
 from daylake.sources.event_table import EventTable
 from daylake.sources.partitioned import PartitionedTable, as_read
@@ -30,11 +30,12 @@ def delete_rows(table: PartitionedTable, unwanted: DataFrame, column: str) -> Da
     typed = F.col(column).try_cast(table.schema[column].dataType).alias(column)
     values = materialize(unwanted.select(typed).dropna().distinct(), "unwanted")
     few = values.count() <= BROADCAST_KEYS
+    heavy = None if few else heavy_keys(table.stored(), [column])
 
     def sift(rows: DataFrame, how: str) -> DataFrame:
         if few:
             return rows.join(F.broadcast(values), column, how)
-        return join_lookup(rows, values, [column], how)
+        return join_lookup(rows, values, [column], how, heavy)
 
     counts = F.count("*").alias("rows_deleted"), F.count_distinct(column).alias("values_matched")
     matches = sift(table.stored(), "left_semi").groupBy(table.key).agg(*counts)

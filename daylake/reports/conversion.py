@@ -16,7 +16,7 @@ from daylake.functions.values import (
     valid_price,
 )
 from daylake.operators.enrich import TIMED_EVENTS_SQL, timed
-from daylake.operators.joins import join_lookup
+from daylake.operators.joins import heavy_keys, join_lookup
 from daylake.schema import DAY
 from daylake.sources.snapshot import read_events
 
@@ -65,8 +65,9 @@ def find_abandoned_carts(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFra
     )
     still_open = latest.where("carted IS NOT NULL AND (closed IS NULL OR closed < carted)")
     instant, carted = F.col("instant"), F.col("carted")
-    since = join_lookup(rows.where(is_type(CART, VIEW)), still_open, pair).where(instant >= carted)
-    return since.groupBy(*pair).agg(
+    heavy = heavy_keys(events, pair)
+    looks = join_lookup(rows.where(is_type(CART, VIEW)), still_open, pair, heavy=heavy)
+    return looks.where(instant >= carted).groupBy(*pair).agg(
         local_clock(F.max(carted), zone).alias("carted_at"),
         F.max(F.when(is_type(CART), valid_price())).alias("price"),
         F.count_if(instant > carted).alias("later_views"),

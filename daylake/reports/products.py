@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daylake.functions.times import DAY_SECONDS, DEFAULT_ZONE, HOUR_SECONDS, local_clock
+from daylake.functions.times import DAY_SECONDS, DEFAULT_ZONE, local_clock
 from daylake.functions.values import CART, PURCHASE, VALID_PRICE_SQL, VIEW, is_type, valid_price
 from daylake.operators.enrich import TIMED_EVENTS_SQL, timed
 from daylake.operators.graphs import page_rank
@@ -14,6 +14,9 @@ from daylake.operators.pairs import repeated_pairs
 from daylake.sources.snapshot import read_events
 from daylake.sources.storage import materialize
 
+# A session's views are ordered in blocks of this length, so that a crawler's spread over tasks.
+_PATH_BLOCK_SECONDS = 300
+
 
 def price_periods(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Each product's periods of unchanged price; the greatest valid price in a second counts.
@@ -59,8 +62,8 @@ def rank_by_paths(events: DataFrame) -> DataFrame:
     """
     views = timed(events.where(is_type(VIEW)), "user_session", "product_id")
     path = views.selectExpr("user_session", "instant", "product_id AS target").distinct()
-    hourly = path.withColumn("block", F.floor(F.col("instant") / HOUR_SECONDS))
-    steps = with_previous(hourly, "user_session", ["instant", "target"], "target", "source")
+    blocks = path.withColumn("block", F.floor(F.col("instant") / _PATH_BLOCK_SECONDS))
+    steps = with_previous(blocks, "user_session", ["instant", "target"], "target", "source")
     # A step without a source still shows that its target was viewed.
     moves = steps.groupBy(F.nullif("source", "target").alias("source"), "target")
     links = materialize(moves.agg(F.count("*").alias("weight")), "links")

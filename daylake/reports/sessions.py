@@ -8,23 +8,36 @@ from pyspark.sql import functions as F
 from daylake.functions.times import DEFAULT_ZONE, local_clock
 from daylake.functions.values import REVENUE_SQL, revenue
 from daylake.operators.enrich import TIMED_EVENTS_SQL, timed
-from daylake.operators.joins import join_lookup
+from daylake.operators.joins import heavy_keys, join_lookup
 from daylake.operators.visits import VISIT_GAP_SECONDS, activity_spans, number_visits, slot
 from daylake.schema import EVENT_COLUMNS, LOCAL_TIME
 from daylake.sources.snapshot import read_events
 
 
 def summarize_sessions(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Per session token, across files and days: its span, size, entry product and revenue."""
-    opening = F.when(F.col("product_id").isNotNull(), F.struct("instant", "product_id"))
-    return timed(events, "user_session").groupBy("user_session").agg(
-        local_clock(F.min("instant"), zone).alias("started_at"),
-        local_clock(F.max("instant"), zone).alias("ended_at"),
-        F.count("*").alias("n_events"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("product_id").alias("n_products"),
+    """Per session token, across files and days: its span, size, entry product and revenue.
+
+    A session is first reduced to one part per product and one per user, which collapses copies and
+    spreads a huge session over many tasks. Counting the parts then gives both distinct counts.
+    """
+    by_product, by_user = ["user_session", "product_id"], ["user_session", "user_id"]
+    of_user = F.grouping("product_id") == 1
+    rows = timed(events, "user_session")
+    parts = rows.groupingSets([by_product, by_user], *by_product, "user_id").agg(
+        F.min("instant").alias("first_instant"),
+        F.max("instant").alias("last_instant"),
+        F.when(of_user, F.count("*")).alias("n_events"),
+        F.when(of_user, revenue()).alias("revenue"),
+    )
+    opening = F.when(F.col("product_id").isNotNull(), F.struct("first_instant", "product_id"))
+    return parts.groupBy("user_session").agg(
+        local_clock(F.min("first_instant"), zone).alias("started_at"),
+        local_clock(F.max("last_instant"), zone).alias("ended_at"),
+        F.sum("n_events").alias("n_events"),
+        F.count("user_id").alias("n_users"),
+        F.count("product_id").alias("n_products"),
         F.min(opening)["product_id"].alias("first_product"),
-        revenue().alias("revenue"),
+        F.sum("revenue").alias("revenue"),
     )
 
 
@@ -34,11 +47,12 @@ def tag_visits(
     """Each user's events with the number and start of their visit.
 
     A new visit starts after more than ``gap`` seconds without an event. The events themselves go
-    through no window: they are joined to their slot's visit, which spreads a heavy user over time.
+    through no window: they are joined to their slot's visit, and those of heavy users are salted.
     """
-    rows = timed(events, "user_id")
+    rows = timed(events, "user_id").withColumn("slot", slot(gap))
     slots = number_visits(activity_spans(rows, gap), gap)
-    return join_lookup(rows.withColumn("slot", slot(gap)), slots, ["user_id", "slot"]).select(
+    heavy = heavy_keys(events, ["user_id"])
+    return join_lookup(rows, slots, ["user_id", "slot"], heavy=heavy).select(
         "user_id",
         local_clock(F.col("instant"), zone).alias(LOCAL_TIME),
         "event_type",

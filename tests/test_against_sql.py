@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from daylake.audits import days, files, history, lineage, reconciliation, time_forms, volume
 from daylake.models import crawlers
 from daylake.operators import enrich, listing, load_state
 from daylake.reports import activity, conversion, customers, products, sales, sessions
+from tests.builders import final_plan
 from tests.compare import assert_matches_sql
 
 QUERIES = [
@@ -56,3 +59,18 @@ QUERIES = [
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
 def test_query_matches_its_sql(spark, snapshot_dir, query, sql):
     assert_matches_sql(query(spark, snapshot_dir), sql, snapshot_dir)
+
+
+@pytest.mark.parametrize("query", [sessions.sessionize_events, conversion.abandoned_carts])
+def test_salting_changes_no_result(spark, sample_dir, monkeypatch, query):
+    monkeypatch.setattr("daylake.operators.joins.HEAVY_ROWS", 1)
+    result = query(spark, sample_dir)
+    assert "SPARK_PARTITION_ID" in final_plan(result)
+    assert_matches_sql(result, dict(QUERIES)[query], sample_dir)
+
+
+@pytest.mark.parametrize("query", dict(QUERIES))
+def test_no_plan_has_a_step_that_cannot_scale(spark, odd_dir, query):
+    plan = query(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|ExistingRDD", plan)
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)

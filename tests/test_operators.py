@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from daylake.operators.graphs import component_roots, page_rank
-from daylake.operators.joins import join_lookup
+from daylake.operators.joins import heavy_keys, join_lookup
 from daylake.operators.ordered import with_previous, with_weight_before
 from daylake.operators.pairs import overlapping_sets, repeated_pairs
 from tests.builders import final_plan, frame, settings
@@ -60,6 +60,24 @@ def test_a_heavy_key_is_split_even_when_the_lookup_was_just_grouped(spark, how):
         assert_same_rows(joined, plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("heavy_key", ["0", "1", "NULL"])
+def test_salting_spreads_copies_that_adaptive_execution_overlooks(spark, how, heavy_key):
+    rows = spark.range(0, 240_000, 1, 8).selectExpr(f"if(id % 2 = 0, {heavy_key}, id % 999) AS key")
+    lookup = spark.range(1, 900).selectExpr("id AS key", "-id AS value")
+    no_help = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with settings(spark, no_help):
+        joined = join_lookup(rows, lookup, ["key"], how, heavy_keys(rows, ["key"]))
+        plain = rows.join(lookup, "key", how)
+        per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+        assert max(per_task.values()) < 80_000
+        assert_same_rows(*(result.groupBy(*result.columns).count() for result in (joined, plain)))
+
+
+def test_evenly_spread_keys_are_not_salted(spark):
+    assert heavy_keys(spark.range(500_000).selectExpr("id % 50 AS key"), ["key"]) is None
+
+
 @pytest.mark.parametrize("shape", ["ordered chain", "shuffled chain", "random", "high star"])
 def test_components_equal_those_of_merging_sets(spark, shape):
     draw = random.Random(1)
