@@ -1,8 +1,7 @@
 """How the fields of a CSV line become event columns.
 
 Spark's CSV parser only splits lines here. Numbers are converted afterwards by expressions, so
-files, stored lines and header-bound reads share one rule, and a bad number nulls its own field
-without an exception being thrown for it.
+files, stored lines and header-bound reads share one rule, and a bad number nulls only itself.
 """
 
 from __future__ import annotations
@@ -31,11 +30,12 @@ def _number(text: str, data_type: DataType) -> str:
     """SQL that reads a plain decimal number, and gives null for any other text.
 
     Spark's casts also take padding, ``NaN``, ``12f`` and ``0x1p3``. Looking at both ends of the
-    text and for an ``x`` rules those out, at a fraction of the cost of a pattern match.
+    text and for a foreign character rules those out, at less cost than a pattern match.
     """
+    foreign = "xX" if data_type == DoubleType() else "."
+    # In code point order, the signs, the point and the digits all lie from "+" up to before ":".
     checks = [f"{text} >= '+'", f"{text} < ':'", f"right({text}, 1) BETWEEN '.' AND '9'"]
-    if data_type == DoubleType():
-        checks += [f"NOT contains({text}, '{letter}')" for letter in "xX"]
+    checks += [f"NOT contains({text}, '{character}')" for character in foreign]
     return f"if({' AND '.join(checks)}, try_cast({text} AS {data_type.simpleString()}), NULL)"
 
 

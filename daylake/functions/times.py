@@ -18,9 +18,10 @@ HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
 # The parts of a readable time. The cast that follows rejects impossible dates and offsets.
-_DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+_READABLE = rf"^{_DATE}(?:{_CLOCK}{_OFFSET}?)?(?: UTC)?\z"
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _CLOCK_LENGTH = len("1970-01-01 00:00:00")
@@ -71,14 +72,10 @@ def _clock_text(text: Column) -> Column:
 
 
 def _parse_any_form(text: Column) -> Column:
-    """Give each readable form an explicit zone, so that the cast cannot use the session's."""
-    bare = without_utc_suffix(text)
-    zoned = (
-        F.when(bare.rlike(rf"{_DATE}{_CLOCK}{_OFFSET}\z"), bare)
-        .when(bare.rlike(rf"{_DATE}{_CLOCK}\z"), F.concat(bare, F.lit("Z")))
-        .when(bare.rlike(rf"{_DATE}\z"), F.concat(bare, F.lit("T00:00:00Z")))
-    )
-    return F.unix_seconds(zoned.try_cast("timestamp"))
+    """Complete a readable time with midnight and ``Z``, so the session's zone plays no part."""
+    with_clock = F.regexp_replace(without_utc_suffix(text), rf"^{_DATE}\z", "$0T00:00:00")
+    with_zone = F.regexp_replace(with_clock, rf"{_CLOCK}\z", "$0Z")
+    return F.when(text.rlike(_READABLE), F.unix_seconds(with_zone.try_cast("timestamp")))
 
 
 def utc_clock(instant: Column) -> Column:

@@ -40,9 +40,10 @@ def compact(
     with table.writing("a compaction"):
         wanted = _fragmented(table, None, target_bytes)
         while wanted:
-            layout = partial(_task_per_file, key=table.key, files=wanted)
-            rows = condense(table.stored(wanted)) if condense else table.stored(wanted)
-            rewritten |= table.replace(wanted, rows, register=False, layout=layout)
+            for keys in table.portions(wanted):
+                layout = partial(_task_per_file, key=table.key, files={k: wanted[k] for k in keys})
+                rows = condense(table.stored(keys)) if condense else table.stored(keys)
+                rewritten |= table.replace(keys, rows, register=False, layout=layout)
             wanted = _fragmented(table, wanted, target_bytes)
     return rewritten
 

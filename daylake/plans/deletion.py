@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daylake.functions.names import is_among
 from daylake.operators.copies import distinct_events, repeated_events, split_off_repeats
 from daylake.operators.joins import BROADCAST_KEYS, heavy_keys, join_lookup
 from daylake.sources.catalog import Key
@@ -40,7 +41,7 @@ def delete_rows(table: PartitionedTable, unwanted: DataFrame, column: str) -> Da
     counts = F.count("*").alias("rows_deleted"), F.count_distinct(column).alias("values_matched")
     matches = sift(table.stored(), "left_semi").groupBy(table.key).agg(*counts)
     report = materialize(matches, "deleted")
-    if keys := table.keys_of(report):
+    for keys in table.portions(table.keys_of(report)):
         kept = sift(table.stored(keys), "left_anti")
         table.replace(keys, kept, register=False, layout=as_read if few else None)
     return report
@@ -68,12 +69,13 @@ def deduplicate(table: EventTable) -> set[Key]:
     with Scratch(table.spark, "repeats") as scratch, table.writing("a removal of repeated events"):
         repeated = scratch.save(repeated_events(table.stored()), "events")
         per_day = dict(repeated.groupBy(table.key).count().collect())
-        if sum(per_day.values()) > BROADCAST_KEYS:
-            distinct = table.prepare(distinct_events(table.stored(per_day)))
-            table.replace(per_day, distinct, register=False)
-        elif per_day:
-            alone, copies = split_off_repeats(table.stored(per_day), repeated)
-            table.amend(per_day, alone, table.prepare(distinct_events(copies)), register=False)
+        for days in table.portions(per_day):
+            rows = table.stored(days)
+            if sum(per_day[day] for day in days) <= BROADCAST_KEYS:
+                alone, copies = split_off_repeats(rows, repeated.where(is_among(table.key, days)))
+                table.amend(days, alone, table.prepare(distinct_events(copies)), register=False)
+            else:
+                table.replace(days, table.prepare(distinct_events(rows)), register=False)
     return set(per_day)
 
 

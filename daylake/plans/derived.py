@@ -42,6 +42,7 @@ class DailySummary:
             "category_id STRING, n_events BIGINT, n_users BIGINT, n_purchases BIGINT, "
             "revenue DOUBLE, partition_key STRING",
             name,
+            properties={"zone": zone},
         )
         self._parts = PartitionedTable(
             spark,
@@ -99,6 +100,7 @@ class ProductCatalog:
             location,
             f"product_id BIGINT, {', '.join(dated)}, first_instant BIGINT, last_instant BIGINT, "
             "bucket STRING",
+            properties={"bucket count": buckets},
         )
 
     def add(self, events: DataFrame) -> None:

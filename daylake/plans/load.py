@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from daylake.sources.frames import text_frame
 from daylake.sources.landing import LandingFolder
 from daylake.sources.ledger import Ledger
 from daylake.sources.partitioned import PartitionedTable
+from daylake.sources.portions import in_portions
 
 logger = logging.getLogger(__name__)
 
@@ -117,14 +119,7 @@ class LoadJob:
 
     def _portions(self, files: DataFrame) -> Iterator[list[Row]]:
         for page in file_pages(files, self.files_per_batch):
-            portion, size = [], 0
-            for file in page:
-                if portion and size + file["size_bytes"] > self.bytes_per_batch:
-                    yield portion
-                    portion, size = [], 0
-                portion.append(file)
-                size += file["size_bytes"]
-            yield portion
+            yield from in_portions(page, itemgetter("size_bytes"), self.bytes_per_batch)
 
     def _load(self, batch: Batch, read: Callable[[Batch], DataFrame]) -> None:
         files = text_frame(self.table.spark, SOURCE, batch.files)

@@ -49,9 +49,9 @@ def rezone(
 def refile(table: EventTable) -> DataFrame:
     """Correct the rows whose local time or day doesn't follow from their ``event_time``.
 
-    A load with the wrong zone leaves such rows, and their source files may be long gone. Only the
-    days that lose or gain rows are rewritten, in one change, so a stop can neither drop nor double
-    a row that is on its way between two of them. All of these days end up registered.
+    Another loader with the wrong zone leaves such rows, and their source files may be long gone.
+    Only the days that lose or gain rows are rewritten, in one change, so a stop can neither drop
+    nor double a row that is on its way between two of them. All of these days end up registered.
 
     Returns:
         ``n_rows`` corrected per ``old_day`` and ``new_day``; equal if only the time was wrong.

@@ -28,7 +28,7 @@ _LISTING_SCHEMA = (
 
 
 class TableMismatchError(RuntimeError):
-    """A table of that name exists, but it is not the table that was asked for."""
+    """A table exists under that name or in that folder, but not the one that was asked for."""
 
 
 def key_of(partition_name: str) -> Key:

@@ -70,6 +70,7 @@ class EventTable(PartitionedTable):
             schema,
             name,
             hidden=(UTC_TIME, SOURCE),
+            properties={"zone": zone},
             hive_format=hive and spark.conf.get("spark.sql.catalogImplementation") == "hive",
             dispose=dispose,
         )

@@ -57,8 +57,8 @@ class LandingFolder:
         """The nine event columns, bound by position, and ``source_file``. No record is dropped."""
         return _typed(self._scan("csv", TEXT_FIELDS, names, header=True))
 
-    def record_stream(self, max_files: int) -> DataFrame:
-        """:meth:`records` as a stream that takes up to ``max_files`` new files per batch."""
+    def record_stream(self, max_bytes: int) -> DataFrame:
+        """:meth:`records` as a stream that takes up to ``max_bytes`` of new files per batch."""
         fields = self.spark.readStream.load(
             escape_glob(self.folder.path),
             "csv",
@@ -66,7 +66,7 @@ class LandingFolder:
             header=True,
             recursiveFileLookup=True,
             maxFileAge=ANY_FILE_AGE,
-            maxFilesPerTrigger=max_files,
+            maxBytesPerTrigger=max_bytes,
         )
         return _typed(fields.where(self._is_input()))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
@@ -20,16 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daylake.functions.names import is_among
-from daylake.sources.catalog import ExternalTable, Key, key_of
+from daylake.sources.catalog import ExternalTable, Key, TableMismatchError, key_of
 from daylake.sources.claims import Claim
 from daylake.sources.frames import empty_frame
+from daylake.sources.portions import in_portions
 from daylake.sources.settings import balanced_file_tasks, shared_listing_tasks
 from daylake.sources.storage import Dispose, Location, Scratch, escape_glob, report_unused
 
 Layout = Callable[[DataFrame], DataFrame]
 
+# Jobs that may rewrite a whole table go through it in portions of at most this size.
+REWRITE_BYTES = 2**40
+
 # Spark and Hive skip names that start with an underscore, so these can live inside the table.
 _CLAIMS = "_claims"
+_PROPERTIES = "_properties.json"
 _REWRITES = "_rewrites"
 _NOTE = "note.json"
 
@@ -52,13 +57,13 @@ class _Note:
     empty: list[Key]
     register: bool
 
-    @classmethod
-    def read(cls, location: Location) -> _Note | None:
-        """The note in a file, unless it is absent, blanked or was cut short while being written."""
-        try:
-            return cls(**json.loads(location.read_text()))
-        except json.JSONDecodeError:
-            return None
+
+def _read_json(location: Location) -> dict | None:
+    """What a small file holds, unless it is absent, blanked or was cut short by a stop."""
+    try:
+        return json.loads(location.read_text())
+    except json.JSONDecodeError:
+        return None
 
 
 class PartitionedTable:
@@ -72,6 +77,8 @@ class PartitionedTable:
         schema: The stored columns, the key last.
         name: The name to publish it under, or ``None`` for a plain folder.
         hidden: Stored columns that the published table leaves out.
+        properties: Choices that all writers must share, such as a time zone. The first writer
+            stores them with the schema, and one that differs is refused.
         hive_format: Publish with Hive's ``STORED AS PARQUET``.
         dispose: Called with each folder that the table no longer needs but that this run did not
             make, while no other writer can use it. By default it is only logged.
@@ -85,6 +92,7 @@ class PartitionedTable:
         name: str | None = None,
         *,
         hidden: Collection[str] = (),
+        properties: Mapping[str, str | int] | None = None,
         hive_format: bool = False,
         dispose: Dispose = report_unused,
     ):
@@ -95,6 +103,7 @@ class PartitionedTable:
         shown = StructType([field for field in self.schema if field.name not in hidden])
         self.catalog = name and ExternalTable(name, self.folder, shown, self.key, hive_format)
         self._shown = shown.fieldNames()
+        self._properties = {"schema": self.schema.simpleString(), **(properties or {})}
         self._dispose = dispose
         self._claim: Claim | None = None
 
@@ -119,6 +128,15 @@ class PartitionedTable:
         """The distinct keys of ``rows``."""
         return {row[0] for row in rows.select(self.key).distinct().collect()}
 
+    def portions(self, keys: Collection[Key]) -> list[list[Key]]:
+        """The stored ones of ``keys`` in groups that are small enough to rewrite at once.
+
+        This bounds the space for staged rows, and the work that a failure repeats.
+        """
+        folders = self._folders(keys)
+        sizes = {key: Location(self.spark, path).size() for key, path in folders.items()}
+        return list(in_portions(sizes, sizes.get, REWRITE_BYTES))
+
     @contextmanager
     def writing(self, purpose: str, patience: float = 0.0) -> Iterator[None]:
         """Claim the table, declare it if need be, and finish what a stopped writer left undone."""
@@ -126,8 +144,7 @@ class PartitionedTable:
         with claim, balanced_file_tasks(self.spark):
             self._claim = claim
             try:
-                if self.catalog:
-                    self.catalog.declare()
+                self._declare()
                 self._resume()
                 yield
             finally:
@@ -216,6 +233,17 @@ class PartitionedTable:
         for path in self._folders(keys).values():
             self._dispose(path)
 
+    def _declare(self) -> None:
+        """Make sure that folder and name stand for this table, and record that if they are new."""
+        recorded = _read_json(self.folder / _PROPERTIES)
+        for aspect, value in (recorded or {}).items():
+            if value != (given := self._properties.get(aspect)):
+                raise TableMismatchError(f"{self.folder} has the {aspect} {value}, not {given}")
+        if self.catalog:
+            self.catalog.declare()
+        if recorded is None:
+            (self.folder / _PROPERTIES).write_text(json.dumps(self._properties))
+
     def _folders(self, keys: Collection[Key] | None = None) -> dict[Key, str]:
         names = [name for name in self.folder.names() if name.startswith(f"{self.key}=")]
         found = {key_of(name): f"{self.folder}/{name}" for name in names}
@@ -301,8 +329,8 @@ class PartitionedTable:
         rewrites = self.folder / _REWRITES
         for name in rewrites.names():
             staging = rewrites / name
-            if note := _Note.read(staging / _NOTE):
-                self._carry_out(staging, note)
+            if note := _read_json(staging / _NOTE):
+                self._carry_out(staging, _Note(**note))
             self._dispose(staging.path)
         for name in self.folder.names():
             if name.startswith(_UNCOMMITTED):

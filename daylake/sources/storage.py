@@ -67,6 +67,10 @@ class Location:
         """The time of the last change, in seconds since 1970."""
         return self._fs.getFileStatus(self._path).getModificationTime() / 1000
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names directly inside this folder, empty files too; none if it doesn't exist."""
         if not self.exists():

@@ -39,7 +39,8 @@ class CartConversions:
         zone: str = DEFAULT_ZONE,
         window: int = HOUR_SECONDS,
     ):
-        self.table = PartitionedTable(spark, location, _SCHEMA)
+        properties = {"zone": zone, "window": window}
+        self.table = PartitionedTable(spark, location, _SCHEMA, properties=properties)
         self.zone = zone
         self.window = window
 

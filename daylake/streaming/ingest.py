@@ -23,7 +23,7 @@ def start_load(job: LoadJob, checkpoint_dir: str, every: str | None = None) -> S
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch) as records:
-            # The stream has read these files already, so their sizes need not cut the batch up.
+            # The stream has bounded these files by size already.
             arrived = records.selectExpr(SOURCE, "0 AS size_bytes")
             job.run(
                 choose=lambda: job.due(arrived),
@@ -33,7 +33,7 @@ def start_load(job: LoadJob, checkpoint_dir: str, every: str | None = None) -> S
 
     if job.table.catalog:
         job.table.catalog.declare()
-    return start(job.landing.record_stream(job.files_per_batch), write_batch, checkpoint_dir, every)
+    return start(job.landing.record_stream(job.bytes_per_batch), write_batch, checkpoint_dir, every)
 
 
 def run_load(job: LoadJob, checkpoint_dir: str, every: str | None = None) -> None:

@@ -28,7 +28,7 @@ class HourlyTotals:
     def __init__(
         self, spark: SparkSession, location: str, name: str | None = None, zone: str = DEFAULT_ZONE
     ):
-        self.table = PartitionedTable(spark, location, _SCHEMA, name)
+        self.table = PartitionedTable(spark, location, _SCHEMA, name, properties={"zone": zone})
         self.zone = zone
 
     def start(

@@ -43,7 +43,8 @@ class UserVisits:
         zone: str = DEFAULT_ZONE,
         gap: int = VISIT_GAP_SECONDS,
     ):
-        self.table = PartitionedTable(spark, location, _SCHEMA)
+        properties = {"zone": zone, "gap": gap}
+        self.table = PartitionedTable(spark, location, _SCHEMA, properties=properties)
         self.zone = zone
         self.gap = gap
 

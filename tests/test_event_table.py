@@ -47,6 +47,18 @@ def test_a_name_that_stands_for_another_table_is_refused(spark, feed):
         EventTable(spark, str(feed.output_dir), feed.name, id_type=LongType()).catalog.declare()
 
 
+@pytest.mark.parametrize(
+    ("aspect", "options"), [("zone", {"zone": "UTC"}), ("schema", {"id_type": LongType()})]
+)
+def test_a_writer_that_disagrees_with_the_first_is_refused(spark, feed, aspect, options):
+    feed.fill(*EVENTS)
+    before = feed.files()
+    feed.table = EventTable(spark, str(feed.output_dir), **options)
+    with pytest.raises(TableMismatchError, match=aspect):
+        feed.fill(*EVENTS)
+    assert feed.files() == before
+
+
 def test_a_location_may_hold_characters_that_mean_something_in_patterns(spark, feed):
     feed.table = EventTable(spark, str(feed.root / "it's [1] a%20b"), feed.name)
     feed.fill(*EVENTS)

@@ -17,18 +17,22 @@ from tests.builders import event, events_frame, frame, stopped_mid_overwrite
 from tests.compare import assert_same_rows
 
 
-@pytest.fixture(params=["broadcast", "shuffle"])
-def either_join(request, monkeypatch):
-    """Run once as for few keys, and once as if they were too many to broadcast."""
-    if request.param == "shuffle":
+@pytest.fixture(params=["small", "large days", "many keys"])
+def any_size(request, monkeypatch):
+    """Also run as if days had to be rewritten one by one, or keys were too many to broadcast."""
+    if request.param == "large days":
+        monkeypatch.setattr("daylake.sources.partitioned.REWRITE_BYTES", 0)
+    if request.param == "many keys":
         monkeypatch.setattr("daylake.plans.deletion.BROADCAST_KEYS", 0)
         monkeypatch.setattr("daylake.plans.merge.BROADCAST_KEYS", 0)
+    return request.param
 
 
 def files_per_day(feed):
     return Counter(name.split("/")[0].split("=")[1] for name in feed.files())
 
 
+@pytest.mark.usefixtures("any_size")
 def test_compaction_merges_only_fragmented_days_and_changes_no_row(feed):
     feed.fill(event("2024-03-09"))
     whole = feed.files()
@@ -56,8 +60,7 @@ def test_a_large_day_is_compacted_into_several_files_of_about_the_target_size(fe
     assert compact(feed.table, target) == set()
 
 
-@pytest.mark.usefixtures("either_join")
-def test_deduplication_keeps_the_least_source_and_treats_nulls_as_equal(feed):
+def test_deduplication_keeps_the_least_source_and_treats_nulls_as_equal(feed, any_size):
     feed.fill(
         event("2024-03-02", brand=None, category_code="x"),
         event("2024-03-02", brand="x", category_code=None),
@@ -68,14 +71,15 @@ def test_deduplication_keeps_the_least_source_and_treats_nulls_as_equal(feed):
     feed.fill(*(event(time, brand=None, source_file=name) for time in times for name in "bBb"))
     with stopped_mid_overwrite(feed.output_dir):
         deletion.deduplicate(feed.table)
+    if any_size == "large days":
+        assert len(deletion.deduplicate(feed.table)) == 1, "only the day after the stopped one"
     assert deletion.deduplicate(feed.table) == set()
     expected = [("2024-03-01", "B"), (None, "B"), *[("2024-03-02", "a.csv")] * 3]
     assert_same_rows(feed.table.stored().select("partition_key", "source_file"), expected)
     assert clean < feed.files()
 
 
-@pytest.mark.usefixtures("either_join")
-def test_erasure_leaves_no_copy_anywhere_and_reveals_no_hidden_day(spark, feed):
+def test_erasure_leaves_no_copy_anywhere_and_reveals_no_hidden_day(spark, feed, any_size):
     users = {"01": [7], "02": [7, 8, None], "03": [8], "04": [7, 8]}
     feed.fill(*(event(f"2024-03-{day}", user_id=user) for day in users for user in users[day]))
     feed.table.catalog.unregister(["2024-03-04"])
@@ -83,6 +87,8 @@ def test_erasure_leaves_no_copy_anywhere_and_reveals_no_hidden_day(spark, feed):
     requests = frame(spark, "user_id", [(7,), (7,), (None,), (2**32 + 8,)])
     with stopped_mid_overwrite(feed.output_dir):
         deletion.erase_users(feed.table, requests)
+    if any_size == "large days":
+        assert deletion.erase_users(feed.table, requests).count() == 2, "only the later days"
     assert deletion.erase_users(feed.table, requests).isEmpty()
     on_disk = [pq.ParquetFile(path).read() for path in feed.output_dir.rglob("*.parquet")]
     left = Counter(user for rows in on_disk for user in rows["user_id"].to_pylist())
@@ -110,7 +116,7 @@ def test_without_a_dispose_function_expired_folders_are_only_reported(spark, fee
     assert "partition_key=2024-01-01" in caplog.text
 
 
-@pytest.mark.usefixtures("either_join")
+@pytest.mark.usefixtures("any_size")
 def test_a_merge_inserts_each_missing_event_once(spark, feed):
     held = [event(product_id=1, brand=None), event("junk", product_id=2)]
     feed.fill(*held, *held)
@@ -151,9 +157,8 @@ def test_rows_loaded_with_the_wrong_zone_are_refiled_also_across_a_stop(spark, f
     misfiled = [event("01 20:00:00"), event("01 20:00:00"), event("05 01:00:00"), event(None)]
     feed.fill(*right)
     untouched = {name for name in feed.files() if "03-02" not in name}
-    in_utc = EventTable(spark, str(feed.output_dir), feed.name, "UTC")
-    with in_utc.writing("a load with the wrong zone"):
-        in_utc.append(in_utc.prepare(events_frame(spark, misfiled)))
+    with feed.table.writing("a loader with the wrong zone"):
+        feed.table.append(enrich(events_frame(spark, misfiled), "UTC"))
     with stopped_mid_overwrite(feed.output_dir):
         refile(feed.table)
     assert refile(feed.table).isEmpty()
