@@ -78,12 +78,13 @@ def page_rank(
     """
     scratch = Scratch(nodes.sparkSession, "page-rank")
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    shares = join_lookup(links, outflow, ["source"]).select("source", "target", share)
-    shares = scratch.save(shares, "shares")
-    jump_chance = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping).alias("jump_chance")
-    start = nodes.join(outflow, F.col("node") == F.col("source"), "left")
-    state = start.select("node", jump_chance, F.lit(1.0).alias("score"), F.lit(0.0).alias("before"))
+    shares = scratch.save(_link_shares(links, outflow, damping), "shares")
+    state = nodes.join(outflow, F.col("node") == F.col("source"), "left").select(
+        "node",
+        F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping).alias("jump_chance"),
+        F.lit(1.0).alias("score"),
+        F.lit(0.0).alias("before"),
+    )
     metrics = {
         "total": F.sum("score"),
         "jump": F.expr("avg(score * jump_chance)"),
@@ -98,6 +99,12 @@ def page_rank(
         state = _walk(state, shares, jump)
 
 
+def _link_shares(links: DataFrame, outflow: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its source's score that each link passes on in one step."""
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    return join_lookup(links, outflow, ["source"]).select("source", "target", share)
+
+
 def _walk(state: DataFrame, shares: DataFrame, jump: float) -> DataFrame:
     """Take several steps in one plan, and keep each node's score from ``before`` the last one."""
     jumps = state.select("node", F.lit(jump).alias("score"), "jump_chance")
@@ -109,6 +116,7 @@ def _walk(state: DataFrame, shares: DataFrame, jump: float) -> DataFrame:
     scores = state
     for _ in range(_STEPS_PER_PASS - 1):
         scores = inflow(scores).groupBy("node").agg(F.sum("score").alias("score"))
+    # The join in inflow implies this filter. Repeating it lets Spark reuse the shuffle of scores.
     before = scores.where("node IS NOT NULL").selectExpr("node", "score AS before")
     last = inflow(scores).unionByName(before, allowMissingColumns=True)
     sums = [F.sum(name).alias(name) for name in ("jump_chance", "score", "before")]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.functions.times import DEFAULT_ZONE, week_start
@@ -20,18 +20,26 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # 2^14 registers give a standard error of 0.8% in at most 16 kB a day.
 _REGISTER_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 2_000
+# A KLL sketch of this size takes about 100 kB, and 99 in 100 of its ranks are within 0.1%.
+_QUANTILE_DETAIL = 4_000
 
 # Tasks' summaries are merged in this many groups first, so that no one task merges them all.
 _MERGE_GROUPS = 256
 
 
+def _by_merge_group(rows: DataFrame, key: str) -> GroupedData:
+    group = F.spark_partition_id() % _MERGE_GROUPS
+    return rows.withColumn("merge_group", group).groupBy(key, "merge_group")
+
+
 def sketch_daily_users(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per ``day``: its ``n_events`` and a HyperLogLog sketch of its ``users``, ready to store."""
-    return timed(events, "user_id", zone=zone).groupBy("day").agg(
+    parts = _by_merge_group(timed(events, "user_id", zone=zone), "day").agg(
         F.count("*").alias("n_events"), F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("users")
     )
+    return parts.groupBy("day").agg(
+        F.sum("n_events").alias("n_events"), F.hll_union_agg("users").alias("users")
+    )
 
 
 def estimate_active_users(sketches: DataFrame) -> DataFrame:
@@ -51,11 +59,18 @@ def estimate_active_users(sketches: DataFrame) -> DataFrame:
 
 def estimate_price_quantiles(events: DataFrame) -> DataFrame:
     """Each category's median, 90th and 99th percentile of valid prices; each is a real price."""
-    quantiles = F.percentile_approx("price", list(QUANTILES.values()), _RANK_ACCURACY)
-    return events.where(valid_price().isNotNull()).groupBy("category_id").agg(
-        F.count("*").alias("n_prices"),
-        *(quantiles[position].alias(name) for position, name in enumerate(QUANTILES)),
+    parts = _by_merge_group(events.where(valid_price().isNotNull()), "category_id").agg(
+        F.count("*").alias("n"), F.kll_sketch_agg_double("price", _QUANTILE_DETAIL).alias("sketch")
+    )
+    merged = parts.groupBy("category_id").agg(
+        F.sum("n").alias("n_prices"),
+        F.kll_merge_agg_double("sketch", _QUANTILE_DETAIL).alias("sketch"),
     )
+    estimates = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(quantile)).alias(name)
+        for name, quantile in QUANTILES.items()
+    ]
+    return merged.select("category_id", "n_prices", *estimates)
 
 
 def find_heavy_keys(
@@ -68,10 +83,8 @@ def find_heavy_keys(
     """
     reported, tracked = ceil(2 / share), ceil(40 / share)
     cells = ", ".join(f"'{name}', string(`{name}`)" for name in columns)
-    values = events.selectExpr(
-        f"stack({len(columns)}, {cells}) AS (column_name, key_value)"
-    ).dropna().withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-    parts = values.groupBy("column_name", "merge_group").agg(
+    values = events.selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, key_value)")
+    parts = _by_merge_group(values.dropna(), "column_name").agg(
         F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(key_value, {tracked}) AS sketch")
     )
     merged = parts.groupBy("column_name").agg(

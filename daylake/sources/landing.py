@@ -11,7 +11,7 @@ from daylake.functions.fields import TEXT_FIELDS, typed_columns
 from daylake.functions.names import scanned_file
 from daylake.functions.times import utc_clock
 from daylake.operators.listing import loadable
-from daylake.schema import SOURCE
+from daylake.schema import EVENT_COLUMNS, SOURCE
 from daylake.sources.settings import shared_listing_tasks
 from daylake.sources.storage import Location, escape_glob
 
@@ -71,15 +71,19 @@ class LandingFolder:
         return _typed(fields.where(self._is_input()))
 
     def record_fields(self, names: Sequence[str] | None, width: int) -> DataFrame:
-        """``source_file`` and an array ``fields`` with each record's first ``width`` texts."""
-        columns = [f"field_{position}" for position in range(width)]
+        """``source_file`` and an array ``fields`` of each record's texts, ``width`` or more."""
+        # Spark logs a warning for each file whose header differs from the names given here.
+        extra = [f"field_{position}" for position in range(len(EVENT_COLUMNS), width)]
+        columns = [*EVENT_COLUMNS, *extra]
         found = self._scan("csv", ", ".join(f"{c} STRING" for c in columns), names, header=True)
         return found.select(scanned_file().alias(SOURCE), F.array(*columns).alias("fields"))
 
     def record_lines(self, names: Sequence[str] | None = None) -> DataFrame:
         """``source_file`` and each record's unchanged ``line_text``."""
-        found = self._scan("csv", "line STRING, unsplit STRING", names, header=True, **_WHOLE_LINES)
-        line = F.coalesce("unsplit", "line")
+        usual_header = f"`{','.join(EVENT_COLUMNS)}`"
+        schema = f"{usual_header} STRING, unsplit STRING"
+        found = self._scan("csv", schema, names, header=True, **_WHOLE_LINES)
+        line = F.coalesce("unsplit", usual_header)
         return found.select(scanned_file().alias(SOURCE), line.alias("line_text"))
 
     def first_lines(self, names: Sequence[str] | None = None) -> DataFrame:

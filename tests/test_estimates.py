@@ -41,6 +41,14 @@ def test_price_quantiles_are_real_prices_of_nearly_the_right_rank(spark, snapsho
     assert not by_category
 
 
+def test_quantiles_of_far_more_prices_than_the_sketch_holds_merge_across_tasks(spark):
+    size = 2_000_000
+    prices = spark.range(0, size, 1, 12).selectExpr("'c' AS category_id", "double(id) AS price")
+    (row,) = sketches.estimate_price_quantiles(prices).collect()
+    for name, quantile in sketches.QUANTILES.items():
+        assert row[name].is_integer() and row[name] / size == pytest.approx(quantile, abs=0.005)
+
+
 def assert_heavy_keys(found, column, values):
     counts = Counter(str(value) for value in values if value is not None)
     total = counts.total()
