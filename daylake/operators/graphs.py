@@ -7,22 +7,32 @@ executors carry on from its last pass.
 from __future__ import annotations
 
 from itertools import count
+from math import inf
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from daylake.operators.joins import join_lookup
 from daylake.sources.storage import Scratch
 
 _STEPS_PER_PASS = 6
+_WALK_METRICS = {
+    "total": "sum(score)",
+    "change": "max(abs(score - before))",
+    "ratio": (
+        "try_divide(sum((score - before) * (before - earlier)), sum(pow(before - earlier, 2)))"
+    ),
+    "jump": "avg(jump_chance * score)",
+    "jump_change": "avg(jump_chance * (score - before))",
+}
 
 
 def _save_pass(
-    scratch: Scratch, number: int, rows: DataFrame, **metrics: Column
+    scratch: Scratch, number: int, rows: DataFrame, **metrics: str
 ) -> tuple[DataFrame, dict]:
-    """Store a pass in place of the one before, and measure it during that same write."""
+    """Store a pass in place of the one before, and compute SQL aggregates during that write."""
     observation = Observation()
-    watched = rows.observe(observation, *(column.alias(name) for name, column in metrics.items()))
+    watched = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in metrics.items()))
     saved = scratch.save(watched, f"pass-{number}")
     scratch.remove(scratch.path(f"pass-{number - 1}"))
     return saved, observation.get
@@ -39,7 +49,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     edges = scratch.save(edges.select("high", "low").distinct(), "pass-0")
     for number in count(1):
         rewired = _small_star(_large_star(edges))
-        edges, seen = _save_pass(scratch, number, rewired, moved=F.count_if("moved"))
+        edges, seen = _save_pass(scratch, number, rewired, moved="count_if(moved)")
         if not seen["moved"]:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
@@ -75,28 +85,30 @@ def page_rank(
     If one step moves no score by more than a share ``e`` of what a node gets from jumps, every
     score is within ``e`` of its limit, and within about ``2e`` once they are scaled to sum to 1.
     That bound ends the iteration, so there is no fixed number of steps.
+
+    Changes shrink by a nearly constant ratio, so between passes the scores leap to where that
+    series would end (Aitken's extrapolation), which halves the passes. A leap is taken only while
+    the changes keep halving, so it cannot keep the plain steps from converging.
     """
     scratch = Scratch(nodes.sparkSession, "page-rank")
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
     shares = scratch.save(_link_shares(links, outflow, damping), "shares")
-    state = nodes.join(outflow, F.col("node") == F.col("source"), "left").select(
-        "node",
-        F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping).alias("jump_chance"),
-        F.lit(1.0).alias("score"),
-        F.lit(0.0).alias("before"),
+    start = nodes.join(outflow, F.col("node") == F.col("source"), "left").selectExpr(
+        "node", f"if(outflow IS NULL, 1, 1 - {damping}D) AS jump_chance", "1D AS score"
     )
-    metrics = {
-        "total": F.sum("score"),
-        "jump": F.expr("avg(score * jump_chance)"),
-        "change": F.expr("max(abs(score - before))"),
-    }
-    jump = 0.0
-    for number in count():
-        state, seen = _save_pass(scratch, number, state, **metrics)
-        if seen["total"] is None or seen["change"] <= jump * tolerance / (2 + tolerance):
-            return state.select("node", (F.col("score") / (seen["total"] or 1.0)).alias("score"))
-        jump = seen["jump"]
-        state = _walk(state, shares, jump)
+    state, seen = _save_pass(scratch, 0, start, jump="avg(jump_chance)")
+    if (jump := seen["jump"]) is None:
+        return state.select("node", "score")
+    least_change = inf
+    for number in count(1):
+        state, seen = _save_pass(scratch, number, _walk(state, shares, jump), **_WALK_METRICS)
+        if seen["change"] <= jump * tolerance / (2 + tolerance):
+            return state.select("node", (F.col("score") / seen["total"]).alias("score"))
+        ratio = min(seen["ratio"], damping) if seen["change"] < least_change / 2 else 0.0
+        least_change = min(least_change, seen["change"])
+        leap = ratio / (1 - ratio)
+        state = state.withColumn("score", F.expr(f"score + {leap}D * (score - before)"))
+        jump = seen["jump"] + leap * seen["jump_change"]
 
 
 def _link_shares(links: DataFrame, outflow: DataFrame, damping: float) -> DataFrame:
@@ -106,18 +118,19 @@ def _link_shares(links: DataFrame, outflow: DataFrame, damping: float) -> DataFr
 
 
 def _walk(state: DataFrame, shares: DataFrame, jump: float) -> DataFrame:
-    """Take several steps in one plan, and keep each node's score from ``before`` the last one."""
-    jumps = state.select("node", F.lit(jump).alias("score"), "jump_chance")
-
-    def inflow(scores: DataFrame) -> DataFrame:
-        linked = shares.join(scores.selectExpr("node AS source", "score"), "source")
-        return jumps.union(linked.selectExpr("target", "share * score", "NULL"))
+    """Take several steps in one plan, and keep each node's scores after the last three of them.
 
+    The three columns make the same walk but set out one step apart, so no step is computed twice.
+    """
+    columns = ("score", "before", "earlier")
+    sums = [F.sum(name).alias(name) for name in ("jump_chance", *columns)]
     scores = state
-    for _ in range(_STEPS_PER_PASS - 1):
-        scores = inflow(scores).groupBy("node").agg(F.sum("score").alias("score"))
-    # The join in inflow implies this filter. Repeating it lets Spark reuse the shuffle of scores.
-    before = scores.where("node IS NOT NULL").selectExpr("node", "score AS before")
-    last = inflow(scores).unionByName(before, allowMissingColumns=True)
-    sums = [F.sum(name).alias(name) for name in ("jump_chance", "score", "before")]
-    return last.groupBy("node").agg(*sums)
+    for step in range(1, _STEPS_PER_PASS + 1):
+        moving, waiting = columns[:step], columns[step:]
+        own = [f"{jump}D AS {name}" for name in moving] + [f"score AS {name}" for name in waiting]
+        passed_on = shares.join(scores, F.expr("source = node")).selectExpr(
+            "target AS node", *(f"share * {name} AS {name}" for name in moving)
+        )
+        parts = state.selectExpr("node", "jump_chance", *own)
+        scores = parts.unionByName(passed_on, allowMissingColumns=True).groupBy("node").agg(*sums)
+    return scores
