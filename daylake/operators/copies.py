@@ -1,6 +1,6 @@
 """Rows as multisets: counting, subtracting and removing copies, with null equal to null.
 
-Each is a single aggregation, so copies collapse before the shuffle however many there are.
+Rows are compared by aggregation, so copies collapse before the shuffle however many there are.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ def fingerprint(seed: int = 0) -> Column:
     return F.expr(f"xxhash64({seed}, {', '.join(parts)})")
 
 
-def _by_event(rows: DataFrame) -> GroupedData:
+def _by_event(rows: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> GroupedData:
     # Taking the least of a text makes Spark sort the groups; a leading hash keeps that sort cheap.
-    return rows.groupBy(fingerprint().alias("fingerprint"), *EVENT_COLUMNS)
+    return rows.groupBy(fingerprint().alias("fingerprint"), *columns)
 
 
 def count_copies(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,8 +40,9 @@ def count_copies(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> Data
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event: its nine columns and the least ``source_file`` among its copies."""
-    return _by_event(events).agg(F.min(SOURCE).alias(SOURCE)).select(*EVENT_COLUMNS, SOURCE)
+    """Of the rows that differ at most in ``source_file``, the one with the least."""
+    others = [column for column in events.columns if column != SOURCE]
+    return _by_event(events, others).agg(F.min(SOURCE).alias(SOURCE)).select(*events.columns)
 
 
 def unseen_events(offered: DataFrame, held: DataFrame) -> DataFrame:
@@ -80,4 +81,5 @@ def split_off_repeats(rows: DataFrame, few_repeated: DataFrame) -> tuple[DataFra
     marked = rows.withColumn("fingerprint", fingerprint())
     suspects = F.broadcast(few_repeated.select("fingerprint"))
     alone = marked.join(suspects, "fingerprint", "left_anti")
-    return alone.drop("fingerprint"), marked.join(suspects, "fingerprint", "left_semi")
+    copies = marked.join(suspects, "fingerprint", "left_semi")
+    return alone.drop("fingerprint"), copies.drop("fingerprint")

@@ -73,9 +73,9 @@ def deduplicate(table: EventTable) -> set[Key]:
             rows = table.stored(days)
             if sum(per_day[day] for day in days) <= BROADCAST_KEYS:
                 alone, copies = split_off_repeats(rows, repeated.where(is_among(table.key, days)))
-                table.amend(days, alone, table.prepare(distinct_events(copies)), register=False)
+                table.amend(days, alone, distinct_events(copies), register=False)
             else:
-                table.replace(days, table.prepare(distinct_events(rows)), register=False)
+                table.replace(days, distinct_events(rows), register=False)
     return set(per_day)
 
 
