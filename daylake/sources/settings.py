@@ -1,6 +1,6 @@
 """Session settings that suit folders of many files, applied only while the library works on them.
 
-They change how work is cut into tasks and never a result. A value that the user has set wins.
+They change how work is cut into tasks, and never a result.
 """
 
 from __future__ import annotations
@@ -12,16 +12,22 @@ from pyspark.sql import SparkSession
 
 
 @contextmanager
-def scoped_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Give a session setting a value for the length of a block, unless the user has set it."""
-    if spark.conf.get(key, None) is not None:
+def scoped_setting(
+    spark: SparkSession, key: str, value: object, *, force: bool = False
+) -> Iterator[None]:
+    """Give a setting a value for the length of a block, if the user has not or ``force`` is set."""
+    before = spark.conf.get(key, None)
+    if before is not None and not force:
         yield
         return
     spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 @contextmanager

@@ -10,12 +10,16 @@ from daylake.functions.times import DEFAULT_ZONE, hour_start, local_hour
 from daylake.functions.values import total, valid_price
 from daylake.operators.enrich import timed
 from daylake.sources.partitioned import PartitionedTable
+from daylake.sources.settings import scoped_setting
 from daylake.streaming.runner import start, updating
 
 _SCHEMA = (
     "hour_start TIMESTAMP_NTZ, event_type STRING, n_events BIGINT, price_sum DOUBLE, month STRING"
 )
 
+# Every batch commits every partition of the state, and a few are enough for totals by the hour.
+_STATE_PARTITIONS = 4
+
 
 class HourlyTotals:
     """A stored table of event counts and price sums, corrected as late rows arrive.
@@ -41,7 +45,9 @@ class HourlyTotals:
         )
         dated = totals.withColumn("hour_start", hour_start(F.col("hour"))).drop("hour")
         rows = dated.withColumn("month", F.expr("substring_index(string(hour_start), '-', 2)"))
-        return start(rows, self._upsert, checkpoint_dir, every, output_mode="update")
+        width = "spark.sql.shuffle.partitions"
+        with scoped_setting(events.sparkSession, width, _STATE_PARTITIONS, force=True):
+            return start(rows, self._upsert, checkpoint_dir, every, output_mode="update")
 
     def rows(self) -> DataFrame:
         """The current totals."""

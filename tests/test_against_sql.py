@@ -57,8 +57,12 @@ QUERIES = [
 
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_matches_its_sql(spark, snapshot_dir, query, sql):
-    assert_matches_sql(query(spark, snapshot_dir), sql, snapshot_dir)
+def test_query_matches_its_sql_and_has_no_step_that_cannot_scale(spark, snapshot_dir, query, sql):
+    result = query(spark, snapshot_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|ExistingRDD", plan)
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+    assert_matches_sql(result, sql, snapshot_dir)
 
 
 @pytest.mark.parametrize("query", [sessions.sessionize_events, conversion.abandoned_carts])
@@ -67,10 +71,3 @@ def test_salting_changes_no_result(spark, sample_dir, monkeypatch, query):
     result = query(spark, sample_dir)
     assert "SPARK_PARTITION_ID" in final_plan(result)
     assert_matches_sql(result, dict(QUERIES)[query], sample_dir)
-
-
-@pytest.mark.parametrize("query", dict(QUERIES))
-def test_no_plan_has_a_step_that_cannot_scale(spark, odd_dir, query):
-    plan = query(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|ExistingRDD", plan)
-    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)

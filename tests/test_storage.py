@@ -58,6 +58,9 @@ def test_a_scoped_setting_is_undone_and_yields_to_the_user(spark):
     assert spark.conf.get(key, None) is None
     with settings(spark, {key: 5}), scoped_setting(spark, key, 3):
         assert spark.conf.get(key) == "5"
+        with scoped_setting(spark, key, 3, force=True):
+            assert spark.conf.get(key) == "3"
+        assert spark.conf.get(key) == "5"
 
 
 def test_of_many_simultaneous_claims_exactly_one_wins(spark, tmp_path):
