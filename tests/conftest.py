@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tests.builders import Feed
 from tests.odd_snapshot import write_empty_snapshot, write_odd_snapshot
 
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_QUICK_JVM = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
-        # Tests run many tiny jobs, for which optimised code and call-site tracking only cost time.
+        # Tests run thousands of tiny jobs, so these settings cut the fixed cost of each.
         .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
