@@ -10,24 +10,30 @@ from pyspark.sql import functions as F
 # The most keys, each a number or a file name, that a job broadcasts once it has counted them.
 BROADCAST_KEYS = 1_000_000
 
-# A key is heavy if a sample shows it to have this many rows, and to be among the heaviest.
+# No key with fewer rows than this is heavy.
 HEAVY_ROWS = 50_000
-_HEAVIEST = 100
 _SAMPLE_SHARE = 0.001
 
 _ROUTE = "_route"
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session of ``rows`` spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the heaviest values of ``keys``, or ``None`` if none is heavy.
+    """A condition that holds for every heavy value of ``keys``, or ``None`` if none is heavy.
 
-    This scans those columns once. It only guides how :func:`join_lookup` spreads its work, so a key
-    that the sample misses changes no result.
+    It takes the two heaviest keys per shuffle task, and so every key whose share of the rows would
+    fill half a task. This scans those columns once. It only guides how :func:`join_lookup` spreads
+    its work, so a key that the sample misses changes no result.
     """
     key_hash = F.xxhash64(*keys)
     counts = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).groupBy(key_hash).count()
-    heavy = counts.where(F.col("count") >= HEAVY_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count"))
-    hashes = [row[0] for row in heavy.take(_HEAVIEST)]
+    frequent = counts.where(F.col("count") >= HEAVY_ROWS * _SAMPLE_SHARE)
+    most = 2 * shuffle_partitions(rows)
+    hashes = [row[0] for row in frequent.orderBy(F.desc("count")).take(most)]
     return key_hash.isin(hashes) if hashes else None
 
 
@@ -58,3 +64,16 @@ def join_lookup(
     left = rows.withColumn(_ROUTE, row_salt).withColumn(_ROUTE, route)
     right = lookup.withColumn(_ROUTE, lookup_salt).withColumn(_ROUTE, route)
     return left.join(right, [_ROUTE, *keys], how).drop(_ROUTE)
+
+
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a stored ``lookup`` of narrow rows, one per key, which is cheap to count.
+
+    Up to :data:`BROADCAST_KEYS` keys it is broadcast, so ``rows`` are not shuffled at all. Beyond
+    that this is :func:`join_lookup` with the heavy keys salted.
+    """
+    if lookup.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_lookup(rows, lookup, keys, how, heavy_keys(rows, keys))
