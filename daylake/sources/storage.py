@@ -11,6 +11,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,11 @@ class Location:
         self._path = self._fs.makeQualified(given)
         self.path: str = self._path.toString()
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> Location:
+        """The location that Spark names by this percent-encoded path."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
@@ -98,12 +104,20 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def rename(self, target: Location) -> None:
+        """Give this file a name that is still free."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Cannot rename {self} to {target}")
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder for intermediate tables, which every executor must be able to reach."""
