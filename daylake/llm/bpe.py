@@ -45,7 +45,7 @@ def _joined(parts: pa.Array, offsets: pa.Array | np.ndarray) -> pa.Array:
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of a pre-token: its lowest-ranked pair of parts, leftmost first, merges until none can.
+    """The ids of a pre-token, whose pairs of parts merge by rank, the leftmost of equals first.
 
     The parts are a linked list over their start offsets, and candidate pairs wait in a heap, so
     ``n`` bytes take ``n log n`` steps. A pair that a merge has broken up is skipped when it comes.

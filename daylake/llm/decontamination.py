@@ -63,7 +63,8 @@ class SeedIndex:
         self._item_at[places] = words.owners
         # Places of one item with equal surroundings would verify alike, so one stands for them all.
         surroundings = window_hashes(self._track, range(len(_AROUND)))[places + _AROUND[0]]
-        places = places[np.unique(surroundings + words.owners.view(np.uint64), return_index=True)[1]]
+        surroundings += words.owners.view(np.uint64)
+        places = places[np.unique(surroundings, return_index=True)[1]]
         self._seeds = []
         for offsets in _SEEDS:
             fitting = places[self._track[places + offsets[-1]] != 0].astype(np.int32)

@@ -100,7 +100,8 @@ class Snapshot:
         slices = keyed.groupBy(_bucket(self._n_buckets * n_slices))
         probes = slices.agg(F.collect_set("key").alias("keys"))
         probes = probes.withColumn("bucket", F.col("bucket") % self._n_buckets)
-        passed = map_chunks(probes.join(self._filters, "bucket"), _screen_keys, "keys", "key BIGINT")
+        probes = probes.join(self._filters, "bucket")
+        passed = map_chunks(probes, _screen_keys, "keys", "key BIGINT")
         return join_stored(keyed, materialize(passed, "passed"), ["key"], "left_semi").drop("key")
 
     def holders(self, digests: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def match_batch(
 
 def _compare_bytes(nominated: DataFrame, held: DataFrame) -> DataFrame:
     """The verdicts of the rows that share a digest with another row or with a ``held`` document."""
-    both = nominated.withColumn("old", F.lit(False)).unionByName(held.withColumn("old", F.lit(True)))
+    both = nominated.selectExpr("*", "false old").unionByName(held.selectExpr("*", "true old"))
     winners = both.groupBy("digest", "text").agg(
         F.expr("if(any(old), max(doc_id) FILTER (WHERE old), max(doc_id)) AS keep_id"),
         F.expr("any(old) AS known"),

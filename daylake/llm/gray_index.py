@@ -76,7 +76,8 @@ class GrayIndex:
             seekers = seekers[visits]
             differing = (self.leaves[seekers] ^ level.patterns[nodes]) & level.masks[nodes]
             differences = differences[visits] + np.bitwise_count(differing)
-            alive = np.flatnonzero((differences <= max_distance) & (level.last_leaf[nodes] > seekers))
+            ahead = level.last_leaf[nodes] > seekers
+            alive = np.flatnonzero(ahead & (differences <= max_distance))
             for start in range(0, len(alive), _VISITS_PER_STEP):
                 step = alive[start : start + _VISITS_PER_STEP]
                 pending.append((depth + 1, seekers[step], nodes[step], differences[step]))

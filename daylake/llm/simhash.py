@@ -90,10 +90,9 @@ def _cells(distinct: DataFrame, max_distance: int, cell_rows: int) -> Iterator[D
     masks = [sum(1 << place for place in range(block, 64, n_blocks)) for block in range(n_blocks)]
     masks = F.lit(np.array(masks, np.uint64).view(np.int64).tolist()).cast("array<long>")
     rows = _split(distinct.withColumns({"cell": F.lit(0), "masks": masks}))
+    varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
     while True:
-        sizes = rows.groupBy("cell").agg(
-            F.count("*").alias("size"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
-        )
+        sizes = rows.groupBy("cell").agg(F.count("*").alias("size"), varying)
         crowded = sizes.where((F.col("size") > cell_rows) & (F.bit_count("varying") >= n_blocks))
         crowded = crowded.select("cell", _deal_bits(F.col("varying"), n_blocks).alias("masks"))
         crowded = materialize(crowded, "crowded")
