@@ -6,7 +6,7 @@ files, stored lines and header-bound reads share one rule, and a bad number null
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
 
@@ -15,6 +15,10 @@ from daylake.schema import EVENT_COLUMNS, NUMBER_COLUMNS, event_schema
 TEXT_FIELDS = ", ".join(f"{name} STRING" for name in EVENT_COLUMNS)
 MISSHAPEN = "misshapen"
 
+# Spark's CSV parser fails on a line with more fields than it was given room for.
+_SPARE_FIELDS = 4096
+_FIELD = r'(?:"(?:[^"\\]++|\\.)*+")?[^,]*+'
+
 
 def typed_columns(field: str = "{}") -> list[Column]:
     """The nine typed event columns. ``field`` is the SQL for a column's text, given its name."""
@@ -42,7 +46,24 @@ def _number(text: str, data_type: DataType) -> str:
 def split_record(line: Column) -> Column:
     """A line's fields as a struct of texts; ``misshapen`` is set unless there are exactly nine."""
     schema = f"{TEXT_FIELDS}, {MISSHAPEN} STRING"
-    return F.from_csv(line, schema, {"columnNameOfCorruptRecord": MISSHAPEN})
+    return _split(line, schema, len(EVENT_COLUMNS))
+
+
+def split_fields(lines: DataFrame, width: int) -> DataFrame:
+    """``lines`` with an array of the first ``width`` ``fields`` in place of ``line_text``."""
+    names = [f"field_{position}" for position in range(width)]
+    schema = ", ".join(f"{name} STRING" for name in names)
+    split = lines.withColumn("fields", _split(F.col("line_text"), schema, width)).drop("line_text")
+    return split.withColumn("fields", F.expr(f"array(fields.{', fields.'.join(names)})"))
+
+
+def _split(line: Column, schema: str, width: int) -> Column:
+    """Parse a line. One that might be too wide first loses all but one of its extra fields."""
+    room = width + _SPARE_FIELDS
+    start = F.regexp_extract(line, f"(?s)^(?:{_FIELD},){{0,{width}}}+{_FIELD}", 0)
+    fitting = F.when(F.octet_length(line) < room, line).otherwise(start)
+    options = {"columnNameOfCorruptRecord": MISSHAPEN, "maxColumns": str(room)}
+    return F.from_csv(fitting, schema, options)
 
 
 def header_names(line: Column) -> Column:

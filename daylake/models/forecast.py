@@ -12,50 +12,66 @@ from daylake.reports.activity import count_by_hour
 from daylake.sources.snapshot import read_events
 from daylake.sources.storage import materialize
 
-TRAINING_WEEKS = 4
+# A day counts half as much as one that is this much younger.
+HALF_LIFE_DAYS = 28
 
-_WEEK_HOURS = 168
+_NEWEST_WEIGHT = 10**9
+_WEEK_DAYS = 7
 
 
-def forecast_week(events: DataFrame, first_day: date, zone: str = DEFAULT_ZONE) -> DataFrame:
+def forecast_week(
+    events: DataFrame,
+    first_day: date,
+    zone: str = DEFAULT_ZONE,
+    half_life_days: float = HALF_LIFE_DAYS,
+) -> DataFrame:
     """A ``forecast`` for each of the 168 hours from ``first_day``, beside its ``actual_events``.
 
-    The forecast is the weekday's usual total times the clock hour's usual share of a day, over the
-    four weeks before. Both are medians, so that one sale day or outage moves neither; days without
-    any event are taken as not recorded. Only the counting reads the events: the model works on 840
-    hourly totals.
+    The forecast is the weekday's usual total times the clock hour's usual share of a day, over all
+    earlier days with events. Both are weighted medians, so that one sale day or outage moves
+    neither. Recent days weigh more, and so do those with events in more of their hours, which keeps
+    the stray rows of wrong clocks from posing as quiet days. Only the counting reads the events.
     """
-    start = (first_day - date(1970, 1, 1)).days * 24
-    span = start - TRAINING_WEEKS * _WEEK_HOURS, start + _WEEK_HOURS
-    hours = materialize(_calendar(count_by_hour(events, zone), *span), "hours")
+    start = (first_day - date(1970, 1, 1)).days
+    hours = materialize(_calendar(count_by_hour(events, zone), start), "hours")
     same_day = Window.partitionBy("day")
-    recorded = (
-        hours.where(F.col("hour") < start)
-        .withColumn("total", F.sum("actual_events").over(same_day))
-        .where("total > 0")
+    recency = F.pow(0.5, (start - F.col("day")) / half_life_days)
+    coverage = F.avg(F.sign("actual_events")).over(same_day)
+    recorded = hours.where(F.col("day") < start).withColumns(
+        {
+            "total": F.sum("actual_events").over(same_day),
+            "weight": 1 + F.floor(_NEWEST_WEIGHT * recency * coverage),
+        }
     )
-    levels = recorded.groupBy("weekday").agg(F.median("total").alias("level"))
+    usual_total = F.expr("percentile(total, 0.5, weight)")
+    levels = recorded.groupBy("weekday").agg(usual_total.alias("level"))
     shares = recorded.groupBy("clock_hour").agg(
-        F.expr("median(actual_events / total) AS share"), F.median("total").alias("usual_level")
+        F.expr("percentile(actual_events / total, 0.5, weight) AS share"),
+        usual_total.alias("usual_level"),
     )
-    week = hours.where(F.col("hour") >= start)
+    week = hours.where(F.col("day") >= start)
     share = F.try_divide("share", F.sum("share").over(same_day))
     return week.join(levels, "weekday", "left").join(shares, "clock_hour", "left").select(
-        hour_start(F.col("hour")).alias("hour_start"),
+        hour_start(F.expr("24 * day + clock_hour")).alias("hour_start"),
         "actual_events",
         F.zeroifnull(F.coalesce("level", "usual_level") * share).alias("forecast"),
     )
 
 
-def _calendar(counts: DataFrame, start: int, end: int) -> DataFrame:
-    """Every hour from ``start`` up to ``end``, with its place in the week and its count."""
-    hours = counts.sparkSession.range(start, end).toDF("hour")
-    return hours.join(counts, "hour", "left").selectExpr(
-        "hour",
-        "floor(hour / 24) AS day",
-        "pmod(floor(hour / 24), 7) AS weekday",
-        "pmod(hour, 24) AS clock_hour",
-        "zeroifnull(n_events) AS actual_events",
+def _calendar(counts: DataFrame, start: int) -> DataFrame:
+    """Every hour of the week from day ``start`` and of earlier days with events, with its count."""
+    end = start + _WEEK_DAYS
+    counted = counts.selectExpr(
+        "floor(hour / 24) AS day", "struct(int(pmod(hour, 24)), n_events) AS entry"
+    )
+    week = counts.sparkSession.range(start, end).toDF("day")
+    entries = counted.where(F.col("day") < end).unionByName(week, allowMissingColumns=True)
+    days = entries.groupBy("day").agg(F.map_from_entries(F.collect_list("entry")).alias("counts"))
+    return days.selectExpr("*", "explode(sequence(0, 23)) AS clock_hour").selectExpr(
+        "day",
+        f"pmod(day, {_WEEK_DAYS}) AS weekday",
+        "clock_hour",
+        "zeroifnull(try_element_at(counts, clock_hour)) AS actual_events",
     )
 
 

@@ -23,13 +23,19 @@ _PENALTY = 0.01
 _SCORE_DIGITS = 6
 
 
-def score_propensity(events: DataFrame, first_day: date, zone: str = DEFAULT_ZONE) -> DataFrame:
+def score_propensity(
+    events: DataFrame,
+    first_day: date,
+    zone: str = DEFAULT_ZONE,
+    training_weeks: int = TRAINING_WEEKS,
+) -> DataFrame:
     """For each user seen before ``first_day``, the chance that they buy in the week from it.
 
-    A logistic regression learns from the three weeks before: what each user had done when such a
-    week began, and whether they bought in it. Later events only fill ``bought``, for evaluation.
+    A logistic regression learns from one example per user for each of the ``training_weeks``
+    before: all that they had done when that week began, and whether they bought in it. Later events
+    only fill ``bought``, for evaluation.
     """
-    examples = materialize(_weekly_examples(events, first_day, zone), "propensity")
+    examples = materialize(_weekly_examples(events, first_day, zone, training_weeks), "propensity")
     score = _fit(examples.where("weeks_back > 0")).alias("score")
     return examples.where("weeks_back = 0").select("user_id", "history_events", score, "bought")
 
@@ -50,7 +56,7 @@ def _fit(examples: DataFrame) -> Column:
     return F.round(1 / (1 + F.exp(-log_odds)), _SCORE_DIGITS)
 
 
-def _weekly_examples(events: DataFrame, first_day: date, zone: str) -> DataFrame:
+def _weekly_examples(events: DataFrame, first_day: date, zone: str, weeks: int) -> DataFrame:
     """Per user and week: features of the days before that week, and whether they bought in it."""
     days = timed(events, "user_id", zone=zone).groupBy("user_id", "day").agg(
         F.count("*").alias("events"),
@@ -58,7 +64,7 @@ def _weekly_examples(events: DataFrame, first_day: date, zone: str) -> DataFrame
         F.count_if(is_type(PURCHASE)).alias("purchases"),
     )
     seen_from = days.withColumn(
-        "weeks_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_WEEKS)))
+        "weeks_back", F.explode(F.sequence(F.lit(0), F.lit(weeks)))
     ).withColumn("age", F.datediff(F.lit(first_day), "day") - HORIZON_DAYS * F.col("weeks_back"))
     counts = ("1", "events", "carts", "purchases")
     measures = [

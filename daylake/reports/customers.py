@@ -18,6 +18,9 @@ from daylake.sources.storage import materialize
 
 TOP_SCORE = 5
 
+# A price whose cents alone overflow a BIGINT. Higher ones count as this, and so fail alike.
+_BEYOND_BIGINT = 1e18
+
 # Each score and the measure that it grades, signed so that more is better.
 _MERITS = {
     "recency_score": "-bigint(recency_days)",
@@ -31,13 +34,16 @@ def score_buyers(events: DataFrame, run_day: date, zone: str = DEFAULT_ZONE) ->
 
     A score rises by one with each fifth of all buyers who are strictly worse, so equal values score
     equally. The exact thresholds come from a histogram; the buyers are never put in one order.
+    A spend whose cents don't fit a BIGINT is an error.
     """
     purchases = timed(events.where(is_type(PURCHASE)), "user_id", zone=zone)
-    cents = valid_price().try_cast("decimal(18, 2)") * 100
+    price = F.when(valid_price() > _BEYOND_BIGINT, _BEYOND_BIGINT).otherwise(valid_price())
+    spend = total(price.cast("decimal(21, 2)") * 100).try_cast("long")
+    overflow = F.raise_error(F.format_string("User %d's spend overflows a BIGINT", "user_id"))
     buyers = purchases.where(F.col("day") <= run_day).groupBy("user_id").agg(
         F.datediff(F.lit(run_day), F.max("day")).alias("recency_days"),
         F.count("*").alias("n_purchases"),
-        total(cents.cast("long")).alias("spend_cents"),
+        F.coalesce(spend, overflow).alias("spend_cents"),
     )
     buyers = materialize(buyers, "buyers")
     scores = {name: F.lit(1) for name in _MERITS}

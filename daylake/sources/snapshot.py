@@ -6,15 +6,21 @@ Audits and reports have entry points of the form ``(spark, data_dir)`` that run
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
-from daylake.schema import LEDGER_SCHEMA, SOURCE, event_schema
+from daylake.schema import DAY, LEDGER_SCHEMA, LOCAL_TIME, SOURCE, UTC_TIME, event_schema
 from daylake.sources.storage import escape_glob
 
 _LINES = "source_file STRING, line_no BIGINT, line_text STRING"
 
 SCHEMAS = {
     "shop_events": event_schema(LongType()).add(SOURCE, StringType()),
+    "stored_events": (
+        event_schema(LongType())
+        .add(UTC_TIME, StringType())
+        .add(LOCAL_TIME, TimestampNTZType())
+        .add(DAY, StringType())
+    ),
     "landing_files": (
         "source_file STRING, is_directory BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
     ),

@@ -16,6 +16,12 @@ _TEXT, _LONG, _FLAG, _CLOCK = pa.string(), pa.int64(), pa.bool_(), pa.timestamp(
 _LINES = pa.schema({"source_file": _TEXT, "line_no": _LONG, "line_text": _TEXT})
 _TYPES = {
     "shop_events": EVENT_TYPES,
+    "stored_events": pa.schema(
+        [
+            *EVENT_TYPES.remove(len(EVENT_COLUMNS)),
+            *(("event_time_utc", _TEXT), ("event_time_kst", _CLOCK), ("partition_key", _TEXT)),
+        ]
+    ),
     "landing_files": pa.schema(
         {"source_file": _TEXT, "is_directory": _FLAG, "size_bytes": _LONG, "modified_at": _CLOCK}
     ),
@@ -66,7 +72,7 @@ _HEADERS = [
 
 
 def write_empty_snapshot(folder: Path) -> str:
-    return _write(folder, dict.fromkeys(_TYPES, []))
+    return write_snapshot(folder, {})
 
 
 def write_odd_snapshot(folder: Path, seed: int = 0) -> str:
@@ -75,6 +81,7 @@ def write_odd_snapshot(folder: Path, seed: int = 0) -> str:
     events += [(*row[:-1], draw.choice(_NAMES)) for row in draw.choices(events, k=200)]
     texts = {name: _file(draw, name, events) for name in _NAMES + _SKIPPED}
     texts |= {"copy.csv": texts["a.csv"], "half.csv": texts["a.csv"][:40], "head.csv": [HEADER]}
+    texts["copy.csv"] = ["", *texts["copy.csv"][1:], "\t", "," * 21_000]
     listing = [(name, False, 1 + len(lines), _moment(draw)) for name, lines in texts.items()]
     listing += [("k=v", True, 4096, _moment(draw)), ("zero.csv", False, 0, _moment(draw))]
     resent = {name: _file(draw, name, events) for name in ("a.csv", "x[1].csv", "new.csv")}
@@ -99,12 +106,17 @@ def write_odd_snapshot(folder: Path, seed: int = 0) -> str:
     }
     for rows in tables.values():
         draw.shuffle(rows)
-    return _write(folder, tables)
+    tables["stored_events"] = [
+        (*row[:-1], None, draw.choice([None, _moment(draw)]), draw.choice([*days, "", None]))
+        for row in events + events[:300]
+    ]
+    return write_snapshot(folder, tables)
 
 
-def _write(folder: Path, tables: dict[str, list[tuple]]) -> str:
+def write_snapshot(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Write these tables' rows, and all other tables without any."""
     for name, types in _TYPES.items():
-        rows = [dict(zip(types.names, row)) for row in tables[name]]
+        rows = [dict(zip(types.names, row)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, types), folder / f"{name}.parquet")
     return str(folder)
 

@@ -119,6 +119,16 @@ def test_the_forecast_covers_every_hour_and_beats_the_mean(spark, snapshot_dir):
         assert errors[0] <= 0.9 * errors[1]
 
 
+def test_the_forecast_learns_from_days_of_any_age_but_most_from_recent_ones(spark):
+    def forecast_monday(events):
+        week = forecast.forecast_week(events_frame(spark, events), FIRST_DAY)
+        return week.where("forecast > 0").orderBy("hour_start").first()[::2]
+
+    long_ago = [event("2023-01-02 01:00:00")] * 6 + [event("2023-01-09 01:00:00")] * 6
+    assert forecast_monday(long_ago) == (datetime(2024, 3, 18, 10), 6)
+    assert forecast_monday(long_ago + [event("11 01:00:00")] * 2) == (datetime(2024, 3, 18, 10), 2)
+
+
 def test_a_crawler_is_told_from_a_keen_shopper_and_from_redelivered_rows(spark):
     def browse(session, seconds_apart, products):
         times = [datetime(2024, 3, 1) + timedelta(seconds=n * seconds_apart) for n in range(90)]

@@ -158,3 +158,11 @@ def test_an_element_that_all_sets_share_pairs_none_of_them(spark):
         "string(id DIV 3) AS name", "if(id % 3 = 0, 'everywhere', string(id)) AS element"
     )
     assert overlapping_sets(members).isEmpty()
+
+
+def test_every_key_that_would_fill_half_a_task_is_heavy(spark, monkeypatch):
+    monkeypatch.setattr("daylake.operators.joins.HEAVY_ROWS", 10)
+    monkeypatch.setattr("daylake.operators.joins._SAMPLE_SHARE", 1.0)
+    rows = spark.range(20_000).selectExpr("if(id < 15000, id % 150, id) AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": 100}):
+        assert rows.where(heavy_keys(rows, ["key"])).count() == 15_000
