@@ -7,16 +7,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+import daylake
 from daylake.cli.commands import run
 from daylake.cli.parser import build_parser
-from daylake.sources.catalog import TableMismatchError
-from daylake.sources.claims import ClaimError
 
 logger = logging.getLogger(__name__)
 
+# Errors whose message tells the user all that they need.
+_EXPLAINED = (
+    daylake.ClaimError,
+    daylake.LeftoverError,
+    daylake.TableMismatchError,
+    daylake.UnreadableFilesError,
+    daylake.UntracedRowsError,
+    FileNotFoundError,
+    ValueError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, and return 1 if it was refused. Session settings come from spark-submit."""
+    """Run one command, and return 1 if it was refused or left work undone."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("daylake").setLevel(logging.INFO)
@@ -25,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         builder = builder.enableHiveSupport().config("spark.sql.session.timeZone", "UTC")
     try:
         run(builder.getOrCreate(), args)
-    except (ClaimError, FileNotFoundError, TableMismatchError, ValueError) as error:
+    except _EXPLAINED as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -13,12 +13,15 @@ from pyspark.sql.types import LongType
 
 from daylake.cli.questions import AUDITS, REPORTS
 from daylake.plans import compaction, deletion, recovery, screening
-from daylake.plans.load import LoadJob, file_pages
+from daylake.plans.adoption import adopt_rows
+from daylake.plans.export import Export
+from daylake.plans.load import LoadJob, name_pages
 from daylake.plans.merge import merge_events
 from daylake.plans.rezone import refile, rezone
-from daylake.schema import CSV_ID_TYPE, DAY, SOURCE
+from daylake.schema import CSV_ID_TYPE, DAY
 from daylake.sources.catalog import Key
 from daylake.sources.event_table import EventTable
+from daylake.sources.hive import ScriptedHiveTable
 from daylake.sources.landing import LandingFolder
 from daylake.sources.ledger import Ledger
 from daylake.streaming.ingest import run_load
@@ -30,8 +33,7 @@ _PREVIEW_ROWS = 100
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Carry out a parsed command in a session."""
-    id_type = LongType() if args.long_ids else CSV_ID_TYPE
-    table = EventTable(spark, args.output, args.table, args.zone, id_type=id_type, hive=args.hive)
+    table = _table(spark, args)
     if "state" not in args:
         _run_on_table(table, args)
         return
@@ -43,6 +45,15 @@ def run(spark: SparkSession, args: Namespace) -> None:
     _run_on_feed(LoadJob(landing, table, ledger, args.files_per_batch, args.bytes_per_batch), args)
 
 
+def _table(spark: SparkSession, args: Namespace) -> EventTable:
+    options = {"zone": args.zone, "id_type": LongType() if args.long_ids else CSV_ID_TYPE}
+    if not args.hive_script:
+        return EventTable(spark, args.output, args.table, hive=args.hive, **options)
+    if not args.table:
+        raise ValueError("A script for Hive needs the name of the --table")
+    return ScriptedHiveTable(spark, args.output, args.table, args.hive_script, **options)
+
+
 def _run_on_feed(job: LoadJob, args: Namespace) -> None:
     spark = job.table.spark
     match args.command:
@@ -53,8 +64,8 @@ def _run_on_feed(job: LoadJob, args: Namespace) -> None:
         case "load":
             job.run()
         case "pending":
-            for page in file_pages(job.due(), job.files_per_batch):
-                print(*(row[SOURCE] for row in page), sep="\n")
+            for names in name_pages(job.due()):
+                print(*names, sep="\n")
         case "stream":
             run_load(job, f"{job.ledger.folder}/_stream", args.every)
         case "merge":
@@ -65,6 +76,8 @@ def _run_on_feed(job: LoadJob, args: Namespace) -> None:
             recovery.reload_files(job, args.names or None)
         case "reprocess":
             _log_days("Rebuilt", recovery.reprocess_days(job, args.first_day, args.last_day))
+        case "adopt":
+            _log_days("Named sources on", adopt_rows(job))
         case "audit":
             _publish(job.table)
             _deliver(AUDITS[args.name](job), args.to)
@@ -77,6 +90,8 @@ def _run_on_state(table: EventTable, ledger: Ledger, args: Namespace) -> None:
         case "register":
             days = recovery.register_unfinished_days(table, ledger)
             _log_days("Registered", table.keys_of(days.where("added")))
+        case "export":
+            logger.info("Delivered run %d", Export(table, args.to).deliver(ledger.entries))
         case "import-markers":
             with table.writing("an import of markers"):
                 ledger.import_markers(ledger.dated_markers())

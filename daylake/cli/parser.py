@@ -40,13 +40,16 @@ def build_parser() -> ArgumentParser:
     command("refile", table, "move rows that are filed under the wrong day")
 
     command("import-markers", state, "carry old marker files over into the ledger")
+    command("adopt", feed, "trace an older loader's rows to the marked files at hand")
+    export = command("export", state, "deliver the rows committed since the last delivery")
+    export.add_argument("to", help="the consumer's folder of deliveries")
     command("compact-ledger", state, "merge the ledger's small files")
     compact = command("compact", table, "merge small data files")
     compact.add_argument("--target-bytes", type=int, default=TARGET_BYTES)
     command("deduplicate", table, "keep one row of each event")
     erase = command("erase", table, "delete all events of some users")
     erase.add_argument("requests", help="a Parquet table with their user_id values")
-    expire = command("expire", table, "unregister old days and name their folders for removal")
+    expire = command("expire", table, "retire old days; fails until their folders are removed")
     expire.add_argument("run_day", type=date.fromisoformat)
     expire.add_argument("keep_days", type=int)
     copy = command("rezone", table, "publish the events under the days of another zone")
@@ -71,7 +74,9 @@ def _shared_options() -> tuple[ArgumentParser, ArgumentParser, ArgumentParser]:
     table.add_argument("--table", help="its name in the catalog; without one, no catalog is used")
     table.add_argument("--zone", default=DEFAULT_ZONE, help="the zone whose days partition it")
     table.add_argument("--long-ids", action="store_true", help="its ids are BIGINT, not INT")
-    table.add_argument("--hive", action="store_true", help="publish it in Hive's metastore")
+    hive = table.add_mutually_exclusive_group()
+    hive.add_argument("--hive", action="store_true", help="publish it in Hive's metastore")
+    hive.add_argument("--hive-script", metavar="FILE", help="write the statements for Hive here")
     state = ArgumentParser(add_help=False, parents=[table])
     state.add_argument("--state", required=True, help="the folder of the ledger and old markers")
     state.add_argument("--marker-suffix", default="", help="honour only markers with this ending")

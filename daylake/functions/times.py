@@ -94,6 +94,11 @@ def utc_text(text: Column, instant: Column) -> Column:
     return F.when(spelled_so, _clock_text(text)).otherwise(utc_clock(instant).cast("string"))
 
 
+def as_timestamp(clock: Column) -> Column:
+    """A wall clock as the ``TIMESTAMP`` that shows it to readers in UTC."""
+    return F.timestamp_seconds(instant_of(clock))
+
+
 def _local_seconds(instant: Column, zone: str) -> Column:
     return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(instant), check_zone(zone)))
 

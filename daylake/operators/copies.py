@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -26,11 +26,6 @@ def fingerprint(seed: int = 0) -> Column:
     return F.expr(f"xxhash64({seed}, {', '.join(parts)})")
 
 
-def _by_event(rows: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> GroupedData:
-    # Taking the least of a text makes Spark sort the groups; a leading hash keeps that sort cheap.
-    return rows.groupBy(fingerprint().alias("fingerprint"), *columns)
-
-
 def count_copies(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct value of ``columns`` with its ``old_copies`` and ``new_copies``."""
     sides = old.selectExpr(*columns, "true AS is_old").union(new.selectExpr(*columns, "false"))
@@ -42,26 +37,27 @@ def count_copies(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> Data
 def distinct_events(events: DataFrame) -> DataFrame:
     """Of the rows that differ at most in ``source_file``, the one with the least."""
     others = [column for column in events.columns if column != SOURCE]
-    return _by_event(events, others).agg(F.min(SOURCE).alias(SOURCE)).select(*events.columns)
+    # Taking the least of a text makes Spark sort the groups; a leading hash keeps that sort cheap.
+    copies = events.groupBy(fingerprint().alias("fingerprint"), *others)
+    return copies.agg(F.min(SOURCE).alias(SOURCE)).select(*events.columns)
 
 
-def unseen_events(offered: DataFrame, held: DataFrame) -> DataFrame:
-    """:func:`distinct_events` of those ``offered`` events that are not among the ``held`` ones."""
-    sides = offered.select(*EVENT_COLUMNS, SOURCE, F.lit(False).alias("held")).union(
-        held.select(*EVENT_COLUMNS, F.lit(None), F.lit(True))
-    )
-    merged = _by_event(sides).agg(F.min(SOURCE).alias(SOURCE), F.max("held").alias("held"))
-    return merged.where(~F.col("held")).select(*EVENT_COLUMNS, SOURCE)
+def event_digest() -> Column:
+    """The SHA-256 ``digest`` of the nine event columns, which only equal events share.
 
+    Each value is preceded by its length and a null is left out, so no two rows spell alike.
+    """
+    # Adding zero turns a price of -0.0 into 0.0, which it equals.
+    values = [f"string({'price + 0D' if name == 'price' else name})" for name in EVENT_COLUMNS]
+    parts = ", ".join(f"coalesce(octet_length({text}) || ':' || {text}, '')" for text in values)
+    return F.expr(f"unhex(sha2(concat_ws(',', {parts}), 256)) AS digest")
 
-def possible_copies(rows: DataFrame, few_events: DataFrame) -> DataFrame:
-    """The ``rows`` that share time text and user with one of ``few_events``, as every copy does.
 
-    Eight bytes for each of ``few_events`` are broadcast, so the caller must have counted them.
-    """
-    trace = F.expr("xxhash64(event_time, bigint(user_id)) AS trace")
-    traces = F.broadcast(few_events.select(trace).distinct())
-    return rows.select("*", trace).join(traces, "trace", "left_semi").drop("trace")
+def unseen_events(offered: DataFrame, held: DataFrame) -> DataFrame:
+    """One row, with the least source, of each ``offered`` event whose digest is not ``held``."""
+    values = (F.first(name).alias(name) for name in EVENT_COLUMNS)
+    distinct = offered.groupBy(event_digest()).agg(*values, F.min(SOURCE).alias(SOURCE))
+    return distinct.join(held.distinct(), "digest", "left_anti").drop("digest")
 
 
 def repeated_events(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daylake.functions.fields import FIELDS_SQL, TYPED_COLUMNS_SQL, split_record, typed_columns
@@ -12,6 +12,11 @@ from daylake.schema import SOURCE
 from daylake.sources.storage import materialize
 
 
+def is_record(is_first: Column) -> Column:
+    """Whether ``line_text`` is a record: not its file's first line, nor empty or only spaces."""
+    return ~is_first & (F.trim("line_text") != "")
+
+
 def first_lines(lines: DataFrame) -> DataFrame:
     """``source_file`` and the ``line_text`` that each file starts with."""
     return lines.groupBy(SOURCE).agg(F.min_by("line_text", "line_no").alias("line_text"))
@@ -27,7 +32,7 @@ def record_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     if files is not None:
         headers = headers.join(files, SOURCE, "left_semi")
     placed = join_lookup(lines, materialize(headers, "headers"), [SOURCE])
-    records = placed.where((F.col("line_no") > F.col("header_no")) & (F.trim("line_text") != ""))
+    records = placed.where(is_record(F.col("line_no") == F.col("header_no")))
     return records.select(SOURCE, "line_text")
 
 

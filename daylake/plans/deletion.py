@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +20,20 @@ from daylake.sources.storage import Scratch, materialize
 _DAY_KEY = re.compile(r"\d{4}-\d\d-\d\d")
 
 
-def delete_rows(table: PartitionedTable, unwanted: DataFrame, column: str) -> DataFrame:
+def delete_rows(
+    table: PartitionedTable, unwanted: DataFrame, column: str, *, leave_no_copy: bool = False
+) -> DataFrame:
     """Delete the rows whose ``column`` has a value in that column of ``unwanted``; null has none.
 
     One scan of that column finds the partitions to rewrite. While the values are few enough to
     broadcast, no row of the table is shuffled. The caller holds the table's claim.
 
     Returns:
-        Per changed partition: ``rows_deleted`` and the distinct ``values_matched``.
+        Per changed partition: ``rows_deleted`` and the distinct ``values_matched``. Each rewrite
+        stores its part of this, so it includes what a stopped run deleted without reporting it.
+
+    Raises:
+        LeftoverError: With ``leave_no_copy``, folders are left that may still hold such rows.
     """
     typed = F.col(column).try_cast(table.schema[column].dataType).alias(column)
     values = materialize(unwanted.select(typed).dropna().distinct(), "unwanted")
@@ -39,12 +46,19 @@ def delete_rows(table: PartitionedTable, unwanted: DataFrame, column: str) -> Da
         return join_lookup(rows, values, [column], how, heavy)
 
     counts = F.count("*").alias("rows_deleted"), F.count_distinct(column).alias("values_matched")
-    matches = sift(table.stored(), "left_semi").groupBy(table.key).agg(*counts)
-    report = materialize(matches, "deleted")
-    for keys in table.portions(table.keys_of(report)):
-        kept = sift(table.stored(keys), "left_anti")
-        table.replace(keys, kept, register=False, layout=as_read if few else None)
-    return report
+    matches = sift(table.stored(), "left_semi").groupBy(table.key).agg(*counts).toArrow()
+    found = {line[table.key]: line for line in matches.to_pylist()}
+    topic = f"unreported deletions by {column}"
+    report = table.memo.get(topic, [])
+    for keys in table.portions(found):
+        report += map(found.get, keys)
+        kept, layout = sift(table.stored(keys), "left_anti"), as_read if few else None
+        table.replace(keys, kept, register=False, layout=layout, facts={topic: report})
+    if leave_no_copy:
+        table.require_removal({line[table.key] for line in report})
+    table.memo.update({topic: None})
+    lines = table.spark.createDataFrame(pa.Table.from_pylist(report, matches.schema))
+    return lines.groupBy(table.key).agg(*(F.sum(name).alias(name) for name in lines.columns[1:]))
 
 
 def erase_users(table: EventTable, requests: DataFrame) -> DataFrame:
@@ -54,9 +68,13 @@ def erase_users(table: EventTable, requests: DataFrame) -> DataFrame:
 
     Returns:
         Per changed day: ``rows_deleted`` and ``users_erased``.
+
+    Raises:
+        LeftoverError: The table has none of their rows, but folders that its ``dispose`` left in
+            place might. Once these are removed, a rerun returns the whole report.
     """
     with table.writing("an erasure of users"):
-        report = delete_rows(table, requests, "user_id")
+        report = delete_rows(table, requests, "user_id", leave_no_copy=True)
     return report.withColumnRenamed("values_matched", "users_erased")
 
 
@@ -82,8 +100,11 @@ def deduplicate(table: EventTable) -> set[Key]:
 def expire_days(table: PartitionedTable, run_day: date, keep_days: int) -> set[Key]:
     """Retire the days before the last ``keep_days``, which end with ``run_day``, and return them.
 
-    They are unregistered and their folders go to the table's ``dispose``; no data file is read.
+    They leave the table for good and their folders go to its ``dispose``; no data file is read.
     Future days and the null day stay.
+
+    Raises:
+        LeftoverError: The days have expired, but ``dispose`` left folders in place.
     """
     if keep_days < 1:
         raise ValueError("At least one day must be kept")
@@ -92,4 +113,5 @@ def expire_days(table: PartitionedTable, run_day: date, keep_days: int) -> set[K
         keys = table.stored_keys() | (table.catalog.partitions() if table.catalog else set())
         expired = {key for key in keys if key and _DAY_KEY.fullmatch(key) and key < first_kept}
         table.retire(expired)
+        table.require_removal(expired)
     return expired

@@ -2,25 +2,28 @@
 
 A run takes the files that are due in batches. Each batch is recorded as started, read in one scan,
 written and registered, and only then recorded as committed. A file that was started but never
-committed is due again, and its records then replace whatever the stopped attempt left behind.
+committed is due again, and its records then replace whatever the stopped attempt left behind. A
+file that cannot be read holds up no other one.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field, replace
+from itertools import batched, groupby
+from operator import attrgetter, itemgetter
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.functions.names import is_among
 from daylake.functions.times import DEFAULT_ZONE
 from daylake.operators.load_state import COMMITTED, STARTED, due_files
+from daylake.plans.replacement import Replacement
 from daylake.schema import SOURCE
 from daylake.sources.event_table import EventTable
 from daylake.sources.frames import text_frame
+from daylake.sources.hive import ScriptedHiveTable
 from daylake.sources.landing import LandingFolder
 from daylake.sources.ledger import Ledger
 from daylake.sources.partitioned import PartitionedTable
@@ -42,11 +45,21 @@ class Batch:
     replace: bool
 
     def write(self, table: PartitionedTable, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows that ``table`` holds of these files."""
-        if self.replace:
-            table.replace_where(is_among(SOURCE, self.files), rows)
-        else:
+        """Make ``rows`` these files' only rows in a side table, such as a quarantine."""
+        if not self.replace:
             table.append(rows)
+            return
+        with Replacement(table) as replacement:
+            replacement.stage(self.files, rows)
+            replacement.apply()
+
+
+class UnreadableFilesError(RuntimeError):
+    """A run could not read some ``files``, and loaded all others in its ``batches``."""
+
+    def __init__(self, files: Iterable[str], batches: list[Batch]):
+        self.files, self.batches = sorted(files), batches
+        super().__init__(f"All files were loaded but these unreadable ones: {self.files}")
 
 
 def log_step(step: str, batch: Batch) -> None:
@@ -54,14 +67,10 @@ def log_step(step: str, batch: Batch) -> None:
     logger.info("Batch %d with %d files is %s", batch.batch_id, len(batch.files), step)
 
 
-def file_pages(files: DataFrame, size: int) -> Iterator[list[Row]]:
-    """All rows of ``files`` in name order, fetched at most ``size`` at a time."""
-    rest = files
-    while page := rest.orderBy(SOURCE).take(size):
-        yield page
-        if len(page) < size:
-            return
-        rest = files.where(F.col(SOURCE) > page[-1][SOURCE])
+def name_pages(files: DataFrame, size: int = FILES_PER_BATCH) -> Iterator[tuple[str, ...]]:
+    """Each ``source_file`` of ``files`` in order, computed once and fetched bit by bit."""
+    names = files.select(SOURCE).orderBy(SOURCE).toLocalIterator()
+    return batched(map(itemgetter(SOURCE), names), size)
 
 
 @dataclass(frozen=True)
@@ -96,6 +105,9 @@ class LoadJob:
         choose: Callable[[], DataFrame] | None = None,
         read: Callable[[Batch], DataFrame] | None = None,
         patience: float = 0.0,
+        *,
+        trust_ledger: bool = True,
+        refuse_untraced: bool = False,
     ) -> list[Batch]:
         """Load files and return the batches that this took.
 
@@ -103,32 +115,97 @@ class LoadJob:
             choose: Picks the files, like :meth:`due`, once the table is claimed.
             read: Turns a batch into events, like :meth:`records`.
             patience: Seconds to wait for another writer of the table.
+            trust_ledger: Look for the rows of a stopped load only in data files written since.
+            refuse_untraced: Replace no file whose old rows may be in the table without its name.
 
         Raises:
             ClaimError: Another run is writing to the table. Nothing was changed.
+            UnreadableFilesError: All other files were loaded. These added no row.
         """
-        choose, read = choose or self.due, read or self.records
-        batches: list[Batch] = []
+        run = _Run(self, read or self.records)
         with self.table.writing(f"a load from {self.landing.folder}", patience):
-            for files in self._portions(choose()):
-                batch_id = batches[-1].batch_id + 1 if batches else self.ledger.next_batch_id()
-                names = tuple(file[SOURCE] for file in files)
-                batches.append(Batch(batch_id, names, any(file["replace"] for file in files)))
-                self._load(batches[-1], read)
-        return batches
-
-    def _portions(self, files: DataFrame) -> Iterator[list[Row]]:
-        for page in file_pages(files, self.files_per_batch):
-            yield from in_portions(page, itemgetter("size_bytes"), self.bytes_per_batch)
-
-    def _load(self, batch: Batch, read: Callable[[Batch], DataFrame]) -> None:
-        files = text_frame(self.table.spark, SOURCE, batch.files)
-        self.ledger.record(files, batch.batch_id, STARTED)
-        self.on_step(STARTED, batch)
-        batch.write(self.table, self.table.prepare(read(batch)))
-        self.on_step(PUBLISHED, batch)
-        self.ledger.record(files, batch.batch_id, COMMITTED)
-        self.on_step(COMMITTED, batch)
+            batches = self._batches((choose or self.due)())
+            for again, group in groupby(batches, attrgetter("replace")):
+                if again:
+                    run.load_again(group, trust_ledger, refuse_untraced)
+                else:
+                    run.load_new(group)
+        if run.unreadable:
+            raise UnreadableFilesError(run.unreadable, run.committed)
+        return run.committed
+
+    def _batches(self, files: DataFrame) -> Iterator[Batch]:
+        """``files``, computed once, in batches. Those that may have left rows come first."""
+        ordered, batch_id = files.orderBy(F.desc("replace"), SOURCE).toLocalIterator(), None
+        for again, group in groupby(ordered, itemgetter("replace")):
+            for page in batched(group, self.files_per_batch):
+                for portion in in_portions(page, itemgetter("size_bytes"), self.bytes_per_batch):
+                    batch_id = self.ledger.next_batch_id() if batch_id is None else batch_id + 1
+                    yield Batch(batch_id, tuple(map(itemgetter(SOURCE), portion)), again)
+
+
+@dataclass
+class _Run:
+    """One run of a job, with what it has committed and what it could not read."""
+
+    job: LoadJob
+    read: Callable[[Batch], DataFrame]
+    committed: list[Batch] = field(default_factory=list)
+    unreadable: set[str] = field(default_factory=set)
+
+    def load_new(self, batches: Iterable[Batch]) -> None:
+        """Append and commit batch by batch."""
+        table, ledger = self.job.table, self.job.ledger
+        for batch in batches:
+            ledger.open_batch(batch.batch_id, table.clock())
+            self._reach(STARTED, [batch])
+            loaded = self._past_unreadable(batch, lambda _, rows: table.append(rows))
+            self._reach(PUBLISHED, [loaded])
+            self._reach(COMMITTED, [loaded])
+            if loaded == batch:
+                ledger.close_batch(batch.batch_id)
+
+    def load_again(
+        self, batches: Iterable[Batch], trust_ledger: bool, refuse_untraced: bool
+    ) -> None:
+        """Stage all batches, put them in place of their files' old rows together, and commit."""
+        with Replacement(self.job.table) as replacement:
+            staged = [self._past_unreadable(batch, replacement.stage) for batch in batches]
+            if refuse_untraced:
+                replacement.refuse_untraced()
+            self._reach(STARTED, staged)
+            since = self.job.ledger.first_written(staged[0].batch_id) if trust_ledger else None
+            replacement.apply(since=since)
+        self._reach(PUBLISHED, staged)
+        self._reach(COMMITTED, staged)
+
+    def _past_unreadable(
+        self, batch: Batch, write: Callable[[tuple[str, ...], DataFrame], object]
+    ) -> Batch:
+        """Write the rows of a batch's readable files, and return it without the other files."""
+        landing, attempt = self.job.landing, batch
+        while attempt.files:
+            try:
+                write(attempt.files, self.job.table.prepare(self.read(attempt)))
+                break
+            except Exception as error:
+                if (failed := landing.failed_file(error)) not in attempt.files:
+                    raise
+            others = [name for name in attempt.files if name != failed]
+            self.unreadable |= {failed} | landing.unreadable(others)
+            readable = tuple(name for name in others if name not in self.unreadable)
+            # The failed attempt added nothing to the table, but may have reached a side table.
+            attempt = replace(attempt, files=readable, replace=True)
+        return replace(batch, files=attempt.files)
+
+    def _reach(self, step: str, batches: list[Batch]) -> None:
+        for batch in filter(attrgetter("files"), batches):
+            if step != PUBLISHED:
+                files = text_frame(self.job.table.spark, SOURCE, batch.files)
+                self.job.ledger.record(files, batch.batch_id, step)
+            if step == COMMITTED:
+                self.committed.append(batch)
+            self.job.on_step(step, batch)
 
 
 def load_events(
@@ -138,13 +215,23 @@ def load_events(
     state_dir: str,
     table_name: str = "event",
     zone: str = DEFAULT_ZONE,
+    *,
+    hive: bool = False,
+    hive_script: str | None = None,
 ) -> list[Batch]:
     """Load every new file, whatever its suffix, into an external table partitioned by local day.
 
     The table is created even if nothing is pending. Running again adds nothing.
+
+    Args:
+        hive: Store types that Hive reads, and register the table in the session's Hive metastore.
+        hive_script: Store those types too, but write the statements to this file instead.
     """
     landing = LandingFolder(spark, landing_dir)
-    table = EventTable(spark, output_dir, table_name, zone)
+    if hive_script:
+        table = ScriptedHiveTable(spark, output_dir, table_name, hive_script, zone)
+    else:
+        table = EventTable(spark, output_dir, table_name, zone, hive=hive)
     return LoadJob(landing, table, Ledger(spark, state_dir)).run()
 
 

@@ -3,29 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from daylake.operators.copies import possible_copies, unseen_events
-from daylake.operators.enrich import with_day
-from daylake.operators.joins import BROADCAST_KEYS
+from daylake.operators.copies import event_digest, unseen_events
 from daylake.sources.catalog import Key
 from daylake.sources.event_table import EventTable
+from daylake.sources.probing import Probe
+from daylake.sources.storage import Scratch
 
 
 def merge_events(table: EventTable, offered: DataFrame, patience: float = 0.0) -> set[Key]:
     """Append one copy of each offered event that the table doesn't hold, and return their days.
 
     Two rows are the same event if all nine event columns are equal. Such rows share a day, so only
-    the offered days are read, and no existing file changes. For a small offer, such as one batch of
-    a stream, those days are only scanned and not shuffled. A rerun, also after a stop, inserts just
-    what is still missing. ``offered`` also needs ``source_file``, and is evaluated more than once.
+    the offered days are read, and no existing file changes. Of these days, only rows that may share
+    time and user with an offered one are shuffled, and only as digests. A rerun, also after a stop,
+    inserts just what is still missing. ``offered`` also needs ``source_file``, and is read twice.
     """
-    with table.writing("a merge of new events", patience):
-        per_day = with_day(offered, table.zone).groupBy("day").count()
-        days = dict(per_day.selectExpr("string(day)", "count").collect())
-        held = table.stored(days)
-        if sum(days.values()) <= BROADCAST_KEYS:
-            held = possible_copies(held, offered)
-        grown = table.append(table.prepare(unseen_events(offered, held)))
+    trace = F.expr("xxhash64(event_time, bigint(user_id))")
+    with table.writing("a merge of new events", patience), Scratch(table.spark, "merge") as scratch:
+        probe = Probe(table, table.prepare(offered), trace, scratch)
+        grown = table.append(table.prepare(unseen_events(offered, probe.rows(event_digest()))))
         if table.catalog:
-            table.catalog.register(days.keys() - grown)
+            table.catalog.register(probe.partitions - grown)
     return grown

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from daylake.functions.names import is_among
 from daylake.operators.load_state import never_committed_files, unfinished_files
 from daylake.plans.deletion import delete_rows
-from daylake.plans.load import Batch, LoadJob, file_pages
+from daylake.plans.load import Batch, LoadJob, name_pages
+from daylake.plans.replacement import Replacement
 from daylake.schema import DAY, SOURCE
 from daylake.sources.catalog import ExternalTable, Key
 from daylake.sources.event_table import EventTable
@@ -22,45 +23,51 @@ from daylake.sources.storage import materialize
 def recover(job: LoadJob) -> list[Batch]:
     """Load the files that are due, replacing any rows of theirs that the table already holds.
 
-    An ordinary run searches the table only when the ledger shows a stopped attempt. This one always
-    does, so it is also right when ledger rows were lost or something else wrote to the table.
+    An ordinary run looks for leftovers only where the ledger shows a stopped attempt. This one
+    searches the whole table, so it is also right if ledger rows were lost or something else wrote.
     """
-    return job.run(lambda: job.due().withColumn("replace", F.lit(True)))
+    return job.run(lambda: job.due().withColumn("replace", F.lit(True)), trust_ledger=False)
 
 
 def reload_files(job: LoadJob, names: Collection[str] | None = None) -> list[Batch]:
     """Load the named files, or all in the landing folder, in place of their earlier versions.
 
     Old rows go on every day, also where the new version has none. Other files' rows stay.
+
+    Raises:
+        UntracedRowsError: A file's old rows may be there without its name. Nothing was changed.
     """
     files = job.landing.files().withColumn("replace", F.lit(True))
     if names is not None:
         files = files.where(is_among(SOURCE, names))
         if absent := set(names) - {row[SOURCE] for row in files.select(SOURCE).collect()}:
             raise FileNotFoundError(f"Not loadable from {job.landing.folder}: {sorted(absent)}")
-    return job.run(lambda: files)
+    return job.run(lambda: files, trust_ledger=False, refuse_untraced=True)
 
 
 def reprocess_days(job: LoadJob, first_day: date, last_day: date) -> set[Key]:
     """Rebuild a range of days from those files of earlier loads that are still at hand.
 
     Within the range, these files' rows are replaced by their records. Rows of other files stay, and
-    no data file outside the range is opened. The ledger stays as it is, as no file is loaded whole.
+    no data file outside the range changes. The ledger stays as it is, as no file is loaded whole.
 
     Returns:
         The days that changed.
+
+    Raises:
+        UntracedRowsError: A file's old rows may be there without its name. Nothing was changed.
     """
     if last_day < first_day:
         raise ValueError(f"The range ends on {last_day}, before it starts on {first_day}")
     days = [str(first_day + timedelta(n)) for n in range((last_day - first_day).days + 1)]
-    changed: set[Key] = set()
-    with job.table.writing(f"reprocessing {first_day} to {last_day}"):
+    table = job.table
+    with table.writing(f"reprocessing {first_day} to {last_day}"), Replacement(table) as rebuilt:
         sources = job.landing.files().join(job.ledger.entries(), SOURCE, "left_semi")
-        for page in file_pages(sources.select(SOURCE), job.files_per_batch):
-            names = [row[SOURCE] for row in page]
-            rows = job.table.prepare(job.landing.records(names)).where(is_among(DAY, days))
-            changed |= job.table.replace_where(is_among(SOURCE, names), rows, within=days)
-    return changed
+        for names in name_pages(sources, job.files_per_batch):
+            rows = table.prepare(job.landing.records(names))
+            rebuilt.stage(names, rows.where(is_among(DAY, days)))
+        rebuilt.refuse_untraced()
+        return rebuilt.apply(within=days)
 
 
 def roll_back_unfinished(table: EventTable, ledger: Ledger) -> DataFrame:

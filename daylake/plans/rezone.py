@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daylake.functions.times import day_key, local_clock
+from daylake.functions.names import is_among
+from daylake.functions.times import day_key, local_clock, utc_text
 from daylake.operators.enrich import with_instant
-from daylake.schema import DAY, EVENT_COLUMNS, SOURCE
+from daylake.schema import DAY, EVENT_COLUMNS, SOURCE, UTC_TIME
+from daylake.sources import partitioned
+from daylake.sources.catalog import Key
 from daylake.sources.event_table import EventTable
 from daylake.sources.frames import empty_frame
 from daylake.sources.storage import Dispose, materialize, report_unused
@@ -47,25 +52,47 @@ def rezone(
 
 
 def refile(table: EventTable) -> DataFrame:
-    """Correct the rows whose local time or day doesn't follow from their ``event_time``.
+    """Correct the rows whose stored times or day don't follow from their ``event_time``.
 
     Another loader with the wrong zone leaves such rows, and their source files may be long gone.
-    Only the days that lose or gain rows are rewritten, in one change, so a stop can neither drop
-    nor double a row that is on its way between two of them. All of these days end up registered.
+    Only the days that lose or gain rows are rewritten, in portions. A row leaves one day and joins
+    the other in the same change, so a stop can neither drop nor double it. All of these days end up
+    registered.
 
     Returns:
         ``n_rows`` corrected per ``old_day`` and ``new_day``; equal if only the time was wrong.
     """
     instant = F.col("instant")
     day = day_key(instant, table.zone)
-    clock = local_clock(instant, table.zone).cast(table.schema[table.time_column].dataType)
-    is_right = F.col(DAY).eqNullSafe(day) & F.col(table.time_column).eqNullSafe(clock)
+    is_right = (
+        F.col(DAY).eqNullSafe(day)
+        & F.col(table.time_column).eqNullSafe(table.stored_time(local_clock(instant, table.zone)))
+        & F.col(UTC_TIME).eqNullSafe(utc_text(F.col("event_time"), instant))
+    )
+    route = F.when(~is_right, F.to_json(F.array(DAY, day)))
     with table.writing("a refiling of misplaced rows"):
-        wrong = with_instant(table.stored()).where(~is_right)
-        routes = wrong.groupBy(F.col(DAY).alias("old_day"), day.alias("new_day"))
+        wrong = with_instant(table.stored()).withColumn("route", route).dropna(subset="route")
+        routes = wrong.groupBy("route", F.col(DAY).alias("old_day"), day.alias("new_day"))
         report = materialize(routes.agg(F.count("*").alias("n_rows")), "refiled")
-        if days := table.keys_of(report.selectExpr(f"explode(array(old_day, new_day)) AS {DAY}")):
-            rows = with_instant(table.stored(days))
-            corrected = table.prepare(rows.where(~is_right).select(*EVENT_COLUMNS, SOURCE))
-            table.amend(days, rows.where(is_right).drop("instant"), corrected)
-    return report
+        for names, days in _route_portions(table, report):
+            rows = with_instant(table.stored(days)).withColumn("route", route)
+            moving = is_among("route", names)
+            corrected = table.prepare(rows.where(moving).select(*EVENT_COLUMNS, SOURCE))
+            table.amend(days, rows.where(~moving).drop("instant", "route"), corrected)
+    return report.drop("route")
+
+
+def _route_portions(table: EventTable, routes: DataFrame) -> Iterator[tuple[list[str], set[Key]]]:
+    """The routes in order, in groups whose days are small enough to rewrite at once."""
+    ends = {row.route: {row.old_day, row.new_day} for row in routes.collect()}
+    sizes = table.sizes(set().union(*ends.values()))
+    names, days = [], set()
+    for name, pair in sorted(ends.items()):
+        too_large = sum(sizes.get(day, 0) for day in days | pair) > partitioned.REWRITE_BYTES
+        if names and too_large and not pair <= days:
+            yield names, days
+            names, days = [], set()
+        names.append(name)
+        days |= pair
+    if names:
+        yield names, days

@@ -75,7 +75,8 @@ def load_by_header(job: LoadJob, rejected: PartitionedTable) -> list[Batch]:
 
         def read(batch: Batch) -> DataFrame:
             headers = job.landing.first_lines(batch.files)
-            layouts = scratch.save(column_positions(headers), f"batch-{batch.batch_id}")
+            scratch.remove(scratch.path("layouts"))
+            layouts = scratch.save(column_positions(headers), "layouts")
             timeless = F.col("event_time").isNull()
             refusal = {"raw_line": F.col("line_text"), "reason": F.lit("no_event_time")}
             with rejected.writing("a load by header"):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
@@ -21,6 +21,7 @@ Key = str | None
 # The folder and catalog name that Spark and Hive give to the partition of null keys.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_NAME_NULLS = "SET hive.exec.default.partition.name="
 _PARTITIONS_PER_STATEMENT = 500
 _LISTING_SCHEMA = (
     "table_name STRING, is_external BOOLEAN, partition_column STRING, n_columns INT, n_rows BIGINT"
@@ -47,14 +48,21 @@ def _describe(spark: SparkSession, name: str) -> dict:
 
 @dataclass(frozen=True)
 class ExternalTable:
-    """The catalog entry of a Parquet folder partitioned by ``key``, the schema's last column."""
+    """The catalog entry of a Parquet folder that is partitioned by the schema's last column.
+
+    ``stored_keys`` tells which partition folders belong to the table, since not all need to.
+    """
 
     name: str
     folder: Location
     schema: StructType
-    key: str
+    stored_keys: Callable[[], set[Key]]
     hive_format: bool = False
 
+    @property
+    def key(self) -> str:
+        return self.schema.fieldNames()[-1]
+
     @property
     def spark(self) -> SparkSession:
         return self.folder.spark
@@ -72,6 +80,22 @@ class ExternalTable:
             f"LOCATION {sql_text(self.folder.path)}"
         )
 
+    def script(self, dropped: Iterable[Key] = ()) -> Iterator[str]:
+        """Repeatable HiveQL that declares the table, adds its stored keys and drops former ones."""
+        yield self.create_statement()
+        stored = self.stored_keys()
+        for key in sorted(stored.union(dropped), key=str):
+            value = NULL_PARTITION if key is None else key
+            place = sql_text(f"{self.folder}/{self.key}={value}")
+            action = f"ADD IF NOT EXISTS {self._spec(value)} LOCATION {place}"
+            action = action if key in stored else f"DROP IF EXISTS {self._spec(value)}"
+            statement = f"ALTER TABLE {_quoted(self.name)} {action}"
+            if key is None:
+                # Hive refuses its own name for the null partition in a statement.
+                yield from (f"{_NAME_NULLS}__none__", statement, f"{_NAME_NULLS}{NULL_PARTITION}")
+            else:
+                yield statement
+
     def declare(self, discover: bool = True) -> None:
         """Create the table if it is absent, and otherwise make sure that it is this table.
 
@@ -82,8 +106,8 @@ class ExternalTable:
             return
         self.folder.make_folder()
         self.spark.sql(self.create_statement())
-        if discover:
-            self.spark.catalog.recoverPartitions(_quoted(self.name))
+        if discover and (keys := self.stored_keys()):
+            self.register(keys)
 
     def rows(self) -> DataFrame:
         """The rows of the registered partitions."""
@@ -108,17 +132,20 @@ class ExternalTable:
 
     def repair(self) -> set[Key]:
         """Register every partition folder that the catalog lacks, and return those keys."""
-        known = self.partitions()
-        self.spark.catalog.recoverPartitions(_quoted(self.name))
-        return self.partitions() - known
+        missing = self.stored_keys() - self.partitions()
+        self.register(missing)
+        return missing
 
     def refresh(self) -> None:
         """Make the session forget the file lists that it has cached for the table."""
         self.spark.catalog.refreshTable(_quoted(self.name))
 
+    def _spec(self, value: str) -> str:
+        return f"PARTITION ({self.key} = {sql_text(value)})"
+
     def _specs(self, keys: Iterable[Key]) -> Iterator[list[str]]:
         values = sorted({NULL_PARTITION if key is None else key for key in keys})
-        specs = [f"PARTITION ({self.key} = {sql_text(value)})" for value in values]
+        specs = [self._spec(value) for value in values]
         for start in range(0, len(specs), _PARTITIONS_PER_STATEMENT):
             yield specs[start : start + _PARTITIONS_PER_STATEMENT]
 

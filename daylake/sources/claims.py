@@ -67,6 +67,10 @@ class Claim:
         if self._lapse_mark().exists():
             raise ClaimError(f"The claim of {self._holder} on {self._folder} has lapsed")
 
+    def renewed_at(self) -> float:
+        """When the claim was last renewed, by its file system's clock."""
+        return self._file.location.modified_at()
+
     def _lapse_mark(self) -> Location:
         return self._folder / f"{self._number}.lapsed"
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampType
 
-from daylake.functions.times import DEFAULT_ZONE, check_zone, day_key
+from daylake.functions.times import DEFAULT_ZONE, as_timestamp, check_zone, day_key
 from daylake.operators.enrich import with_instant, with_times
 from daylake.schema import (
     CSV_ID_TYPE,
@@ -21,6 +23,7 @@ from daylake.schema import (
     event_schema,
 )
 from daylake.sources.partitioned import PartitionedTable
+from daylake.sources.settings import scoped_setting
 from daylake.sources.storage import Dispose, report_unused
 
 
@@ -37,7 +40,8 @@ class EventTable(PartitionedTable):
         id_type: The type of ``product_id`` and ``user_id``.
         time_column: The name of the local time column.
         hive: Make the table readable by Hive, which has no timestamp without a zone. The local
-            time is then stored as a ``TIMESTAMP``, which is exact only in a UTC session.
+            time is then stored as the ``TIMESTAMP`` that shows it to readers in UTC. A ``name`` is
+            then one in Hive's metastore, which the session must have.
         dispose: See :class:`~daylake.sources.partitioned.PartitionedTable`.
     """
 
@@ -53,8 +57,12 @@ class EventTable(PartitionedTable):
         hive: bool = False,
         dispose: Dispose = report_unused,
     ):
-        if hive and spark.conf.get("spark.sql.session.timeZone") not in ("UTC", "Etc/UTC"):
-            raise ValueError("A table for Hive needs spark.sql.session.timeZone=UTC")
+        if hive and name and spark.conf.get("spark.sql.catalogImplementation") != "hive":
+            raise ValueError(
+                f"Cannot register {name} in Hive, as this session has no Hive support. Enable it, "
+                "or have the statements written to a script."
+            )
+        self._hive = hive
         self.zone = check_zone(zone)
         self.time_column = time_column
         schema = (
@@ -71,13 +79,25 @@ class EventTable(PartitionedTable):
             name,
             hidden=(UTC_TIME, SOURCE),
             properties={"zone": zone},
-            hive_format=hive and spark.conf.get("spark.sql.catalogImplementation") == "hive",
+            hive_format=hive,
             dispose=dispose,
         )
 
+    @contextmanager
+    def writing(self, purpose: str, patience: float = 0.0) -> Iterator[None]:
+        # This is the only Parquet type that every Hive reads as TIMESTAMP.
+        setting = "spark.sql.parquet.outputTimestampType", "INT96"
+        with scoped_setting(self.spark, *setting, force=True), super().writing(purpose, patience):
+            yield
+
+    def stored_time(self, clock: Column) -> Column:
+        """A local wall clock in the type that this table stores it in."""
+        return as_timestamp(clock) if self._hive else clock
+
     def prepare(self, events: DataFrame) -> DataFrame:
         """``events`` with the time columns that this table stores, ready to be written to it."""
-        return with_times(events, self.zone, self.time_column)
+        timed = with_times(events, self.zone, self.time_column)
+        return timed.withColumn(self.time_column, self.stored_time(F.col(self.time_column)))
 
     def traced(self) -> DataFrame:
         """:meth:`rows`, each with the ``source_file`` that it was loaded from."""

@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.functions.fields import TEXT_FIELDS, typed_columns
+from daylake.functions.fields import split_fields
 from daylake.functions.names import scanned_file
-from daylake.functions.times import utc_clock
+from daylake.operators.lines import is_record, parse_records
 from daylake.operators.listing import loadable
-from daylake.schema import EVENT_COLUMNS, SOURCE
+from daylake.schema import SOURCE
+from daylake.sources.folders import list_folder
 from daylake.sources.settings import shared_listing_tasks
 from daylake.sources.storage import Location, escape_glob
 
-# With no quoting and a separator that text doesn't use, the CSV reader yields whole lines. A line
-# that does hold the separator counts as corrupt, which keeps it whole too.
-_WHOLE_LINES = {"sep": "\x1f", "quote": "", "columnNameOfCorruptRecord": "unsplit"}
-
 # A stream skips files that are this much older than its newest one; a late file never is.
 ANY_FILE_AGE = "36500d"
 
+_READ_FAILURE = re.compile(r"\[FAILED_READ_FILE[\w.]*\] [\w ]+ reading file (\S+)\.\s")
+_TRIALS_AT_ONCE = 8
+
 
 class LandingFolder:
     """The visible, non-empty files directly inside a folder.
 
     Subfolders are never input, so the output may lie inside the landing folder. Readers take the
-    names of the files to read, at least one, or ``None`` for all. A file's first line that isn't
-    blank is its header, and every later one is a record. Large files are split over many tasks.
+    names of the files to read, at least one, or ``None`` for all. A file's first line is its
+    header, whatever it holds, and each later one that isn't empty or only spaces is a record.
+    Large files are split over many tasks, and compressed ones are known by their suffix.
 
     Args:
         path: The folder. It must exist.
@@ -44,64 +50,82 @@ class LandingFolder:
 
     def files(self) -> DataFrame:
         """The ``source_file``, ``size_bytes`` and ``modified_at`` (UTC) of each loadable file."""
-        found = self._scan("binaryFile", None, None)
-        listing = found.select(
-            scanned_file().alias(SOURCE),
-            F.lit(False).alias("is_directory"),
-            F.col("length").alias("size_bytes"),
-            utc_clock(F.unix_seconds("modificationTime")).alias("modified_at"),
-        )
-        return loadable(listing)
+        return loadable(list_folder(self.folder).withColumnRenamed("name", SOURCE), self.suffix)
 
-    def records(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The nine event columns, bound by position, and ``source_file``. No record is dropped."""
-        return _typed(self._scan("csv", TEXT_FIELDS, names, header=True))
-
-    def record_stream(self, max_bytes: int) -> DataFrame:
-        """:meth:`records` as a stream that takes up to ``max_bytes`` of new files per batch."""
-        fields = self.spark.readStream.load(
+    def file_stream(self, max_bytes: int) -> DataFrame:
+        """``source_file`` and ``size_bytes`` of files as they land, ``max_bytes`` to a batch."""
+        found = self.spark.readStream.load(
             escape_glob(self.folder.path),
-            "csv",
-            TEXT_FIELDS,
-            header=True,
+            "binaryFile",
+            "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",
             recursiveFileLookup=True,
             maxFileAge=ANY_FILE_AGE,
             maxBytesPerTrigger=max_bytes,
         )
-        return _typed(fields.where(self._is_input()))
+        arrived = found.where(self._is_input())
+        return arrived.select(scanned_file().alias(SOURCE), F.col("length").alias("size_bytes"))
+
+    def records(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The nine event columns, bound by position, and ``source_file``. No record is dropped."""
+        return parse_records(self.record_lines(names))
 
     def record_fields(self, names: Sequence[str] | None, width: int) -> DataFrame:
-        """``source_file`` and an array ``fields`` of each record's texts, ``width`` or more."""
-        # Spark logs a warning for each file whose header differs from the names given here.
-        extra = [f"field_{position}" for position in range(len(EVENT_COLUMNS), width)]
-        columns = [*EVENT_COLUMNS, *extra]
-        found = self._scan("csv", ", ".join(f"{c} STRING" for c in columns), names, header=True)
-        return found.select(scanned_file().alias(SOURCE), F.array(*columns).alias("fields"))
+        """``source_file`` and an array ``fields`` of each record's first ``width`` texts."""
+        return split_fields(self.record_lines(names), width)
 
     def record_lines(self, names: Sequence[str] | None = None) -> DataFrame:
         """``source_file`` and each record's unchanged ``line_text``."""
-        usual_header = f"`{','.join(EVENT_COLUMNS)}`"
-        schema = f"{usual_header} STRING, unsplit STRING"
-        found = self._scan("csv", schema, names, header=True, **_WHOLE_LINES)
-        line = F.coalesce("unsplit", usual_header)
-        return found.select(scanned_file().alias(SOURCE), line.alias("line_text"))
+        return self._lines(names).where(is_record(F.col("is_first"))).drop("is_first")
 
     def first_lines(self, names: Sequence[str] | None = None) -> DataFrame:
         """``source_file`` and the ``line_text`` that each file starts with."""
-        opening = self._scan("text", None, names).where(F.col("_metadata.file_block_start") == 0)
-        ordered = opening.select(
-            scanned_file().alias(SOURCE), "value", F.monotonically_increasing_id().alias("position")
+        return self._lines(names).where("is_first").drop("is_first")
+
+    def failed_file(self, error: Exception) -> str | None:
+        """The file of this folder that a Spark job failed to read, if that is why it failed."""
+        failure = _READ_FAILURE.search(str(error))
+        parent, _, name = unquote(failure[1] if failure else "").rpartition("/")
+        return name if parent and Location(self.spark, parent).path == self.folder.path else None
+
+    def unreadable(self, names: Sequence[str]) -> set[str]:
+        """Those of the named files that cannot be read to their end.
+
+        A failed job names only one file. So what is left of a group that failed is tried again in
+        two halves, and several such groups at once.
+        """
+        found, suspects = set(), [list(names)]
+        with ThreadPoolExecutor(_TRIALS_AT_ONCE) as pool, shared_listing_tasks(self.spark):
+            while groups := [half for rest in suspects for half in (rest[::2], rest[1::2]) if half]:
+                failures = dict(zip(pool.map(self._try_reading, groups), groups, strict=True))
+                failures.pop(None, None)
+                found.update(failures)
+                suspects = [sorted(set(group) - found) for group in failures.values()]
+        return found
+
+    def _try_reading(self, names: Sequence[str]) -> str | None:
+        try:
+            self._scan(names).write.format("noop").mode("overwrite").save()
+        except Exception as error:
+            if (name := self.failed_file(error)) not in names:
+                raise
+            return name
+        return None
+
+    def _lines(self, names: Sequence[str] | None) -> DataFrame:
+        """Every line. Spark's CSV reader would skip blank-looking ones before it takes a header."""
+        lines = self._scan(names).select(
+            scanned_file().alias(SOURCE),
+            F.col("value").alias("line_text"),
+            F.expr("_metadata.file_block_start = 0 AS opening"),
         )
-        return ordered.groupBy(SOURCE).agg(F.min_by("value", "position").alias("line_text"))
+        split = F.xxhash64(SOURCE, "opening")
+        return lines.withColumn("is_first", _starts_run(split) & F.col("opening")).drop("opening")
 
-    def _scan(
-        self, source: str, schema: str | None, names: Sequence[str] | None, **options: object
-    ) -> DataFrame:
-        # Recursive lookup keeps a subfolder named like key=value from hiding the files beside it.
-        reader = self.spark.read.options(recursiveFileLookup=True, **options)
+    def _scan(self, names: Sequence[str] | None) -> DataFrame:
         paths = [self.folder.path] if names is None else [f"{self.folder}/{name}" for name in names]
         with shared_listing_tasks(self.spark):
-            found = reader.load([escape_glob(path) for path in paths], source, schema)
+            # Recursive lookup keeps a subfolder named like key=value from hiding files beside it.
+            found = self.spark.read.text(list(map(escape_glob, paths)), recursiveFileLookup=True)
         return found.where(self._is_input()) if names is None else found
 
     def _is_input(self) -> Column:
@@ -112,5 +136,19 @@ class LandingFolder:
         return visible & scanned_file().endswith(self.suffix) if self.suffix else visible
 
 
-def _typed(fields: DataFrame) -> DataFrame:
-    return fields.select(*typed_columns(), scanned_file().alias(SOURCE))
+def _starts_run(number: Column) -> Column:
+    """Whether a row's ``number`` differs from that of the row before it in its task.
+
+    Text scans have no line numbers, and a window would shuffle the lines. Here only the numbers
+    pass through Python, in Arrow batches. No filter is moved below a nondeterministic function.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            numbers = batch.to_numpy()
+            yield pa.array(np.append(numbers[0] != previous, numbers[1:] != numbers[:-1]))
+            previous = numbers[-1]
+
+    return differs.asNondeterministic()(number)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from daylake.functions.times import utc_clock
 from daylake.operators.load_state import marker_entries
 from daylake.schema import LEDGER_SCHEMA, SOURCE
-from daylake.sources.frames import empty_frame, text_frame
+from daylake.sources.folders import list_folder
+from daylake.sources.frames import empty_frame
+from daylake.sources.memo import Memo
 from daylake.sources.storage import Dispose, Location, escape_glob, report_unused
 
 _SEAL = "_sealed"
@@ -33,6 +35,7 @@ class Ledger:
         self.folder = Location(spark, state_dir)
         self.marker_suffix = marker_suffix
         self._copies = self.folder / "_ledger"
+        self._open_batches = Memo(self._copies / "open-batches")
 
     def entries(self) -> DataFrame:
         """Every row recorded so far."""
@@ -42,14 +45,15 @@ class Ledger:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(escape_glob(current.path))
 
     def markers(self) -> DataFrame:
-        """The ``marker_name`` of each marker, from a listing: Spark's readers skip empty files."""
-        return text_frame(self.spark, "marker_name", filter(self._is_marker, self.folder.names()))
+        """The ``marker_name`` of each marker."""
+        return self.dated_markers().select("marker_name")
 
     def dated_markers(self) -> DataFrame:
-        """:meth:`markers` with their ``created_at`` (UTC), which takes a call for each."""
-        found = [(name, time) for name, time in self.folder.file_times() if self._is_marker(name)]
-        marks = self.spark.createDataFrame(found, "marker_name STRING, instant BIGINT")
-        return marks.select("marker_name", utc_clock(F.col("instant")).alias("created_at"))
+        """:meth:`markers` with their ``created_at`` (UTC). Many are listed only once, and kept."""
+        name = F.col("name")
+        files = list_folder(self.folder, self._copies / "markers").where("NOT is_directory")
+        marks = files.where(name.endswith(self.marker_suffix) & ~name.startswith("_"))
+        return marks.selectExpr("name AS marker_name", "modified_at AS created_at")
 
     def next_batch_id(self) -> int:
         """A batch id above all recorded ones."""
@@ -65,6 +69,27 @@ class Ledger:
         facts = {"batch_id": F.lit(batch_id), "status": F.lit(status), "recorded_at": now}
         self.append(files.select(SOURCE).withColumns(facts))
 
+    def open_batch(self, batch_id: int, table_clock: float) -> None:
+        """Note the time on the table's file system before a batch of new files is written."""
+        self._open_batches.update({str(batch_id): table_clock})
+
+    def close_batch(self, batch_id: int) -> None:
+        """Forget that time, once all files of the batch are committed."""
+        self._open_batches.update({str(batch_id): None})
+
+    def first_written(self, batch_id: int) -> float | None:
+        """A time before any row of the files of this and later batches was written, if known.
+
+        It is known if each of them was first tried in a batch that is still open.
+        """
+        attempts = self.entries().groupBy(SOURCE).agg(
+            F.min("batch_id").alias("first"), F.max("batch_id").alias("last")
+        )
+        firsts = attempts.where(F.col("last") >= batch_id).select("first").distinct().collect()
+        opened = self._open_batches.facts()
+        times = [opened.get(str(first)) for (first,) in firsts]
+        return None if None in times else min(times, default=None)
+
     def import_markers(self, markers: DataFrame) -> None:
         """Commit the files that only ``markers`` (``marker_name``, ``created_at``) know of."""
         self.append(marker_entries(markers, self.entries()))
@@ -82,9 +107,6 @@ class Ledger:
         for number in earlier:
             dispose(f"{self._copies}/{number}")
 
-    def _is_marker(self, name: str) -> bool:
-        return name.endswith(self.marker_suffix) and not name.startswith("_")
-
     def _numbers(self) -> list[int]:
         return [int(name) for name in self._copies.names() if name.isdecimal()]
 

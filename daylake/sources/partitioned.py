@@ -5,6 +5,9 @@ in between would lose rows that exist nowhere else. :meth:`PartitionedTable.repl
 stages the new content, notes which partitions it is for, and only then overwrites. The next writer
 repeats any overwrite whose note it finds. Readers are not isolated from a write in progress; the
 promise is the right rows after a rerun.
+
+The library deletes no partition's folder. One that the table gives up is recorded as retired for as
+long as it exists, so that no read, repair or late row brings its rows back.
 """
 
 from __future__ import annotations
@@ -13,9 +16,11 @@ import json
 import secrets
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +28,7 @@ from daylake.functions.names import is_among
 from daylake.sources.catalog import ExternalTable, Key, TableMismatchError, key_of
 from daylake.sources.claims import Claim
 from daylake.sources.frames import empty_frame
+from daylake.sources.memo import Memo, read_json
 from daylake.sources.portions import in_portions
 from daylake.sources.settings import balanced_file_tasks, shared_listing_tasks
 from daylake.sources.storage import Dispose, Location, Scratch, escape_glob, report_unused
@@ -34,6 +40,7 @@ REWRITE_BYTES = 2**40
 
 # Spark and Hive skip names that start with an underscore, so these can live inside the table.
 _CLAIMS = "_claims"
+_MEMO = "_memo"
 _PROPERTIES = "_properties.json"
 _REWRITES = "_rewrites"
 _NOTE = "note.json"
@@ -41,6 +48,9 @@ _NOTE = "note.json"
 # The folders in which Spark's own writers keep rows that they have not committed.
 _UNCOMMITTED = ("_temporary", ".spark-staging-")
 
+# How far the times that one file system gives its files may be out of order, in seconds.
+_CLOCK_SLACK = 600
+
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -56,14 +66,18 @@ class _Note:
     overwrite: list[Key]
     empty: list[Key]
     register: bool
+    facts: dict[str, Any] = field(default_factory=dict)
 
 
-def _read_json(location: Location) -> dict | None:
-    """What a small file holds, unless it is absent, blanked or was cut short by a stop."""
-    try:
-        return json.loads(location.read_text())
-    except json.JSONDecodeError:
-        return None
+class LeftoverError(RuntimeError):
+    """A job took rows out of the ``changed`` partitions, but ``folders`` remain to be removed."""
+
+    def __init__(self, folders: list[str], changed: set[Key]):
+        self.folders, self.changed = folders, changed
+        super().__init__(
+            f"{len(changed)} partitions were changed: {sorted(changed, key=str)}. These folders "
+            f"are no longer part of the table; remove them and run again: {folders}"
+        )
 
 
 class PartitionedTable:
@@ -100,23 +114,31 @@ class PartitionedTable:
         self.folder = Location(spark, location)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = self.schema.fieldNames()[-1]
-        shown = StructType([field for field in self.schema if field.name not in hidden])
-        self.catalog = name and ExternalTable(name, self.folder, shown, self.key, hive_format)
-        self._shown = shown.fieldNames()
+        self.shown = StructType([column for column in self.schema if column.name not in hidden])
+        self.catalog = name and ExternalTable(
+            name, self.folder, self.shown, self.stored_keys, hive_format
+        )
+        self.memo = Memo(self.folder / _MEMO)
         self._properties = {"schema": self.schema.simpleString(), **(properties or {})}
         self._dispose = dispose
         self._claim: Claim | None = None
 
     def rows(self) -> DataFrame:
         """The table as its users see it: registered partitions only, and no hidden columns."""
-        return self.catalog.rows() if self.catalog else self.stored().select(*self._shown)
+        return self.catalog.rows() if self.catalog else self.stored().select(*self.shown.names)
+
+    def stored(self, keys: Collection[Key] | None = None, since: float | None = None) -> DataFrame:
+        """Every stored column of the given partitions, or of all. No other folder is listed.
 
-    def stored(self, keys: Collection[Key] | None = None) -> DataFrame:
-        """Every stored column of the given partitions, or of all. No other folder is listed."""
-        return self._scan("parquet", self.schema, keys)
+        With ``since``, an earlier :meth:`clock`, data files from well before then are not opened.
+        """
+        if since is None:
+            return self._scan("parquet", self.schema, keys)
+        start = f"{datetime.fromtimestamp(since - _CLOCK_SLACK, UTC):%Y-%m-%dT%H:%M:%S}"
+        return self._scan("parquet", self.schema, keys, modifiedAfter=start, timeZone="UTC")
 
     def stored_keys(self) -> set[Key]:
-        """The keys that have a folder, registered or not."""
+        """The keys that have a folder, registered or not, unless it is retired."""
         return set(self._folders())
 
     def data_files(self, keys: Collection[Key] | None = None) -> DataFrame:
@@ -128,13 +150,16 @@ class PartitionedTable:
         """The distinct keys of ``rows``."""
         return {row[0] for row in rows.select(self.key).distinct().collect()}
 
+    def sizes(self, keys: Collection[Key]) -> dict[Key, int]:
+        """The bytes of the stored ones of ``keys``, in order."""
+        return {key: Location(self.spark, path).size() for key, path in self._folders(keys).items()}
+
     def portions(self, keys: Collection[Key]) -> list[list[Key]]:
-        """The stored ones of ``keys`` in groups that are small enough to rewrite at once.
+        """The stored ones of ``keys`` in order, in groups small enough to rewrite at once.
 
         This bounds the space for staged rows, and the work that a failure repeats.
         """
-        folders = self._folders(keys)
-        sizes = {key: Location(self.spark, path).size() for key, path in folders.items()}
+        sizes = self.sizes(keys)
         return list(in_portions(sizes, sizes.get, REWRITE_BYTES))
 
     @contextmanager
@@ -150,10 +175,28 @@ class PartitionedTable:
             finally:
                 self._claim = None
 
+    def clock(self) -> float:
+        """A time on the table's file system that lies before whatever is written from now on."""
+        self._check_claim()
+        return self._claim.renewed_at()
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the columns and types of :meth:`stored`."""
+        return self._with_text_key(self._conform(rows))
+
     def append(self, rows: DataFrame, layout: Layout | None = None) -> set[Key]:
-        """Add rows, leaving existing files alone; register and return the keys that they have."""
-        watched, seen_keys = self._watch((layout or self._spread)(self._conform(rows)))
+        """Add rows, leaving existing files alone; register and return the keys that they have.
+
+        A retired partition starts afresh with them, for which ``rows`` are read a second time.
+        """
+        layout, retired = layout or self._spread, self._retired()
+        watched, seen_keys = self._watch(layout(self._conform(rows)))
+        if retired:
+            watched = self._with_text_key(watched).where(~is_among(self.key, retired))
         self._write(watched, "append")
+        if revived := seen_keys() & retired:
+            self._overwrite(layout(self.as_stored(rows).where(is_among(self.key, revived))))
+            self._record_retired(retired - revived)
         return self._register(seen_keys())
 
     def overwrite(self, rows: DataFrame) -> set[Key]:
@@ -163,6 +206,7 @@ class PartitionedTable:
         """
         watched, seen_keys = self._watch(self._spread(self._conform(rows)))
         self._overwrite(watched)
+        self._record_retired(self._retired() - seen_keys())
         return self._register(seen_keys())
 
     def replace(
@@ -172,34 +216,36 @@ class PartitionedTable:
         *,
         register: bool = True,
         layout: Layout | None = None,
+        facts: Mapping[str, Any] | None = None,
     ) -> set[Key]:
         """Make ``rows``, which may be read from this table, the whole content of ``keys``.
 
         After a stop, the next writer sees either none of this change or all of it. Partitions left
-        without rows are retired. Rows of other stored partitions are appended afterwards.
+        without rows are retired. A row of any other partition is refused.
 
         Args:
             register: Whether to register the keys, or leave hidden partitions hidden.
             layout: How to distribute the rows over writing tasks, if not evenly by size.
+            facts: What to put into the table's ``memo`` as part of the same change.
 
         Returns:
             The keys that were written or retired.
         """
         staging = Scratch(self.spark, "rewrite", parent=self.folder / _REWRITES)
         try:
-            watched, seen_keys = self._watch(self._with_text_key(self._conform(rows)))
-            staged = staging.save(watched, "rows")
+            watched, seen_keys = self._watch(self.as_stored(rows))
+            staging.save(watched, "rows")
+            if strays := seen_keys().difference(keys):
+                raise ValueError(f"The rows reach partitions that are not replaced: {strays}")
         except BaseException:
             staging.remove()
             raise
-        filled, stored = seen_keys(), self.stored_keys()
-        emptied, others = stored.intersection(keys) - filled, stored.difference(keys) & filled
-        note = _Note(list(filled - others), list(emptied), register)
+        filled = seen_keys()
+        emptied = self.stored_keys().intersection(keys) - filled
+        note = _Note(list(filled), list(emptied), register, dict(facts or {}))
         (staging.folder / _NOTE).write_text(json.dumps(asdict(note)))
         self._carry_out(staging.folder, note, layout)
-        with staging:
-            if others:
-                self.append(staged.where(is_among(self.key, others)), layout)
+        staging.remove()
         return filled | emptied
 
     def amend(
@@ -212,30 +258,25 @@ class PartitionedTable:
         fresh = self._with_text_key(self._spread(self._conform(added)))
         return self.replace(keys, kept.unionByName(fresh), register=register, layout=as_read)
 
-    def replace_where(
-        self, stale: Column, rows: DataFrame, within: Collection[Key] | None = None
-    ) -> set[Key]:
-        """Put ``rows`` in place of the stored rows that match ``stale``, which must not be null.
-
-        Only partitions that hold a stale row are rewritten; the others are appended to. ``within``
-        limits the partitions that are searched.
-        """
-        dirty = self.keys_of(self.stored(within).where(stale))
-        if not dirty:
-            return self.append(rows)
-        return self.amend(dirty, self.stored(dirty).where(~stale), rows)
-
     def retire(self, keys: Collection[Key]) -> None:
-        """Unregister whole partitions and hand their folders to ``dispose``."""
+        """Take whole partitions out of the table, and hand their folders to ``dispose``."""
         self._check_claim()
         if self.catalog:
             self.catalog.unregister(keys)
-        for path in self._folders(keys).values():
-            self._dispose(path)
+        self._record_retired(self._retired().union(keys))
+        self._dispose_retired()
+
+    def require_removal(self, changed: set[Key]) -> None:
+        """Raise :class:`LeftoverError` if ``dispose`` has left any folder that it was given."""
+        rewrites, retired = self.folder / _REWRITES, self._retired()
+        folders = [path for key, path in self._all_folders().items() if key in retired]
+        folders += [f"{rewrites}/{name}" for name in rewrites.names()] + self._uncommitted()
+        if folders:
+            raise LeftoverError(sorted(folders), changed)
 
     def _declare(self) -> None:
         """Make sure that folder and name stand for this table, and record that if they are new."""
-        recorded = _read_json(self.folder / _PROPERTIES)
+        recorded = read_json(self.folder / _PROPERTIES)
         for aspect, value in (recorded or {}).items():
             if value != (given := self._properties.get(aspect)):
                 raise TableMismatchError(f"{self.folder} has the {aspect} {value}, not {given}")
@@ -244,19 +285,42 @@ class PartitionedTable:
         if recorded is None:
             (self.folder / _PROPERTIES).write_text(json.dumps(self._properties))
 
+    def _all_folders(self) -> dict[Key, str]:
+        names = sorted(name for name in self.folder.names() if name.startswith(f"{self.key}="))
+        return {key_of(name): f"{self.folder}/{name}" for name in names}
+
     def _folders(self, keys: Collection[Key] | None = None) -> dict[Key, str]:
-        names = [name for name in self.folder.names() if name.startswith(f"{self.key}=")]
-        found = {key_of(name): f"{self.folder}/{name}" for name in names}
-        return found if keys is None else {key: found[key] for key in keys if key in found}
+        """The folders of the table's own partitions, or of those among ``keys``, by name."""
+        found = self._all_folders()
+        wanted = set(found if keys is None else keys) - self._retired()
+        return {key: path for key, path in found.items() if key in wanted}
+
+    def _uncommitted(self) -> list[str]:
+        names = self.folder.names()
+        return [f"{self.folder}/{name}" for name in names if name.startswith(_UNCOMMITTED)]
+
+    def _retired(self) -> set[Key]:
+        return set(self.memo.get("retired", []))
+
+    def _record_retired(self, keys: set[Key]) -> None:
+        self.memo.update({"retired": sorted(keys, key=str) or None})
+
+    def _dispose_retired(self) -> None:
+        """Offer the retired folders for removal, and forget those that are gone."""
+        if retired := self._retired():
+            for key, path in self._all_folders().items():
+                if key in retired:
+                    self._dispose(path)
+            self._record_retired(retired.intersection(self._all_folders()))
 
     def _scan(
-        self, source: str, schema: StructType | str, keys: Collection[Key] | None
+        self, source: str, schema: StructType | str, keys: Collection[Key] | None, **options: str
     ) -> DataFrame:
         paths = [escape_glob(path) for path in self._folders(keys).values()]
         if not paths:
             return empty_frame(self.spark, schema)
         with shared_listing_tasks(self.spark):
-            return self.spark.read.load(paths, source, schema, basePath=self.folder.path)
+            return self.spark.read.load(paths, source, schema, basePath=self.folder.path, **options)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The stored columns. The key keeps its type, as only its text shows in a folder's name."""
@@ -316,22 +380,27 @@ class PartitionedTable:
             staged = self.spark.read.schema(self.schema).parquet(escape_glob(f"{staging}/rows"))
             content = staged.where(is_among(self.key, note.overwrite))
             self._overwrite((layout or self._spread)(content))
+            self._record_retired(self._retired().difference(note.overwrite))
         if note.empty:
-            # A partition overwrite skips keys without rows, so these are overwritten by path.
-            no_rows = empty_frame(self.spark, self.schema).drop(self.key)
-            for path in self._folders(note.empty).values():
-                no_rows.write.mode("overwrite").parquet(path, compression="snappy")
+            self._empty(note.empty)
             self.retire(note.empty)
         self._register(set(note.overwrite if note.register else ()))
+        self.memo.update(note.facts)
         (staging / _NOTE).write_text("")
 
+    def _empty(self, keys: Collection[Key]) -> None:
+        """A partition overwrite skips keys without rows, so these are overwritten by path."""
+        no_rows = empty_frame(self.spark, self.schema).drop(self.key)
+        for path in self._folders(keys).values():
+            no_rows.write.mode("overwrite").parquet(path, compression="snappy")
+
     def _resume(self) -> None:
         rewrites = self.folder / _REWRITES
         for name in rewrites.names():
             staging = rewrites / name
-            if note := _read_json(staging / _NOTE):
+            if note := read_json(staging / _NOTE):
                 self._carry_out(staging, _Note(**note))
             self._dispose(staging.path)
-        for name in self.folder.names():
-            if name.startswith(_UNCOMMITTED):
-                self._dispose(f"{self.folder}/{name}")
+        for path in self._uncommitted():
+            self._dispose(path)
+        self._dispose_retired()

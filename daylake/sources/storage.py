@@ -10,15 +10,23 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
+import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
 Dispose = Callable[[str], None]
 
+# The most entries of a folder's listing that are in Python at once.
+LISTING_PAGE = 25_000
+
+# The file systems on which a folder's own time shows when a name was last added or taken away.
+_TIMED_FOLDERS = ("file:", "hdfs:")
+
 
 def report_unused(path: str) -> None:
     """The default :data:`Dispose`: leave the folder in place and tell its owner."""
@@ -78,20 +86,57 @@ class Location:
         return self._fs.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
-        """The names directly inside this folder, empty files too; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        statuses = self._fs.listStatus(self._path)
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        # One call fetches them all as "{<folder>/a,<folder>/b}"; a call per name would be slow.
-        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return f",{listed[1:-1]}".split(f",{self.path.rstrip('/')}/")[1:]
-
-    def file_times(self) -> list[tuple[str, int]]:
-        """Each file directly inside this folder, and its last change in seconds since 1970."""
-        statuses = self._fs.listStatus(self._path) if self.exists() else []
-        files = (status for status in statuses if status.isFile())
-        return [(file.getPath().getName(), file.getModificationTime() // 1000) for file in files]
+        """The names directly inside a small folder, empty files too; none if it doesn't exist."""
+        return self._names(self._statuses()) if self.exists() else []
+
+    def listing(self) -> Iterator[pa.Table]:
+        """The entries directly inside a folder of any size, in at least one page."""
+        statuses = self._statuses()
+        size = statuses.size()
+        for start in range(0, max(size, 1), LISTING_PAGE):
+            page = statuses.subList(start, min(start + LISTING_PAGE, size))
+            yield pa.table(
+                {
+                    "name": pa.array(self._names(page), pa.string()),
+                    "is_directory": self._property(page, "isDirectory").cast(pa.bool_()),
+                    "size_bytes": self._property(page, "getLen").cast(pa.int64()),
+                    "modified_ms": self._property(page, "getModificationTime").cast(pa.int64()),
+                }
+            )
+
+    def stamp(self) -> str:
+        """A text that changes when this folder gains or loses a name."""
+        if self.path.startswith(_TIMED_FOLDERS) and self.exists():
+            return f"changed-{self.modified_at()}"
+        statuses = self._statuses()
+        return f"names-{statuses.size()}-{statuses.hashCode()}"
+
+    def _statuses(self) -> JavaObject:
+        iterators = self._java("org.apache.commons.collections4.IteratorUtils")
+        array = self._fs.listStatus(self._path) if self.exists() else None
+        return iterators.toList(iterators.getIterator(array))
+
+    def _names(self, statuses: JavaObject) -> list[str]:
+        paths = self._call_each(statuses, "FileStatus", "getPath")
+        return self._texts(self._call_each(paths, "Path", "getName"))
+
+    def _property(self, statuses: JavaObject, getter: str) -> pa.Array:
+        return pa.array(self._texts(self._call_each(statuses, "FileStatus", getter)), pa.string())
+
+    def _call_each(self, objects: JavaObject, hadoop_class: str, getter: str) -> JavaObject:
+        """Call a getter on a whole list inside the JVM; a call from here for each would be slow."""
+        load = self._java("py4j.reflection.ReflectionUtil").classForName
+        method = load(f"org.apache.hadoop.fs.{hadoop_class}").getMethod(getter, None)
+        function = self._java("java.lang.invoke.MethodHandleProxies").asInterfaceInstance(
+            load("org.apache.commons.collections4.Transformer"),
+            self._java("java.lang.invoke.MethodHandles").publicLookup().unreflect(method),
+        )
+        collections = self._java("org.apache.commons.collections4.CollectionUtils")
+        return collections.collect(objects, function)
+
+    def _texts(self, values: JavaObject) -> list[str]:
+        joined = self._java("org.apache.commons.lang3.StringUtils").join(values, "//")
+        return joined.split("//") if joined else []
 
     def read_text(self) -> str:
         """The content of a small file, or the empty string if there is none."""
@@ -114,7 +159,7 @@ class Location:
             stream.close()
 
     def rename(self, target: Location) -> None:
-        """Give this file a name that is still free."""
+        """Give this file or folder a name that is still free."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"Cannot rename {self} to {target}")
 

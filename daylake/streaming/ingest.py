@@ -2,44 +2,48 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from daylake.functions.names import is_among
-from daylake.plans.load import LoadJob
+from daylake.plans.load import LoadJob, UnreadableFilesError
 from daylake.plans.merge import merge_events
-from daylake.schema import SOURCE
 from daylake.sources.event_table import EventTable
 from daylake.sources.settings import shared_listing_tasks
-from daylake.streaming.runner import PATIENCE_SECONDS, cached, start
+from daylake.streaming.runner import PATIENCE_SECONDS, start
+
+logger = logging.getLogger(__name__)
 
 
 def start_load(job: LoadJob, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
     """Append each CSV file to the event table once, as it lands.
 
-    Batches go through the same ledger as scheduled loads. So a replayed batch skips its committed
-    files and replaces its started ones, and a table can switch between the two ways of loading.
+    Batches go through the same reader and ledger as scheduled loads. So a replayed batch skips its
+    committed files and replaces its started ones, and a table can switch between the two ways of
+    loading. An unreadable file is logged and stays due for a later load; the stream goes on.
     """
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as records:
-            # The stream has bounded these files by size already.
-            arrived = records.selectExpr(SOURCE, "0 AS size_bytes")
-            job.run(
-                choose=lambda: job.due(arrived),
-                read=lambda files: records.where(is_among(SOURCE, files.files)),
-                patience=PATIENCE_SECONDS,
-            )
+    def write_batch(arrived: DataFrame, _batch_id: int) -> None:
+        try:
+            job.run(lambda: job.due(arrived), patience=PATIENCE_SECONDS)
+        except UnreadableFilesError as error:
+            logger.error("%s", error)
 
     if job.table.catalog:
         job.table.catalog.declare()
-    return start(job.landing.record_stream(job.bytes_per_batch), write_batch, checkpoint_dir, every)
+    return start(job.landing.file_stream(job.bytes_per_batch), write_batch, checkpoint_dir, every)
 
 
 def run_load(job: LoadJob, checkpoint_dir: str, every: str | None = None) -> None:
-    """:func:`start_load`, and wait until the stream ends."""
+    """:func:`start_load`, wait until the stream ends, and try its unreadable files once more.
+
+    Raises:
+        UnreadableFilesError: Some still cannot be read. All other files were loaded.
+    """
     with shared_listing_tasks(job.table.spark):
         start_load(job, checkpoint_dir, every).awaitTermination()
+    job.run(lambda: job.due().where("replace"), patience=PATIENCE_SECONDS)
 
 
 def start_deduplication(

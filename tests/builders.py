@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -82,6 +82,21 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of rows that all jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def data_files(folder: Path) -> set[str]:
     """The visible data files under a table's folder."""
     return {str(path.relative_to(folder)) for path in folder.glob("*=*/*.parquet")}
@@ -91,14 +106,18 @@ def data_files(folder: Path) -> set[str]:
 def stopped_mid_overwrite(table_folder: Path) -> Iterator[None]:
     """Expect the block to fail at the worst moment: old partitions gone, new ones not yet there."""
 
-    def lose_partitions(table, rows: DataFrame) -> None:
-        for key in table.keys_of(rows):
+    def lose_partitions(table, keys: Collection[str | None]) -> None:
+        for key in keys:
             name = f"{table.key}={key or '__HIVE_DEFAULT_PARTITION__'}"
             shutil.rmtree(table_folder / name, ignore_errors=True)
         raise Stop("injected stop")
 
+    def lose_overwritten(table, rows: DataFrame) -> None:
+        lose_partitions(table, table.keys_of(rows))
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="injected stop"):
-        patch.setattr(PartitionedTable, "_overwrite", lose_partitions)
+        patch.setattr(PartitionedTable, "_overwrite", lose_overwritten)
+        patch.setattr(PartitionedTable, "_empty", lose_partitions)
         yield
 
 
@@ -154,6 +173,14 @@ class Feed:
         with self.table.writing("a test"):
             self.table.append(self.table.prepare(events_frame(self.spark, list(events))))
 
+    def fill_without_sources(self, *events: dict) -> None:
+        """Append events as an older loader wrote them."""
+        self.fill(*(row | {"source_file": None} for row in events))
+
+    def keep_unused_folders(self) -> None:
+        """From now on, use the table with its default ``dispose``, which removes nothing."""
+        self.table = EventTable(self.spark, str(self.output_dir), self.name)
+
     def shown(self) -> list[tuple]:
         """The day and product of each row that the catalog shows."""
         return list(map(tuple, self.table.rows().select("partition_key", "product_id").collect()))

@@ -1,15 +1,19 @@
 from __future__ import annotations
 
+import shutil
+from datetime import date
+
 import pytest
 
 from daylake import EventTable
 from daylake.cli import main
 from daylake.cli.questions import REPORTS
-from tests.builders import Feed, data_files, frame, line
+from daylake.operators.enrich import enrich
+from tests.builders import Feed, data_files, event, events_frame, frame, line
 from tests.compare import assert_same_rows
 
 TABLE_ONLY = {"repair", "refile", "compact", "deduplicate", "erase", "expire", "rezone", "report"}
-WITH_STATE = {"rollback", "register", "import-markers", "compact-ledger"}
+WITH_STATE = {"rollback", "register", "import-markers", "compact-ledger", "export"}
 
 
 def command(feed, name, *arguments):
@@ -21,7 +25,7 @@ def command(feed, name, *arguments):
     return main([name, *map(str, [*options, *arguments])])
 
 
-def test_a_table_from_its_first_load_to_its_expiry(spark, feed, capsys):
+def test_a_table_from_its_first_load_to_its_expiry(spark, feed, capsys, caplog):
     feed.land("a.csv", line("2024-03-01"), line("2024-03-02"), line("2024-03-02", user_id=9))
     assert command(feed, "pending") == 0
     assert capsys.readouterr().out == "a.csv\n"
@@ -38,18 +42,25 @@ def test_a_table_from_its_first_load_to_its_expiry(spark, feed, capsys):
         (["repair"], 4),
         (["refile"], 4),
         (["import-markers"], 4),
+        (["adopt"], 4),
+        (["export", feed.root / "deliveries"], 4),
         (["compact-ledger"], 4),
         (["load"], 4),
         (["compact"], 4),
         (["deduplicate"], 3),
         (["merge"], 3),
         (["erase", feed.root / "requests"], 2),
-        (["expire", "2024-03-02", "1"], 1),
-        (["rezone", "America/New_York", feed.root / "ny"], 1),
     ]
     for arguments, rows in steps:
         assert command(feed, *arguments) == 0
         assert len(feed.shown()) == rows, arguments
+    for changed in ("1 partitions", "0 partitions"):
+        assert command(feed, "expire", "2024-03-02", "1") == 1
+        assert changed in caplog.messages[-1] and "partition_key=2024-03-01" in caplog.messages[-1]
+        assert command(feed, "repair") == 0 and len(feed.shown()) == 1
+    shutil.rmtree(feed.output_dir / "partition_key=2024-03-01")
+    assert command(feed, "expire", "2024-03-02", "1") == 0
+    assert command(feed, "rezone", "America/New_York", feed.root / "ny") == 0
     assert EventTable(spark, str(feed.root / "ny")).stored_keys() == {"2024-03-01"}
 
 
@@ -69,6 +80,13 @@ def test_a_refused_command_says_why_and_fails(feed, caplog):
     assert "does not exist" in caplog.text and not feed.output_dir.exists()
 
 
+def test_a_load_with_an_unreadable_file_loads_the_rest_and_fails(feed, caplog):
+    feed.land("mislabelled.csv.gz", line(product_id=1))
+    feed.land("sound.csv", line(product_id=2))
+    assert command(feed, "load") == 1
+    assert "mislabelled.csv.gz" in caplog.messages[-1] and feed.shown() == [("2024-03-01", 2)]
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory):
     feed = Feed(spark, tmp_path_factory.mktemp("loaded"))
@@ -78,9 +96,12 @@ def loaded(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_each_report_runs_on_a_live_table(loaded, tmp_path, name):
+def test_each_report_stores_its_answer_about_a_live_table(spark, loaded, tmp_path, name):
     assert command(loaded, "report", name, "--run-day", "2024-03-03", "--to", tmp_path / "out") == 0
-    assert list(tmp_path.glob("out/*.parquet"))
+    events = enrich(events_frame(spark, [event("2024-03-01"), event("2024-03-02", "purchase")]))
+    shown = events.select(loaded.table.traced().columns)
+    expected = REPORTS[name](shown, "Asia/Seoul", date(2024, 3, 3))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected)
 
 
 def test_answers_are_printed_also_in_a_session_that_never_saw_the_table(spark, loaded, capsys):

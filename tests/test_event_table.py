@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import dataclasses
 import shutil
 from datetime import datetime, timedelta, timezone
 
@@ -11,7 +10,7 @@ from pyspark.sql.types import LongType
 from daylake import EventTable, TableMismatchError
 from daylake.plans.recovery import register_all_days
 from daylake.schema import EVENT_COLUMNS
-from daylake.sources.catalog import list_tables
+from daylake.sources.catalog import ExternalTable, list_tables
 from tests.builders import event, events_frame, settings
 from tests.compare import assert_same_rows
 
@@ -128,13 +127,12 @@ def test_writing_without_a_claim_is_refused(spark, feed):
 
 
 def test_a_table_for_hive_uses_only_types_and_syntax_that_hive_has(spark, feed):
-    with pytest.raises(ValueError, match="UTC"):
-        EventTable(spark, str(feed.output_dir), feed.name, hive=True)
+    table = feed.table = EventTable(spark, str(feed.output_dir), hive=True)
+    feed.fill(EVENTS[1])
     with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
-        feed.table = EventTable(spark, str(feed.output_dir), feed.name, hive=True)
-        feed.fill(EVENTS[1])
-        shown = feed.table.rows().selectExpr("typeof(event_time_kst)", "string(event_time_kst)")
+        shown = table.rows().selectExpr("typeof(event_time_kst)", "string(event_time_kst)")
         assert_same_rows(shown, [("timestamp", "2024-03-02 00:00:00")])
-    statement = dataclasses.replace(feed.table.catalog, hive_format=True).create_statement()
+    entry = ExternalTable(feed.name, table.folder, table.shown, table.stored_keys, hive_format=True)
+    statement = entry.create_statement()
     assert "TIMESTAMP) PARTITIONED BY (partition_key STRING) STORED AS PARQUET" in statement
     spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)

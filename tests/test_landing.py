@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from daylake import LandingFolder
-from tests.builders import HEADER, line, settings
+from tests.builders import HEADER, final_plan, line, settings
 from tests.compare import assert_same_rows
 
 LOADABLE = ["a.csv", "b c.csv", "x[1].csv", "p%20q+r.csv", "{a,b}*.csv", "주문.csv", "xcsv", "U.CSV"]
@@ -61,3 +61,21 @@ def test_a_file_split_over_tasks_loses_only_its_header(spark, feed):
         assert records.rdd.getNumPartitions() > 10
         assert_same_rows(records.select("product_id"), [(n,) for n in range(500)])
         assert_same_rows(feed.landing.first_lines(), [("big.csv", HEADER)])
+
+
+def test_each_file_of_a_task_loses_just_its_first_line_without_a_shuffle(spark, feed):
+    for number, header in enumerate(["", "\t", "  ", line(), HEADER] * 4):
+        feed.land(f"{number}.csv", *[line()] * number, header=header)
+    few = {"spark.sql.execution.arrow.maxRecordsPerBatch": 3, "spark.sql.files.minPartitionNum": 2}
+    with settings(spark, few):
+        names = feed.landing.records().select("source_file")
+        assert "Exchange" not in final_plan(names) and names.rdd.getNumPartitions() < 20
+        assert_same_rows(names, [(f"{n}.csv",) for n in range(20) for _ in range(n)])
+
+
+def test_a_folder_is_listed_in_pages_and_only_one_level_deep(mixed, monkeypatch):
+    monkeypatch.setattr("daylake.sources.storage.LISTING_PAGE", 4)
+    for name in ("again", "and again"):
+        (mixed.landing_dir / "output" / name).symlink_to(mixed.landing_dir / "output")
+    assert max(map(len, mixed.landing.folder.listing())) == 4
+    assert_same_rows(mixed.landing.files().select("source_file"), [(name,) for name in LOADABLE])

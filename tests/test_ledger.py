@@ -66,6 +66,21 @@ def test_markers_on_disk_are_dated_by_their_files(feed):
     assert_same_rows(feed.ledger.dated_markers(), [("a.csv.check", EARLY)])
 
 
+def test_many_markers_are_listed_again_only_when_their_folder_changes(feed, monkeypatch):
+    def markers():
+        return sorted(name for (name,) in feed.ledger.markers().collect())
+
+    monkeypatch.setattr("daylake.sources.storage.LISTING_PAGE", 3)
+    feed.mark(*"abcd")
+    (feed.state_dir / "_ledger").mkdir()
+    assert markers() == [*"abcd"]
+    with monkeypatch.context() as patch:
+        patch.delattr("daylake.sources.storage.Location.listing")
+        assert markers() == [*"abcd"]
+    feed.mark("e")
+    assert markers() == [*"abcde"]
+
+
 def test_compaction_keeps_every_row_even_if_an_earlier_one_was_stopped(spark, feed, monkeypatch):
     def stop(*_):
         raise Stop

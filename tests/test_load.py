@@ -1,14 +1,20 @@
 from __future__ import annotations
 
 import dataclasses
+import gzip
+import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
-from daylake import ClaimError, EventTable, load_events, load_to_folder
+from daylake import ClaimError, EventTable, UnreadableFilesError, load_events, load_to_folder
 from daylake.operators.enrich import enrich
 from daylake.plans.rezone import refile
-from tests.builders import Stop, line, settings
+from daylake.plans.screening import load_by_header, load_validated, quarantine_table
+from daylake.sources.hive import ScriptedHiveTable
+from daylake.streaming.ingest import run_load
+from tests.builders import HEADER, Stop, line, settings
 from tests.compare import assert_same_rows
 
 FIRST = [line("01 10:00:00", product_id=1), line("01 20:00:00", product_id=2), line("junk")]
@@ -22,6 +28,18 @@ def load(feed, **options):
     return load_events(feed.spark, *folders, feed.name, **options)
 
 
+def aside(feed):
+    return quarantine_table(feed.spark, str(feed.root / "aside"))
+
+
+LOADS = {
+    "plain": lambda feed: feed.job(files_per_batch=4).run(),
+    "validated": lambda feed: load_validated(feed.job(), aside(feed)),
+    "by header": lambda feed: load_by_header(feed.job(), aside(feed)),
+    "stream": lambda feed: run_load(feed.job(), str(feed.root / "checkpoint")),
+}
+
+
 def test_an_empty_landing_folder_still_gives_a_table(feed):
     assert load(feed) == []
     assert feed.shown() == []
@@ -69,9 +87,10 @@ def test_another_zone_gives_other_days(feed):
     assert feed.shown() == [("2024-02-29", 1)]
 
 
-def test_a_file_with_only_a_header_is_committed(feed):
+@pytest.mark.parametrize("way", ["plain", "stream"])
+def test_a_file_with_only_a_header_is_committed(feed, way):
     feed.land("a.csv")
-    load(feed)
+    LOADS[way](feed)
     assert feed.history() == [("a.csv", 1, "committed"), ("a.csv", 1, "started")]
 
 
@@ -115,7 +134,7 @@ def test_a_folder_from_a_loader_with_markers_and_no_source_column_is_taken_over(
         old = enrich(feed.landing.records()).drop("source_file")
         old = old.withColumn("event_time_kst", old.event_time_kst.cast("timestamp"))
         old.write.parquet(str(feed.output_dir), partitionBy="partition_key")
-        feed.table = EventTable(spark, str(feed.output_dir), feed.name, hive=True)
+        feed.table = EventTable(spark, str(feed.output_dir), hive=True)
         feed.land("second.csv", *SECOND)
         with pytest.raises(Stop):
             feed.job(stop_after="published").run()
@@ -158,3 +177,97 @@ def test_an_overlapping_run_is_refused_at_every_step(feed):
     dataclasses.replace(feed.job(), on_step=overlap).run()
     assert feed.history() == [("first.csv", 1, "committed"), ("first.csv", 1, "started")]
     assert_same_rows(feed.shown(), FIRST_ROWS)
+
+
+@pytest.mark.parametrize("way", LOADS)
+def test_no_load_loses_a_record_to_a_blank_header_a_tab_or_a_wide_line(spark, feed, way):
+    # These lines are damaged on purpose for the test.
+    wide = line(product_id=2, brand='"a,b"') + ',"x,y"' * 21_000
+    feed.land("blank.csv", line(product_id=1), header="")
+    feed.land("odd.csv", *["\t\t", wide, "  ", line(product_id=3)] * 2)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 60_000}):
+        LOADS[way](feed)
+    after_blank, whole = [("2024-03-01", 1)], [("2024-03-01", 3)] * 2
+    misshapen = [(None, None), ("2024-03-01", 2)] * 2
+    loaded, refused = {
+        "validated": (after_blank + whole, ["\t\t", wide] * 2),
+        "by header": (misshapen + whole, [""]),
+    }.get(way, (after_blank + misshapen + whole, []))
+    assert_same_rows(feed.shown(), loaded)
+    assert_same_rows(aside(feed).rows().select("raw_line"), [(text,) for text in refused])
+
+
+@pytest.mark.parametrize("way", LOADS)
+def test_unreadable_files_are_named_and_stay_due_while_the_others_load(feed, way):
+    # These deliveries are damaged on purpose for the test.
+    text = "\n".join([HEADER, *(line(product_id=n) for n in range(2_000))]).encode()
+    sound = gzip.compress(text)
+    damaged = {"a [1] %20.gz": text, "c.gz": sound[: len(sound) // 2], "d.gz": sound[:-3]}
+    for name, content in {**damaged, "e.gz": sound}.items():
+        (feed.landing_dir / name).write_bytes(content)
+    feed.land("b.csv", line())
+    for _ in range(2):
+        with pytest.raises(UnreadableFilesError, match="c.gz") as error:
+            LOADS[way](feed)
+        assert error.value.files == list(damaged)
+        counts = feed.table.traced().groupBy("source_file").count()
+        assert_same_rows(counts, [("b.csv", 1), ("e.gz", 2_000)])
+    assert [name for name, _, step in feed.history() if step == "committed"] == ["b.csv", "e.gz"]
+    for name in damaged:
+        (feed.landing_dir / name).write_bytes(sound)
+    LOADS[way](feed)
+    assert feed.table.rows().count() == 8_001 and feed.job().due().isEmpty()
+
+
+def test_a_retry_opens_no_data_file_from_before_the_stopped_load(feed):
+    feed.land("first.csv", line("2020-01-01"))
+    load(feed)
+    old = feed.output_dir / feed.files().pop()
+    content = old.read_bytes()
+    old.write_text("made unreadable for the test")
+    os.utime(old, (1e6, 1e6))
+    feed.land("second.csv", *SECOND)
+    for _ in range(2):
+        with pytest.raises(Stop):
+            feed.job(stop_after="published").run()
+    load(feed)
+    old.write_bytes(content)
+    feed.table.catalog.refresh()
+    assert_same_rows(feed.shown(), [("2020-01-01", 1), *SECOND_ROWS])
+
+
+def test_the_due_files_are_computed_once_however_many_batches_they_take(spark, feed):
+    for name in "abc":
+        feed.land(name, line())
+    seen, job = spark.sparkContext.accumulator(0), feed.job(files_per_batch=1)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    files = feed.landing.files()
+    assert len(job.run(lambda: job.due(files.mapInArrow(count, files.schema)))) == seen.value == 3
+
+
+def test_a_load_for_hive_needs_a_metastore_or_writes_a_script(spark, feed):
+    feed.land("a.csv", line("09 17:30:00"), line("junk"))
+    with pytest.raises(ValueError, match="no Hive support"):
+        load(feed, hive=True)
+    assert not feed.output_dir.exists() and not feed.state_dir.exists()
+    script = feed.root / "event.hql"
+    with settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+        load(feed, hive_script=str(script))
+    stored = pq.ParquetFile(feed.output_dir / min(feed.files()))
+    assert stored.schema.column(10).physical_type == "INT96"
+    assert str(stored.read()["event_time_kst"][0]) == "2024-03-10 02:30:00"
+    statements = script.read_text()
+    for statement in statements.splitlines():
+        spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+    for day in ("2024-03-10", "__HIVE_DEFAULT_PARTITION__"):
+        assert f"= '{day}') LOCATION 'file:{feed.output_dir}/partition_key={day}'" in statements
+    assert load(feed, hive_script=str(script)) == [] and script.read_text() == statements
+    table = ScriptedHiveTable(spark, str(feed.output_dir), feed.name, str(script))
+    with table.writing("a test"):
+        table.retire(["2024-03-10"])
+    assert "DROP IF EXISTS PARTITION (partition_key = '2024-03-10')" in script.read_text()

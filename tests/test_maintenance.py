@@ -1,19 +1,21 @@
 from __future__ import annotations
 
 import math
+import shutil
 from collections import Counter
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from daylake import EventTable
+from daylake import EventTable, LeftoverError
 from daylake.operators.enrich import enrich
 from daylake.plans import deletion
 from daylake.plans.compaction import compact
 from daylake.plans.merge import merge_events
+from daylake.plans.recovery import register_all_days
 from daylake.plans.rezone import refile, rezone
-from tests.builders import event, events_frame, frame, stopped_mid_overwrite
+from tests.builders import event, events_frame, frame, shuffled_rows, stopped_mid_overwrite
 from tests.compare import assert_same_rows
 
 
@@ -24,7 +26,8 @@ def any_size(request, monkeypatch):
         monkeypatch.setattr("daylake.sources.partitioned.REWRITE_BYTES", 0)
     if request.param == "many keys":
         monkeypatch.setattr("daylake.plans.deletion.BROADCAST_KEYS", 0)
-        monkeypatch.setattr("daylake.plans.merge.BROADCAST_KEYS", 0)
+        monkeypatch.setattr("daylake.sources.probing.FILTER_WORDS", 1)
+        monkeypatch.setattr("daylake.sources.probing._KEYS_PER_WORD", 1)
     return request.param
 
 
@@ -79,7 +82,8 @@ def test_deduplication_keeps_the_least_source_and_treats_nulls_as_equal(feed, an
     assert clean < feed.files()
 
 
-def test_erasure_leaves_no_copy_anywhere_and_reveals_no_hidden_day(spark, feed, any_size):
+@pytest.mark.usefixtures("any_size")
+def test_erasure_leaves_no_copy_anywhere_and_reveals_no_hidden_day(spark, feed):
     users = {"01": [7], "02": [7, 8, None], "03": [8], "04": [7, 8]}
     feed.fill(*(event(f"2024-03-{day}", user_id=user) for day in users for user in users[day]))
     feed.table.catalog.unregister(["2024-03-04"])
@@ -87,8 +91,8 @@ def test_erasure_leaves_no_copy_anywhere_and_reveals_no_hidden_day(spark, feed,
     requests = frame(spark, "user_id", [(7,), (7,), (None,), (2**32 + 8,)])
     with stopped_mid_overwrite(feed.output_dir):
         deletion.erase_users(feed.table, requests)
-    if any_size == "large days":
-        assert deletion.erase_users(feed.table, requests).count() == 2, "only the later days"
+    report = deletion.erase_users(feed.table, requests)
+    assert_same_rows(report, [("2024-03-01", 1, 1), ("2024-03-02", 1, 1), ("2024-03-04", 1, 1)])
     assert deletion.erase_users(feed.table, requests).isEmpty()
     on_disk = [pq.ParquetFile(path).read() for path in feed.output_dir.rglob("*.parquet")]
     left = Counter(user for rows in on_disk for user in rows["user_id"].to_pylist())
@@ -108,12 +112,56 @@ def test_expiry_retires_old_days_and_keeps_future_and_null_ones(feed):
     assert deletion.expire_days(feed.table, date(2024, 3, 25), keep_days=30) == set()
 
 
-def test_without_a_dispose_function_expired_folders_are_only_reported(spark, feed, caplog):
-    feed.table = EventTable(spark, str(feed.output_dir), feed.name)
-    feed.fill(event("2024-01-01"))
-    deletion.expire_days(feed.table, date(2024, 3, 25), keep_days=30)
-    assert feed.shown() == [] and len(feed.files()) == 1
-    assert "partition_key=2024-01-01" in caplog.text
+def test_portions_come_in_the_order_of_their_days(feed, monkeypatch):
+    monkeypatch.setattr("daylake.sources.partitioned.REWRITE_BYTES", 0)
+    days = [*(f"2024-03-0{n}" for n in range(1, 8)), None]
+    feed.fill(*map(event, days))
+    assert feed.table.portions({*days, "absent"}) == [[day] for day in days]
+
+
+def remove(error):
+    """Do what the error asks of the table's owner."""
+    for folder in error.value.folders:
+        shutil.rmtree(folder.removeprefix("file:"))
+
+
+@pytest.mark.parametrize("named", [True, False])
+def test_expiry_fails_while_folders_are_left_but_their_rows_never_return(spark, feed, named):
+    feed.table = EventTable(spark, str(feed.output_dir), feed.name if named else None)
+    feed.fill(event("2024-01-01"), event("2024-01-02"))
+    for expired in ({"2024-01-01", "2024-01-02"}, set()):
+        with pytest.raises(LeftoverError, match="partition_key=2024-01-01") as error:
+            deletion.expire_days(feed.table, date(2024, 3, 25), keep_days=30)
+        assert error.value.changed == expired
+        assert feed.shown() == [] and len(feed.files()) == 2
+    feed.keep_unused_folders()
+    assert register_all_days(feed.table) == set() and feed.shown() == []
+    feed.fill(event("2024-01-01", product_id=2), event("2024-03-25", product_id=3))
+    assert_same_rows(feed.shown(), [("2024-01-01", 2), ("2024-03-25", 3)])
+    with pytest.raises(LeftoverError) as error:
+        deletion.expire_days(feed.table, date(2024, 3, 25), keep_days=30)
+    remove(error)
+    assert deletion.expire_days(feed.table, date(2024, 3, 25), keep_days=30) == set()
+    feed.fill(event("2024-01-02", product_id=4))
+    assert_same_rows(feed.shown(), [("2024-01-02", 4), ("2024-03-25", 3)])
+
+
+def test_an_erasure_cannot_succeed_while_a_copy_remains(spark, feed):
+    feed.keep_unused_folders()
+    feed.fill(event(user_id=7), event("2024-03-05", user_id=7))
+    feed.fill(event(user_id=8))
+    with stopped_mid_overwrite(feed.output_dir):
+        compact(feed.table)
+    requests = frame(spark, "user_id", [(7,)])
+    for _ in range(2):
+        with pytest.raises(LeftoverError, match="_rewrites.*partition_key=2024-03-05") as error:
+            deletion.erase_users(feed.table, requests)
+    assert register_all_days(feed.table) == set()
+    remove(error)
+    report = deletion.erase_users(feed.table, requests)
+    assert_same_rows(report, [("2024-03-01", 1, 1), ("2024-03-05", 1, 1)])
+    (left,) = feed.output_dir.rglob("*.parquet")
+    assert pq.ParquetFile(left).read()["user_id"].to_pylist() == [8]
 
 
 @pytest.mark.usefixtures("any_size")
@@ -128,6 +176,14 @@ def test_a_merge_inserts_each_missing_event_once(spark, feed):
     assert before < feed.files()
 
 
+def test_a_merge_shuffles_no_held_row_without_a_candidate(spark, feed, monkeypatch):
+    monkeypatch.setattr("daylake.operators.joins.BROADCAST_KEYS", 0)
+    feed.fill(*(event(f"2024-03-0{1 + n % 2}", user_id=n) for n in range(5_000)))
+    offered = events_frame(spark, [event(f"2024-03-0{day}", user_id=0) for day in (1, 2)])
+    assert shuffled_rows(spark, lambda: merge_events(feed.table, offered)) < 20
+    assert feed.table.rows().count() == 5_001
+
+
 def test_a_rezoned_table_follows_daylight_saving_and_its_source(spark, feed):
     feed.fill(*map(event, ["10 06:59:59", "10 07:00:00", None]), event("09 04:00:00", user_id=9))
     before = feed.files()
@@ -152,7 +208,7 @@ def test_rezoning_refuses_an_unknown_zone_and_the_sources_own_folder(feed):
         rezone(feed.table, str(feed.output_dir), None, "UTC")
 
 
-def test_rows_loaded_with_the_wrong_zone_are_refiled_also_across_a_stop(spark, feed):
+def test_rows_loaded_with_the_wrong_zone_are_refiled_also_across_a_stop(spark, feed, any_size):
     right = [event("02 01:00:00"), event("09 01:00:00"), event("junk")]
     misfiled = [event("01 20:00:00"), event("01 20:00:00"), event("05 01:00:00"), event(None)]
     feed.fill(*right)
@@ -161,6 +217,8 @@ def test_rows_loaded_with_the_wrong_zone_are_refiled_also_across_a_stop(spark, f
         feed.table.append(enrich(events_frame(spark, misfiled), "UTC"))
     with stopped_mid_overwrite(feed.output_dir):
         refile(feed.table)
+    if any_size == "large days":
+        assert_same_rows(refile(feed.table), [("2024-03-05", "2024-03-05", 1)])
     assert refile(feed.table).isEmpty()
     stored = feed.table.stored()
     assert_same_rows(stored, enrich(events_frame(spark, right + misfiled)).select(stored.columns))

@@ -4,8 +4,11 @@ from datetime import date
 
 import pytest
 
+from daylake import UntracedRowsError
 from daylake.plans import recovery
-from tests.builders import event, frame, line, stopped_mid_overwrite
+from daylake.plans.adoption import adopt_rows
+from daylake.plans.export import Export
+from tests.builders import Stop, event, frame, line, stopped_mid_overwrite
 from tests.compare import assert_same_rows
 
 OTHERS = [("2024-03-02", 20), ("2024-03-05", 21), (None, 22)]
@@ -118,3 +121,86 @@ def test_only_the_days_of_unfinished_loads_are_registered(damaged):
     expected = [("2024-03-01", 1, False, 1), ("2024-03-02", 2, True, 3), (None, 1, True, 2)]
     assert_same_rows(report, expected)
     assert "2024-03-05" not in damaged.table.catalog.partitions()
+
+
+@pytest.mark.parametrize("large", [False, True])
+@pytest.mark.parametrize("name", ["recover", "reprocess"])
+def test_each_day_is_rewritten_once_however_many_batches_reach_it(feed, monkeypatch, name, large):
+    if large:
+        monkeypatch.setattr("daylake.sources.partitioned.REWRITE_BYTES", 0)
+        monkeypatch.setattr("daylake.operators.file_sets.LISTED_FILES", 0)
+        monkeypatch.setattr("daylake.operators.joins.BROADCAST_KEYS", 0)
+    days, rewritten, overwrite = ["2024-03-01", "2024-03-02"], [], feed.table._overwrite
+    feed.fill(*(event(day, source_file=source) for day in days for source in "abcdez"))
+    for source in "abcde":
+        feed.land(source, *(line(day, product_id=2) for day in days))
+    feed.ledger.record(feed.landing.files(), 1, "started")
+
+    def watch(rows):
+        rewritten.append(sorted(feed.table.keys_of(rows)))
+        overwrite(rows)
+
+    monkeypatch.setattr(feed.table, "_overwrite", watch)
+    if name == "recover":
+        recovery.recover(feed.job(files_per_batch=1))
+    else:
+        recovery.reprocess_days(feed.job(files_per_batch=1), *map(date.fromisoformat, days))
+    assert rewritten == ([[day] for day in days] if large else [days])
+    assert_same_rows(feed.shown(), [(day, product) for day in days for product in (1, *[2] * 5)])
+
+
+def test_rows_without_a_source_are_never_doubled_and_can_be_adopted(feed):
+    feed.fill_without_sources(event(product_id=1), event(product_id=9))
+    feed.land("a.csv", line(product_id=1))
+    feed.mark("a.csv.check")
+    feed.ledger.import_markers(feed.ledger.dated_markers())
+    before, day = (feed.files(), feed.history()), date(2024, 3, 1)
+    with pytest.raises(UntracedRowsError, match="a.csv has records on 2024-03-01"):
+        recovery.reload_files(feed.job())
+    with pytest.raises(UntracedRowsError):
+        recovery.reprocess_days(feed.job(), day, day)
+    assert feed.job().run() == [] and (feed.files(), feed.history()) == before
+    assert adopt_rows(feed.job()) == {"2024-03-01"}
+    feed.land("a.csv", line(product_id=2))
+    recovery.reload_files(feed.job())
+    assert_same_rows(feed.shown(), [("2024-03-01", 2), ("2024-03-01", 9)])
+
+
+def test_adoption_pairs_copies_one_to_one_also_across_a_stop(feed, monkeypatch):
+    monkeypatch.setattr("daylake.sources.partitioned.REWRITE_BYTES", 0)
+    monkeypatch.setattr("daylake.plans.adoption._COPIES_PER_PIECE", 2)
+    copies = [event()] * 3 + [event("junk", product_id=2)] * 5
+    feed.fill_without_sources(*copies, event("2024-03-09"))
+    with feed.table.writing("a loader that files rows under the wrong day"):
+        misfiled = feed.table.stored(["2024-03-01"]).limit(1).drop("partition_key")
+        feed.table.append(misfiled.selectExpr("*", "'20240302' AS partition_key"))
+    feed.land("b", *[line()] * 5, *[line("junk", product_id=2)] * 2)
+    feed.land("B", *[line()] * 3)
+    feed.land("A unmarked", line(), line("2024-03-09"))
+    feed.mark("b.check", "B")
+    before, untouched = feed.table.rows().collect(), files_on(feed, "2024-03-09")
+    with stopped_mid_overwrite(feed.output_dir):
+        adopt_rows(feed.job())
+    assert adopt_rows(feed.job(files_per_batch=1)) == {"20240302", None}
+    assert adopt_rows(feed.job()) == set()
+    sources = feed.table.stored().groupBy("product_id", "source_file").count()
+    assert_same_rows(sources, [(1, "B", 3), (1, "b", 1), (1, None, 1), (2, "b", 2), (2, None, 3)])
+    assert_same_rows(feed.table.rows(), before)
+    assert untouched < feed.files()
+
+
+def test_an_export_delivers_each_commit_once_also_across_a_stop(damaged, monkeypatch):
+    def stop(*_):
+        raise Stop
+
+    export = Export(damaged.table, str(damaged.root / "deliveries"))
+    note(damaged, "a.csv", 1, "committed")
+    note(damaged, "other.csv", 1, "started")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr("daylake.sources.storage.Location.rename", stop)
+        export.deliver(damaged.ledger.entries)
+    assert export.rows().isEmpty() and export.deliver(damaged.ledger.entries) == 1
+    recovery.reload_files(damaged.job())
+    assert [export.deliver(damaged.ledger.entries) for _ in range(2)] == [2, 3]
+    delivered = export.rows().select("run_no", "batch_id", "partition_key", "product_id")
+    assert_same_rows(delivered, [(1, 1, *row) for row in OLD] + [(2, 2, *row) for row in NEW])

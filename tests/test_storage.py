@@ -10,6 +10,7 @@ import pytest
 from daylake import ClaimError
 from daylake.functions.names import sql_text
 from daylake.sources.claims import Claim
+from daylake.sources.memo import Memo
 from daylake.sources.settings import scoped_setting
 from daylake.sources.storage import Location, Scratch, shared_folder
 from tests.builders import settings
@@ -51,6 +52,17 @@ def test_scratch_removes_nothing_that_it_did_not_make(spark, tmp_path):
     assert tmp_path.exists()
 
 
+def test_a_memo_survives_a_stop_in_the_middle_of_a_write(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+    memo = Memo(folder)
+    memo.update({"a": [1, None], "b": 2})
+    memo.update({"b": None, "c": 3})
+    (folder / "1.json").write_text('[3, {"cut short')
+    assert memo.facts() == {"a": [1, None], "c": 3}
+    memo.update({"a": 0})
+    assert Memo(folder).facts() == {"a": 0, "c": 3}
+
+
 def test_a_scoped_setting_is_undone_and_yields_to_the_user(spark):
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     with scoped_setting(spark, key, 3):
