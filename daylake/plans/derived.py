@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from daylake.functions.times import DEFAULT_ZONE, local_clock
 from daylake.functions.values import PURCHASE, is_type, revenue, valid_price
 from daylake.operators.enrich import timed, with_day
+from daylake.operators.file_sets import FileSet
+from daylake.plans.compaction import compact
 from daylake.schema import DAY, SOURCE
 from daylake.sources.catalog import Key
 from daylake.sources.partitioned import PartitionedTable
-from daylake.sources.storage import Scratch
+from daylake.sources.probing import Probe
+from daylake.sources.storage import Location, Scratch, escape_glob
 
+_GROUP = (DAY, "category_id")
+_TOTALS = ("n_events", "n_purchases", "revenue")
 _PRODUCT_ATTRIBUTES = {
     "category_id": "STRING",
     "category_code": "STRING",
@@ -27,9 +32,11 @@ _PRODUCT_ATTRIBUTES = {
 class DailySummary:
     """Events, distinct users, purchases and revenue per day and category.
 
-    Distinct users cannot be added up across loads. So each load appends two kinds of parts to a
-    narrow side table, per day and category: its users, and its totals for each file. The days that
-    it touched are summed again from there. A replayed file repeats its own parts, which count once.
+    Distinct users cannot be added up across loads. So a narrow side table keeps each file's parts
+    per day and category: its users, and in a row without a user its totals. Loads are numbered. One
+    appends only how its files' parts differ from before, with a weight of 1 or -1, so a replay adds
+    nothing and a corrected file takes its old version back. The summary is then moved on by the
+    users who came or went. Only the stored parts of those users and groups are shuffled.
     """
 
     def __init__(
@@ -48,42 +55,105 @@ class DailySummary:
             spark,
             f"{location}/parts",
             "source_file STRING, category_id STRING, user_id BIGINT, n_events BIGINT, "
-            "n_purchases BIGINT, revenue DOUBLE, partition_key STRING",
+            "n_purchases BIGINT, revenue DOUBLE, weight INT, load_no BIGINT, partition_key STRING",
         )
+        self._file_days = Location(spark, f"{location}/file-days")
 
     def add(self, events: DataFrame) -> set[Key]:
-        """Take in a load of whole source files, and return the days that were summed again."""
-        measures = {
-            "n_events": F.count("*"),
-            "n_purchases": F.count_if(is_type(PURCHASE)),
-            "revenue": revenue(),
-        }
-        by_file, by_user = ["day", "category_id", SOURCE], ["day", "category_id", "user_id"]
-        of_file = F.grouping("user_id") == 1
-        groups = with_day(events, self.zone).groupingSets([by_file, by_user], *by_file, "user_id")
-        parts = groups.agg(*(F.when(of_file, value).alias(n) for n, value in measures.items()))
-        with self.table.writing("a summary update"), self._parts.writing("a summary update"):
-            days = self._parts.append(parts.withColumnRenamed("day", DAY))
-            once = self._parts.stored(days).dropDuplicates([DAY, "category_id", SOURCE, "user_id"])
-            summary = once.groupBy(DAY, "category_id").agg(
-                F.count("user_id").alias("n_users"), *(F.sum(name).alias(name) for name in measures)
-            )
-            return self.table.overwrite(summary)
+        """Take in a load of whole source files, new or corrected, and return the days updated."""
+        table, purpose = self.table, "a summary update"
+        with (
+            table.writing(purpose),
+            self._parts.writing(purpose),
+            Scratch(table.spark, "summary") as scratch,
+        ):
+            parts = scratch.save(self._parts_of(events), "parts")
+            reached = scratch.save(parts.select(SOURCE, DAY).distinct(), "reached")
+            files = FileSet(reached.select(SOURCE).distinct())
+            old_days = self._swap_days(files, reached)
+            # Days stay open until the summary has caught up, so the next load makes up for a stop.
+            days = old_days.union(table.keys_of(reached), table.memo.get("open days", []))
+            load_no = table.memo.get("last load", 0) + 1
+            table.memo.update({"last load": load_no, "open days": list(days)})
+            changes = _difference(parts, files.own_rows(self._parts.stored(old_days)))
+            self._parts.append(changes.withColumn("load_no", F.lit(load_no)))
+            summary = self._catch_up(days, table.memo.get("summed up to", 0), scratch)
+            return table.replace(days, summary, facts={"summed up to": load_no, "open days": None})
 
     def rows(self) -> DataFrame:
         """The current summary."""
         return self.table.rows().select(DAY, *self.table.schema.fieldNames()[:-1])
 
+    def compact(self) -> set[Key]:
+        """Merge the small files of the parts, and drop the parts that were taken back."""
+        with self.table.writing("a compaction of the summary's parts"):
+            summed = F.col("load_no") <= self.table.memo.get("summed up to", 0)
+
+            def settle(parts: DataFrame) -> DataFrame:
+                net = _net(parts.where(summed)).withColumn("load_no", F.lit(0))
+                return net.unionByName(parts.where(~summed))
+
+            return compact(self._parts, condense=settle)
+
+    def _parts_of(self, events: DataFrame) -> DataFrame:
+        totals = zip(_TOTALS, (F.count("*"), F.count_if(is_type(PURCHASE)), revenue()), strict=True)
+        of_file, of_user = [*_GROUP, SOURCE], [*_GROUP, SOURCE, "user_id"]
+        dated = with_day(events, self.zone).withColumn(DAY, F.col("day").cast("string"))
+        parts = dated.groupingSets([of_file, of_user], *of_user).agg(
+            *(F.when(F.grouping("user_id") == 1, value).alias(name) for name, value in totals)
+        )
+        return parts.dropna(how="all", subset=["user_id", "n_events"])
+
+    def _swap_days(self, files: FileSet, reached: DataFrame) -> set[Key]:
+        """Note the days that the files have ``reached``, and return those of earlier versions."""
+        self._file_days.make_folder()
+        reader = self.table.spark.read.schema(reached.schema)
+        known = reader.parquet(escape_glob(self._file_days.path))
+        old_days = self.table.keys_of(files.own_rows(known))
+        reached.write.mode("append").parquet(self._file_days.path)
+        return old_days
+
+    def _catch_up(self, days: set[Key], summed_up_to: int, scratch: Scratch) -> DataFrame:
+        """The summary of ``days``, moved on by the parts of all later loads."""
+        later = self._parts.stored(days).where(F.col("load_no") > summed_up_to)
+        related = Probe(self._parts, later, F.xxhash64("category_id", "user_id"), scratch).rows()
+        weights = related.groupBy(*_GROUP, "user_id", *_TOTALS).agg(
+            F.expr(f"sum(if(load_no <= {summed_up_to}, weight, 0)) AS before"),
+            F.expr("sum(weight) AS after"),
+        )
+        changes = weights.groupBy(*_GROUP).agg(
+            F.expr("sum(int(after > 0) - int(before > 0)) FILTER (WHERE n_events IS NULL) n_users"),
+            *(F.expr(f"sum(after * {name}) AS new_{name}") for name in _TOTALS),
+        )
+        both = self.table.stored(days).unionByName(changes, allowMissingColumns=True)
+        summary = both.groupBy(*_GROUP).agg(
+            F.expr("zeroifnull(sum(n_users)) AS n_users"),
+            *(F.expr(f"coalesce(max(new_{name}), max({name}), 0) AS {name}") for name in _TOTALS),
+        )
+        return summary.where("n_events <> 0 OR n_users <> 0")
+
+
+def _net(parts: DataFrame) -> DataFrame:
+    """The parts whose weights don't cancel out, each once."""
+    same = parts.groupBy(*_GROUP, SOURCE, "user_id", *_TOTALS)
+    return same.agg(F.sum("weight").alias("weight")).where("weight <> 0")
+
+
+def _difference(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The weighted parts that turn ``old`` ones into ``new`` ones."""
+    taken_back = old.withColumn("weight", -F.col("weight")).drop("load_no")
+    return _net(new.withColumn("weight", F.lit(1)).unionByName(taken_back))
+
 
 class ProductCatalog:
     """Each product's latest known category, brand and valid price, and when it was seen.
 
     Every attribute is stored with the instant that it was seen at, so a late row cannot overwrite a
-    newer value and earlier loads are never read again. Within a second the greatest value wins.
+    newer value. Within a second the greatest value wins. That merge can be done in any order and
+    more than once, so a load only appends one row per product, and these are merged when read.
 
     Args:
-        buckets: The number of partitions, of which a load rewrites those that it has products in.
-            It must stay the same for the life of the table.
+        buckets: The number of partitions, which must stay the same for the life of the table.
     """
 
     def __init__(
@@ -104,7 +174,7 @@ class ProductCatalog:
         )
 
     def add(self, events: DataFrame) -> None:
-        """Merge a load of events into the table."""
+        """Merge a load of events into the table, without reading or rewriting any of it."""
         dated = [
             f"if({name} IS NULL, NULL, struct(instant, {name} AS value)) AS {name}"
             for name in _PRODUCT_ATTRIBUTES
@@ -115,21 +185,22 @@ class ProductCatalog:
             "instant AS first_instant",
             "instant AS last_instant",
         )
-        table = self.table
-        with Scratch(table.spark, "products") as scratch, table.writing("a product update"):
-            news = scratch.save(self._latest(sightings), "news")
-            buckets = table.keys_of(news)
-            table.replace(buckets, self._latest(table.stored(buckets).unionByName(news)))
+        with self.table.writing("a product update"):
+            self.table.append(self._latest(sightings))
 
     def rows(self) -> DataFrame:
         """The current products."""
-        return self.table.rows().select(
+        return self._latest(self.table.rows()).select(
             "product_id",
             *(F.col(f"{name}.value").alias(name) for name in _PRODUCT_ATTRIBUTES),
             local_clock(F.col("first_instant"), self.zone).alias("first_seen"),
             local_clock(F.col("last_instant"), self.zone).alias("last_seen"),
         )
 
+    def compact(self) -> set[Key]:
+        """Merge the small files of fragmented buckets, leaving one row for each product."""
+        return compact(self.table, condense=self._latest)
+
     def _latest(self, sightings: DataFrame) -> DataFrame:
         return sightings.groupBy("product_id").agg(
             *(F.max(name).alias(name) for name in _PRODUCT_ATTRIBUTES),

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from daylake.functions.times import DEFAULT_ZONE, HOUR_SECONDS, local_clock, local_date
 from daylake.functions.values import CART, PURCHASE, is_type
 from daylake.operators.enrich import timed
-from daylake.operators.joins import join_lookup
 from daylake.plans.compaction import compact
 from daylake.schema import DAY
 from daylake.sources.catalog import Key
 from daylake.sources.partitioned import PartitionedTable
-from daylake.streaming.runner import days_spanned, start, updating
+from daylake.sources.probing import Probe
+from daylake.streaming.runner import on_days_between, start, updating
 
 _PAIR = ("user_session", "product_id")
 _SCHEMA = (
@@ -52,7 +52,7 @@ class CartConversions:
         return start(needed, lambda batch, _batch_id: self.add(batch), checkpoint_dir, every)
 
     def add(self, events: DataFrame) -> None:
-        """Merge events into the table, reading only the days within ``window`` of them."""
+        """Merge events into the table, looking for each only on the days within ``window``."""
         instant = F.col("instant")
         moments = timed(events.where(is_type(CART, PURCHASE)), *_PAIR).selectExpr(
             "user_session",
@@ -64,9 +64,8 @@ class CartConversions:
         )
         with updating(self.table, "cart matching") as scratch:
             news = scratch.save(moments, "moments")
-            days = days_spanned(news, instant - self.window, instant + self.window, self.zone)
-            pairs = news.select(*_PAIR).distinct()
-            known = join_lookup(self.table.stored(days), pairs, _PAIR, "left_semi")
+            near = on_days_between(news, instant - self.window, instant + self.window, self.zone)
+            known = Probe(self.table, near, F.xxhash64(*_PAIR), scratch).rows()
             changes = self._changes(known.unionByName(news, allowMissingColumns=True))
             self.table.append(changes.withColumn(DAY, local_date(instant, self.zone)))
 

@@ -1,9 +1,9 @@
 """What the streaming jobs share: their source, and how they are started.
 
 No event is ever too late, so no watermark could bound Spark's own state. Jobs whose state would
-grow with the events keep it in their day-partitioned output table instead: each batch reads only
-the days near its own rows, and appends only what it changes. Spark may replay the last batch after
-a stop, so every job writes in a way that can be repeated.
+grow with the events keep it in their day-partitioned output table instead: a batch probes each
+day with just the keys of its rows near that day, shuffles only what it finds, and appends only what
+it changes. Spark may replay the last batch after a stop, so every job's writes can be repeated.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daylake.functions.times import local_date
+from daylake.schema import DAY
 from daylake.sources.landing import ANY_FILE_AGE
 from daylake.sources.partitioned import PartitionedTable
 from daylake.sources.settings import balanced_file_tasks
@@ -59,18 +61,9 @@ def updating(table: PartitionedTable, purpose: str) -> Iterator[Scratch]:
         yield scratch
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is used twice. Blocks that are lost with an executor are read again."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
-def days_spanned(rows: DataFrame, first: Column, last: Column, zone: str) -> set[str]:
-    """Every local day that lies between the instants ``first`` and ``last`` of some row."""
-    ranges = rows.select(local_date(first, zone), local_date(last, zone)).toDF("first", "last")
-    offsets = ranges.selectExpr("first", "explode(sequence(0, datediff(last, first))) AS days_on")
-    days = offsets.selectExpr("date_add(first, days_on) AS day")
-    return {row[0] for row in days.distinct().selectExpr("string(day)").collect()}
+def on_days_between(rows: DataFrame, first: Column, last: Column, zone: str) -> DataFrame:
+    """Each row once for every local day, as its ``partition_key``, between two of its instants."""
+    first_day, last_day = local_date(first, zone), local_date(last, zone)
+    offsets = F.explode(F.sequence(F.lit(0), F.datediff(last_day, first_day)))
+    day = F.date_add(first_day, F.col("days_on")).cast("string")
+    return rows.withColumn("days_on", offsets).withColumn(DAY, day).drop("days_on")

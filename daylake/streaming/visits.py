@@ -14,7 +14,8 @@ from daylake.plans.compaction import compact
 from daylake.schema import DAY
 from daylake.sources.catalog import Key
 from daylake.sources.partitioned import PartitionedTable
-from daylake.streaming.runner import days_spanned, start, updating
+from daylake.sources.probing import Probe
+from daylake.streaming.runner import on_days_between, start, updating
 
 _VISIT = ("user_id", "first_instant", "last_instant", "n_events", "n_purchases")
 _SCHEMA = (
@@ -33,7 +34,7 @@ class UserVisits:
 
     A visit is filed under the day that it starts on, unless it lasts over twelve hours, as those of
     shared accounts do; these few have a partition of their own. A batch therefore knows which
-    partitions can hold a visit that it touches, and reads no others.
+    partitions can hold a visit that one of its users touches, and looks for them nowhere else.
     """
 
     def __init__(
@@ -64,9 +65,11 @@ class UserVisits:
         with updating(self.table, "user visits") as scratch:
             spans = activity_spans(timed(events, "user_id"), self.gap).select(*_VISIT)
             spans = scratch.save(spans, "spans")
-            near = days_spanned(spans, first - self.gap - _LONG_SECONDS, last + self.gap, self.zone)
-            earlier = self.table.stored(near | {_LONG_PARTITION}).where(f"batch_id < {batch_id}")
-            before = _standing(earlier.join(spans, "user_id", "left_semi")).select(*_VISIT)
+            reach = first - self.gap - _LONG_SECONDS, last + self.gap
+            near = on_days_between(spans, *reach, self.zone)
+            near = near.union(spans.withColumn(DAY, F.lit(_LONG_PARTITION)))
+            found = Probe(self.table, near, F.expr("xxhash64(bigint(user_id))"), scratch).rows()
+            before = _standing(found.where(f"batch_id < {batch_id}")).select(*_VISIT)
             after = merge_spans(before.union(spans), self.gap)
             changes = count_copies(before, after, _VISIT).where("old_copies <> new_copies")
             is_long = last - first > _LONG_SECONDS

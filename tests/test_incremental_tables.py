@@ -25,6 +25,8 @@ from tests.builders import (
     event,
     events_frame,
     line,
+    settings,
+    shuffled_rows,
     stopped_mid_append,
     stopped_mid_overwrite,
 )
@@ -97,6 +99,25 @@ def test_the_daily_summary_equals_one_summary_of_all_rows(spark, tmp_path, rows,
     assert before < data_files(tmp_path / "summary")
 
 
+@pytest.mark.parametrize("stopped", [stopped_mid_append, stopped_mid_overwrite])
+def test_a_corrected_file_takes_its_old_version_out_of_the_summary(spark, tmp_path, stopped):
+    def version(*events):
+        return events_frame(spark, list(events))
+
+    summary = DailySummary(spark, str(tmp_path))
+    old = [event(user_id=n, kind="purchase", price=2e9 + 0.1) for n in range(1, 9)]
+    summary.add(version(*old, event("2024-03-05"), event(user_id=2, source_file="b")))
+    corrected = version(event(user_id=1), event(None, user_id=None))
+    with stopped(tmp_path / "summary"):
+        summary.add(corrected)
+    summary.add(version(event("2024-03-09", source_file="c")))
+    others = [(None, "0041", 1, 0, 0, 0.0), ("2024-03-09", "0041", 1, 1, 0, 0.0)]
+    for _ in range(2):
+        summary.add(corrected)
+        assert_same_rows(summary.rows(), [("2024-03-01", "0041", 2, 2, 0, 0.0), *others])
+        summary.compact()
+
+
 def test_the_product_catalog_keeps_each_latest_value(spark, tmp_path, rows, loads):
     products = ProductCatalog(spark, str(tmp_path))
     for load in [*loads, loads[0]]:
@@ -109,6 +130,24 @@ def test_the_product_catalog_keeps_each_latest_value(spark, tmp_path, rows, load
         latest = [max(pairs)[1] if pairs else None for pairs in dated]
         expected.append((product, *latest, min(times), max(times)))
     assert_same_rows(products.rows(), expected)
+    shrink(products)
+    before = data_files(tmp_path)
+    products.add(events_frame(spark, [event(product_id=n) for n in range(100)]))
+    assert before < data_files(tmp_path)
+
+
+@pytest.mark.parametrize("kind", [DailySummary, ProductCatalog, UserVisits, CartConversions])
+def test_a_few_late_rows_shuffle_no_unrelated_state(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path))
+
+    def add(n_rows, time, batch_id):
+        events = [event(time, "cart", user_id=n, product_id=n) for n in range(n_rows)]
+        load = events_frame(spark, [row | {"source_file": time} for row in events])
+        table.add(load, *[batch_id] * (kind is UserVisits))
+
+    add(5_000, "01 01:00:00", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert shuffled_rows(spark, lambda: add(3, "01 01:10:00", 1)) < 100
 
 
 def test_streamed_hourly_totals_equal_batch_totals(spark, tmp_path, rows, loads):
