@@ -100,7 +100,9 @@ class QualityModel:
             average = shares @ vectors
             error = _softmax(output @ average + bias)
             error[labels[turn]] -= 1
-            vectors -= np.outer(shares, rate * _EMBEDDING_RATE * error @ output)
+            # A short text has few, heavy features, for which the usual step would overshoot.
+            step = min(rate * _EMBEDDING_RATE, 1 / (shares @ shares * np.square(output).sum()))
+            vectors -= np.outer(shares, step * error @ output)
             embeddings[buckets] = vectors
             output -= rate * _OUTPUT_RATE * np.outer(error, average)
             bias -= rate * _OUTPUT_RATE * error
