@@ -37,6 +37,12 @@ def _fill(layout: str, random: Random) -> str:
     return "".join(random.choice(alphabets.get(sign, sign)) for sign in layout)
 
 
+def _in_other_letters(text: str, random: Random) -> str:
+    """A stand-in for an unknown language, so that a strange word alone doesn't look personal."""
+    letters = string.ascii_lowercase
+    return text.translate(str.maketrans(letters, "".join(random.sample(letters, len(letters)))))
+
+
 class Examples:
     """An endless, repeatable stream of pieces of labelled texts, with all kinds equally common."""
 
@@ -59,6 +65,8 @@ class Examples:
         text, found = self._cut(text, found, random.randrange(-length // 2, len(text)), length)
         if found:
             return text, found
+        if random.random() < 0.3:
+            text = _in_other_letters(text, random)
         harmless = random.random() < 0.4
         if harmless:
             value = _fill(random.choice(_HARMLESS_LAYOUTS), random)
