@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # The most keys, each a number or a file name, that a job broadcasts once it has counted them.
 BROADCAST_KEYS = 1_000_000
+_BROADCAST_BYTES = 32 << 20
 
 # No key with fewer rows than this is heavy.
 HEAVY_ROWS = 50_000
@@ -66,14 +67,24 @@ def join_lookup(
     return left.join(right, [_ROUTE, *keys], how).drop(_ROUTE)
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a stored table of numbers, digests and names measures small enough to broadcast."""
+    n_rows = lookup.count()
+    if n_rows > BROADCAST_KEYS:
+        return False
+    texts = [F.sum(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
+    text_bytes = sum(filter(None, lookup.agg(*texts).first())) if texts else 0
+    return n_rows * lookup._jdf.schema().defaultSize() + text_bytes <= _BROADCAST_BYTES
+
+
 def join_stored(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a stored ``lookup`` of narrow rows, one per key, which is cheap to count.
 
-    Up to :data:`BROADCAST_KEYS` keys it is broadcast, so ``rows`` are not shuffled at all. Beyond
-    that this is :func:`join_lookup` with the heavy keys salted.
+    While it :func:`is_small` it is broadcast, so ``rows`` are not shuffled at all. Beyond that this
+    is :func:`join_lookup` with the heavy keys salted.
     """
-    if lookup.count() <= BROADCAST_KEYS:
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_lookup(rows, lookup, keys, how, heavy_keys(rows, keys))

@@ -11,6 +11,8 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -27,6 +29,8 @@ LISTING_PAGE = 25_000
 # The file systems on which a folder's own time shows when a name was last added or taken away.
 _TIMED_FOLDERS = ("file:", "hdfs:")
 
+_made_in_scope: ContextVar[list[Scratch]] = ContextVar("made_in_scope")
+
 
 def report_unused(path: str) -> None:
     """The default :data:`Dispose`: leave the folder in place and tell its owner."""
@@ -189,6 +193,7 @@ class Scratch:
         self.folder.make_folder()
         if parent is None:
             self.folder._fs.deleteOnExit(self.folder._path)
+            _made_in_scope.get([]).append(self)
 
     def __enter__(self) -> Scratch:
         return self
@@ -217,10 +222,26 @@ class Scratch:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder that lasts for the application."""
+    """Compute ``rows`` once, into a table in the shared folder.
+
+    It lasts for the application, or for the :func:`scratch_scope` that it is made in.
+    """
     return Scratch(rows.sparkSession, label).save(rows, "rows")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what a block put into the shared folder when it ends. Store its results before."""
+    made: list[Scratch] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for scratch in made:
+            scratch.remove()
+
+
 class ExclusiveFile:
     """An empty file that at most one caller manages to create, and only this caller removes."""
 

@@ -12,7 +12,7 @@ from daylake.functions.names import sql_text
 from daylake.sources.claims import Claim
 from daylake.sources.memo import Memo
 from daylake.sources.settings import scoped_setting
-from daylake.sources.storage import Location, Scratch, shared_folder
+from daylake.sources.storage import Location, Scratch, materialize, scratch_scope, shared_folder
 from tests.builders import settings
 
 
@@ -36,6 +36,14 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert not scratch.folder.exists()
 
 
+def test_a_scope_removes_just_the_tables_that_were_made_in_it(spark):
+    before = materialize(spark.range(1), "before")
+    folders = set(shared_folder(spark).names())
+    with scratch_scope():
+        assert materialize(spark.range(2), "inside").count() == 2
+    assert set(shared_folder(spark).names()) == folders and before.count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
