@@ -48,7 +48,7 @@ def pair_products(events: DataFrame) -> DataFrame:
     Lift is how many times more often they meet than by chance. Baskets of any size count.
     """
     chosen = events.where(is_type(CART, PURCHASE)).select("user_session", "product_id")
-    members = materialize(chosen.dropna().distinct().toDF("basket", "item"), "baskets")
+    members = chosen.dropna().distinct().toDF("basket", "item")
     n_baskets = members.select(F.count_distinct("basket").cast("double")).scalar()
     lift = F.col("baskets_both") * n_baskets / F.expr("double(baskets_a) * baskets_b")
     pairs = repeated_pairs(members).withColumn("lift", lift)
