@@ -23,7 +23,8 @@ class Probe:
 
     The keys become Bloom filters that are broadcast to the scan. A filter holds a key together with
     its partition, so an old day is probed with its own few late keys only. Many keys are dealt by
-    partition into several filters, used one after the other, so each partition is read once.
+    partition into several filters, used one after the other, so each partition is read once. Only a
+    partition that alone gets many millions of keys lets a large share of its other rows through.
 
     Args:
         wanted: Rows with the table's partition key and whatever ``key_hash`` needs.
