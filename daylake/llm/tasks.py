@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import Context
 from pathlib import Path
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +39,26 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = Scratch(spark, "code").folder / "daylake-tasks.zip"
+    # Executors that join later fetch it too, so it is made outside of any scope.
+    target = Context().run(Scratch, spark, "code").folder / f"daylake-{uuid.uuid4().hex}.zip"
     target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(target.uri)
     _SHIPPED_TO.add(spark.sparkContext)
 
 
+def reach(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which a task's Python code opens what Spark calls ``uri``."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def can_reach(uri: str) -> bool:
+    try:
+        system, path = reach(uri)
+        return system.get_file_info(path).type != fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def _chunks(values: pa.Array) -> Iterator[slice]:
     """Runs of texts, or of lists of 64-bit numbers, that are worked on together."""
     if pa.types.is_list(values.type):

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 CLASHING = (
     *("digest", "kept", "keep_id", "count", "key", "bucket", "text_key", "fingerprint", "cell"),
     *("component_id", "score", "predicted", "label", "toxic", "lines", "licence", "spans", "found"),
-    *("overlaps", "tokens", "lot", "payload", "first_id", "block", "_row"),
+    *("overlaps", "tokens", "lot", "payload", "first_id", "block", "address", "name", "winner"),
+    "_metadata",
 )
 
 
