@@ -3,7 +3,7 @@
 What was accepted earlier lies in immutable snapshots. A new batch's digests are screened by each
 snapshot's binary fuse filters, and only the positives are looked up in its exact buckets. Copies
 within the batch are grouped apart from that. A digest only nominates: two rows are equal once their
-bytes were compared, and only nominated texts are ever shuffled.
+bytes were compared, for which each task shuffles one copy of each nominated text.
 """
 
 from __future__ import annotations
@@ -17,10 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.llm.corpus import keep_rows, read_corpus, text_bytes, union_all
+from daylake.llm.addresses import (
+    ADDRESS_TYPE,
+    address,
+    addressable,
+    drop_addresses,
+    is_addressable,
+    join_by_address,
+)
+from daylake.llm.corpus import read_corpus, text_bytes, union_all
 from daylake.llm.fuse_filter import FuseFilter
 from daylake.llm.tasks import map_chunks
 from daylake.operators.joins import heavy_keys, join_lookup, join_stored, shuffle_partitions
+from daylake.sources.frames import empty_frame
 from daylake.sources.storage import Scratch, escape_glob, materialize
 
 Digest = Callable[[Column], Column]
@@ -28,6 +37,7 @@ Digest = Callable[[Column], Column]
 # The most digests that one filter holds, and that are screened against it at once.
 BUCKET_KEYS = 1 << 20
 
+_ENTRIES = f"doc_id BIGINT, digest BINARY, address {ADDRESS_TYPE}"
 _FILTERS = "bucket INT, seed INT, segment_length INT, slots BINARY"
 
 
@@ -35,9 +45,9 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _digested(docs: DataFrame, digest: Digest) -> DataFrame:
-    text = text_bytes()
-    return docs.select("doc_id", text.alias("text"), digest(text).alias("digest"))
+def _with_texts(docs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Stored ``entries`` with the bytes of the ``text`` at their ``address`` in ``docs``."""
+    return join_by_address(docs.select(text_bytes().alias("text")), entries)
 
 
 def _bucket(n_buckets: int) -> Column:
@@ -65,33 +75,32 @@ def _screen_keys(probes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 class Snapshot:
-    """A table of documents that no longer changes, with the index that :meth:`write` stored.
+    """A Parquet table of documents that no longer changes or moves, and its stored index.
 
-    The index holds no text. Its buckets list each digest's ``doc_id``, and each has one filter.
+    The index holds no text. Its buckets lead from digests to rows, and each has one filter.
     """
 
-    def __init__(self, docs: DataFrame, index_dir: str, digest: Digest = sha256):
+    def __init__(self, docs: DataFrame, index_dir: str):
         spark, folder = docs.sparkSession, escape_glob(index_dir)
-        self._docs, self._digest = docs, digest
-        buckets = spark.read.schema("digest BINARY, doc_id BIGINT, bucket INT")
-        self._buckets = buckets.parquet(f"{folder}/buckets")
+        buckets = spark.read.schema(f"{_ENTRIES}, bucket INT")
+        self._docs, self._buckets = docs, buckets.parquet(f"{folder}/buckets")
         filters = spark.read.schema(f"{_FILTERS}, n_buckets INT").parquet(f"{folder}/filters")
         self._filters = filters.drop("n_buckets")
         self._n_buckets = filters.agg(F.max("n_buckets")).first()[0] or 1
 
     @classmethod
-    def write(
-        cls, docs: DataFrame, verdicts: DataFrame, index_dir: str, digest: Digest = sha256
-    ) -> Snapshot:
+    def write(cls, docs: DataFrame, verdicts: DataFrame, index_dir: str) -> Snapshot:
         """Index the ``docs`` that :func:`match_batch` kept, in a folder that must be new."""
-        entries = verdicts.where("kept").select("digest", F.col("doc_id").cast("long"))
+        if not is_addressable(docs):
+            raise ValueError("The documents of a snapshot must be read straight from Parquet")
+        entries = verdicts.where("kept").select(F.col("doc_id").cast("long"), "digest", "address")
         n_buckets = max(math.ceil(entries.count() / BUCKET_KEYS), shuffle_partitions(docs))
-        buckets = entries.distinct().select("*", _bucket(n_buckets)).repartition("bucket")
+        buckets = entries.select("*", _bucket(n_buckets)).repartition("bucket")
         buckets.write.partitionBy("bucket").parquet(f"{index_dir}/buckets")
         keys = buckets.groupBy("bucket").agg(F.collect_list(F.xxhash64("digest")).alias("keys"))
         filters = map_chunks(keys, _build_filters, "keys", _FILTERS)
         filters.withColumn("n_buckets", F.lit(n_buckets)).write.parquet(f"{index_dir}/filters")
-        return cls(docs, index_dir, digest)
+        return cls(docs, index_dir)
 
     def screen(self, digests: DataFrame) -> DataFrame:
         """Those of the stored, distinct ``digests`` that the filters let pass."""
@@ -105,57 +114,81 @@ class Snapshot:
         return join_stored(keyed, materialize(passed, "passed"), ["key"], "left_semi").drop("key")
 
     def holders(self, digests: DataFrame) -> DataFrame:
-        """``doc_id``, ``text`` and ``digest`` of the indexed documents with one of the ``digests``.
+        """The entries of the index that have one of the ``digests``, each with its ``text``.
 
         Only the buckets of positives are read, and no text unless one of them is really there.
         """
         positives = self.screen(digests).select("digest", _bucket(self._n_buckets))
         positives = materialize(positives, "positives")
         touched = positives.agg(F.array_join(F.collect_set("bucket").cast("array<string>"), ","))
-        buckets = self._buckets.where(f"bucket IN ({touched.first()[0] or 'NULL'})")
+        buckets = self._buckets.where(f"bucket IN ({touched.first()[0] or 'NULL'})").drop("bucket")
         entries = join_stored(buckets, positives.select("digest"), ["digest"], "left_semi")
-        entry = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "digest").alias("entry")
-        entries = materialize(entries.select(entry), "entries")
-        rows = _digested(self._docs, self._digest)
-        if entries.isEmpty():
-            return rows.limit(0)
-        return join_stored(rows.select("*", entry), entries, ["entry"], "left_semi").drop("entry")
+        entries = materialize(entries, "entries")
+        if not (n_entries := entries.count()):
+            return entries.withColumn("text", F.lit(b""))
+        held = materialize(_with_texts(self._docs, entries), "held")
+        if held.count() != n_entries:
+            raise ValueError("The files of a snapshot have changed or moved since it was indexed")
+        return held
 
 
 def match_batch(
     batch: DataFrame, snapshots: Sequence[Snapshot] = (), digest: Digest = sha256
 ) -> DataFrame:
-    """Per row of ``batch``: ``doc_id``, ``digest``, ``keep_id`` and whether it is ``kept``.
+    """Per row of ``batch``: ``doc_id``, ``digest``, ``address``, ``keep_id`` and ``kept``.
 
-    A text that a snapshot holds stays there, under that document's id. Of a new text, the row with
-    the largest id stays; a null id is the smallest. Rows that repeat both id and text share one
-    verdict. ``digest`` maps bytes to bytes and must be the one that the snapshots were made with.
+    A text that a snapshot holds stays there, under that document's id. Of a new text, one row with
+    the largest id is kept; a null id is the smallest. ``digest`` maps bytes to bytes and must be
+    the one that the snapshots were made with.
     """
-    rows = _digested(batch, digest)
-    digests = materialize(rows.drop("text"), "digests")
-    groups = materialize(digests.groupBy("digest").count(), "groups")
-    held = union_all([rows.limit(0), *(snapshot.holders(groups) for snapshot in snapshots)])
-    held = materialize(held, "held") if snapshots else held
+    batch = addressable(batch.select("doc_id", "text"))
+    entries = batch.select("doc_id", digest(text_bytes()).alias("digest"), address(batch))
+    entries = materialize(entries, "digests")
+    groups = materialize(entries.groupBy("digest").count(), "groups")
+    nothing = empty_frame(batch.sparkSession, f"{_ENTRIES}, text BINARY")
+    held = union_all([nothing, *(snapshot.holders(groups) for snapshot in snapshots)])
     suspects = groups.where("count > 1").select("digest").union(held.select("digest"))
     suspects = materialize(suspects.distinct(), "suspects")
-    alone = join_stored(digests, suspects, ["digest"], "left_anti").selectExpr(
-        "doc_id", "digest", "doc_id AS keep_id", "true AS kept"
+    alone = join_stored(entries, suspects, ["digest"], "left_anti").select("*", _standing(False))
+    verdicts = alone.unionByName(_compare_bytes(batch, _among(entries, suspects), held)).selectExpr(
+        *entries.columns,
+        "winner.doc_id AS keep_id",
+        "NOT winner.old AND winner.address = address AS kept",
     )
-    nominated = materialize(join_stored(rows, suspects, ["digest"], "left_semi"), "nominated")
-    return materialize(alone.unionByName(_compare_bytes(nominated, held)), "verdicts")
+    return materialize(verdicts, "verdicts")
 
 
-def _compare_bytes(nominated: DataFrame, held: DataFrame) -> DataFrame:
-    """The verdicts of the rows that share a digest with another row or with a ``held`` document."""
-    both = nominated.selectExpr("*", "false old").unionByName(held.selectExpr("*", "true old"))
-    winners = both.groupBy("digest", "text").agg(
-        F.expr("if(any(old), max(doc_id) FILTER (WHERE old), max(doc_id)) AS keep_id"),
-        F.expr("any(old) AS known"),
-    )
-    heavy = heavy_keys(nominated, ["digest"])
-    return join_lookup(nominated, winners, ["digest", "text"], heavy=heavy).selectExpr(
-        "doc_id", "digest", "keep_id", "NOT known AND doc_id <=> keep_id AS kept"
-    )
+def _among(entries: DataFrame, digests: DataFrame) -> DataFrame:
+    return materialize(join_stored(entries, digests, ["digest"], "left_semi"), "nominees")
+
+
+def _standing(old: bool) -> Column:
+    """What orders the rows of one text: the greatest is its ``winner``."""
+    return F.struct(F.lit(old).alias("old"), "doc_id", "address").alias("winner")
+
+
+def _compare_bytes(batch: DataFrame, nominees: DataFrame, held: DataFrame) -> DataFrame:
+    """Each of the ``nominees`` with the ``winner`` among all rows that have the same bytes.
+
+    Where a digest proves to stand for one text, it leads to the winner by itself. Only the rows of
+    a digest that several texts share are joined on their bytes.
+    """
+
+    def winners(rows: DataFrame) -> DataFrame:
+        both = rows.select("*", _standing(False)).unionByName(held.select("*", _standing(True)))
+        return both.groupBy("digest", "text").agg(F.max("winner").alias("winner"))
+
+    per_digest = winners(_with_texts(batch, nominees)).groupBy("digest")
+    per_digest = per_digest.agg(F.max("winner").alias("winner"), F.count("*").alias("n_texts"))
+    per_digest = materialize(per_digest, "winners")
+    settled = join_stored(nominees, per_digest.where("n_texts = 1").drop("n_texts"), ["digest"])
+    collisions = per_digest.where("n_texts > 1").select("digest")
+    if collisions.isEmpty():
+        return settled
+    colliding = _among(nominees, collisions)
+    rows, heavy = _with_texts(batch, colliding), heavy_keys(colliding, ["digest"])
+    compared = join_lookup(rows, winners(rows), ["digest", "text"], heavy=heavy)
+    return settled.unionByName(compared.drop("text"))
 
 
 def _batches(docs: DataFrame, n_batches: int) -> list[DataFrame]:
@@ -176,7 +209,7 @@ def _match_in_batches(docs: DataFrame, n_batches: int, digest: Digest) -> DataFr
     snapshots, verdicts = [], []
     for number, batch in enumerate(earlier):
         verdicts.append(match_batch(batch, snapshots, digest))
-        snapshots.append(Snapshot.write(batch, verdicts[-1], scratch.path(str(number)), digest))
+        snapshots.append(Snapshot.write(batch, verdicts[-1], scratch.path(str(number))))
     return union_all([*verdicts, match_batch(last, snapshots, digest)])
 
 
@@ -186,9 +219,9 @@ def find_copies(docs: DataFrame, n_batches: int = 2, digest: Digest = sha256) ->
     Of rows with identical texts, the one with the largest id stays. The table is taken in
     ``n_batches`` ranges of falling ids, each of which becomes a snapshot for the later ones; their
     number changes no result. A null text equals an empty one and a null id is the smallest. Rows
-    that repeat both id and text count each time and share one verdict.
+    that repeat both id and text count each time, and at most one of them is kept.
     """
-    verdicts = _match_in_batches(docs, n_batches, digest)
+    verdicts = _match_in_batches(addressable(docs.select("doc_id", "text")), n_batches, digest)
     verdicts = verdicts.withColumn("group", F.struct("digest", "keep_id"))
     sizes = materialize(verdicts.groupBy("group").count().where("count > 1"), "sizes")
     return join_stored(verdicts, sizes, ["group"], "left").selectExpr(
@@ -198,8 +231,8 @@ def find_copies(docs: DataFrame, n_batches: int = 2, digest: Digest = sha256) ->
 
 def remove_copies(docs: DataFrame, n_batches: int = 2) -> DataFrame:
     """Exactly one row of ``docs`` per distinct text, as :func:`find_copies` chooses it."""
-    verdicts = _match_in_batches(docs, n_batches, sha256).withColumnRenamed("digest", "text_key")
-    return keep_rows(docs, verdicts, sha256(text_bytes()))
+    docs = addressable(docs)
+    return drop_addresses(docs, _match_in_batches(docs, n_batches, sha256).where("NOT kept"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +244,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXACT_COPIES_SQL = """
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
-       doc_id IS NOT DISTINCT FROM max(doc_id) OVER copies AS kept,
+       row_number() OVER (copies ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
        sha256(coalesce(text, '')) AS text_sha256
 FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """

@@ -16,10 +16,11 @@ from tests.llm.corpus import ODD_ROWS, documents
 
 def plain_copies(rows):
     expected = []
-    for doc_id, text in rows:
+    for place, (doc_id, text) in enumerate(rows):
         group = [other for other, same in rows if (same or "") == (text or "")]
         keep_id = max((other for other in group if other is not None), default=None)
-        expected.append((doc_id, keep_id, len(group), doc_id == keep_id))
+        kept = doc_id == keep_id and rows.index((doc_id, text)) == place
+        expected.append((doc_id, keep_id, len(group), kept))
     return expected
 
 
@@ -62,7 +63,10 @@ def test_a_stored_snapshot_screens_later_batches_and_is_read_only_for_positives(
     snapshots = [Snapshot(old, f"{tmp_path}/index")]
     batch = documents(spark, [(500, "old 3"), (501, "old 3"), (9, "old 4"), (1, "a"), (2, "a")])
     expected = [(500, 7, False), (501, 7, False), (9, 9, False), (1, 2, False), (2, 2, True)]
-    assert_same_rows(match_batch(batch, snapshots).drop("digest"), expected)
+    assert_same_rows(match_batch(batch, snapshots).drop("digest", "address"), expected)
+    old.write.parquet(f"{tmp_path}/moved")
+    with pytest.raises(ValueError, match="changed or moved"):
+        match_batch(batch, [Snapshot(spark.read.parquet(f"{tmp_path}/moved"), f"{tmp_path}/index")])
     for file in (tmp_path / "docs").glob("*.parquet"):
         file.write_text("made unreadable for the test")
     unseen = documents(spark, [(n, f"new {n}") for n in range(300)])
