@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.operators.joins import join_stored
 from daylake.sources.storage import Location, escape_glob, materialize
 
 _ROW_GROUP_BYTES = 128 << 20
@@ -21,12 +20,12 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
-def spread(docs: DataFrame) -> DataFrame:
-    """``docs`` dealt out to all cores if they are one small file, which one task would read."""
-    spark, files = docs.sparkSession, docs.inputFiles()
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """``rows`` dealt out to all cores if their source is one small file, which one task reads."""
+    spark, files = rows.sparkSession, (rows if source is None else source)._jdf.inputFiles()
     if len(files) == 1 and Location.from_uri(spark, files[0]).size() <= _ROW_GROUP_BYTES:
-        return docs.repartition(spark.sparkContext.defaultParallelism)
-    return docs
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -68,23 +67,3 @@ def training_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     lots = rows.sparkSession.createDataFrame(pa.table({"lot": pa.array(chosen, pa.string())}))
     sample = drawn.join(F.broadcast(lots), "lot", "left_semi").toArrow()
     return sample.sort_by("lot").drop_columns("lot")
-
-
-def keep_rows(docs: DataFrame, verdicts: DataFrame, text_key: Column) -> DataFrame:
-    """The rows of ``docs`` that are ``kept``, with all their columns, and repeated ones once.
-
-    ``verdicts`` has a row per row of ``docs``, which it names by ``doc_id`` and ``text_key``. So
-    rows that share an id, or have none, are still told apart. Only the exceptions are joined.
-    """
-    key = "_" * max(map(len, docs.columns)) + "row"
-    counted = verdicts.groupBy(F.struct("doc_id", "text_key").alias(key)).agg(
-        F.max("kept").alias("kept"), F.count("*").alias("n_rows")
-    )
-    exceptions = materialize(counted.where("NOT kept OR n_rows > 1"), "exceptions")
-    keyed = docs.withColumn(key, F.struct("doc_id", text_key.alias("text_key")))
-    kept = join_stored(keyed, exceptions.select(key), [key], "left_anti")
-    repeated = exceptions.where("kept").select(key)
-    if not repeated.isEmpty():
-        repeats = join_stored(keyed, repeated, [key], "left_semi")
-        kept = kept.unionByName(repeats.dropDuplicates([key]))
-    return kept.drop(key)

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from daylake.llm.corpus import keep_rows, read_corpus, spread, text_bytes, union_all
+from daylake.llm.addresses import address, addressable, drop_addresses
+from daylake.llm.corpus import read_corpus, spread, union_all
 from daylake.llm.gray_index import GrayIndex
 from daylake.llm.tasks import apply_to_bytes, map_chunks
 from daylake.operators.graphs import component_roots
@@ -114,12 +115,12 @@ def _link_cells(cells: pa.RecordBatch, max_distance: int) -> Iterator[pa.RecordB
 def link_fingerprints(
     rows: DataFrame, max_distance: int = MAX_DISTANCE, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
-    """Add ``component_id`` to stored rows that have a ``doc_id`` and a ``fingerprint``.
+    """Give stored rows of a ``fingerprint`` and a ``name`` the ``least`` name that they reach.
 
-    It is the least id reachable over links of at most ``max_distance`` differing bits.
+    Fingerprints are linked if they differ in at most ``max_distance`` bits. Null names don't count.
     """
     distinct = rows.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("least"), F.count("*").alias("n_rows")
+        F.min("name").alias("name"), F.count("*").alias("n_rows")
     )
     distinct = materialize(distinct, "distinct")
     cells = union_all(_cells(distinct, max_distance, cell_rows)).groupBy("cell")
@@ -127,28 +128,22 @@ def link_fingerprints(
     search = partial(_link_cells, max_distance=max_distance)
     links = map_chunks(cells, search, "members", "high BIGINT, low BIGINT")
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
-    named = join_stored(rows, _name_components(distinct, roots), ["fingerprint"], "left")
-    return named.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    named = join_stored(rows, _least_names(distinct, roots), ["fingerprint"], "left")
+    return named.withColumn("least", F.coalesce("least", "name"))
 
 
-def _name_components(distinct: DataFrame, roots: DataFrame) -> DataFrame:
-    """The ``component_id`` of each fingerprint whose component has more than one row."""
+def _least_names(distinct: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``least`` name of its component for each fingerprint that isn't alone with one row."""
     rooted = join_stored(distinct, roots, ["fingerprint"], "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    names = rooted.groupBy("root").agg(
-        F.min("least").alias("component_id"), F.sum("n_rows").alias("size")
-    )
+    names = rooted.groupBy("root").agg(F.min("name").alias("least"), F.sum("n_rows").alias("size"))
     names = materialize(names.where("size > 1").drop("size"), "names")
-    named = join_stored(rooted, names, ["root"]).select("fingerprint", "component_id")
-    return materialize(named, "named")
+    return materialize(join_stored(rooted, names, ["root"]).select("fingerprint", "least"), "named")
 
 
-def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    rows = spread(docs).select(
-        "doc_id",
-        F.xxhash64(text_bytes()).alias("text_key"),
-        fingerprint(docs.sparkSession, F.col("text"), shingle_words).alias("fingerprint"),
-    )
+def _components(docs: DataFrame, name: Column, shingle_words: int, max_distance: int) -> DataFrame:
+    bits = fingerprint(docs.sparkSession, F.col("text"), shingle_words).alias("fingerprint")
+    rows = spread(docs.select(name.alias("name"), "text")).select("name", bits)
     return link_fingerprints(materialize(rows, "fingerprints"), max_distance)
 
 
@@ -160,20 +155,18 @@ def find_near_copies(
     Texts without words share the fingerprint 0 and are linked like any others. Repeated rows appear
     each time. A null id never names a component, unless the component has no other.
     """
-    components = _components(docs, shingle_words, max_distance)
-    return components.select("doc_id", "fingerprint", "component_id")
+    components = _components(docs, F.col("doc_id"), shingle_words, max_distance)
+    return components.selectExpr("name AS doc_id", "fingerprint", "least AS component_id")
 
 
 def remove_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The row of ``docs`` with the least id of each component of :func:`find_near_copies`.
-
-    A repeated row stays once. Different texts that tie for that id all stay.
-    """
-    components = _components(docs, shingle_words, max_distance)
-    verdicts = components.withColumn("kept", F.expr("doc_id <=> component_id"))
-    return keep_rows(docs, verdicts, F.xxhash64(text_bytes()))
+    """Exactly one row of ``docs`` per component of :func:`find_near_copies`, with its least id."""
+    docs = addressable(docs)
+    name = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", address(docs))
+    components = _components(docs, name, shingle_words, max_distance)
+    return drop_addresses(docs, components.where("name <> least").select("name.address"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

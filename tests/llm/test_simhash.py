@@ -74,8 +74,8 @@ def test_splitting_crowded_cells_loses_no_link(spark, monkeypatch, cell_rows, br
     monkeypatch.setattr("daylake.operators.joins.BROADCAST_KEYS", broadcast_keys)
     codes = clustered(900, seed=1)
     ids = random.Random(0).sample(range(5000), len(codes))
-    rows = frame(spark, "doc_id fingerprint", list(zip(ids, codes.view(np.int64).tolist())))
-    linked = simhash.link_fingerprints(rows, cell_rows=cell_rows).select("doc_id", "component_id")
+    rows = frame(spark, "name fingerprint", list(zip(ids, codes.view(np.int64).tolist())))
+    linked = simhash.link_fingerprints(rows, cell_rows=cell_rows).select("name", "least")
     assert_same_rows(linked, list(zip(ids, plain_components(ids, codes), strict=True)))
 
 
