@@ -8,13 +8,13 @@ from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from daylake.llm.addresses import address, addressable, join_by_address
 from daylake.llm.corpus import read_corpus, text_bytes
-from daylake.llm.tasks import CHUNK_BYTES, apply_to_bytes, map_chunks
+from daylake.llm.tasks import CHUNK_BYTES, apply_to_bytes, map_chunks, reach
 from daylake.llm.warc_salvage import MAX_RECORD_BYTES, Entry, SalvageReader
 from daylake.operators.joins import join_stored
 from daylake.sources.portions import in_portions
@@ -56,14 +56,23 @@ def _target_uri() -> Column:
     return url
 
 
+def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
+    """The ``address`` of each page that revisits another, and that one's id, ``first_id``."""
+    digests = pages.where(F.length("payload") >= min_bytes).select(
+        "page_id", address(pages), F.unhex(F.sha2("payload", 256)).alias("digest")
+    )
+    digests = materialize(digests, "digests")
+    groups = digests.groupBy("digest").agg(F.expr("min(page_id) first_id"), F.expr("count(*) size"))
+    repeated = materialize(groups.where("size > 1").drop("size"), "payloads")
+    later = join_stored(digests, repeated, ["digest"]).where("NOT page_id <=> first_id")
+    return materialize(later.select("address", "first_id"), "revisits")
+
+
 def _records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int) -> DataFrame:
     """The bytes of each page's ``record``, without the blank lines that end it."""
-    pages = pages.select("page_id", "url", text_bytes("html").alias("payload"))
-    pages = pages.withColumn("digest", F.sha2("payload", 256))
-    groups = pages.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    groups = groups.agg(F.min("page_id").alias("first_id"), F.count("*").alias("size"))
-    repeated = materialize(groups.where("size > 1").drop("size"), "payloads")
-    revisit = F.expr("first_id IS NOT NULL AND NOT page_id <=> first_id")
+    pages = addressable(pages.select("page_id", "url", text_bytes("html").alias("payload")))
+    pages = join_by_address(pages, _revisits(pages, min_revisit_bytes), "left")
+    revisit = F.col("first_id").isNotNull()
     http_head = F.format_string(_HTTP_HEAD, F.length("payload")).cast("binary")
     block = F.when(revisit, http_head).otherwise(F.concat(http_head, "payload"))
     fields = {
@@ -81,7 +90,7 @@ def _records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int) ->
     }
     lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n"))
-    blocks = join_stored(pages, repeated, ["digest"], "left").withColumn("block", block)
+    blocks = pages.withColumns({"digest": F.sha2("payload", 256), "block": block})
     return blocks.select(F.concat(header.cast("binary"), "block").alias("record"))
 
 
@@ -132,7 +141,7 @@ def _salvage(files: pa.RecordBatch, max_record_bytes: int) -> Iterator[pa.Record
         if content.is_valid:
             file = pa.BufferReader(content.as_buffer())
         else:
-            system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            system, path = reach(uri)
             file = system.open_input_file(path)
         with file:
             entries = SalvageReader(file, max_record_bytes).entries()
