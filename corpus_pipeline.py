@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daylake.llm import bpe, decontamination, exact_dedup, language, simhash
 from daylake.llm.corpus import read_corpus
-from daylake.sources.storage import Scratch
+from daylake.sources.storage import Scratch, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     scratch = Scratch(spark, "corpus")
     docs, previous = read_corpus(spark, sf_dir), None
     for name, stage in STAGES:
-        docs = scratch.save(stage(spark, docs, sf_dir), name)
+        with scratch_scope():
+            docs = scratch.save(stage(spark, docs, sf_dir), name)
         if previous:
             scratch.remove(scratch.path(previous))
         previous = name
