@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 # The most keys, each a number or a file name, that a job broadcasts once it has counted them.
 BROADCAST_KEYS = 1_000_000
+# The most memory that a broadcast lookup takes, and what each of its rows needs beside its values.
 _BROADCAST_BYTES = 32 << 20
+_ROW_OVERHEAD = 128
 
 # No key with fewer rows than this is heavy.
 HEAVY_ROWS = 50_000
@@ -74,7 +76,8 @@ def is_small(lookup: DataFrame) -> bool:
         return False
     texts = [F.sum(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
     text_bytes = sum(filter(None, lookup.agg(*texts).first())) if texts else 0
-    return n_rows * lookup._jdf.schema().defaultSize() + text_bytes <= _BROADCAST_BYTES
+    row_bytes = lookup._jdf.schema().defaultSize() + _ROW_OVERHEAD
+    return n_rows * row_bytes + text_bytes <= _BROADCAST_BYTES
 
 
 def join_stored(
