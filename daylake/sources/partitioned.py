@@ -76,7 +76,7 @@ class LeftoverError(RuntimeError):
         self.folders, self.changed = folders, changed
         super().__init__(
             f"{len(changed)} partitions were changed: {sorted(changed, key=str)}. These folders "
-            f"are no longer part of the table; remove them and run again: {folders}"
+            f"are no longer part of the table; remove them before it is next written: {folders}"
         )
 
 
@@ -187,16 +187,15 @@ class PartitionedTable:
     def append(self, rows: DataFrame, layout: Layout | None = None) -> set[Key]:
         """Add rows, leaving existing files alone; register and return the keys that they have.
 
-        A retired partition starts afresh with them, for which ``rows`` are read a second time.
+        A retired partition whose folder is still there starts afresh, with these rows alone.
         """
-        layout, retired = layout or self._spread, self._retired()
-        watched, seen_keys = self._watch(layout(self._conform(rows)))
-        if retired:
-            watched = self._with_text_key(watched).where(~is_among(self.key, retired))
+        retired = self._retired()
+        outdated = self._file_paths(retired)
+        watched, seen_keys = self._watch((layout or self._spread)(self._conform(rows)))
         self._write(watched, "append")
         if revived := seen_keys() & retired:
-            self._overwrite(layout(self.as_stored(rows).where(is_among(self.key, revived))))
-            self._record_retired(retired - revived)
+            written = self._file_paths(revived) - outdated
+            self.replace(revived, self._read("parquet", self.schema, written), layout=as_read)
         return self._register(seen_keys())
 
     def overwrite(self, rows: DataFrame) -> set[Key]:
@@ -313,14 +312,24 @@ class PartitionedTable:
                     self._dispose(path)
             self._record_retired(retired.intersection(self._all_folders()))
 
+    def _file_paths(self, keys: Collection[Key]) -> set[str]:
+        """What the folders of a few partitions hold, retired or not."""
+        folders = [path for key, path in self._all_folders().items() if key in keys] if keys else []
+        return {f"{path}/{name}" for path in folders for name in Location(self.spark, path).names()}
+
     def _scan(
         self, source: str, schema: StructType | str, keys: Collection[Key] | None, **options: str
     ) -> DataFrame:
-        paths = [escape_glob(path) for path in self._folders(keys).values()]
+        return self._read(source, schema, self._folders(keys).values(), **options)
+
+    def _read(
+        self, source: str, schema: StructType | str, paths: Collection[str], **options: str
+    ) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, schema)
+        reader = self.spark.read.options(basePath=self.folder.path, **options)
         with shared_listing_tasks(self.spark):
-            return self.spark.read.load(paths, source, schema, basePath=self.folder.path, **options)
+            return reader.load(list(map(escape_glob, paths)), source, schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The stored columns. The key keeps its type, as only its text shows in a folder's name."""
