@@ -5,6 +5,8 @@ Loads may come in any order and may be replayed: the result is that of one pass
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from daylake.operators.file_sets import FileSet
 from daylake.plans.compaction import compact
 from daylake.schema import DAY, SOURCE
 from daylake.sources.catalog import Key
+from daylake.sources.frames import text_frame
 from daylake.sources.partitioned import PartitionedTable
 from daylake.sources.probing import Probe
 from daylake.sources.storage import Location, Scratch, escape_glob
@@ -59,8 +62,11 @@ class DailySummary:
         )
         self._file_days = Location(spark, f"{location}/file-days")
 
-    def add(self, events: DataFrame) -> set[Key]:
-        """Take in a load of whole source files, new or corrected, and return the days updated."""
+    def add(self, events: DataFrame, emptied: Collection[str] = ()) -> set[Key]:
+        """Take in a load of whole source files, new or corrected, and return the days updated.
+
+        ``emptied`` names the files whose corrected version has no events.
+        """
         table, purpose = self.table, "a summary update"
         with (
             table.writing(purpose),
@@ -69,7 +75,8 @@ class DailySummary:
         ):
             parts = scratch.save(self._parts_of(events), "parts")
             reached = scratch.save(parts.select(SOURCE, DAY).distinct(), "reached")
-            files = FileSet(reached.select(SOURCE).distinct())
+            names = reached.select(SOURCE).union(text_frame(table.spark, SOURCE, emptied))
+            files = FileSet(names.distinct())
             old_days = self._swap_days(files, reached)
             # Days stay open until the summary has caught up, so the next load makes up for a stop.
             days = old_days.union(table.keys_of(reached), table.memo.get("open days", []))

@@ -116,6 +116,8 @@ def test_a_corrected_file_takes_its_old_version_out_of_the_summary(spark, tmp_pa
         summary.add(corrected)
         assert_same_rows(summary.rows(), [("2024-03-01", "0041", 2, 2, 0, 0.0), *others])
         summary.compact()
+    summary.add(version(), emptied=["a.csv", "b"])
+    assert_same_rows(summary.rows(), others[1:])
 
 
 def test_the_product_catalog_keeps_each_latest_value(spark, tmp_path, rows, loads):
