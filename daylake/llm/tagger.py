@@ -48,14 +48,15 @@ class Network(NamedTuple):
         hidden = inputs[:, _EMBEDDING:-1]
         hidden[:] = 0
         cell, states = hidden.copy(), np.empty((length, 2, _HIDDEN, width), hidden.dtype)
+        embedded = self.embeddings.take(codes, axis=1, mode="clip")
         for step in range(length):
-            inputs[0, :_EMBEDDING] = self.embeddings.take(codes[step], axis=1)
-            inputs[1, :_EMBEDDING] = self.embeddings.take(codes[~step], axis=1)
+            inputs[0, :_EMBEDDING], inputs[1, :_EMBEDDING] = embedded[:, step], embedded[:, ~step]
             # One tanh serves all gates, as the logistic function of 2x is (1 + tanh x) / 2.
             gates = self.gates @ inputs
             np.tanh(gates, out=gates)
-            gates[:, : 3 * _HIDDEN] += 1
-            gates[:, : 3 * _HIDDEN] *= 0.5
+            for logistic in gates[:, : 3 * _HIDDEN]:
+                logistic += 1
+                logistic *= 0.5
             admit, keep, show, fresh = gates.reshape(2, 4, _HIDDEN, width).swapaxes(0, 1)
             previous, cell = cell, keep * cell + admit * fresh
             squashed = np.tanh(cell)
@@ -67,11 +68,13 @@ class Network(NamedTuple):
 
     def emissions(self, codes: np.ndarray) -> np.ndarray:
         """The score of each tag at each place of each sequence of ``codes``."""
-        return self.output @ self._states(codes) + self.bias
+        scores = self.output @ self._states(codes)
+        scores += self.bias
+        return scores
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
         """The best path of tags of each sequence, by Viterbi's algorithm."""
-        best, moves = self.emissions(codes), self.transitions[:, :, None]
+        best, moves = self.emissions(codes), self.transitions[:, :, None].repeat(codes.shape[1], 2)
         for place in range(1, len(best)):
             best[place] += (best[place - 1, :, None] + moves).max(axis=0)
         tags = np.empty(codes.shape, np.uint8)
