@@ -58,24 +58,39 @@ class Examples:
     def draw(self, length: int) -> tuple[str, list[Span]]:
         """A text of at most ``length`` characters and its spans, which may reach beyond it."""
         random = self._random
-        source, found, span = random.choice(self._by_kind[random.choice(self.kinds)])
         if random.random() < 0.15:
-            return self._cut(source, found, span.start - random.randrange(length // 2), length)
+            text, found, span = self._any_span()
+            return self._cut(text, found, span.start - random.randrange(length // 2), length)
         text, found = random.choice(self._labelled)
         text, found = self._cut(text, found, random.randrange(-length // 2, len(text)), length)
         if found:
             return text, found
         if random.random() < 0.3:
             text = _in_other_letters(text, random)
-        harmless = random.random() < 0.4
-        if harmless:
-            value = _fill(random.choice(_HARMLESS_LAYOUTS), random)
-        else:
-            value = self._respell(span.kind, source[span.start : span.end])
-        text = text[: max(length - len(value) - 1, 0)]
-        at = random.choice([gap.start() for gap in _WORD_END.finditer(text)])
-        inserted = [] if harmless else [Span(span.kind, at + 1, at + 1 + len(value))]
-        return f"{text[:at]} {value}{text[at:]}"[:length], inserted
+        # Patterns run values that stand side by side into one, so the tagger sees such pairs too.
+        return self._insert(text, [self._value() for _ in range(random.choice((1, 1, 2)))], length)
+
+    def _any_span(self) -> tuple[str, Sequence[Span], Span]:
+        return self._random.choice(self._by_kind[self._random.choice(self.kinds)])
+
+    def _value(self) -> tuple[str | None, str]:
+        """A respelled value with its kind, or a harmless one without."""
+        if self._random.random() < 0.35:
+            return None, _fill(self._random.choice(_HARMLESS_LAYOUTS), self._random)
+        text, _, (kind, start, end) = self._any_span()
+        return kind, self._respell(kind, text[start:end])
+
+    def _insert(
+        self, text: str, values: list[tuple[str | None, str]], length: int
+    ) -> tuple[str, list[Span]]:
+        text = text[: max(length - sum(len(value) + 1 for _, value in values), 0)]
+        at = self._random.choice([gap.start() for gap in _WORD_END.finditer(text)])
+        written, spans = text[:at], []
+        for kind, value in values:
+            written += f" {value}"
+            if kind:
+                spans.append(Span(kind, len(written) - len(value), len(written)))
+        return (written + text[at:])[:length], spans
 
     @staticmethod
     def _cut(text: str, spans: Sequence[Span], start: int, length: int) -> tuple[str, list[Span]]:

@@ -16,6 +16,7 @@ _EMBEDDING = 8
 _HIDDEN = 12
 _LEARNING_RATE = 0.03
 _MAX_GRADIENT = 5.0
+_RESTARTS = 0.2
 
 
 class Network(NamedTuple):
@@ -41,13 +42,15 @@ class Network(NamedTuple):
         weights = embeddings, gates, output, np.zeros((n_tags, 1)), np.zeros((n_tags, n_tags))
         return cls(*(weight.astype(np.float32) for weight in weights))
 
-    def _states(self, codes: np.ndarray, tape: list | None = None) -> np.ndarray:
+    def _states(
+        self, codes: np.ndarray, cell: np.ndarray | int = 0, tape: list | None = None
+    ) -> np.ndarray:
         """Both directions' hidden states at each place. ``tape`` gets what the gradient needs."""
         length, width = codes.shape
         inputs = np.ones((2, self.gates.shape[2], width), self.gates.dtype)
         hidden = inputs[:, _EMBEDDING:-1]
         hidden[:] = 0
-        cell, states = hidden.copy(), np.empty((length, 2, _HIDDEN, width), hidden.dtype)
+        states = np.empty((length, 2, _HIDDEN, width), hidden.dtype)
         embedded = self.embeddings.take(codes, axis=1, mode="clip")
         for step in range(length):
             inputs[0, :_EMBEDDING], inputs[1, :_EMBEDDING] = embedded[:, step], embedded[:, ~step]
@@ -84,10 +87,16 @@ class Network(NamedTuple):
             tags[place] = (best[place] + onward).argmax(axis=0)
         return tags
 
-    def gradients(self, codes: np.ndarray, tags: np.ndarray) -> tuple[float, Network]:
-        """The negative log-likelihood of the paths ``tags``, and its gradient."""
+    def gradients(
+        self, codes: np.ndarray, tags: np.ndarray, cell: np.ndarray | int = 0
+    ) -> tuple[float, Network, np.ndarray]:
+        """The negative log-likelihood of the paths ``tags``, its gradient, and the cells reached.
+
+        The sequences start with the cell values ``cell``.
+        """
         tape: list = []
-        states = self._states(codes, tape)
+        states = self._states(codes, cell, tape)
+        *_, reached, _ = tape[-1]
         scores = self.output @ states + self.bias
         loss, d_scores, d_moves = _crf_gradients(scores, self.transitions, tags)
         d_states = (self.output.T @ d_scores).reshape(len(codes), 2, _HIDDEN, -1)
@@ -114,7 +123,7 @@ class Network(NamedTuple):
         d_embeddings = np.stack([np.bincount(seen, row.ravel(), n_codes) for row in d_embedded])
         d_output = (d_scores @ states.swapaxes(1, 2)).sum(axis=0)
         d_bias = d_scores.sum(axis=(0, 2))[:, None]
-        return loss, Network(d_embeddings, d_gates, d_output, d_bias, d_moves)
+        return loss, Network(d_embeddings, d_gates, d_output, d_bias, d_moves), reached
 
 
 def _crf_gradients(
@@ -142,11 +151,17 @@ def _crf_gradients(
 def fit_network(
     network: Network, next_batch: Callable[[], tuple[np.ndarray, np.ndarray]], n_steps: int
 ) -> None:
-    """Train in place with Adam, on batches of codes and their tags, at a falling rate."""
+    """Train in place with Adam, on batches of codes and their tags, at a falling rate.
+
+    Most sequences start with the cell values that one of the last batch reached. Short examples
+    thus prepare the network for whatever its cells gather over a long window.
+    """
+    random, cell = np.random.default_rng(0), 0
     means, squares = ([np.zeros_like(weight) for weight in network] for _ in range(2))
     for step in range(1, n_steps + 1):
         codes, tags = next_batch()
-        gradients = network.gradients(codes, tags)[1]
+        _, gradients, cell = network.gradients(codes, tags, cell)
+        cell = cell * (random.random(codes.shape[1]) > _RESTARTS)
         norm = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients))
         scale = 1 / max(codes.shape[1], norm / _MAX_GRADIENT)
         rate = _LEARNING_RATE * min(1, 2 - 2 * step / n_steps)

@@ -78,14 +78,14 @@ def test_the_crf_agrees_with_a_sum_over_all_paths(network):
     }
     best = max(totals, key=totals.get)
     assert tuple(network.decode(codes)[:, 0]) == best
-    loss, _ = network.gradients(codes, np.array(best)[:, None])
+    loss, *_ = network.gradients(codes, np.array(best)[:, None])
     assert loss == pytest.approx(np.logaddexp.reduce(list(totals.values())) - totals[best])
 
 
 def test_gradients_match_finite_differences(network):
     draw = np.random.default_rng(2)
     batch = draw.integers(5, size=(7, 2)), draw.integers(3, size=(7, 2))
-    loss, gradients = network.gradients(*batch)
+    loss, gradients, _ = network.gradients(*batch)
     for weight, gradient in zip(network, gradients, strict=True):
         step = draw.normal(size=weight.shape) * 1e-7
         weight += step
