@@ -7,7 +7,8 @@ because most documents only carry a notice. No text is shuffled.
 
 from __future__ import annotations
 
-import pyarrow as pa
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,8 +104,9 @@ def canonical_text(lines: Column) -> Column:
 
 def built_in_catalog(spark: SparkSession) -> DataFrame:
     """``licence`` and ``text`` of common short licences, headers and notices."""
-    licences, texts = zip(*known_texts(), strict=True)
-    return spark.createDataFrame(pa.table({"licence": licences, "text": texts}))
+    rows = json.dumps([{"licence": licence, "text": text} for licence, text in known_texts()])
+    listed = F.from_json(F.lit(rows), "array<struct<licence: string, text: string>>")
+    return spark.range(1).select(F.inline(listed))
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
