@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from daylake.llm.hashing import run_hashes
+from daylake.llm.hashing import mix, run_hashes
 
 # Kana and Chinese characters, which are written without spaces, so that each counts as a word.
 _UNSPACED = range(0x3040, 0xA000)
@@ -47,6 +47,7 @@ class Texts:
         self.starts = np.cumsum(self.lengths + 1) - self.lengths
         joined = " ".join(["", *self.strings, ""])
         self.points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        self._codes: dict[Callable[[str], int], np.ndarray] = {}
 
     def __len__(self) -> int:
         return len(self.strings)
@@ -57,10 +58,12 @@ class Texts:
 
     def translate(self, code_of: Callable[[str], int]) -> np.ndarray:
         """The code of the character at each place. ``code_of`` sees each distinct one once."""
-        table = np.zeros(int(self.points.max()) + 1, np.uint32)
-        present = np.flatnonzero(np.bincount(self.points))
-        table[present] = [code_of(chr(point)) for point in present]
-        return table.take(self.points)
+        if code_of not in self._codes:
+            table = np.zeros(int(self.points.max()) + 1, np.uint32)
+            present = np.flatnonzero(np.bincount(self.points))
+            table[present] = [code_of(chr(point)) for point in present]
+            self._codes[code_of] = table.take(self.points)
+        return self._codes[code_of]
 
     def words(self, code_of: Callable[[str], int] = word_character) -> Words:
         """The runs of characters whose code isn't 0. Words with equal codes have equal hashes."""
@@ -74,3 +77,11 @@ class Texts:
         owners = np.repeat(np.arange(len(self)), counts)
         shifts = self.starts[owners]
         return Words(run_hashes(codes, starts), owners, starts - shifts, ends - shifts)
+
+    def stems(self, words: Words, length: int) -> np.ndarray:
+        """A hash of the first ``length`` characters of each of the usual :meth:`words`."""
+        codes, starts = self.translate(word_character), words.starts + self.starts[words.owners]
+        hashes, lengths = np.zeros(len(starts), np.uint64), words.ends - words.starts
+        for place in range(length):
+            hashes = mix(hashes + codes.take(starts + place, mode="clip") * (place < lengths))
+        return hashes

@@ -18,26 +18,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daylake.llm.addresses import address, addressable, join_by_address
 from daylake.llm.corpus import binary_labels, in_fold, read_corpus, spread, text_bytes
 from daylake.llm.hashing import HashIndex, mix, window_hashes
 from daylake.llm.tasks import apply_to_bytes, lists, map_chunks, structs
-from daylake.llm.texts import Texts
+from daylake.llm.texts import Texts, Words
 from daylake.operators.joins import join_stored
 from daylake.sources.storage import materialize
 
 THRESHOLD = 0.5
 # A passage is significant if a clean text of that length is expected to hold fewer such than this.
 MAX_EXPECTED = 0.05
-
 # A word's log-odds are lowered by this many standard errors, so that chance doesn't make it toxic.
-_CAUTION = 2.0
+CAUTION = 2.0
+
 # Scores are whole thousandths of a nat, so sums are exact. Each word of a passage costs this much.
 _UNIT = 1000
 _WORD_COST = 250
-# A toxic word has at least this share of the toxic documents' words, which bounds the lexicon.
+# A word or stem needs this share of a class's counts to be known, which bounds the lexicon.
 _MIN_SHARE = 1e-6
+# Words with the same first characters share a prior that is worth at most this many documents.
+_STEM_LENGTH = 5
+_STEM_WEIGHT = 10
 _SIGNATURES = 4
 _SIGNATURE_WORDS = 5
+_ONE_CLEAN = np.array([[0], [1]])
 _SEGMENTS = "n_words BIGINT, segments ARRAY<STRUCT<start: BIGINT, end: BIGINT, log_odds: DOUBLE>>"
 
 
@@ -62,34 +67,80 @@ def maximal_segments(lows: list[int], highs: list[int]) -> list[tuple[int, int]]
     return [(first, last) for first, last, _ in found]
 
 
+def _hashes(column: pa.ChunkedArray) -> np.ndarray:
+    return column.to_numpy().view(np.uint64)
+
+
+def _class_counts(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.stack([rows["toxic"], rows["clean"]])
+
+
+class _Counts:
+    """A toxic and a clean count for each of some hashes."""
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
+        self._index, self._counts = HashIndex(hashes), counts
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The counts of ``hashes`` as two rows, with zeros for unknown ones."""
+        places, entries = self._index.pairs(*self._index.probe(hashes))
+        found = np.zeros((2, len(hashes)))
+        found[:, places] = self._counts[:, entries]
+        return found
+
+
 class Lexicon:
-    """The words that may score above zero, with their counts in toxic and in clean documents."""
-
-    def __init__(self, words: np.ndarray, toxic: np.ndarray, clean: np.ndarray, ratio: float):
-        """``ratio`` is the size of all toxic text over that of all clean text."""
-        self._ratio = ratio
-        useful = self._scores(toxic, clean - 1) > 0
-        self._index = HashIndex(words[useful])
-        self._counts = np.stack([toxic[useful], clean[useful]])
-
-    def _scores(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-        """The prior adds one document per word, shared between the classes by their sizes."""
-        toxic = np.maximum(toxic, 0) + self._ratio / (1 + self._ratio)
-        clean = np.maximum(clean, 0) + 1 / (1 + self._ratio)
-        log_odds = np.log(toxic / clean / self._ratio) - _CAUTION * np.sqrt(1 / toxic + 1 / clean)
+    """The words and stems that may score above zero, with their toxic and clean counts.
+
+    The Dirichlet prior adds one document to each word, shared between the classes by their sizes.
+    If the words of its stem are toxic on the whole, it adds their counts too. That scores rare and
+    unseen forms of a toxic word, while the counts of a common word outweigh it.
+
+    Args:
+        words: Rows of ``word``, ``stem``, ``toxic`` and ``clean``.
+        stems: Rows of ``stem``, ``toxic`` and ``clean``.
+        ratio: The size of all toxic text over that of all clean text.
+    """
+
+    def __init__(self, words: pa.Table, stems: pa.Table, ratio: float, caution: float):
+        self._ratio, self._caution = ratio, caution
+        # A clean training text is scored without its own count, so one less is allowed for.
+        counts = _class_counts(stems)
+        useful = self._scores(counts - _ONE_CLEAN) > 0
+        self._stems = _Counts(_hashes(stems["stem"])[useful], counts[:, useful])
+        counts, has_prior = _class_counts(words), self._stems.of(_hashes(words["stem"])).any(axis=0)
+        useful = has_prior | (self._scores(counts - _ONE_CLEAN) > 0)
+        self._words = _Counts(_hashes(words["word"])[useful], counts[:, useful])
+
+    def _scores(self, counts: np.ndarray) -> np.ndarray:
+        toxic, clean = np.maximum(counts, 0) + np.array([[self._ratio], [1]]) / (1 + self._ratio)
+        error = np.sqrt(1 / toxic + 1 / clean)
+        log_odds = np.log(toxic / clean / self._ratio) - self._caution * error
         return np.rint(np.maximum(log_odds, 0) * _UNIT).astype(np.int64) - _WORD_COST
 
+    def _word_scores(self, texts: Texts, words: Words, own_counts: np.ndarray | None) -> np.ndarray:
+        counts = self._words.of(words.hashes)
+        prior = self._stems.of(texts.stems(words, _STEM_LENGTH))
+        known = np.flatnonzero((counts + prior).any(axis=0))
+        own = 0 if own_counts is None else own_counts[:, words.owners[known]]
+        counts, prior = (np.maximum(found[:, known] - own, 0) for found in (counts, prior))
+        prior *= (self._scores(prior) > 0) / np.maximum(prior.sum(axis=0) / _STEM_WEIGHT, 1)
+        scores = np.full(len(words.hashes), -_WORD_COST)
+        scores[known] = self._scores(counts + prior)
+        # Saying a word again at once is no new evidence, or a run of a mild word would add up.
+        again = np.flatnonzero((np.diff(words.hashes) == 0) & (np.diff(words.owners) == 0)) + 1
+        scores[again] = np.minimum(scores[again], 0)
+        return scores
+
     def search(self, raw: list[bytes], own_counts: np.ndarray | None = None) -> pa.StructArray:
         """Each text's number of words and its maximal segments.
 
         ``own_counts`` has what each text added to a word's toxic and clean count. It is taken off
         again, so that a training text is scored like an unseen one.
         """
-        words = Texts(raw).words()
-        places, entries = self._index.pairs(*self._index.probe(words.hashes))
-        own = 0 if own_counts is None else own_counts[:, words.owners[places]]
-        scores = np.full(len(words.hashes), -_WORD_COST)
-        scores[places] = self._scores(*(self._counts[:, entries] - own))
+        texts = Texts(raw)
+        words = texts.words()
+        scores = self._word_scores(texts, words, own_counts)
         highs, positive, ends = np.cumsum(scores), np.flatnonzero(scores > 0), []
         lows = highs - scores
         for members in np.split(positive, np.flatnonzero(np.diff(words.owners[positive])) + 1):
@@ -156,22 +207,29 @@ def _weigh(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Otherwise every word of a much-copied toxic document would look toxic.
     """
-    texts = spread(docs).select("doc_id", text_bytes().alias("text"))
-    labelled = join_stored(texts, materialize(binary_labels(labels, "toxic"), "labels"), ["doc_id"])
+    docs = addressable(docs.select("doc_id", "text"))
+
+    def with_texts(facts: DataFrame) -> DataFrame:
+        texts = docs.select(text_bytes().alias("text"))
+        return spread(join_by_address(texts, materialize(facts, "examples")), source=docs)
+
+    known = materialize(binary_labels(labels, "toxic"), "labels")
+    labelled = with_texts(join_stored(docs.select("doc_id", address(docs)), known, ["doc_id"]))
     signatures = apply_to_bytes(docs.sparkSession, _sign, F.col("text"), "array<bigint>")
-    signed = labelled.select("doc_id", "label", F.explode_outer(signatures).alias("signature"))
+    signed = labelled.select("address", "label", F.explode_outer(signatures).alias("signature"))
     signed = materialize(signed, "signatures")
     shared = materialize(signed.groupBy("signature").count().where("count > 1"), "copies")
-    copies = join_stored(signed, shared, ["signature"], "left").groupBy("doc_id", "label")
+    copies = join_stored(signed, shared, ["signature"], "left").groupBy("address", "label")
     weights = copies.agg(F.expr("1 / coalesce(max(count), 1) AS weight")).selectExpr(
-        "doc_id", "weight * label AS toxic", "weight * (1 - label) AS clean"
+        "address", "weight * label AS toxic", "weight * (1 - label) AS clean"
     )
-    return join_stored(texts, materialize(weights, "weights"), ["doc_id"]).drop("doc_id")
+    return with_texts(weights).drop("address")
 
 
 def _count_words(examples: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The weight of the toxic and of the clean texts that hold each word, however often."""
-    words = Texts(examples["text"].to_pylist()).words()
+    texts = Texts(examples["text"].to_pylist())
+    words = texts.words()
     coded = pa.array(words.hashes.view(np.int64)).dictionary_encode()
     pairs = np.unique(coded.indices.to_numpy() * np.int64(len(examples)) + words.owners)
     codes, owners = np.divmod(pairs, len(examples))
@@ -179,17 +237,24 @@ def _count_words(examples: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         label: np.bincount(codes, examples[label].to_numpy()[owners]).astype(float)
         for label in ("toxic", "clean")
     }
-    yield pa.record_batch({"word": coded.dictionary, **counts})
+    stems = np.zeros(len(coded.dictionary), np.int64)
+    stems[coded.indices] = texts.stems(words, _STEM_LENGTH).view(np.int64)
+    yield pa.record_batch({"word": coded.dictionary, "stem": stems, **counts})
+
 
+def _learn_lexicon(examples: DataFrame, caution: float) -> Lexicon:
+    def sums(share: str = "1") -> list[Column]:
+        return [F.expr(f"sum({label} / {share}) AS {label}") for label in ("toxic", "clean")]
 
-def _learn_lexicon(examples: DataFrame) -> Lexicon:
-    sums = [F.sum(label).alias(label) for label in ("toxic", "clean")]
-    counts = map_chunks(examples, _count_words, "text", "word BIGINT, toxic DOUBLE, clean DOUBLE")
-    counts = materialize(counts.groupBy("word").agg(*sums), "words")
-    toxic, clean = ((total or 0) + 1 for total in counts.agg(*sums).first())
-    common = counts.where(F.col("toxic") >= toxic * _MIN_SHARE).toArrow()
-    words, *per_class = (column.to_numpy() for column in common.columns)
-    return Lexicon(words.view(np.uint64), *per_class, ratio=toxic / clean)
+    schema = "word BIGINT, stem BIGINT, toxic DOUBLE, clean DOUBLE"
+    words = map_chunks(examples, _count_words, "text", schema).groupBy("word", "stem")
+    words = materialize(words.agg(*sums()), "words")
+    # Each word counts once at most for its stem, since the prior is about words, not documents.
+    stems = words.groupBy("stem").agg(*sums("greatest(toxic + clean, 1)"))
+    toxic, clean = ((total or 0) + 1 for total in words.agg(*sums()).first())
+    in_toxic, in_clean = F.col("toxic") >= toxic * _MIN_SHARE, F.col("clean") >= clean * _MIN_SHARE
+    common = words.where(in_toxic | in_clean).toArrow(), stems.where(in_toxic).toArrow()
+    return Lexicon(*common, toxic / clean, caution)
 
 
 def _fit_line(evidence: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple[float, float]:
@@ -205,18 +270,18 @@ def _fit_line(evidence: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tup
     return (slope, intercept) if slope >= 0 else _fit_line(0 * evidence, toxic, clean)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, caution: float = CAUTION) -> ToxicityModel:
     """Learn a model from all documents that have a ``toxic`` label.
 
     Null and conflicting labels are ignored. As a prior, one clean document without words is counted
     too, so without labels nothing is toxic.
     """
     examples = _weigh(docs, labels)
-    lexicon = _learn_lexicon(examples)
+    lexicon = _learn_lexicon(examples, caution)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def search(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        own_counts = np.stack([chunk["toxic"], chunk["clean"]])
+        own_counts = _class_counts(chunk)
         found = shared.value.search(chunk["text"].to_pylist(), own_counts)
         names = ["toxic", "clean", "n_words", "segments"]
         yield pa.record_batch([*own_counts, *found.flatten()], names)

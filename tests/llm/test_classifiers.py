@@ -105,3 +105,14 @@ def test_every_toxic_passage_is_found_and_a_copied_text_taints_no_word(spark):
     assert by_id(scored, "predicted") == [1, 0, 0, 0]
     passages = [texts[0][start:end] for start, end, _ in by_id(scored, "passages")[0]]
     assert passages == ["Zorx, you QUUX", "quux zorx"]
+
+
+def test_unseen_forms_of_a_toxic_stem_count_but_not_a_common_word_or_a_mere_run(spark):
+    toxic = [f"{prose(40, n)} zorxa{n} {prose(9, n + 500)} zorxa{n}s" for n in range(60)]
+    clean = [f"{prose(50, n)} zorxaphone" for n in range(1000, 1400)]
+    known = labels(spark, "toxic", [(n, int(n < 60)) for n in range(460)])
+    model = toxicity.train_toxicity(numbered(spark, toxic + clean), known)
+    texts = ["a zorxaphone", "you zorxalike zorxamost", "zorxalike", "zorxalike " * 50]
+    scored = toxicity.score_toxicity(numbered(spark, texts), model)
+    assert by_id(scored, "predicted")[:2] == [0, 1]
+    assert by_id(scored, "score")[3] <= by_id(scored, "score")[2]
