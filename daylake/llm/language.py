@@ -6,6 +6,7 @@ lie side by side, one bit per language, so one lookup names all languages that h
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from daylake.llm.corpus import in_fold, read_corpus, spread, text_bytes
 from daylake.llm.hashing import top_bits, window_hashes
-from daylake.llm.tasks import apply_to_bytes, map_chunks, structs
-from daylake.llm.texts import Texts, is_mark
+from daylake.llm.tasks import CHUNK_BYTES, apply_to_bytes, map_chunks, structs
+from daylake.llm.texts import Texts, decoded, is_mark
 from daylake.operators.joins import join_stored
+from daylake.sources.portions import in_portions
 from daylake.sources.storage import materialize
 
 UNDETERMINED = "und"
@@ -32,6 +34,7 @@ _ORDERS = (2, 3, 4)
 _PROBES = 2
 _SLOTS_PER_GRAM = 16
 _BOUNDARY = ord(" ")
+_PIECE = re.compile(rb".{1,%d}\S*" % CHUNK_BYTES, re.DOTALL)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -39,6 +42,14 @@ def _letter(character: str) -> int:
     return ord(character.lower()[0]) if character.isalpha() or is_mark(character) else _BOUNDARY
 
 
+def _pieces(raw: list[bytes]) -> Iterator[tuple[list[int], Texts]]:
+    """Chunks of texts with their numbers. Long ones are cut between words, losing no n-gram."""
+    pieces = ((n, piece[0]) for n, text in enumerate(raw) for piece in _PIECE.finditer(text))
+    for portion in in_portions(pieces, lambda piece: len(piece[1]), CHUNK_BYTES):
+        numbers, texts = zip(*portion, strict=True)
+        yield list(numbers), Texts(texts)
+
+
 def _grams(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per order, the hash at each place, and whether that spans one word and its boundaries."""
     codes = texts.translate(_letter)
@@ -74,8 +85,16 @@ class LanguageFilters:
         planes = np.packbits(bits, axis=0, bitorder="little")
         return cls(list(grams), planes, bits.mean(axis=1) ** _PROBES)
 
-    def shares(self, texts: Texts) -> np.ndarray:
+    def shares(self, raw: list[bytes]) -> np.ndarray:
         """Per text and language, the share of its n-grams found there, less those due to chance."""
+        counts = np.zeros((len(raw), 1 + len(self.languages)), np.int64)
+        for numbers, texts in _pieces(raw):
+            np.add.at(counts, numbers, self._popcounts(texts))
+        found = counts[:, 1:] / np.maximum(counts[:, :1], 1)
+        return np.maximum(found - self.false_positives, 0) / (1 - self.false_positives)
+
+    def _popcounts(self, texts: Texts) -> np.ndarray:
+        """Per text, the number of its n-grams, and then of those that each filter lets pass."""
         n_bits = self.planes.shape[1].bit_length() - 1
         rows = texts.owners().astype(np.int64) << 8
         tallies = np.zeros((len(self.planes), len(texts) << 8), np.int64)
@@ -85,16 +104,14 @@ class LanguageFilters:
                 masks = np.bitwise_and.reduce([plane.take(probe) for probe in slots])
                 tally += np.bincount(owners | masks, minlength=len(tally))
         tallies = tallies.reshape(len(self.planes), len(texts), 256)
-        popcounts = np.hstack(tallies @ _BITS_OF_BYTE)[:, : len(self.languages)]
-        found = popcounts / np.maximum(tallies[0].sum(axis=1, keepdims=True), 1)
-        return np.maximum(found - self.false_positives, 0) / (1 - self.false_positives)
+        counts = np.column_stack([tallies[0].sum(axis=1), *tallies @ _BITS_OF_BYTE])
+        return counts[:, : 1 + len(self.languages)]
 
     def predict(self, raw: list[bytes]) -> pa.Array:
-        texts = Texts(raw)
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        names, scores = np.full(len(raw), UNDETERMINED, object), np.zeros(len(raw))
         if self.languages:
-            lettered = np.array([any(map(str.isalpha, text)) for text in texts.strings])
-            shares = self.shares(texts)[lettered]
+            lettered = np.array([any(map(str.isalpha, text)) for text in decoded(raw)])
+            shares = self.shares(raw)[lettered]
             names[lettered] = np.array(self.languages, object)[shares.argmax(axis=1)]
             scores[lettered] = shares.max(axis=1)
         return structs(lang_pred=pa.array(names, pa.string()), score=scores)
@@ -102,10 +119,10 @@ class LanguageFilters:
 
 def _count_grams(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for lang in pc.unique(docs["lang"]):
-        texts = Texts(docs["text"].filter(pc.equal(docs["lang"], lang)).to_pylist())
-        hashes = np.concatenate([hashes[valid] for hashes, valid in _grams(texts)])
-        grams, counts = np.unique(hashes.view(np.int64), return_counts=True)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
+        for _, texts in _pieces(docs["text"].filter(pc.equal(docs["lang"], lang)).to_pylist()):
+            hashes = np.concatenate([hashes[valid] for hashes, valid in _grams(texts)])
+            grams, counts = np.unique(hashes.view(np.int64), return_counts=True)
+            yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
 
 def train_filters(docs: DataFrame, min_share: float = MIN_SHARE) -> LanguageFilters:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -9,7 +10,6 @@ import pytest
 from daylake.llm import language
 from daylake.llm.corpus import read_corpus
 from daylake.llm.language import LanguageFilters, identify_languages, train_filters
-from daylake.llm.texts import Texts
 from tests.compare import assert_same_rows
 from tests.llm.corpus import by_id, documents, numbered, prose
 
@@ -56,7 +56,15 @@ def test_a_crowded_filter_gains_nothing_from_its_false_positives(monkeypatch):
     crowded = LanguageFilters.build({"noise": noise})
     letters = "".join(random.Random(0).choices([chr(n) for n in range(0x430, 0x450)], k=50_000))
     assert crowded.false_positives[0] > 0.6
-    assert crowded.shares(Texts([letters.encode()]))[0, 0] < 0.05
+    assert crowded.shares([letters.encode()])[0, 0] < 0.05
+
+
+def test_cutting_a_long_text_into_pieces_changes_no_share(filters, monkeypatch):
+    raw = [f"{prose(200, seed=3)} слово".encode(), b"", b"ab cd"]
+    whole = filters.shares(raw)
+    monkeypatch.setattr("daylake.llm.language._PIECE", re.compile(rb"(?s).{1,9}\S*"))
+    monkeypatch.setattr("daylake.llm.language.CHUNK_BYTES", 50)
+    assert np.array_equal(filters.shares(raw), whole)
 
 
 def test_texts_in_no_learned_language_are_rejected(spark, filters):
