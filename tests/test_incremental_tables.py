@@ -149,7 +149,7 @@ def test_a_few_late_rows_shuffle_no_unrelated_state(spark, tmp_path, kind):
 
     add(5_000, "01 01:00:00", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert shuffled_rows(spark, lambda: add(3, "01 01:10:00", 1)) < 100
+        assert 0 < shuffled_rows(spark, lambda: add(3, "01 01:10:00", 1)) < 100
 
 
 def test_streamed_hourly_totals_equal_batch_totals(spark, tmp_path, rows, loads):

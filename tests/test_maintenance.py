@@ -180,7 +180,7 @@ def test_a_merge_shuffles_no_held_row_without_a_candidate(spark, feed, monkeypat
     monkeypatch.setattr("daylake.operators.joins.BROADCAST_KEYS", 0)
     feed.fill(*(event(f"2024-03-0{1 + n % 2}", user_id=n) for n in range(5_000)))
     offered = events_frame(spark, [event(f"2024-03-0{day}", user_id=0) for day in (1, 2)])
-    assert shuffled_rows(spark, lambda: merge_events(feed.table, offered)) < 20
+    assert 0 < shuffled_rows(spark, lambda: merge_events(feed.table, offered)) < 20
     assert feed.table.rows().count() == 5_001
 
 
