@@ -24,6 +24,9 @@ from daylake.sources.storage import Location, escape_glob
 # A stream skips files that are this much older than its newest one; a late file never is.
 ANY_FILE_AGE = "36500d"
 
+# What Hadoop adds to the name of a file while it is uploaded. Spark's readers skip such files.
+_STILL_COPYING = "._COPYING_"
+
 _READ_FAILURE = re.compile(r"\[FAILED_READ_FILE[\w.]*\] [\w ]+ reading file (\S+)\.\s")
 _TRIALS_AT_ONCE = 8
 
@@ -50,7 +53,8 @@ class LandingFolder:
 
     def files(self) -> DataFrame:
         """The ``source_file``, ``size_bytes`` and ``modified_at`` (UTC) of each loadable file."""
-        return loadable(list_folder(self.folder).withColumnRenamed("name", SOURCE), self.suffix)
+        whole = list_folder(self.folder).where(~F.col("name").endswith(_STILL_COPYING))
+        return loadable(whole.withColumnRenamed("name", SOURCE), self.suffix)
 
     def file_stream(self, max_bytes: int) -> DataFrame:
         """``source_file`` and ``size_bytes`` of files as they land, ``max_bytes`` to a batch."""

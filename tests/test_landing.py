@@ -11,7 +11,8 @@ LOADABLE = ["a.csv", "b c.csv", "x[1].csv", "p%20q+r.csv", "{a,b}*.csv", "주문
 
 @pytest.fixture
 def mixed(feed):
-    for name in [*LOADABLE, "_h.csv", ".h.csv", "k=v/n.csv", "output/o.csv", "_k=v.csv"]:
+    skipped = ["_h.csv", ".h.csv", "k=v/n.csv", "output/o.csv", "_k=v.csv", "c.csv._COPYING_"]
+    for name in LOADABLE + skipped:
         feed.land(name, line())
     (feed.landing_dir / "empty.csv").touch()
     return feed
