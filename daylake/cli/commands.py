@@ -15,7 +15,7 @@ from daylake.cli.questions import AUDITS, REPORTS
 from daylake.plans import compaction, deletion, recovery, screening
 from daylake.plans.adoption import adopt_rows
 from daylake.plans.export import Export
-from daylake.plans.load import LoadJob, name_pages
+from daylake.plans.load import LoadJob, name_pages, past_unreadable
 from daylake.plans.merge import merge_events
 from daylake.plans.rezone import refile, rezone
 from daylake.schema import CSV_ID_TYPE, DAY
@@ -24,6 +24,7 @@ from daylake.sources.event_table import EventTable
 from daylake.sources.hive import ScriptedHiveTable
 from daylake.sources.landing import LandingFolder
 from daylake.sources.ledger import Ledger
+from daylake.sources.storage import materialize
 from daylake.streaming.ingest import run_load
 
 logger = logging.getLogger(__name__)
@@ -69,7 +70,7 @@ def _run_on_feed(job: LoadJob, args: Namespace) -> None:
         case "stream":
             run_load(job, f"{job.ledger.folder}/_stream", args.every)
         case "merge":
-            _log_days("Inserted into", merge_events(job.table, job.landing.records()))
+            past_unreadable(job, _merge)
         case "recover":
             recovery.recover(job)
         case "reload":
@@ -80,7 +81,15 @@ def _run_on_feed(job: LoadJob, args: Namespace) -> None:
             _log_days("Named sources on", adopt_rows(job))
         case "audit":
             _publish(job.table)
-            _deliver(AUDITS[args.name](job), args.to)
+            past_unreadable(job, lambda readable: _audit(readable, args))
+
+
+def _merge(job: LoadJob) -> None:
+    _log_days("Inserted into", merge_events(job.table, job.landing.records()))
+
+
+def _audit(job: LoadJob, args: Namespace) -> None:
+    _deliver(materialize(AUDITS[args.name](job), "audit"), args.to)
 
 
 def _run_on_state(table: EventTable, ledger: Ledger, args: Namespace) -> None:

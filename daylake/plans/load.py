@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from itertools import batched, groupby
 from operator import attrgetter, itemgetter
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from daylake.sources.portions import in_portions
 
 logger = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 FILES_PER_BATCH = 10_000
 BYTES_PER_BATCH = 2**40
 PUBLISHED = "published"
@@ -55,11 +58,11 @@ class Batch:
 
 
 class UnreadableFilesError(RuntimeError):
-    """A run could not read some ``files``, and loaded all others in its ``batches``."""
+    """A run could not read some ``files``, and took all others; a load, in these ``batches``."""
 
-    def __init__(self, files: Iterable[str], batches: list[Batch]):
-        self.files, self.batches = sorted(files), batches
-        super().__init__(f"All files were loaded but these unreadable ones: {self.files}")
+    def __init__(self, files: Iterable[str], batches: Iterable[Batch] = ()):
+        self.files, self.batches = sorted(files), list(batches)
+        super().__init__(f"All files were taken but these unreadable ones: {self.files}")
 
 
 def log_step(step: str, batch: Batch) -> None:
@@ -159,7 +162,7 @@ class _Run:
         for batch in batches:
             self._reach(STARTED, [batch])
             ledger.open_batch(batch.batch_id, table.clock())
-            loaded = self._past_unreadable(batch, lambda _, rows: table.append(rows))
+            loaded = self._write_readable(batch, lambda _, rows: table.append(rows))
             self._reach(PUBLISHED, [loaded])
             self._reach(COMMITTED, [loaded])
             if loaded == batch:
@@ -170,7 +173,7 @@ class _Run:
     ) -> None:
         """Stage all batches, put them in place of their files' old rows together, and commit."""
         with Replacement(self.job.table) as replacement:
-            staged = [self._past_unreadable(batch, replacement.stage) for batch in batches]
+            staged = [self._write_readable(batch, replacement.stage) for batch in batches]
             if refuse_untraced:
                 replacement.refuse_untraced()
             self._reach(STARTED, staged)
@@ -179,7 +182,7 @@ class _Run:
         self._reach(PUBLISHED, staged)
         self._reach(COMMITTED, staged)
 
-    def _past_unreadable(
+    def _write_readable(
         self, batch: Batch, write: Callable[[tuple[str, ...], DataFrame], object]
     ) -> Batch:
         """Write the rows of a batch's readable files, and return it without the other files."""
@@ -208,6 +211,25 @@ class _Run:
             self.job.on_step(step, batch)
 
 
+def past_unreadable(job: LoadJob, action: Callable[[LoadJob], T]) -> T:
+    """Carry out an ``action`` that reads the landing folder whole before it changes anything.
+
+    Raises:
+        UnreadableFilesError: It was carried out as if these files were absent.
+    """
+    landing = job.landing
+    try:
+        return action(job)
+    except Exception as error:
+        if not (failed := landing.failed_file(error)):
+            raise
+    pages = name_pages(landing.files(), job.files_per_batch)
+    unreadable = {failed}.union(*map(landing.unreadable, pages))
+    readable = LandingFolder(landing.spark, landing.folder.path, landing.suffix, unreadable)
+    action(replace(job, landing=readable))
+    raise UnreadableFilesError(unreadable)
+
+
 def load_events(
     spark: SparkSession,
     landing_dir: str,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daylake.functions.names import is_among
 from daylake.operators.load_state import never_committed_files, unfinished_files
 from daylake.plans.deletion import delete_rows
-from daylake.plans.load import Batch, LoadJob, name_pages
+from daylake.plans.load import Batch, LoadJob, name_pages, past_unreadable
 from daylake.plans.replacement import Replacement
 from daylake.schema import DAY, SOURCE
 from daylake.sources.catalog import ExternalTable, Key
@@ -56,12 +56,17 @@ def reprocess_days(job: LoadJob, first_day: date, last_day: date) -> set[Key]:
 
     Raises:
         UntracedRowsError: A file's old rows may be there without its name. Nothing was changed.
+        UnreadableFilesError: The days were rebuilt from all other files. These keep their rows.
     """
     if last_day < first_day:
         raise ValueError(f"The range ends on {last_day}, before it starts on {first_day}")
     days = [str(first_day + timedelta(n)) for n in range((last_day - first_day).days + 1)]
+    return past_unreadable(job, lambda readable: _rebuild(readable, days))
+
+
+def _rebuild(job: LoadJob, days: list[str]) -> set[Key]:
     table = job.table
-    with table.writing(f"reprocessing {first_day} to {last_day}"), Replacement(table) as rebuilt:
+    with table.writing(f"reprocessing {days[0]} to {days[-1]}"), Replacement(table) as rebuilt:
         sources = job.landing.files().join(job.ledger.entries(), SOURCE, "left_semi")
         for names in name_pages(sources, job.files_per_batch):
             rows = table.prepare(job.landing.records(names))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.functions.fields import split_fields
-from daylake.functions.names import scanned_file
+from daylake.functions.names import is_among, scanned_file
 from daylake.operators.lines import is_record, parse_records
 from daylake.operators.listing import loadable
 from daylake.schema import SOURCE
@@ -42,19 +42,24 @@ class LandingFolder:
     Args:
         path: The folder. It must exist.
         suffix: Take only files whose names end in this text; case matters and no dot is implied.
+        skipped: The names of files to treat as absent.
     """
 
-    def __init__(self, spark: SparkSession, path: str, suffix: str = ""):
+    def __init__(
+        self, spark: SparkSession, path: str, suffix: str = "", skipped: Collection[str] = ()
+    ):
         self.spark = spark
         self.folder = Location(spark, path)
         self.suffix = suffix
+        self._skipped = skipped
         if not self.folder.is_folder():
             raise FileNotFoundError(f"The landing folder {self.folder} does not exist")
 
     def files(self) -> DataFrame:
         """The ``source_file``, ``size_bytes`` and ``modified_at`` (UTC) of each loadable file."""
-        whole = list_folder(self.folder).where(~F.col("name").endswith(_STILL_COPYING))
-        return loadable(whole.withColumnRenamed("name", SOURCE), self.suffix)
+        listing = list_folder(self.folder).withColumnRenamed("name", SOURCE)
+        absent = F.col(SOURCE).endswith(_STILL_COPYING) | is_among(SOURCE, self._skipped)
+        return loadable(listing.where(~absent), self.suffix)
 
     def file_stream(self, max_bytes: int) -> DataFrame:
         """``source_file`` and ``size_bytes`` of files as they land, ``max_bytes`` to a batch."""
@@ -137,6 +142,8 @@ class LandingFolder:
         name, path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
         direct = path == F.concat(F.lit(f"{self.folder.uri}/"), name)
         visible = direct & ~name.startswith("_")
+        if self._skipped:
+            visible &= ~scanned_file().isin(*self._skipped)
         return visible & scanned_file().endswith(self.suffix) if self.suffix else visible
 
 

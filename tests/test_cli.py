@@ -80,11 +80,19 @@ def test_a_refused_command_says_why_and_fails(feed, caplog):
     assert "does not exist" in caplog.text and not feed.output_dir.exists()
 
 
-def test_a_load_with_an_unreadable_file_loads_the_rest_and_fails(feed, caplog):
-    feed.land("mislabelled.csv.gz", line(product_id=1))
-    feed.land("sound.csv", line(product_id=2))
-    assert command(feed, "load") == 1
-    assert "mislabelled.csv.gz" in caplog.messages[-1] and feed.shown() == [("2024-03-01", 2)]
+def test_commands_pass_an_unreadable_file_and_then_fail_with_its_name(feed, caplog, capsys):
+    feed.land("mislabelled.csv.gz", line(product_id=9))
+    steps = [
+        (["load"], [1]),
+        (["reprocess", "2024-03-01", "2024-03-01"], [2]),
+        (["merge"], [2, 3]),
+        (["audit", "reconcile"], [2, 3]),
+    ]
+    for arguments, products in steps:
+        feed.land("sound.csv", line(product_id=products[-1]))
+        assert command(feed, *arguments) == 1 and "mislabelled.csv.gz" in caplog.messages[-1]
+        assert_same_rows(feed.shown(), [("2024-03-01", product) for product in products])
+    assert "sound.csv" in capsys.readouterr().out
 
 
 @pytest.fixture(scope="module")
