@@ -5,11 +5,12 @@ from __future__ import annotations
 import shutil
 import uuid
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
@@ -93,9 +94,12 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    # A long session forgets skipped stages first. They wrote nothing.
-    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    n_rows = 0
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # A long session forgets skipped stages first. They wrote nothing.
+        with suppress(Py4JJavaError):
+            n_rows += store.lastStageAttempt(stage).shuffleWriteRecords()
+    return n_rows
 
 
 def data_files(folder: Path) -> set[str]:
