@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -30,6 +31,19 @@ from daylake.llm.texts import decoded
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of letters and numbers that Unicode added after version 16. tiktoken splits by
+# that version and so takes them for signs, whereas recent releases of the regex module know them.
+_LATER_LETTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER_LETTER = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", _LATER_LETTERS).split()) + "]"
+_ANY_SIGN = "\N{REPLACEMENT CHARACTER}"
+
 # Each worker remembers the merges of this many pre-tokens of up to this length.
 _CACHED_PIECES = 400_000
 _CACHED_BYTES = 32
@@ -96,7 +110,7 @@ class Vocabulary:
 
     def encode(self, texts: list[bytes]) -> pa.Array:
         """The packed ids of each UTF-8 text. Each distinct pre-token is resolved once."""
-        split = pa.array(map(self._pattern.findall, decoded(texts)), pa.list_(pa.string()))
+        split = pa.array(self._split(decoded(texts)), pa.list_(pa.string()))
         coded = split.flatten().cast(pa.binary()).dictionary_encode()
         pieces = coded.dictionary.to_numpy(zero_copy_only=False)
         ids = self._id_in_slot[self._slot_of(_keys(pieces))]
@@ -117,6 +131,16 @@ class Vocabulary:
             raise ValueError("A token id is not in the vocabulary")
         return _joined(tokens, np.cumsum(counts, dtype=np.int32))
 
+    def _split(self, texts: list[str]) -> Iterator[list[str]]:
+        """Each text's pre-tokens, with the letters and numbers of Unicode 16."""
+        has_later = pc.match_substring_regex(pa.array(texts, pa.string()), _LATER_LETTER)
+        for text, later in zip(texts, has_later.to_pylist(), strict=True):
+            if later:
+                masked = pc.replace_substring_regex(text, _LATER_LETTER, _ANY_SIGN).as_py()
+                yield [text[slice(*match.span())] for match in self._pattern.finditer(masked)]
+            else:
+                yield self._pattern.findall(text)
+
     def _merge(self, piece: bytes) -> bytes:
         if (packed := self._merged.get(piece)) is None:
             ids = merge_bytes(piece, self._ranks)

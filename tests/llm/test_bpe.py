@@ -3,10 +3,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,6 +60,15 @@ def test_any_texts_encode_like_tiktoken_and_decode_to_themselves(vocabulary, exp
     assert vocabulary.decode(packed).to_pylist() == raw
 
 
+def test_every_assigned_character_is_split_like_tiktoken_does(vocabulary, expected_ids):
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x110000))))
+    # A sign takes the apostrophe that follows it, while a letter or number leaves it to the s.
+    texts = ["'s".join(batch) + "'s" for batch in batched(assigned, 500)]
+    packed = vocabulary.encode([text.encode() for text in texts]).to_pylist()
+    wrong = [text[0] for text, ids in zip(texts, packed, strict=True) if ids != expected_ids(text)]
+    assert wrong == []
+
+
 @pytest.mark.parametrize("name", [bpe.RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_long_pre_tokens_and_special_strings_are_plain_text(name, monkeypatch):
     monkeypatch.setattr("daylake.llm.bpe._CACHED_PIECES", 2)
