@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daylake.llm.addresses import address, addressable, drop_addresses
 from daylake.llm.corpus import read_corpus, spread, text_bytes, union_all
 from daylake.llm.hashing import HashIndex, window_hashes
 from daylake.llm.tasks import apply_to_bytes, lists, structs
 from daylake.llm.texts import Texts, Words
-from daylake.sources.storage import materialize
 
 # An overlap is this many equal words, at equal distances, within a window of this many.
 MIN_MATCHES = 12
@@ -143,12 +143,18 @@ def find_contamination(
 def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows of ``docs`` in which :func:`find_contamination` finds nothing."""
-    first, *further = _block_searches(benchmark, block_bytes)
-    clean = spread(docs).where(F.size(first) == 0)
-    for search in further:
-        clean = materialize(clean, "clean").where(F.size(search) == 0)
-    return clean
+    """The rows of ``docs`` in which :func:`find_contamination` finds nothing, repeated ones too.
+
+    A benchmark of one block is a plain filter. With several, each block's scan gives only the
+    addresses of its leaks, so that no copy of the corpus is stored between them.
+    """
+    searches = list(_block_searches(benchmark, block_bytes))
+    if len(searches) == 1:
+        return spread(docs).where(F.size(searches[0]) == 0)
+    docs = addressable(docs)
+    texts = spread(docs.select(address(docs), "text"))
+    leaks = union_all(texts.where(F.size(search) > 0).select("address") for search in searches)
+    return drop_addresses(docs, leaks.distinct())
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

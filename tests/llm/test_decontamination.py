@@ -72,6 +72,16 @@ def test_leaks_go_also_if_reworded_and_clean_documents_stay(spark, block_bytes):
     assert kept.columns == docs.columns and by_id(kept, "text") == clean
 
 
+def test_many_blocks_filter_the_source_files_without_copying_them(spark, tmp_path, rows):
+    items = [(n, prose(20, seed=60 + n)) for n in range(4)]
+    leaks = [(5, items[0][1]), (None, items[1][1]), (8, " ".join(text for _, text in items))]
+    documents(spark, rows + leaks).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    kept = decontamination.remove_contaminated(docs, benchmark(spark, items), block_bytes=300)
+    assert kept.schema == docs.schema and set(docs.inputFiles()) <= set(kept.inputFiles())
+    assert_same_rows(kept.select("doc_id", "text"), rows)
+
+
 @pytest.mark.parametrize("items", [[], [(None, LONG[-119:]), (1, None), (2, "")]])
 def test_odd_rows_are_searched_to_their_end(spark, rows, items):
     found = decontamination.find_contamination(documents(spark, rows), benchmark(spark, items))
