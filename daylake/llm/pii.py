@@ -32,7 +32,7 @@ TRAINING_STEPS = 400
 # Each window decides about a stride of characters, and sees a margin on both sides of them.
 _STRIDE = 320
 _MARGIN = 32
-_WINDOWS_PER_STEP = 512
+_WINDOWS_PER_STEP = 2048
 _EXAMPLE_LENGTH = 72
 _EXAMPLES_PER_STEP = 48
 

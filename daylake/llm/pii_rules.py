@@ -50,7 +50,7 @@ def is_valid(kind: str, value: str) -> bool:
 
 def rule_spans(text: str) -> list[Span]:
     """The leftmost non-overlapping matches of each kind that pass its check, by start."""
-    kinds = KINDS[:1] * ("@" in text) + KINDS[1:] * bool(_NUMBER.search(text))
+    kinds = KINDS[:1] * ("@" in text) + KINDS[1:] * any(digit in text for digit in "0123456789")
     spans = [
         Span(kind, *match.span())
         for kind in kinds

@@ -3,11 +3,14 @@
 It follows Huang, Xu and Yu, "Bidirectional LSTM-CRF Models for Sequence Tagging" (2015). Arrays are
 laid out as (place, feature, sequence), so one step works on a whole batch of sequences, and on both
 directions, at once.
+
+Every character of a corpus passes through 120 activations, so they are cheap ones: the gates are
+hard sigmoids, and two parabolas stand in for tanh, which can take four times as long.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +20,27 @@ _HIDDEN = 12
 _LEARNING_RATE = 0.03
 _MAX_GRADIENT = 5.0
 _RESTARTS = 0.2
+# The network reads this many sequences at once, so that a step stays in the processor's cache.
+_SEQUENCES_PER_STEP = 512
+# The slopes by which a sum of inputs becomes a gate, around one half, and a new cell value.
+_SLOPES = np.repeat(np.float32([0.3, 0.3, 0.3, 0.5]), _HIDDEN)[:, None]
+
+
+def _squash(values: np.ndarray) -> np.ndarray:
+    """A smooth step from -1 to 1 that is within 0.05 of ``tanh(2 * values)``."""
+    clipped = values.clip(-1, 1)
+    factors = np.abs(clipped)
+    clipped *= np.subtract(2, factors, out=factors)
+    return clipped
+
+
+def _squash_slope(squashed: np.ndarray) -> np.ndarray:
+    return 2 * np.sqrt(np.maximum(1 - np.abs(squashed), 0))
+
+
+def _ajar(gate: np.ndarray) -> np.ndarray:
+    """Where a gate is neither shut nor fully open, and so follows its input."""
+    return (gate > 0) & (gate < 1)
 
 
 class Network(NamedTuple):
@@ -43,48 +67,51 @@ class Network(NamedTuple):
         return cls(*(weight.astype(np.float32) for weight in weights))
 
     def _states(
-        self, codes: np.ndarray, cell: np.ndarray | int = 0, tape: list | None = None
-    ) -> np.ndarray:
-        """Both directions' hidden states at each place. ``tape`` gets what the gradient needs."""
+        self, codes: np.ndarray, cell: np.ndarray | int, tape: list | None
+    ) -> Iterator[np.ndarray]:
+        """Each step's hidden states as (feature, direction, sequence), in one reused array.
+
+        ``tape`` gets what the gradient needs.
+        """
         length, width = codes.shape
-        inputs = np.ones((2, self.gates.shape[2], width), self.gates.dtype)
-        hidden = inputs[:, _EMBEDDING:-1]
+        weights = self.gates * _SLOPES
+        weights[:, : 3 * _HIDDEN, -1] += 0.5
+        # Features come before directions here, so that each gate is one contiguous block.
+        inputs = np.ones((weights.shape[2], 2, width), weights.dtype)
+        sums = np.empty((4, _HIDDEN, 2, width), weights.dtype)
+        sums_by_direction = sums.reshape(-1, 2, width).swapaxes(0, 1)
+        gates, hidden = sums[:3], inputs[_EMBEDDING:-1]
+        admit, keep, show = gates
         hidden[:] = 0
-        states = np.empty((length, 2, _HIDDEN, width), hidden.dtype)
-        embedded = self.embeddings.take(codes, axis=1, mode="clip")
+        cell = cell + hidden
+        both_ways = np.stack([codes, codes[::-1]], axis=1).astype(np.intp)
         for step in range(length):
-            inputs[0, :_EMBEDDING], inputs[1, :_EMBEDDING] = embedded[:, step], embedded[:, ~step]
-            # One tanh serves all gates, as the logistic function of 2x is (1 + tanh x) / 2.
-            gates = self.gates @ inputs
-            np.tanh(gates, out=gates)
-            for logistic in gates[:, : 3 * _HIDDEN]:
-                logistic += 1
-                logistic *= 0.5
-            admit, keep, show, fresh = gates.reshape(2, 4, _HIDDEN, width).swapaxes(0, 1)
-            previous, cell = cell, keep * cell + admit * fresh
-            squashed = np.tanh(cell)
+            self.embeddings.take(both_ways[step], axis=1, out=inputs[:_EMBEDDING], mode="clip")
+            np.matmul(weights, inputs.swapaxes(0, 1), out=sums_by_direction)
+            gates.clip(0, 1, out=gates)
+            fresh = _squash(sums[3])
             if tape is not None:
-                tape.append((inputs.copy(), admit, keep, show, fresh, previous, squashed))
-            np.multiply(show, squashed, out=hidden)
-            states[step, 0], states[~step, 1] = hidden
-        return states.reshape(length, 2 * _HIDDEN, width)
+                tape.append((inputs.copy(), *gates.copy(), fresh.copy(), cell.copy()))
+            cell *= keep
+            cell += np.multiply(admit, fresh, out=fresh)
+            yield np.multiply(show, _squash(cell), out=hidden)
 
-    def emissions(self, codes: np.ndarray) -> np.ndarray:
+    def emissions(
+        self, codes: np.ndarray, cell: np.ndarray | int = 0, tape: list | None = None
+    ) -> np.ndarray:
         """The score of each tag at each place of each sequence of ``codes``."""
-        scores = self.output @ self._states(codes)
-        scores += self.bias
+        scores = np.tile(self.bias, (len(codes), 1, codes.shape[1]))
+        forward, backward = np.hsplit(self.output, 2)
+        for step, hidden in enumerate(self._states(codes, cell, tape)):
+            scores[step] += forward @ hidden[:, 0]
+            scores[~step] += backward @ hidden[:, 1]
         return scores
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
-        """The best path of tags of each sequence, by Viterbi's algorithm."""
-        best, moves = self.emissions(codes), self.transitions[:, :, None].repeat(codes.shape[1], 2)
-        for place in range(1, len(best)):
-            best[place] += (best[place - 1, :, None] + moves).max(axis=0)
-        tags = np.empty(codes.shape, np.uint8)
-        tags[-1] = best[-1].argmax(axis=0)
-        for place in reversed(range(len(best) - 1)):
-            onward = self.transitions.take(tags[place + 1], axis=1)
-            tags[place] = (best[place] + onward).argmax(axis=0)
+        """Each sequence's best path of tags, by Viterbi's algorithm unless a bound settles it."""
+        scores, tags = self.emissions(codes), np.zeros(codes.shape, np.uint8)
+        contested = _is_contested(scores, self.transitions)
+        tags[:, contested] = _viterbi(scores.compress(contested, axis=2), self.transitions)
         return tags
 
     def gradients(
@@ -95,35 +122,61 @@ class Network(NamedTuple):
         The sequences start with the cell values ``cell``.
         """
         tape: list = []
-        states = self._states(codes, cell, tape)
-        *_, reached, _ = tape[-1]
-        scores = self.output @ states + self.bias
+        scores = self.emissions(codes, cell, tape)
+        cells = [keep * previous + admit * fresh for _, admit, keep, _, fresh, previous in tape]
         loss, d_scores, d_moves = _crf_gradients(scores, self.transitions, tags)
         d_states = (self.output.T @ d_scores).reshape(len(codes), 2, _HIDDEN, -1)
-        d_gates, d_hidden, d_cell = np.zeros_like(self.gates), 0, 0
+        states, d_gates, d_hidden, d_cell = np.empty_like(d_states), np.zeros_like(self.gates), 0, 0
         d_embedded = np.zeros((_EMBEDDING, *codes.shape), d_gates.dtype)
         for step in reversed(range(len(codes))):
-            inputs, admit, keep, show, fresh, previous, squashed = tape[step]
-            d_hidden = d_hidden + np.stack([d_states[step, 0], d_states[~step, 1]])
-            d_cell = d_cell + d_hidden * show * (1 - squashed**2)
-            d_sums = np.hstack(
+            inputs, admit, keep, show, fresh, previous = tape[step]
+            squashed = _squash(cells[step])
+            states[step, 0], states[~step, 1] = (show * squashed).swapaxes(0, 1)
+            d_hidden = d_hidden + np.stack([d_states[step, 0], d_states[~step, 1]], axis=1)
+            d_cell = d_cell + d_hidden * show * _squash_slope(squashed)
+            d_sums = np.concatenate(
                 [
-                    d_cell * fresh * 2 * admit * (1 - admit),
-                    d_cell * previous * 2 * keep * (1 - keep),
-                    d_hidden * squashed * 2 * show * (1 - show),
-                    d_cell * admit * (1 - fresh**2),
+                    d_cell * fresh * _ajar(admit),
+                    d_cell * previous * _ajar(keep),
+                    d_hidden * squashed * _ajar(show),
+                    d_cell * admit * _squash_slope(fresh),
                 ]
-            )
-            d_gates += d_sums @ inputs.swapaxes(1, 2)
+            ).swapaxes(0, 1)
+            d_sums *= _SLOPES
+            d_gates += d_sums @ inputs.transpose(1, 2, 0)
             d_inputs = self.gates.swapaxes(1, 2) @ d_sums
             d_embedded[:, step] += d_inputs[0, :_EMBEDDING]
             d_embedded[:, ~step] += d_inputs[1, :_EMBEDDING]
-            d_hidden, d_cell = d_inputs[:, _EMBEDDING:-1], d_cell * keep
+            d_hidden, d_cell = d_inputs[:, _EMBEDDING:-1].swapaxes(0, 1), d_cell * keep
         seen, n_codes = codes.ravel(), self.embeddings.shape[1]
         d_embeddings = np.stack([np.bincount(seen, row.ravel(), n_codes) for row in d_embedded])
-        d_output = (d_scores @ states.swapaxes(1, 2)).sum(axis=0)
+        d_output = (d_scores @ states.reshape(len(codes), 2 * _HIDDEN, -1).mT).sum(axis=0)
         d_bias = d_scores.sum(axis=(0, 2))[:, None]
-        return loss, Network(d_embeddings, d_gates, d_output, d_bias, d_moves), reached
+        return loss, Network(d_embeddings, d_gates, d_output, d_bias, d_moves), cells[-1]
+
+
+def _is_contested(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """For each sequence, false if a bound proves that no path beats the one of zeros.
+
+    The bound grants each tag, at every place, the greatest lead over tag 0 that it has at any. It
+    holds for paths of all lengths once a further step no longer raises it.
+    """
+    leads = (scores - scores[:, :1]).max(axis=0)
+    gains, bound = (transitions - transitions[0, 0])[:, :, None], leads
+    for _ in transitions:
+        earlier, bound = bound, np.maximum(bound, (bound[:, None] + gains).max(axis=0) + leads)
+    return ((bound > 0) | (bound > earlier)).any(axis=0)
+
+
+def _viterbi(best: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The best paths through the scores ``best``, which are overwritten with running totals."""
+    for place in range(1, len(best)):
+        best[place] += (best[place - 1, :, None] + transitions[:, :, None]).max(axis=0)
+    tags = np.empty((len(best), best.shape[2]), np.uint8)
+    tags[-1] = best[-1].argmax(axis=0)
+    for place in reversed(range(len(best) - 1)):
+        tags[place] = (best[place] + transitions.take(tags[place + 1], axis=1)).argmax(axis=0)
+    return tags
 
 
 def _crf_gradients(

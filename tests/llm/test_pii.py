@@ -82,6 +82,17 @@ def test_the_crf_agrees_with_a_sum_over_all_paths(network):
     assert loss == pytest.approx(np.logaddexp.reduce(list(totals.values())) - totals[best])
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_the_best_path_is_found_also_where_tag_zero_barely_leads(network, seed):
+    draw = np.random.default_rng(seed)
+    network.transitions[:], network.bias[0] = draw.normal(size=(3, 3)), seed / 5
+    network.output[:] *= 8
+    codes, paths = draw.integers(5, size=(6, 200)), np.array(list(product(range(3), repeat=6)))
+    moves = network.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1, keepdims=True)
+    totals = network.emissions(codes)[range(6), paths].sum(axis=1) + moves
+    assert np.array_equal(network.decode(codes).T, paths[totals.argmax(axis=0)])
+
+
 def test_gradients_match_finite_differences(network):
     draw = np.random.default_rng(2)
     batch = draw.integers(5, size=(7, 2)), draw.integers(3, size=(7, 2))
