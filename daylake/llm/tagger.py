@@ -11,6 +11,7 @@ hard sigmoids, and two parabolas stand in for tanh, which can take four times as
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +21,15 @@ _HIDDEN = 12
 _LEARNING_RATE = 0.03
 _MAX_GRADIENT = 5.0
 _RESTARTS = 0.2
-# The network reads this many sequences at once, so that a step stays in the processor's cache.
-_SEQUENCES_PER_STEP = 512
 # The slopes by which a sum of inputs becomes a gate, around one half, and a new cell value.
 _SLOPES = np.repeat(np.float32([0.3, 0.3, 0.3, 0.5]), _HIDDEN)[:, None]
+# Matrix products take this many sequences at once, so that they stay in the fastest cache.
+_BLOCK = 128
+
+
+def _blocks(values: np.ndarray) -> list[np.ndarray]:
+    """Views of (feature, direction, sequence) by blocks of sequences, with the direction first."""
+    return np.dsplit(values.swapaxes(0, 1), range(_BLOCK, values.shape[2], _BLOCK))
 
 
 def _squash(values: np.ndarray) -> np.ndarray:
@@ -73,21 +79,21 @@ class Network(NamedTuple):
 
         ``tape`` gets what the gradient needs.
         """
-        length, width = codes.shape
-        weights = self.gates * _SLOPES
+        width, weights = codes.shape[1], self.gates * _SLOPES
         weights[:, : 3 * _HIDDEN, -1] += 0.5
         # Features come before directions here, so that each gate is one contiguous block.
         inputs = np.ones((weights.shape[2], 2, width), weights.dtype)
         sums = np.empty((4, _HIDDEN, 2, width), weights.dtype)
-        sums_by_direction = sums.reshape(-1, 2, width).swapaxes(0, 1)
+        blocks = list(zip(_blocks(inputs), _blocks(sums.reshape(-1, 2, width)), strict=True))
         gates, hidden = sums[:3], inputs[_EMBEDDING:-1]
         admit, keep, show = gates
         hidden[:] = 0
         cell = cell + hidden
-        both_ways = np.stack([codes, codes[::-1]], axis=1).astype(np.intp)
-        for step in range(length):
-            self.embeddings.take(both_ways[step], axis=1, out=inputs[:_EMBEDDING], mode="clip")
-            np.matmul(weights, inputs.swapaxes(0, 1), out=sums_by_direction)
+        vectors = self.embeddings.T.copy()
+        for both_ways in np.stack([codes, codes[::-1]], axis=1):
+            inputs[:_EMBEDDING] = vectors.take(both_ways, axis=0).transpose(2, 0, 1)
+            for some_inputs, their_sums in blocks:
+                np.matmul(weights, some_inputs, out=their_sums)
             gates.clip(0, 1, out=gates)
             fresh = _squash(sums[3])
             if tape is not None:
@@ -158,14 +164,16 @@ class Network(NamedTuple):
 def _is_contested(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """For each sequence, false if a bound proves that no path beats the one of zeros.
 
-    The bound grants each tag, at every place, the greatest lead over tag 0 that it has at any. It
-    holds for paths of all lengths once a further step no longer raises it.
+    A path can only win by a run of other tags that gains on the zeros. The bound lets such a run
+    take, at each place, the best tag by the best transition.
     """
-    leads = (scores - scores[:, :1]).max(axis=0)
-    gains, bound = (transitions - transitions[0, 0])[:, :, None], leads
-    for _ in transitions:
-        earlier, bound = bound, np.maximum(bound, (bound[:, None] + gains).max(axis=0) + leads)
-    return ((bound > 0) | (bound > earlier)).any(axis=0)
+    gains, best = transitions - transitions[0, 0], partial(np.maximum.reduce, initial=-np.inf)
+    entering, staying = gains[0, 1:, None], best(gains[1:, 1:])[:, None]
+    most = run = best(scores[0, 1:]) - scores[0, 0]
+    for here in scores[1:]:
+        run = np.maximum(best(here[1:] + entering), run + best(here[1:] + staying)) - here[0]
+        most = np.maximum(most, run)
+    return most + gains[:, 0].max() >= 0
 
 
 def _viterbi(best: np.ndarray, transitions: np.ndarray) -> np.ndarray:
