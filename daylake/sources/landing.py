@@ -24,6 +24,14 @@ from daylake.sources.storage import Location, escape_glob
 # A stream skips files that are this much older than its newest one; a late file never is.
 ANY_FILE_AGE = "36500d"
 
+# Every name matches exactly one of these two globs. A glob cannot repeat a set of characters, so
+# plain names are spelt out up to a length, and longer ones count as odd.
+_GLOB_SIGNS = r"\\\*\?\[\]\{\}"
+_PLAIN_LENGTH = 128
+_PLAIN_NAMES = f"{{,[!{_GLOB_SIGNS}]" * _PLAIN_LENGTH + "}" * _PLAIN_LENGTH
+_ODD_NAMES = f"{{*[{_GLOB_SIGNS}],{'?' * (_PLAIN_LENGTH + 1)}}}*"
+_ODD_FILES_AT_ONCE = 200
+
 # What Hadoop adds to the name of a file while it is uploaded. Spark's readers skip such files.
 _STILL_COPYING = "._COPYING_"
 
@@ -61,15 +69,26 @@ class LandingFolder:
         absent = F.col(SOURCE).endswith(_STILL_COPYING) | is_among(SOURCE, self._skipped)
         return loadable(listing.where(~absent), self.suffix)
 
-    def file_stream(self, max_bytes: int) -> DataFrame:
-        """``source_file`` and ``size_bytes`` of files as they land, ``max_bytes`` to a batch."""
+    def file_stream(self, max_files: int) -> DataFrame:
+        """``source_file`` and ``size_bytes`` of files as they land, some ``max_files`` to a batch.
+
+        Spark lists a source's whole batch once more for each path in it that looks like a pattern,
+        such as ``a[1].csv``. So such files come from a source of their own, in small batches.
+        """
+        few = min(max_files, _ODD_FILES_AT_ONCE)
+        odd_folder = escape_glob(self.folder.path) != self.folder.path
+        plain = self._arrivals(_PLAIN_NAMES, few if odd_folder else max_files)
+        return plain.union(self._arrivals(_ODD_NAMES, few))
+
+    def _arrivals(self, names: str, max_files: int) -> DataFrame:
         found = self.spark.readStream.load(
             escape_glob(self.folder.path),
             "binaryFile",
             "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",
             recursiveFileLookup=True,
+            pathGlobFilter=names,
             maxFileAge=ANY_FILE_AGE,
-            maxBytesPerTrigger=max_bytes,
+            maxFilesPerTrigger=max_files,
         )
         arrived = found.where(self._is_input())
         return arrived.select(scanned_file().alias(SOURCE), F.col("length").alias("size_bytes"))

@@ -32,9 +32,16 @@ def scoped_setting(
 
 @contextmanager
 def shared_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """List the paths of readers built in this block with a task per core, not a task per path."""
+    """List the paths of readers built in this block with a task per core, not a task per path.
+
+    Such a listing lasts only as long as its reader. Spark would otherwise keep every one in a cache
+    for the rest of the application, although no later reader can use it.
+    """
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with scoped_setting(spark, key, spark.sparkContext.defaultParallelism):
+    with (
+        scoped_setting(spark, key, spark.sparkContext.defaultParallelism),
+        scoped_setting(spark, "spark.sql.hive.filesourcePartitionFileCacheSize", 0),
+    ):
         yield
 
 

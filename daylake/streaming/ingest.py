@@ -32,7 +32,9 @@ def start_load(job: LoadJob, checkpoint_dir: str, every: str | None = None) -> S
 
     if job.table.catalog:
         job.table.catalog.declare()
-    return start(job.landing.file_stream(job.bytes_per_batch), write_batch, checkpoint_dir, every)
+    # Spark refuses a checkpoint that has other sources. The ledger makes a fresh one harmless.
+    checkpoint = f"{checkpoint_dir}/by-name"
+    return start(job.landing.file_stream(job.files_per_batch), write_batch, checkpoint, every)
 
 
 def run_load(job: LoadJob, checkpoint_dir: str, every: str | None = None) -> None:

@@ -10,11 +10,12 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql.types import LongType
 
-from daylake import EventTable
+from daylake import EventTable, LandingFolder
 from daylake.operators.enrich import enrich
 from daylake.plans.derived import DailySummary, ProductCatalog
 from daylake.schema import EVENT_COLUMNS
 from daylake.sources.snapshot import read_events
+from daylake.streaming import runner
 from daylake.streaming.carts import CartConversions
 from daylake.streaming.ingest import start_deduplication, start_load
 from daylake.streaming.runner import event_stream
@@ -236,3 +237,30 @@ def test_a_streamed_load_survives_a_stop_and_shares_its_ledger_with_scheduled_lo
     expected = [("2024-03-01", 1), ("2024-03-01", 2), (None, 3), ("2020-01-01", 4)]
     assert_same_rows(feed.shown(), expected)
     assert feed.job().run() == []
+
+
+def test_a_stream_takes_a_backlog_a_bounded_number_of_files_at_a_time(feed):
+    for number in range(3):
+        feed.land(f"{number}.csv", line(product_id=number))
+    query = start_load(feed.job(files_per_batch=2), str(feed.root / "checkpoint"))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [2, 1]
+    assert_same_rows(feed.shown(), [("2024-03-01", number) for number in range(3)])
+
+
+def test_names_that_look_like_patterns_do_not_multiply_a_streams_listing(spark, tmp_path):
+    names = [f"{n}.csv" for n in range(300)] + ["x" * 128, "x" * 129, "한, !^-.csv"]
+    names += [f"{n}{sign}.csv" for n in range(3) for sign in "[]{}*?\\"]
+    (folder := tmp_path / "in").mkdir()
+    for name in names:
+        (folder / name).write_text(line())
+    files, seen = LandingFolder(spark, str(folder)).file_stream(1_000_000), []
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+
+    def note(batch, _batch_id):
+        seen.extend(row.source_file for row in batch.collect())
+
+    runner.start(files, note, str(tmp_path / "checkpoint"), None).awaitTermination()
+    assert sorted(seen) == sorted(names)
+    assert listed.getCount() - before < 10 * len(names)
