@@ -38,6 +38,11 @@ _STILL_COPYING = "._COPYING_"
 _READ_FAILURE = re.compile(r"\[FAILED_READ_FILE[\w.]*\] [\w ]+ reading file (\S+)\.\s")
 _TRIALS_AT_ONCE = 8
 
+# The most text of one file that a task holds at once, to see whether the file can be read.
+_WHOLE_TEXT_BYTES = 32 << 20
+# Gzip shrinks no text by more than this factor.
+_GZIP_RATIO = 1_032
+
 
 class LandingFolder:
     """The visible, non-empty files directly inside a folder.
@@ -118,6 +123,38 @@ class LandingFolder:
     def unreadable(self, names: Sequence[str]) -> set[str]:
         """Those of the named files that cannot be read to their end.
 
+        One scan that passes over errors reads each file as a single value, so a damaged one gives
+        no row, however many there are. Only files with too much text for that are tried apart.
+        """
+        try:
+            large = self._too_long_to_hold(names)
+            small = set(names) - large
+            damaged = small - self._read_whole(sorted(small))
+        except Exception as error:
+            # Spark passes over neither denied access nor lost blocks.
+            if self.failed_file(error) not in names:
+                raise
+            return self._failing(names)
+        return damaged | self._failing(sorted(large))
+
+    def _too_long_to_hold(self, names: Sequence[str]) -> set[str]:
+        if not names:
+            return set()
+        tiny = F.col("_metadata.file_size") <= _WHOLE_TEXT_BYTES // _GZIP_RATIO
+        lines = self._scan(names, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+        lines = lines.where(~(tiny & F.col("_metadata.file_name").endswith(".gz")))
+        sizes = lines.groupBy(scanned_file()).agg(F.expr("sum(octet_length(value) + 1) AS size"))
+        return {name for name, _ in sizes.where(F.col("size") > _WHOLE_TEXT_BYTES).collect()}
+
+    def _read_whole(self, names: Sequence[str]) -> set[str]:
+        if not names:
+            return set()
+        texts = self._scan(names, wholetext=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+        return {name for (name,) in texts.select(scanned_file()).collect()}
+
+    def _failing(self, names: Sequence[str]) -> set[str]:
+        """The files that make a scan fail, at the price of a failed job for each.
+
         A failed job names only one file. So what is left of a group that failed is tried again in
         two halves, and several such groups at once.
         """
@@ -149,11 +186,12 @@ class LandingFolder:
         split = F.xxhash64(SOURCE, "opening")
         return lines.withColumn("is_first", _starts_run(split) & F.col("opening")).drop("opening")
 
-    def _scan(self, names: Sequence[str] | None) -> DataFrame:
+    def _scan(self, names: Sequence[str] | None, **options: bool) -> DataFrame:
         paths = [self.folder.path] if names is None else [f"{self.folder}/{name}" for name in names]
         with shared_listing_tasks(self.spark):
             # Recursive lookup keeps a subfolder named like key=value from hiding files beside it.
-            found = self.spark.read.text(list(map(escape_glob, paths)), recursiveFileLookup=True)
+            reader = self.spark.read.options(recursiveFileLookup=True, **options)
+            found = reader.load(list(map(escape_glob, paths)), "text")
         return found.where(self._is_input()) if names is None else found
 
     def _is_input(self) -> Column:

@@ -85,6 +85,11 @@ def final_plan(result: DataFrame) -> str:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """The number of rows that all jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's metrics for each stage of all jobs of an action."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -94,12 +99,12 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    n_rows = 0
+    stages = []
     for stage in {stage for job in jobs for stage in job.stageIds}:
         # A long session forgets skipped stages first. They wrote nothing.
         with suppress(Py4JJavaError):
-            n_rows += store.lastStageAttempt(stage).shuffleWriteRecords()
-    return n_rows
+            stages.append(store.lastStageAttempt(stage))
+    return stages
 
 
 def data_files(folder: Path) -> set[str]:

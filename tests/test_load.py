@@ -14,7 +14,7 @@ from daylake.plans.rezone import refile
 from daylake.plans.screening import load_by_header, load_validated, quarantine_table
 from daylake.sources.hive import ScriptedHiveTable
 from daylake.streaming.ingest import run_load
-from tests.builders import HEADER, Stop, line, settings
+from tests.builders import HEADER, Stop, line, settings, stages_of
 from tests.compare import assert_same_rows
 
 FIRST = [line("01 10:00:00", product_id=1), line("01 20:00:00", product_id=2), line("junk")]
@@ -219,6 +219,32 @@ def test_unreadable_files_are_named_and_stay_due_while_the_others_load(feed, way
     assert feed.table.rows().count() == 8_001 and feed.job().due().isEmpty()
 
 
+def land_compressed(feed, copies):
+    """Deliver sound and damaged files, and return the names of each."""
+    # These deliveries are made up and damaged on purpose for the test.
+    text = "\n".join([HEADER, *(line(product_id=n) for n in range(200))]).encode()
+    whole = gzip.compress(text)
+    sound = {"whole": whole, "void": gzip.compress(b""), "twice": whole * 2}
+    damaged = {"plain": text, "half": whole[: len(whole) // 2], "sum": whole[:-8] + bytes(8)}
+    for kind, content in (sound | damaged).items():
+        for n in range(copies):
+            (feed.landing_dir / f"{kind} {n}.gz").write_bytes(content)
+    return ({f"{kind} {n}.gz" for kind in own for n in range(copies)} for own in (sound, damaged))
+
+
+def test_many_unreadable_files_are_found_without_a_job_for_each(spark, feed):
+    (sound, damaged), found = land_compressed(feed, 10), set()
+    stages = stages_of(spark, lambda: found.update(feed.landing.unreadable([*sound, *damaged])))
+    assert found == damaged
+    assert 0 < len(stages) <= 5 and not any(stage.numFailedTasks() for stage in stages)
+
+
+def test_files_too_long_to_hold_at_once_are_judged_alike(feed, monkeypatch):
+    monkeypatch.setattr("daylake.sources.landing._WHOLE_TEXT_BYTES", 100)
+    sound, damaged = land_compressed(feed, 1)
+    assert feed.landing.unreadable([*sound, *damaged]) == damaged
+
+
 def test_a_retry_opens_no_data_file_from_before_the_stopped_load(feed):
     feed.land("first.csv", line("2020-01-01"))
     load(feed)
