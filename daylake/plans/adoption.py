@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from daylake.functions.names import is_among
 from daylake.operators.copies import event_digest
-from daylake.operators.joins import join_stored
 from daylake.operators.listing import marked_files
 from daylake.plans.load import LoadJob, name_pages
-from daylake.schema import DAY, SOURCE, UTC_TIME
+from daylake.schema import DAY, EVENT_COLUMNS, SOURCE, UTC_TIME
 from daylake.sources.catalog import Key
 from daylake.sources.frames import empty_frame
+from daylake.sources.probing import Probe
+from daylake.sources.settings import shuffles_for
 from daylake.sources.storage import Scratch
 
 _COPIES_PER_PIECE = 10_000
@@ -25,33 +26,32 @@ def adopt_rows(job: LoadJob) -> set[Key]:
     From then on, a reload of such a file replaces its rows. No time or partition changes. Records
     that a row already stands for are left out, so a rerun, also after a stop, pairs only the rest.
 
-    Copies are paired by their counts, so millions of one event never meet in one task.
+    Copies are paired by their counts, so millions of one event never meet in one task. The pairing
+    shuffles digests. Only rows that get a name, and a few that may, are ever shuffled whole.
     """
     table = job.table
     variant = F.struct(event_digest(), DAY, UTC_TIME, table.time_column).alias("variant")
     with table.writing("an adoption of old rows"), Scratch(table.spark, "adoption") as scratch:
-        held = scratch.save(table.stored().groupBy(variant, SOURCE).count(), "held")
-        shares = scratch.save(_share_out(held, _count_records(job, scratch)), "shares")
-        days = table.keys_of(shares)
-        for number, keys in enumerate(table.portions(days)):
-            rows, own = table.stored(keys).select("*", variant), shares.where(is_among(DAY, keys))
-            rows = rows.withColumn("variant", F.when(F.col(SOURCE).isNull(), F.col("variant")))
-            paired = scratch.save(own.select("variant").distinct(), f"paired-{number}")
-            kept = join_stored(rows, paired, ["variant"], "left_anti").drop("variant")
-            models = join_stored(rows, paired, ["variant"], "left_semi").dropDuplicates(["variant"])
-            named = models.drop(SOURCE, DAY).join(own, "variant")
-            table.amend(keys, kept, _repeat(named), register=False)
-    return days
-
-
-def _count_records(job: LoadJob, scratch: Scratch) -> DataFrame:
-    """The ``count`` of each ``digest`` in each marked file of the landing folder."""
+        held, records = table.stored().select(variant, SOURCE), _list_records(job, scratch)
+        with shuffles_for(table.spark, held.count() + records.count()):
+            shares = scratch.save(_share_out(held, records), "shares")
+        probe = Probe(table, shares, F.xxhash64(variant), scratch, F.xxhash64("variant"))
+        for keys, likely, others in probe.split():
+            own = shares.where(is_among(DAY, keys))
+            with shuffles_for(table.spark, own.count()):
+                named = _name_copies(likely.select(*EVENT_COLUMNS, SOURCE, variant), own)
+                table.amend(keys, others, _repeat(named), register=False)
+    return probe.partitions
+
+
+def _list_records(job: LoadJob, scratch: Scratch) -> DataFrame:
+    """The ``digest`` of each record of each marked file in the landing folder."""
     sources = job.landing.files().join(marked_files(job.ledger.markers()), SOURCE, "left_semi")
-    counts = empty_frame(job.table.spark, f"digest BINARY, {SOURCE} STRING, count BIGINT")
+    records = empty_frame(job.table.spark, f"digest BINARY, {SOURCE} STRING")
     for number, names in enumerate(name_pages(sources, job.files_per_batch)):
-        page = job.landing.records(names).groupBy(event_digest(), SOURCE).count()
-        counts = counts.union(scratch.save(page, f"records-{number}"))
-    return counts
+        page = job.landing.records(names).select(event_digest(), SOURCE)
+        records = records.union(scratch.save(page, f"records-{number}"))
+    return records
 
 
 def _share_out(held: DataFrame, records: DataFrame) -> DataFrame:
@@ -60,27 +60,48 @@ def _share_out(held: DataFrame, records: DataFrame) -> DataFrame:
     An event's unnamed rows and its free records are laid along one line each. Every stretch between
     two ends, on either line, belongs to one variant and to one file or none.
     """
-    taken = held.dropna(subset=SOURCE).selectExpr("variant.digest", SOURCE, "-count")
-    free = records.union(taken).groupBy("digest", SOURCE).agg(F.sum("count").alias("count"))
-    unnamed = held.where(F.col(SOURCE).isNull()).withColumn("digest", F.col("variant.digest"))
-    both = unnamed.unionByName(free.where("count > 0"), allowMissingColumns=True)
+    # A row that has a name uses up one of that file's records.
+    rows = held.selectExpr(
+        "variant.digest",
+        SOURCE,
+        f"if({SOURCE} IS NULL, variant, NULL) AS variant",
+        f"if({SOURCE} IS NULL, 1, -1) AS count",
+    )
+    tallies = rows.union(records.selectExpr("*", "NULL", "1")).groupBy("digest", SOURCE, "variant")
+    # Every window lies within one digest, so they all share this shuffle.
+    both = tallies.agg(F.sum("count").alias("count")).where("count > 0").repartition("digest")
     event, is_row = Window.partitionBy("digest"), F.col("variant").isNotNull()
     line = Window.partitionBy("digest", is_row).orderBy("variant", SOURCE)
     backwards = event.orderBy(F.desc("end"))
     stretches = both.withColumn("end", F.sum("count").over(line)).select(
+        "digest",
         F.last("variant", ignorenulls=True).over(backwards).alias("variant"),
         F.last(SOURCE, ignorenulls=True).over(backwards).alias(SOURCE),
         (F.col("end") - F.lead("end", default=0).over(backwards)).alias("count"),
     )
     stretches = stretches.where(is_row & (F.col("count") > 0))
-    n_files = F.count(SOURCE).over(Window.partitionBy("variant"))
+    n_files = F.count(SOURCE).over(Window.partitionBy("digest", "variant"))
     changed = stretches.withColumn("n_files", n_files).where("n_files > 0")
     return changed.select("variant", f"variant.{DAY}", SOURCE, "count")
 
 
+def _name_copies(rows: DataFrame, shares: DataFrame) -> DataFrame:
+    """Distinct ``rows`` with their ``count``. Unnamed ones are divided up as ``shares`` say."""
+    values = (F.first(name).alias(name) for name in EVENT_COLUMNS)
+    models = rows.groupBy("variant", SOURCE).agg(*values, F.count("*").alias("count"))
+    paired = F.expr(f"held.variant = share.variant AND held.{SOURCE} IS NULL")
+    return models.alias("held").join(shares.alias("share"), paired, "left").selectExpr(
+        *EVENT_COLUMNS,
+        "held.variant.*",
+        f"coalesce(share.{SOURCE}, held.{SOURCE}) AS {SOURCE}",
+        "coalesce(share.count, held.count) AS count",
+    )
+
+
 def _repeat(rows: DataFrame) -> DataFrame:
     """Each row ``count`` times. Many copies are made in pieces, by many tasks."""
     starts = F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_PIECE)))
-    pieces = rows.withColumn("start", starts).repartition("variant", SOURCE, "start")
+    pieces = rows.withColumn("start", starts).withColumn("piece", F.hash("digest", SOURCE, "start"))
+    pieces = pieces.drop("digest").repartition("piece")
     last = F.least("count", F.col("start") + _COPIES_PER_PIECE - 1)
     return pieces.withColumn("copy", F.explode(F.sequence("start", last)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,33 +31,50 @@ class Probe:
         wanted: Rows with the table's partition key and whatever ``key_hash`` needs.
         key_hash: A 64-bit hash that is equal for a wanted row and the stored rows that it wants.
         scratch: A folder to work in, which must last as long as the rows are in use.
+        wanted_hash: That hash for a wanted row, if it comes from other columns there.
     """
 
     def __init__(
-        self, table: PartitionedTable, wanted: DataFrame, key_hash: Column, scratch: Scratch
+        self,
+        table: PartitionedTable,
+        wanted: DataFrame,
+        key_hash: Column,
+        scratch: Scratch,
+        wanted_hash: Column | None = None,
     ):
         self._table, self._scratch = table, scratch
         partition = F.col(table.key).cast("string")
         self._hash = F.xxhash64(partition, key_hash).alias("_hash")
-        self._keys = scratch.save(wanted.select(partition, self._hash), "probe-keys")
+        sought = F.xxhash64(partition, key_hash if wanted_hash is None else wanted_hash)
+        self._keys = scratch.save(wanted.select(partition, sought.alias("_hash")), "probe-keys")
         self._counts = dict(self._keys.groupBy(table.key).count().collect())
         self.partitions = set(self._counts)
+        self.n_keys = sum(self._counts.values())
 
     def rows(self, *columns: Column | str) -> DataFrame:
         """All rows of the wanted keys and of a few other keys, by default with every column."""
-        stored = sorted(self.partitions & self._table.stored_keys(), key=str)
-        portions = list(in_portions(stored, self._counts.get, FILTER_WORDS * _KEYS_PER_WORD))
+        portions = self._portions()
         parts = (self._sift(keys).select(*columns or "*") for keys in portions or [[]])
         if len(portions) > 1:
             parts = (self._scratch.save(part, f"probe-{n}") for n, part in enumerate(parts))
         return reduce(DataFrame.union, parts)
 
-    def _sift(self, partitions: list[str | None]) -> DataFrame:
-        word = F.expr(f"pmod(shiftright(_hash, {6 * _BITS_PER_KEY}), {FILTER_WORDS}) AS _word")
+    def split(self) -> Iterator[tuple[list[str | None], DataFrame, DataFrame]]:
+        """Partitions that can be rewritten at once, their share of :meth:`rows`, and their rest."""
+        for portion in self._portions():
+            for keys in self._table.portions(portion):
+                yield keys, self._sift(keys), self._sift(keys, "left_anti")
+
+    def _portions(self) -> list[list[str | None]]:
+        stored = sorted(self.partitions & self._table.stored_keys(), key=str)
+        return list(in_portions(stored, self._counts.get, FILTER_WORDS * _KEYS_PER_WORD))
+
+    def _sift(self, partitions: list[str | None], how: str = "left_semi") -> DataFrame:
+        word = F.expr(f"pmod(shiftright(_hash, {6 * _BITS_PER_KEY}), {FILTER_WORDS})")
         places = (f"int(shiftright(_hash, {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
         mask = " | ".join(f"shiftleft(1L, {place})" for place in places)
         keys = self._keys.where(is_among(self._table.key, partitions))
-        words = keys.groupBy(word).agg(F.expr(f"bit_or({mask}) AS _bits"))
-        rows = self._table.stored(partitions).select("*", self._hash).select("*", word)
-        passed = rows.join(F.broadcast(words), "_word").where(f"(({mask}) & ~_bits) = 0")
-        return passed.drop("_hash", "_word", "_bits")
+        words = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
+        rows = self._table.stored(partitions).select("*", self._hash)
+        passes = (word == F.col("_word")) & F.expr(f"(({mask}) & ~_bits) = 0")
+        return rows.join(F.broadcast(words), passes, how).drop("_hash")

@@ -7,9 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import SparkSession
 
+ROWS_PER_TASK = 500_000
+
 
 @contextmanager
 def scoped_setting(
@@ -45,6 +48,24 @@ def shared_listing_tasks(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def shuffles_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Give shuffles enough tasks for ``n_rows``, so more rows mean more tasks, not larger ones.
+
+    Adaptive execution never adds tasks to an aggregation, and merges them by their compressed size,
+    which says little about the memory that they need.
+    """
+    width, needed = "spark.sql.shuffle.partitions", ceil(n_rows / ROWS_PER_TASK)
+    if needed <= min(int(spark.conf.get(width)), spark.sparkContext.defaultParallelism):
+        yield
+        return
+    with (
+        scoped_setting(spark, width, needed, force=True),
+        scoped_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False, force=True),
+    ):
+        yield
+
+
 @contextmanager
 def balanced_file_tasks(spark: SparkSession) -> Iterator[None]:
     """Keep tasks even in jobs that read and write a mix of tiny and large files.

@@ -8,7 +8,7 @@ from daylake import UntracedRowsError
 from daylake.plans import recovery
 from daylake.plans.adoption import adopt_rows
 from daylake.plans.export import Export
-from tests.builders import Stop, event, frame, line, stopped_mid_overwrite
+from tests.builders import Stop, event, frame, line, shuffled_rows, stopped_mid_overwrite
 from tests.compare import assert_same_rows
 
 OTHERS = [("2024-03-02", 20), ("2024-03-05", 21), (None, 22)]
@@ -189,6 +189,28 @@ def test_adoption_pairs_copies_one_to_one_also_across_a_stop(feed, monkeypatch):
     assert untouched < feed.files()
 
 
+def test_adoption_shuffles_an_unpaired_row_only_to_pair_it(spark, feed, monkeypatch):
+    monkeypatch.setattr("daylake.operators.joins.BROADCAST_KEYS", 0)
+    feed.fill_without_sources(*(event(product_id=n) for n in range(2_000)))
+    feed.land("a.csv", line(product_id=1))
+    feed.mark("a.csv.check")
+    assert shuffled_rows(spark, lambda: adopt_rows(feed.job())) < 2 * 2_000 + 50
+    sources = feed.table.stored().groupBy("source_file").count()
+    assert_same_rows(sources, [("a.csv", 1), (None, 1_999)])
+
+
+def test_adoption_keeps_the_rows_that_pass_its_filter_by_chance(feed, monkeypatch):
+    monkeypatch.setattr("daylake.sources.probing.FILTER_WORDS", 1)
+    feed.fill_without_sources(*[event(product_id=n) for n in range(200)] * 2)
+    feed.fill(*(event(product_id=n, source_file="z.csv") for n in range(200)))
+    feed.land("a.csv", *(line(product_id=n) for n in range(100)))
+    feed.mark("a.csv.check")
+    adopt_rows(feed.job())
+    expected = [(n, name) for n in range(200) for name in ("z.csv", None)]
+    expected += [(n, "a.csv" if n < 100 else None) for n in range(200)]
+    assert_same_rows(feed.table.stored().select("product_id", "source_file"), expected)
+
+
 def test_an_export_delivers_each_commit_once_also_across_a_stop(damaged, monkeypatch):
     def stop(*_):
         raise Stop
