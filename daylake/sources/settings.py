@@ -11,8 +11,13 @@ from math import ceil
 
 from pyspark.sql import SparkSession
 
+# Rows take ten to twenty times their size in Parquet once a task sorts or groups them.
+SCAN_BYTES = 16 << 20
 ROWS_PER_TASK = 500_000
 
+# The most partitions that one task writes to at once. It sorts the rows of any further ones.
+_OPEN_FILES = 32
+
 
 @contextmanager
 def scoped_setting(
@@ -48,6 +53,15 @@ def shared_listing_tasks(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def small_scan_tasks(spark: SparkSession) -> Iterator[None]:
+    """Cut scans into splits of :data:`SCAN_BYTES`, unless the user has asked for smaller ones."""
+    key = "spark.sql.files.maxPartitionBytes"
+    as_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with scoped_setting(spark, key, min(as_bytes(spark.conf.get(key)), SCAN_BYTES), force=True):
+        yield
+
+
 @contextmanager
 def shuffles_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
     """Give shuffles enough tasks for ``n_rows``, so more rows mean more tasks, not larger ones.
@@ -73,9 +87,14 @@ def balanced_file_tasks(spark: SparkSession) -> Iterator[None]:
     Spark rates opening a file like reading 4 MB, so tiny files would take most tasks and leave a
     large one to a single task. And it gives a small shuffle one task, which would then create the
     files of all partitions one after the other.
+
+    It also has a task hold and sort all of its rows before it writes them to their partitions, even
+    if they share one. Here they go straight to an open file for each.
     """
     with (
         shared_listing_tasks(spark),
+        small_scan_tasks(spark),
+        scoped_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES),
         scoped_setting(spark, "spark.sql.files.openCostInBytes", "64k"),
         scoped_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"),
     ):
