@@ -9,6 +9,7 @@ from daylake.operators.copies import event_digest, unseen_events
 from daylake.sources.catalog import Key
 from daylake.sources.event_table import EventTable
 from daylake.sources.probing import Probe
+from daylake.sources.settings import shuffles_for
 from daylake.sources.storage import Scratch
 
 
@@ -23,7 +24,9 @@ def merge_events(table: EventTable, offered: DataFrame, patience: float = 0.0) -
     trace = F.expr("xxhash64(event_time, bigint(user_id))")
     with table.writing("a merge of new events", patience), Scratch(table.spark, "merge") as scratch:
         probe = Probe(table, table.prepare(offered), trace, scratch)
-        grown = table.append(table.prepare(unseen_events(offered, probe.rows(event_digest()))))
+        unseen = unseen_events(offered, probe.rows(event_digest()))
+        with shuffles_for(unseen.sparkSession, probe.n_keys):
+            grown = table.append(table.prepare(unseen))
         if table.catalog:
             table.catalog.register(probe.partitions - grown)
     return grown

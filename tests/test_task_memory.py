@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from daylake.plans import recovery
+from daylake.plans.merge import merge_events
 from daylake.sources.partitioned import PartitionedTable
 from daylake.sources.settings import SCAN_BYTES, small_scan_tasks
-from tests.builders import event, line, settings, stages_of
+from tests.builders import event, events_frame, line, settings, stages_of
 from tests.compare import assert_same_rows
 
 
@@ -58,3 +59,22 @@ def test_scans_are_cut_small_but_a_smaller_setting_stays(spark, given, used):
         with small_scan_tasks(spark):
             assert spark.conf.get(key) == str(used)
         assert spark.conf.get(key) == given
+
+
+@pytest.fixture
+def rows_per_task(spark, monkeypatch):
+    """Measures an action's fullest shuffle, with one shuffle task set and room for 200 rows."""
+    monkeypatch.setattr("daylake.sources.settings.ROWS_PER_TASK", 200)
+
+    def measure(action):
+        with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+            stages = [stage for stage in stages_of(spark, action) if stage.shuffleReadRecords()]
+        return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages)
+
+    return measure
+
+
+def test_a_merge_takes_more_tasks_for_more_events(spark, feed, rows_per_task):
+    offered = events_frame(spark, [event(product_id=n) for n in range(2_000)])
+    assert rows_per_task(lambda: merge_events(feed.table, offered)) <= 200
+    assert products(feed) == list(range(2_000))
