@@ -14,6 +14,7 @@ from daylake.schema import DAY
 from daylake.sources.catalog import Key
 from daylake.sources.partitioned import PartitionedTable
 from daylake.sources.probing import Probe
+from daylake.sources.settings import shuffles_for
 from daylake.streaming.runner import on_days_between, start, updating
 
 _PAIR = ("user_session", "product_id")
@@ -65,9 +66,10 @@ class CartConversions:
         with updating(self.table, "cart matching") as scratch:
             news = scratch.save(moments, "moments")
             near = on_days_between(news, instant - self.window, instant + self.window, self.zone)
-            known = Probe(self.table, near, F.xxhash64(*_PAIR), scratch).rows()
-            changes = self._changes(known.unionByName(news, allowMissingColumns=True))
-            self.table.append(changes.withColumn(DAY, local_date(instant, self.zone)))
+            probe = Probe(self.table, near, F.xxhash64(*_PAIR), scratch)
+            changes = self._changes(probe.rows().unionByName(news, allowMissingColumns=True))
+            with shuffles_for(changes.sparkSession, probe.n_keys):
+                self.table.append(changes.withColumn(DAY, local_date(instant, self.zone)))
 
     def rows(self) -> DataFrame:
         """Every cart with its ``carted_at`` and ``purchased_at``, which is null if unmatched."""

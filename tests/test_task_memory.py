@@ -8,6 +8,7 @@ from daylake.plans import recovery
 from daylake.plans.merge import merge_events
 from daylake.sources.partitioned import PartitionedTable
 from daylake.sources.settings import SCAN_BYTES, small_scan_tasks
+from daylake.streaming.carts import CartConversions
 from tests.builders import event, events_frame, line, settings, stages_of
 from tests.compare import assert_same_rows
 
@@ -78,3 +79,10 @@ def test_a_merge_takes_more_tasks_for_more_events(spark, feed, rows_per_task):
     offered = events_frame(spark, [event(product_id=n) for n in range(2_000)])
     assert rows_per_task(lambda: merge_events(feed.table, offered)) <= 200
     assert products(feed) == list(range(2_000))
+
+
+def test_cart_matching_takes_more_tasks_for_more_events(spark, tmp_path, rows_per_task):
+    carts = CartConversions(spark, str(tmp_path / "carts"))
+    events = [event(kind=kind, product_id=n) for n in range(1_000) for kind in ("cart", "purchase")]
+    assert rows_per_task(lambda: carts.add(events_frame(spark, events))) <= 200
+    assert carts.rows().where("purchased_at = carted_at").count() == 1_000
