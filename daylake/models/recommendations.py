@@ -21,6 +21,7 @@ from daylake.functions.times import DEFAULT_ZONE
 from daylake.operators.enrich import timed
 from daylake.operators.joins import join_lookup
 from daylake.operators.ordered import with_weight_before
+from daylake.sources.settings import shuffles_for, small_scan_tasks
 from daylake.sources.snapshot import read_events
 from daylake.sources.storage import Scratch
 
@@ -40,13 +41,27 @@ def recommend(
     events: DataFrame, first_day: date, places: int = 10, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
     """For each user, the best products that they had not met before ``first_day``, by ``place``."""
-    scratch = Scratch(events.sparkSession, "recommendations")
+    spark = events.sparkSession
+    scratch = Scratch(spark, "recommendations")
+
+    def step(rows: DataFrame, name: str, n_shuffled: int) -> DataFrame:
+        with small_scan_tasks(spark), shuffles_for(spark, n_shuffled):
+            return scratch.save(rows, name)
+
     history = timed(events, "user_id", "product_id", zone=zone).where(F.col("day") < first_day)
     category = F.expr("max(xxhash64(category_id)) FILTER (WHERE category_id IS NOT NULL)")
     met = history.groupBy("user_id", "product_id").agg(category.alias("category"))
-    met = scratch.save(met, "met")
-    shelves = scratch.save(_stock_shelves(met), "shelves")
-    offered = join_lookup(_browse(met, shelves, places), shelves, ["shelf", "position"])
+    met = step(met, "met", events.count())
+    n_met = met.count()
+    shelves = step(_stock_shelves(met), "shelves", n_met)
+    depths = step(_browse(met, shelves, places), "depths", 2 * n_met)
+    n_offered = depths.agg(F.sum("depth")).first()[0] or 0
+    return step(_choose(_positions(depths), shelves, met, places), "chosen", n_offered)
+
+
+def _choose(positions: DataFrame, shelves: DataFrame, met: DataFrame, places: int) -> DataFrame:
+    """The best products in each user's ``positions`` that they have not ``met``."""
+    offered = join_lookup(positions, shelves, ["shelf", "position"])
     scored = offered.groupBy("user_id", "product_id").agg(F.expr("max(interest * share) AS score"))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
@@ -75,17 +90,22 @@ def _stock_shelves(met: DataFrame) -> DataFrame:
 
 
 def _browse(met: DataFrame, shelves: DataFrame, places: int) -> DataFrame:
-    """Each user's ``interest`` in a shelf, for every position on it that they need to look at."""
+    """Each user's ``interest`` in a shelf, and the ``depth`` to which they need to look at it."""
     on_shelves = met.join(shelves.select("product_id", "shelf"), "product_id")
-    depths = on_shelves.groupBy("user_id", "shelf").count().selectExpr(
+    return on_shelves.groupBy("user_id", "shelf").count().selectExpr(
         "user_id",
         "shelf",
         f"if(shelf = {_SHOP_SHELF}, {SHOP_INTEREST}, count) AS interest",
         f"count + {places} AS depth",
     )
+
+
+def _positions(depths: DataFrame) -> DataFrame:
+    """Every ``position`` down to each ``depth``. Rows are dealt to tasks before they multiply."""
     stretches = depths.selectExpr("*", f"explode(sequence(0, depth - 1, {_STRETCH})) AS start")
     positions = f"explode(sequence(start, least(start + {_STRETCH}, depth) - 1)) AS position"
-    return stretches.selectExpr("user_id", "shelf", "interest", positions)
+    dealt = stretches.repartition("user_id", "shelf", "start")
+    return dealt.selectExpr("user_id", "shelf", "interest", positions)
 
 
 def product_recommendations(

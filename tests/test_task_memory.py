@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
+from daylake.models.recommendations import recommend
 from daylake.plans import recovery
 from daylake.plans.merge import merge_events
 from daylake.sources.partitioned import PartitionedTable
@@ -86,3 +89,10 @@ def test_cart_matching_takes_more_tasks_for_more_events(spark, tmp_path, rows_pe
     events = [event(kind=kind, product_id=n) for n in range(1_000) for kind in ("cart", "purchase")]
     assert rows_per_task(lambda: carts.add(events_frame(spark, events))) <= 200
     assert carts.rows().where("purchased_at = carted_at").count() == 1_000
+
+
+def test_recommending_takes_more_tasks_for_more_candidates(spark, rows_per_task):
+    events = events_frame(spark, [event(user_id=n, product_id=n % 20) for n in range(100)])
+    found = []
+    fullest = rows_per_task(lambda: found.extend(recommend(events, date(2024, 4, 1)).collect()))
+    assert fullest <= 250 and len(found) == 1_000
