@@ -12,6 +12,8 @@ from daylake.plans.merge import merge_events
 from daylake.sources.partitioned import PartitionedTable
 from daylake.sources.settings import SCAN_BYTES, small_scan_tasks
 from daylake.streaming.carts import CartConversions
+from daylake.streaming.runner import event_stream
+from daylake.streaming.totals import HourlyTotals
 from tests.builders import event, events_frame, line, settings, stages_of
 from tests.compare import assert_same_rows
 
@@ -96,3 +98,10 @@ def test_recommending_takes_more_tasks_for_more_candidates(spark, rows_per_task)
     found = []
     fullest = rows_per_task(lambda: found.extend(recommend(events, date(2024, 4, 1)).collect()))
     assert fullest <= 250 and len(found) == 1_000
+
+
+def test_a_stream_of_totals_sorts_no_rows_to_write_them(spark, tmp_path, sort_memory):
+    events_frame(spark, [event()] * 3).write.parquet(inbox := str(tmp_path / "in"))
+    totals = HourlyTotals(spark, str(tmp_path / "totals"))
+    totals.start(event_stream(spark, inbox), str(tmp_path / "checkpoint")).awaitTermination()
+    assert set(sort_memory) == {0} and totals.rows().first().n_events == 3
