@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from daylake.models.recommendations import recommend
-from daylake.plans import recovery
+from daylake.plans import deletion, recovery
 from daylake.plans.merge import merge_events
 from daylake.sources.partitioned import PartitionedTable
 from daylake.sources.settings import SCAN_BYTES, small_scan_tasks
@@ -105,3 +105,8 @@ def test_a_stream_of_totals_sorts_no_rows_to_write_them(spark, tmp_path, sort_me
     totals = HourlyTotals(spark, str(tmp_path / "totals"))
     totals.start(event_stream(spark, inbox), str(tmp_path / "checkpoint")).awaitTermination()
     assert set(sort_memory) == {0} and totals.rows().first().n_events == 3
+
+
+def test_an_erasure_sorts_no_rows_to_write_them(spark, filled, sort_memory):
+    deletion.erase_users(filled.table, spark.sql("SELECT 7 AS user_id"))
+    assert set(sort_memory) == {0} and products(filled) == [2]
