@@ -7,8 +7,10 @@ from datetime import date
 import pytest
 
 from daylake.models.recommendations import recommend
+from daylake.operators.enrich import enrich
 from daylake.plans import deletion, recovery
 from daylake.plans.merge import merge_events
+from daylake.plans.rezone import refile
 from daylake.sources.partitioned import PartitionedTable
 from daylake.sources.settings import SCAN_BYTES, small_scan_tasks
 from daylake.streaming.carts import CartConversions
@@ -110,3 +112,11 @@ def test_a_stream_of_totals_sorts_no_rows_to_write_them(spark, tmp_path, sort_me
 def test_an_erasure_sorts_no_rows_to_write_them(spark, filled, sort_memory):
     deletion.erase_users(filled.table, spark.sql("SELECT 7 AS user_id"))
     assert set(sort_memory) == {0} and products(filled) == [2]
+
+
+def test_refiling_sorts_no_rows_to_write_them(spark, feed, sort_memory):
+    with feed.table.writing("a loader with the wrong zone"):
+        feed.table.append(enrich(events_frame(spark, [event("01 20:00:00")]), "UTC"))
+    sort_memory.clear()
+    refile(feed.table)
+    assert set(sort_memory) == {0} and feed.shown() == [("2024-03-02", 1)]
