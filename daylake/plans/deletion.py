@@ -15,6 +15,7 @@ from daylake.operators.joins import BROADCAST_KEYS, heavy_keys, join_lookup
 from daylake.sources.catalog import Key
 from daylake.sources.event_table import EventTable
 from daylake.sources.partitioned import PartitionedTable, as_read
+from daylake.sources.settings import shuffles_for
 from daylake.sources.storage import Scratch, materialize
 
 _DAY_KEY = re.compile(r"\d{4}-\d\d-\d\d")
@@ -85,7 +86,8 @@ def deduplicate(table: EventTable) -> set[Key]:
     While the repeated events are few enough to broadcast, only their own rows are shuffled.
     """
     with Scratch(table.spark, "repeats") as scratch, table.writing("a removal of repeated events"):
-        repeated = scratch.save(repeated_events(table.stored()), "events")
+        with shuffles_for(table.spark, table.stored().count()):
+            repeated = scratch.save(repeated_events(table.stored()), "events")
         per_day = dict(repeated.groupBy(table.key).count().collect())
         for days in table.portions(per_day):
             rows = table.stored(days)
@@ -93,7 +95,8 @@ def deduplicate(table: EventTable) -> set[Key]:
                 alone, copies = split_off_repeats(rows, repeated.where(is_among(table.key, days)))
                 table.amend(days, alone, distinct_events(copies), register=False)
             else:
-                table.replace(days, distinct_events(rows), register=False)
+                with shuffles_for(table.spark, rows.count()):
+                    table.replace(days, distinct_events(rows), register=False)
     return set(per_day)
 
 

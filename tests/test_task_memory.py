@@ -120,3 +120,10 @@ def test_refiling_sorts_no_rows_to_write_them(spark, feed, sort_memory):
     sort_memory.clear()
     refile(feed.table)
     assert set(sort_memory) == {0} and feed.shown() == [("2024-03-02", 1)]
+
+
+def test_deduplication_takes_more_tasks_for_more_rows(feed, monkeypatch, rows_per_task):
+    monkeypatch.setattr("daylake.plans.deletion.BROADCAST_KEYS", 0)
+    feed.fill(*[event(product_id=n) for n in range(1_000)] * 2)
+    assert rows_per_task(lambda: deletion.deduplicate(feed.table)) <= 200
+    assert products(feed) == list(range(1_000))
