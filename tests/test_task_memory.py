@@ -127,3 +127,8 @@ def test_deduplication_takes_more_tasks_for_more_rows(feed, monkeypatch, rows_pe
     feed.fill(*[event(product_id=n) for n in range(1_000)] * 2)
     assert rows_per_task(lambda: deletion.deduplicate(feed.table)) <= 200
     assert products(feed) == list(range(1_000))
+
+
+def test_a_reload_sorts_no_rows_to_write_them(filled, sort_memory):
+    recovery.reload_files(filled.job())
+    assert set(sort_memory) == {0} and products(filled) == [2, 3]
