@@ -132,3 +132,9 @@ def test_deduplication_takes_more_tasks_for_more_rows(feed, monkeypatch, rows_pe
 def test_a_reload_sorts_no_rows_to_write_them(filled, sort_memory):
     recovery.reload_files(filled.job())
     assert set(sort_memory) == {0} and products(filled) == [2, 3]
+
+
+def test_a_rollback_sorts_no_rows_to_write_them(filled, sort_memory):
+    filled.ledger.record(filled.landing.files(), 1, "started")
+    recovery.roll_back_unfinished(filled.table, filled.ledger)
+    assert set(sort_memory) == {0} and products(filled) == [2]
