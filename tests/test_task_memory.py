@@ -9,6 +9,7 @@ import pytest
 from daylake.models.recommendations import recommend
 from daylake.operators.enrich import enrich
 from daylake.plans import deletion, recovery
+from daylake.plans.compaction import compact
 from daylake.plans.merge import merge_events
 from daylake.plans.rezone import refile
 from daylake.sources.partitioned import PartitionedTable
@@ -138,3 +139,10 @@ def test_a_rollback_sorts_no_rows_to_write_them(filled, sort_memory):
     filled.ledger.record(filled.landing.files(), 1, "started")
     recovery.roll_back_unfinished(filled.table, filled.ledger)
     assert set(sort_memory) == {0} and products(filled) == [2]
+
+
+def test_a_compaction_sorts_no_rows_to_write_them(filled, sort_memory):
+    filled.fill(event(product_id=4))
+    sort_memory.clear()
+    assert compact(filled.table) == {"2024-03-01"}
+    assert set(sort_memory) == {0} and products(filled) == [1, 2, 4]
