@@ -27,7 +27,8 @@ def delete_rows(
     """Delete the rows whose ``column`` has a value in that column of ``unwanted``; null has none.
 
     One scan of that column finds the partitions to rewrite. While the values are few enough to
-    broadcast, no row of the table is shuffled. The caller holds the table's claim.
+    broadcast, no row of the table is shuffled. Beyond that, a larger table is joined in more tasks.
+    The caller holds the table's claim.
 
     Returns:
         Per changed partition: ``rows_deleted`` and the distinct ``values_matched``. Each rewrite
@@ -38,8 +39,8 @@ def delete_rows(
     """
     typed = F.col(column).try_cast(table.schema[column].dataType).alias(column)
     values = materialize(unwanted.select(typed).dropna().distinct(), "unwanted")
-    few = values.count() <= BROADCAST_KEYS
-    heavy = None if few else heavy_keys(table.stored(), [column])
+    n_values = values.count()
+    few = n_values <= BROADCAST_KEYS
 
     def sift(rows: DataFrame, how: str) -> DataFrame:
         if few:
@@ -47,14 +48,16 @@ def delete_rows(
         return join_lookup(rows, values, [column], how, heavy)
 
     counts = F.count("*").alias("rows_deleted"), F.count_distinct(column).alias("values_matched")
-    matches = sift(table.stored(), "left_semi").groupBy(table.key).agg(*counts).toArrow()
-    found = {line[table.key]: line for line in matches.to_pylist()}
     topic = f"unreported deletions by {column}"
     report = table.memo.get(topic, [])
-    for keys in table.portions(found):
-        report += map(found.get, keys)
-        kept, layout = sift(table.stored(keys), "left_anti"), as_read if few else None
-        table.replace(keys, kept, register=False, layout=layout, facts={topic: report})
+    with shuffles_for(table.spark, 0 if few else table.stored().count() + n_values):
+        heavy = None if few else heavy_keys(table.stored(), [column])
+        matches = sift(table.stored(), "left_semi").groupBy(table.key).agg(*counts).toArrow()
+        found = {line[table.key]: line for line in matches.to_pylist()}
+        for keys in table.portions(found):
+            report += map(found.get, keys)
+            kept, layout = sift(table.stored(keys), "left_anti"), as_read if few else None
+            table.replace(keys, kept, register=False, layout=layout, facts={topic: report})
     if leave_no_copy:
         table.require_removal({line[table.key] for line in report})
     table.memo.update({topic: None})

@@ -115,6 +115,21 @@ def test_an_erasure_sorts_no_rows_to_write_them(spark, filled, sort_memory):
     assert set(sort_memory) == {0} and products(filled) == [2]
 
 
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Makes any number of keys too many to broadcast."""
+    monkeypatch.setattr("daylake.plans.deletion.BROADCAST_KEYS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+def test_erasing_many_users_takes_more_tasks_for_more_rows(feed, no_broadcasts, rows_per_task):
+    feed.fill(*(event(product_id=n, user_id=n) for n in range(2_000)))
+    requests = feed.spark.range(100).toDF("user_id")
+    assert rows_per_task(lambda: deletion.erase_users(feed.table, requests)) <= 200
+    assert products(feed) == list(range(100, 2_000))
+
+
 def test_refiling_sorts_no_rows_to_write_them(spark, feed, sort_memory):
     with feed.table.writing("a loader with the wrong zone"):
         feed.table.append(enrich(events_frame(spark, [event("01 20:00:00")]), "UTC"))
