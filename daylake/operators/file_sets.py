@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from daylake.functions.names import is_among
-from daylake.operators.joins import join_stored
+from daylake.operators.joins import is_small, join_stored
 from daylake.schema import SOURCE
+from daylake.sources.settings import shuffles_for
 
 # Up to this many names become a filter that reaches the scan, where Parquet's statistics skip the
 # data files of other loads. More names are joined.
@@ -21,6 +25,16 @@ class FileSet:
         names = [row[SOURCE] for row in self._files.take(LISTED_FILES + 1)]
         self._listed = is_among(SOURCE, names) if len(names) <= LISTED_FILES else None
 
+    @cached_property
+    def shuffles_rows(self) -> bool:
+        """Whether the names are too many to broadcast, so rows are shuffled and sorted by name."""
+        return self._listed is None and not is_small(self._files)
+
+    def tasks_for(self, rows: DataFrame) -> AbstractContextManager[None]:
+        """A block with enough tasks to sift stored ``rows``, however many there are."""
+        n_shuffled = rows.count() + self._files.count() if self.shuffles_rows else 0
+        return shuffles_for(rows.sparkSession, n_shuffled)
+
     def own_rows(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that came from these files."""
         if self._listed is not None:

@@ -75,8 +75,16 @@ class Replacement:
             return set()
         table, rows = self._table, reduce(DataFrame.union, self._rows)
         files = FileSet(reduce(DataFrame.union, self._files))
-        dirty = table.keys_of(files.own_rows(table.stored(within, since)))
+        searched = table.stored(within, since)
+        with files.tasks_for(searched):
+            dirty = table.keys_of(files.own_rows(searched))
         for keys in table.portions(dirty):
-            kept = files.other_rows(table.stored(keys))
-            table.amend(keys, kept, rows.where(is_among(table.key, keys)))
+            held, added = table.stored(keys), rows.where(is_among(table.key, keys))
+            with files.tasks_for(held):
+                kept = files.other_rows(held)
+                if files.shuffles_rows:
+                    # The join scatters each partition's rows, so they must be gathered again.
+                    table.replace(keys, kept.unionByName(added))
+                else:
+                    table.amend(keys, kept, added)
         return dirty | table.append(rows.where(~is_among(table.key, dirty)))

@@ -150,6 +150,22 @@ def test_a_reload_sorts_no_rows_to_write_them(filled, sort_memory):
     assert set(sort_memory) == {0} and products(filled) == [2, 3]
 
 
+def test_reloading_many_files_takes_more_tasks_for_more_rows(
+    feed, monkeypatch, no_broadcasts, rows_per_task
+):
+    monkeypatch.setattr("daylake.operators.file_sets.LISTED_FILES", 0)
+    monkeypatch.setattr("daylake.operators.joins.BROADCAST_KEYS", 0)
+    rows = [(f"2024-03-0{1 + n % 2}", n) for n in range(2_000)]
+    feed.fill(*(event(day, product_id=n, source_file=f"{n // 2}.csv") for day, n in rows))
+    feed.fill(event("2024-03-03", source_file="0.csv"))
+    feed.fill_without_sources(*[event("2024-03-02", product_id=-1)] * 2)
+    feed.land("0.csv", line(product_id=2_000))
+    assert rows_per_task(lambda: recovery.reload_files(feed.job())) <= 200
+    assert_same_rows(feed.shown(), [*rows[2:], *[("2024-03-02", -1)] * 2, ("2024-03-01", 2_000)])
+    assert feed.table.catalog.partitions() == {"2024-03-01", "2024-03-02"}
+    assert len(feed.files()) == 2
+
+
 def test_a_rollback_sorts_no_rows_to_write_them(filled, sort_memory):
     filled.ledger.record(filled.landing.files(), 1, "started")
     recovery.roll_back_unfinished(filled.table, filled.ledger)
